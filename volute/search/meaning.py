@@ -18,6 +18,7 @@ from volute.sources.tables import StoredTable
 
 # Grid steps per typical component of a unit vector. Vectors on one grid point have a cosine above 0.999.
 _GRID_STEPS = 32
+_SMALLEST_CELL = 32
 
 
 def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -62,7 +63,8 @@ class VectorIndex:
     def build(self, vectors: DataFrame) -> "VectorIndex":
         """Replace the index by one over these vectors."""
         points = _usable(vectors, self.dimensions).withColumnRenamed("file_name", "query_id")
-        centroids = split_cells(points.withColumn("cell", F.lit(0).cast("long")), F.sqrt("size"))
+        cells = F.least(F.sqrt("size"), F.col("size") / _SMALLEST_CELL)
+        centroids = split_cells(points.withColumn("cell", F.lit(0).cast("long")), cells)
         self._centroids.replace(centroids.drop("cell"))
         placed = nearest_of_few(points, self._centroids.read(), 1, keep=["vector"])
         members = placed.select("item_id", "query_id", "vector").toDF("cell", "item_id", "vector")

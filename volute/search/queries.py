@@ -1,12 +1,14 @@
 """Ready-made searches over the service reports in ``data_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.health.risk import risk_per_pump
-from volute.search import evidence, keywords, meaning
+from volute.search import answers, evidence, keywords, meaning
 from volute.search.index import WordIndex
 from volute.search.keywords import MAX_RESULTS
-from volute.sources.fleet import Fleet
+from volute.sources.fleet import REPORTING_DATE, Fleet
 from volute.sources.scratch import new_scratch_path
 
 
@@ -58,6 +60,12 @@ def technician_notes(
     return evidence.notes_per_pump(word_index(fleet), fleet.reports, text, pump_id)
 
 
+def agent_answers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """A short piece of advice for each saved question, from the reports and the fleet's metrics."""
+    fleet = Fleet(spark, data_dir)
+    return answers.answer_questions(fleet, word_index(fleet), fleet.search_requests, as_of)
+
+
 def search_semantic(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """The reports closest in meaning to each saved search, within its filters."""
     fleet = Fleet(spark, data_dir)
