@@ -42,9 +42,10 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """Column names, types and rows all agree with the statement's."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> int:
+    """Column names, types and rows all agree with the statement's. Returns the number of rows."""
     found, expected = actual.toArrow(), run_sql(statement, data_dir)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert_rows(found, tuples(expected))
+    return found.num_rows

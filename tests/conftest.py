@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_fleet
+from tests.build import write_fleet
 from volute.session import build_session
 
 
@@ -33,3 +35,13 @@ def data_root() -> Path:
 def sample_dir(data_root: Path) -> str:
     """A fleet of about 200 pumps."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_fleet(tmp_path_factory.mktemp("empty"))

@@ -1,5 +1,7 @@
 """Loads that replace a table, and merges that bring one up to date. All can be rerun safely."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ from volute.sources.schemas import REPORTS, TableSchema
 from volute.sources.tables import StoredTable
 
 
+class Intake(NamedTuple):
+    """What a load or merge made of its delivery."""
+
+    rows: DataFrame
+    refused: DataFrame
+
+
 def traced_table(fleet: Fleet, table: TableSchema) -> StoredTable:
     """A stored table together with the ``source_file`` and ``source_line`` that each row came from."""
     return fleet.stored(table.extended(source_file="string", source_line="bigint"))
@@ -30,17 +39,16 @@ def accepted_rows(records: DataFrame, table: TableSchema) -> DataFrame:
     return records.where("accepted").select(*table.columns, *source)
 
 
-def load_table(delivery: Delivery, fleet: Fleet, table: TableSchema, csv_format: CsvFormat = STRICT) -> None:
+def load_table(delivery: Delivery, fleet: Fleet, table: TableSchema, csv_format: CsvFormat = STRICT) -> Intake:
     """Replace a table by the delivery's accepted records, and its quarantine by the bad ones.
 
     In the strict format one bad record keeps its whole file out. Keys are not enforced.
     """
     records = delivery.records(table, csv_format)
-    writes = [
-        lambda: quarantine(fleet, table).replace(bad_records(records)),
-        lambda: traced_table(fleet, table).replace(accepted_rows(records, table)),
-    ]
+    rows, refused = accepted_rows(records, table), bad_records(records)
+    writes = [lambda: quarantine(fleet, table).replace(refused), lambda: traced_table(fleet, table).replace(rows)]
     run_together(fleet.spark, writes)
+    return Intake(rows, refused)
 
 
 def load_reports(folder: str, fleet: Fleet) -> None:
@@ -48,8 +56,8 @@ def load_reports(folder: str, fleet: Fleet) -> None:
     fleet.stored(REPORTS).replace(with_ids_from_name(folders.read_documents(fleet.spark, folder)))
 
 
-def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals: DataFrame | None = None) -> DataFrame:
-    """Upsert a delivery into a stored table by the table's key, and return the rows that were merged.
+def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals: DataFrame | None = None) -> Intake:
+    """Upsert a delivery into a stored table by the table's key.
 
     Of several records for one key, the one from the newest file wins, then the one from the last path
     and line. Records with a null in the key are ignored, and no stored row goes for being absent.
@@ -60,13 +68,11 @@ def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals:
     if arrivals is not None:
         candidates = lookup(candidates.drop("last_modified"), arrivals.select("file_path", "last_modified"), "file_path")
     newest_first = [F.desc("last_modified"), F.desc("file_path"), F.desc("line_number")]
-    winners = accepted_rows(top_k_per_group(candidates, list(table.key), newest_first, 1), table)
-    writes = [
-        lambda: quarantine(fleet, table).upsert(bad_records(records)),
-        lambda: traced_table(fleet, table).upsert(winners),
-    ]
+    rows = accepted_rows(top_k_per_group(candidates, list(table.key), newest_first, 1), table)
+    refused = bad_records(records)
+    writes = [lambda: quarantine(fleet, table).upsert(refused), lambda: traced_table(fleet, table).upsert(rows)]
     run_together(fleet.spark, writes)
-    return winners
+    return Intake(rows, refused)
 
 
 def with_outcome(after: DataFrame, before: DataFrame, merged: DataFrame, table: TableSchema) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from volute.functions.text import count_terms, terms
 from volute.operators.projection import evaluate_once
 from volute.operators.ranking import top_k_per_group
-from volute.sources.fleet import with_ids_from_name
-from volute.sources.scratch import checkpoint
+from volute.sources.fleet import Fleet, with_ids_from_name
+from volute.sources.scratch import checkpoint, new_scratch_path
 from volute.sources.tables import StoredTable
 
 _ATTRIBUTES = "doc_length bigint, pump_id string, incident_id string"
@@ -59,6 +59,14 @@ class WordIndex:
         self._postings = StoredTable(spark, f"{path}/postings", POSTINGS_SCHEMA, key=["file_name"])
         self._documents = StoredTable(spark, f"{path}/documents", DOCUMENTS_SCHEMA, key=["file_name"])
 
+    @classmethod
+    def of(cls, fleet: Fleet) -> "WordIndex":
+        """The index that setup stored with the fleet's tables, or else one built now in scratch space."""
+        stored = cls(fleet.spark, fleet.index_path)
+        if stored.exists():
+            return stored
+        return cls(fleet.spark, new_scratch_path(fleet.spark, "word-index")).build(fleet.reports)
+
     def exists(self) -> bool:
         return self._documents.exists()
 

@@ -12,29 +12,21 @@ from volute.sources.fleet import REPORTING_DATE, Fleet
 from volute.sources.scratch import new_scratch_path
 
 
-def word_index(fleet: Fleet) -> WordIndex:
-    """The index that setup stored with the fleet's tables, or else one built now in scratch space."""
-    stored = WordIndex(fleet.spark, fleet.index_path)
-    if stored.exists():
-        return stored
-    return WordIndex(fleet.spark, new_scratch_path(fleet.spark, "word-index")).build(fleet.reports)
-
-
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the stored word index: how often each term occurs in each report."""
-    return word_index(Fleet(spark, data_dir)).postings()
+    return WordIndex.of(Fleet(spark, data_dir)).postings()
 
 
 def search_ranked(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """The reports that best match the words of each saved search, whatever its filters."""
     fleet = Fleet(spark, data_dir)
-    return keywords.search(word_index(fleet), fleet.search_requests, k).drop(*keywords.FILTERS)
+    return keywords.search(WordIndex.of(fleet), fleet.search_requests, k).drop(*keywords.FILTERS)
 
 
 def search_filtered(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """The best matches for each saved search among the reports of its pump or incident."""
     fleet = Fleet(spark, data_dir)
-    return keywords.search(word_index(fleet), fleet.search_requests, k, filtered=True)
+    return keywords.search(WordIndex.of(fleet), fleet.search_requests, k, filtered=True)
 
 
 def search_grounded_context(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
@@ -49,7 +41,7 @@ def reports_on_topic(
 ) -> DataFrame:
     """The reports that best cover a topic, by default failures forestalled, with their summaries."""
     fleet = Fleet(spark, data_dir)
-    return evidence.summaries_on_topic(word_index(fleet), fleet.reports, text, k)
+    return evidence.summaries_on_topic(WordIndex.of(fleet), fleet.reports, text, k)
 
 
 def technician_notes(
@@ -57,13 +49,13 @@ def technician_notes(
 ) -> DataFrame:
     """What technicians wrote on a topic, by default reliability, about every pump or about one."""
     fleet = Fleet(spark, data_dir)
-    return evidence.notes_per_pump(word_index(fleet), fleet.reports, text, pump_id)
+    return evidence.notes_per_pump(WordIndex.of(fleet), fleet.reports, text, pump_id)
 
 
 def agent_answers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """A short piece of advice for each saved question, from the reports and the fleet's metrics."""
     fleet = Fleet(spark, data_dir)
-    return answers.answer_questions(fleet, word_index(fleet), fleet.search_requests, as_of)
+    return answers.answer_questions(fleet, WordIndex.of(fleet), fleet.search_requests, as_of)
 
 
 def search_semantic(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.text import first_incident_id, first_pump_id
 from volute.operators.projection import use_all_cores
-from volute.sources import schemas
+from volute.sources import filesystem, schemas
 from volute.sources.schemas import TableSchema
 from volute.sources.tables import StoredTable
 
@@ -52,7 +52,8 @@ class Fleet:
         stored = self.stored(table)
         if stored.exists():
             return stored.read()
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        export = filesystem.without_wildcards(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(export)
 
     @cached_property
     def telemetry(self) -> DataFrame:

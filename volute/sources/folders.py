@@ -80,7 +80,8 @@ def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of Parquet files as they arrive."""
-    return _stream_reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
+    reader = _stream_reader(spark, files_per_batch).schema(schema)
+    return reader.parquet(filesystem.without_wildcards(folder), recursiveFileLookup=True)
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None):
@@ -90,7 +91,7 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None):
 
 
 def _lines(reader, spark: SparkSession, folder: str) -> DataFrame:
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    return reader.text(filesystem.without_wildcards(folder), lineSep="\n", recursiveFileLookup=True).select(
         _relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -101,7 +102,7 @@ def _lines(reader, spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(reader, spark: SparkSession, folder: str) -> DataFrame:
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = reader.text(filesystem.without_wildcards(folder), wholetext=True, recursiveFileLookup=True)
     return files.select(_relative_path(spark, folder).alias("file_name"), F.col("value").alias("content"))
 
 
