@@ -82,7 +82,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             [-14.7, 110.0, None],
             [1.5, None, None],
         ),
-        "incidents": rows(30, INCIDENTS, PUMPS, DAYS, ["LEAK", None], ["CRITICAL", "HIGH", "High", "LOW", None]),
+        "incidents": rows(30, INCIDENTS, PUMPS, DAYS, ["LEAK", None], ["CRITICAL", "HIGH", "High", "LOW", None])
+        + [("INC_50", "PUMP_1", None, None, "HIGH"), (None, "PUMP_1", None, None, "CRITICAL")] * 2,
         "fault_codes": rows(6, CODES, ["Hot", "Loud", None], ["SEAL", "MOTOR", None]),
         "faults": rows(60, ["FH_1", "FH_2", "FH_3", None], PUMPS, [*CODES, "FC_9"], DAYS, ["A", "a", None]),
         "reports": report_rows({name: _report(rng) for name in names}),

@@ -1,6 +1,7 @@
 """The general operators, against brute force, with one key or value holding a large share of the rows."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from volute.operators import cells
 from volute.operators.components import component_roots
 from volute.operators.concurrency import run_together
 from volute.operators.joins import lookup, one_row_per_key
-from volute.operators.nearest import nearest, nearest_of_few, nearest_within
+from volute.operators.nearest import nearest, nearest_of_few
 from volute.operators.ranking import with_rank
 
 LIKE_A_LARGE_JOB = {
@@ -34,10 +35,11 @@ def test_lookup_splits_a_hot_key_when_the_details_are_too_large_to_broadcast(spa
         assert totals.first()[0] == 90_000
 
 
-@pytest.mark.parametrize("options", [{}, {"within": ["group"]}, {"descending": True}, {"few_values": True}])
+@pytest.mark.parametrize("options", [{}, {"within": "group"}, {"descending": True}])
 def test_ranks_hold_across_ranges(spark, options):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 5 + ["a", "b", None]), rng.choice([7, 7, None, *range(40)])) for _ in range(600)]
+    groups = ["hot"] * 9 + [None] * 5 + list("abcdefghij")
+    rows = [(rng.choice(groups), rng.choice([7, 7, None, *range(40)])) for _ in range(600)]
     rows += [("hot", 20)] * 300
 
     def place(value):
@@ -83,10 +85,11 @@ def cosines_of(queries, items):
     [
         (nearest, False),
         (nearest_of_few, False),
-        (lambda queries, items, k: nearest(queries, items, k, block_rows=16), False),
-        (lambda queries, items, k: nearest_within(queries, items, "group", k, block_rows=8), True),
+        (partial(nearest, block_rows=16), False),
+        (partial(nearest, group="group"), True),
+        (partial(nearest, group="group", block_rows=8), True),
     ],
-    ids=["few queries", "few items", "blocks", "groups in blocks"],
+    ids=["few queries", "few items", "blocks", "groups", "groups in blocks"],
 )
 def test_every_way_to_the_nearest_items_is_exact(spark, search, by_group):
     rng = np.random.default_rng(3)

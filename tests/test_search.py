@@ -28,7 +28,7 @@ def test_a_filter_finds_a_report_from_outside_the_overall_best(spark, tmp_path):
 
 
 def test_many_search_terms_are_joined_to_the_same_result(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(keywords, "MAX_PUSHED_TERMS", 2)
+    monkeypatch.setattr(keywords, "MAX_LISTED_TERMS", 2)
     assert_matches_sql(queries.search_filtered(spark, awkward_dir), definition("search_filtered"), awkward_dir)
 
 

@@ -30,11 +30,10 @@ def broken_keys(rows: DataFrame, table: TableSchema) -> DataFrame:
         F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
     has_null = F.array_contains(F.array(*(F.col(column).isNull() for column in table.key)), True)
-    identifier, *time = table.key
     return keys.where((F.col("row_count") > 1) | has_null).select(
         F.lit(table.name).alias("table_name"),
-        F.col(identifier).alias("key_value"),
-        (F.col(time[0]) if time else F.lit(None)).cast("timestamp_ntz").alias("key_ts"),
+        F.col(table.key[0]).alias("key_value"),
+        (F.col(table.time) if table.time else F.lit(None)).cast("timestamp_ntz").alias("key_ts"),
         "row_count",
         "distinct_rows",
     )

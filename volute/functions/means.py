@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 TALLY_TYPE = "struct<units: double, millionths: bigint, count: bigint>"
 _MILLION = 1_000_000
+_CLOSE_CALL = 1e-9
 
 
 def _tally(units: Column, millionths: Column, count: Column) -> Column:
@@ -48,12 +49,15 @@ def exact_mean(column: str) -> Column:
 
 
 def mean_at_least(tallied: Column, percent: int, baseline: Column) -> Column:
-    """Whether one tally's mean reaches ``percent`` % of another's, decided in whole numbers."""
+    """Whether one tally's mean reaches ``percent`` % of another's, which is not 0.
+
+    Close calls are decided in whole numbers.
+    """
 
     def scaled(side: Column, other: Column, factor: int) -> Column:
         total = side["units"].try_cast("decimal(24,6)") * _MILLION + side["millionths"]
         return F.try_multiply(total.cast("decimal(38,0)"), other["count"] * factor)
 
+    margin = F.try_divide(mean_of(tallied) * 100 - mean_of(baseline) * percent, F.abs(mean_of(baseline)))
     exactly = scaled(tallied, baseline, 100) >= scaled(baseline, tallied, percent)
-    beyond_decimal_range = mean_of(tallied) * 100 >= mean_of(baseline) * percent
-    return F.coalesce(exactly, beyond_decimal_range)
+    return F.coalesce(F.when(F.abs(margin) < _CLOSE_CALL, exactly), margin >= 0)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 PUMP_ID = "PUMP_[0-9]+"
 INCIDENT_ID = "INC_[0-9]+"
 
-_WORD_CHARACTERS = r"\p{L}\p{N}_"
-_PLURAL_ENDING = r"(?:(?<=ss)es|(?<=[^s ])s) "
+# The ASCII class \w adds only the underscore, but settles most characters without a Unicode lookup.
+_WORD_CHARACTERS = r"\w\p{L}\p{N}"
 
 
 def first_pump_id(text: Column) -> Column:
@@ -28,7 +28,7 @@ def spaced_terms(text: Column) -> Column:
     """
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     words = F.lower(F.regexp_replace(padded, f"[^{_WORD_CHARACTERS}]+", " "))
-    return F.regexp_replace(words, _PLURAL_ENDING, " ")
+    return F.regexp_replace(F.replace(words, F.lit("sses "), F.lit("ss ")), "s (?<![s ]s )", " ")
 
 
 def terms(text: Column) -> Column:

@@ -9,19 +9,19 @@ from volute.health import history, risk, summary
 from volute.sources.fleet import REPORTING_DATE, Fleet, publish
 
 
-def pump_health_summary(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def pump_health_summary(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Warranty, incidents, faults and lifetime sensor means of every registered pump."""
     fleet = Fleet(spark, data_dir)
     rows = summary.health_summary(fleet.assets, fleet.incidents, fleet.faults, fleet.telemetry, as_of)
     return publish(rows, "pump_health_summary")
 
 
-def high_risk_pumps(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def high_risk_pumps(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The pumps that are past a warning limit, each with its main risk factor."""
     return publish(risk.past_warning(pump_health_summary(spark, data_dir, as_of)), "high_risk_pumps")
 
 
-def high_risk_by_vibration(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def high_risk_by_vibration(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The high-risk pumps, ranked by their mean vibration."""
     return risk.ranked_by_vibration(high_risk_pumps(spark, data_dir, as_of))
 
@@ -44,7 +44,7 @@ def actionable_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.orderBy(F.desc("failure_risk_score"), "pump_id")
 
 
-def pumps_needing_attention(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def pumps_needing_attention(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Pumps to watch whatever their sensors say: old, often failed or no longer covered."""
     fleet = Fleet(spark, data_dir)
     return risk.needing_attention(fleet.assets, fleet.incidents, as_of)
@@ -57,7 +57,7 @@ def critical_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last("incident_date"), "incident_id")
 
 
-def critical_out_of_warranty(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def critical_out_of_warranty(spark: SparkSession, data_dir: str, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Pumps with a critical incident on record whose next repair the warranty will not pay for."""
     fleet = Fleet(spark, data_dir)
     return risk.critical_out_of_warranty(fleet.assets, fleet.incidents, as_of)

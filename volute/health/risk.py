@@ -15,7 +15,7 @@ from volute.health.summary import (
     with_warranty_days,
 )
 from volute.operators.joins import lookup
-from volute.operators.ranking import with_rank
+from volute.operators.ranking import with_grade_rank, with_rank
 from volute.sources.scratch import checkpoint
 
 RISK_SENSORS = ("vibration", "flow_rate")
@@ -61,7 +61,7 @@ def past_warning(summary: DataFrame, policy: RiskPolicy = STANDARD_POLICY) -> Da
 
 def ranked_by_score(risks: DataFrame) -> DataFrame:
     """Assessments with their ``risk_rank``, highest score first."""
-    ranked = with_rank(checkpoint(risks), "risk_rank", "failure_risk_score", descending=True, few_values=True)
+    ranked = with_grade_rank(checkpoint(risks), "risk_rank", "failure_risk_score")
     return ranked.orderBy(F.desc("failure_risk_score"), "pump_id")
 
 

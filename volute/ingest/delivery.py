@@ -46,7 +46,8 @@ def _under(table: TableSchema, lines: DataFrame) -> DataFrame:
 
 def bad_records(records: DataFrame) -> DataFrame:
     """What goes into quarantine: each bad line, where it stands and what is wrong with it."""
-    return records.where(F.col("reason").isNotNull()).select("file_path", "line_number", "reason", "line")
+    bad = records.where(F.col("reason").isNotNull())
+    return bad.select("file_path", "line_number", "reason", "line").hint("rebalance")
 
 
 def inventory(spark: SparkSession, areas: Mapping[str, str]) -> DataFrame:

@@ -34,9 +34,12 @@ def quarantine(fleet: Fleet, table: TableSchema) -> StoredTable:
 
 
 def accepted_rows(records: DataFrame, table: TableSchema) -> DataFrame:
-    """The accepted records in the shape of ``traced_table``."""
+    """The accepted records in the shape of ``traced_table``, packed so that small inputs make large files."""
     source = [F.col("file_path").alias("source_file"), F.col("line_number").alias("source_line")]
-    return records.where("accepted").select(*table.columns, *source)
+    rows = records.where("accepted").select(*table.columns, *source)
+    if table.time is None:
+        return rows.hint("rebalance")
+    return rows.withColumn("day", F.col(table.time).cast("date")).hint("rebalance", "day").drop("day")
 
 
 def load_table(delivery: Delivery, fleet: Fleet, table: TableSchema, csv_format: CsvFormat = STRICT) -> Intake:
@@ -53,7 +56,8 @@ def load_table(delivery: Delivery, fleet: Fleet, table: TableSchema, csv_format:
 
 def load_reports(folder: str, fleet: Fleet) -> None:
     """Replace the report table by the text files under ``folder``, tagged with the ids in their paths."""
-    fleet.stored(REPORTS).replace(with_ids_from_name(folders.read_documents(fleet.spark, folder)))
+    reports = with_ids_from_name(folders.read_documents(fleet.spark, folder))
+    fleet.stored(REPORTS).replace(reports.hint("rebalance"))
 
 
 def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals: DataFrame | None = None) -> Intake:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.ladders import first_match
 from volute.functions.literals import whole_value
+from volute.operators.sizes import counted_for_join
 from volute.sources.schemas import TableSchema
 from volute.sources.scratch import checkpoint
 
@@ -43,7 +44,7 @@ def read_records(lines: DataFrame, table: TableSchema, csv_format: CsvFormat = S
     The files are read once, now.
     """
     parsed = checkpoint(_parse(lines.withColumn("serial", F.monotonically_increasing_id()), table, csv_format))
-    numbered = parsed.join(checkpoint(_blocks(parsed)), ["file_path", "block_start"])
+    numbered = parsed.join(counted_for_join(_blocks(parsed)), ["file_path", "block_start"])
     accepted = F.col("reason").isNull() if csv_format.forgiving else F.col("file_is_clean")
     return (
         numbered.withColumns({"line_number": F.col("serial") + F.col("shift"), "accepted": accepted})

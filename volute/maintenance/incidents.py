@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from volute.functions.text import INCIDENT_ID
 from volute.operators.components import component_roots
-from volute.operators.joins import lookup, one_row_per_key
+from volute.operators.joins import lookup, one_row_per_key, with_flag
 from volute.operators.projection import stack
 from volute.reports.extraction import with_fields
 from volute.sources.schemas import INCIDENTS, SENSORS
+from volute.sources.scratch import checkpoint
 
 _INCIDENT = ["incident_id", "pump_id", "incident_date"]
 _PUMP_DAY = ["pump_id", "incident_date"]
@@ -26,7 +27,14 @@ def with_reports(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     """Each incident row beside every report whose file name carries its id, or beside nulls."""
     details = ("technician", "service_date", "service_type", "service_hours")
     visits = with_fields(reports, *details).select("incident_id", "file_name", *details)
-    return lookup(incidents, visits, "incident_id").select(*INCIDENTS.columns, "file_name", *details)
+    # An outer join could only be split on its left side, but here either side may have a hot id.
+    reported = incidents.join(visits, "incident_id")
+    return stack([reported, without_reports(incidents, reports)]).select(*INCIDENTS.columns, "file_name", *details)
+
+
+def without_reports(incidents: DataFrame, reports: DataFrame) -> DataFrame:
+    """The incident rows whose id is in no report's file name."""
+    return lookup(incidents, reports.select("incident_id").distinct(), "incident_id", "left_anti")
 
 
 def preceding_faults(incidents: DataFrame, faults: DataFrame, days: int = 30) -> DataFrame:
@@ -63,6 +71,24 @@ def preceding_faults(incidents: DataFrame, faults: DataFrame, days: int = 30) ->
     )
 
 
+def precursors(incidents: DataFrame, faults: DataFrame, days: int = 14) -> DataFrame:
+    """Per fault code: on how many pump-days it was raised, and how often an incident followed in ``days``.
+
+    ``lift`` compares that share with the share over all codes; codes well above 1 are real warnings.
+    """
+    raised = faults.select("pump_id", F.col("fault_date").alias("day"), "fault_code").dropna().distinct()
+    run_up = F.explode(F.sequence(F.date_sub("incident_date", days), "incident_date")).alias("day")
+    run_up_days = incidents.dropna(subset=_PUMP_DAY).select("pump_id", run_up)
+    codes = (
+        with_flag(raised, "followed", run_up_days, "pump_id", "day")
+        .groupBy("fault_code")
+        .agg(F.count("*").alias("times_raised"), F.count_if("followed").alias("times_followed"))
+    )
+    codes = checkpoint(codes.withColumn("incident_share", F.col("times_followed") / F.col("times_raised")))
+    overall = codes.agg(F.sum("times_followed") / F.sum("times_raised")).scalar()
+    return codes.withColumn("lift", F.try_divide("incident_share", overall))
+
+
 def readings_around(incidents: DataFrame, telemetry: DataFrame, days: int = 7) -> DataFrame:
     """Mean vibration and flow in the ``days`` before and after each incident, its own day left out."""
     sensors = {"vibration": SENSORS["vibration"], "flow": SENSORS["flow_rate"]}

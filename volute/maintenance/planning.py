@@ -9,7 +9,7 @@ from volute.functions.text import has_phrase
 from volute.functions.times import date_or_today
 from volute.health.risk import actionable
 from volute.health.rules import STANDARD_POLICY, RiskPolicy
-from volute.health.summary import pumps, sensor_means
+from volute.health.summary import pumps, sensor_means, with_warranty_days
 from volute.operators.joins import lookup
 from volute.operators.projection import stack
 from volute.operators.ranking import top_k, with_rank
@@ -60,7 +60,7 @@ def timeline(telemetry: DataFrame, reports: DataFrame) -> DataFrame:
         "service_type",
     )
     entries = stack([readings, visits]).where(F.col("pump_id").isNotNull())
-    return with_rank(entries, "position", "entry_ts", within=["pump_id"]).select(
+    return with_rank(entries, "position", "entry_ts", within="pump_id").select(
         "pump_id",
         "entry_ts",
         F.when(F.col("entry_ts").isNotNull(), F.col("position")).alias("position"),
@@ -93,6 +93,14 @@ def priorities(risks: DataFrame, reports: DataFrame, as_of: date | None = None,
     return top_k(candidates, [F.desc("failure_risk_score"), F.asc_nulls_last("next_maintenance"), "pump_id"], k)
 
 
+def cover_running_out(risks: DataFrame, assets: DataFrame, as_of: date | None = None, days: int = 90) -> DataFrame:
+    """The pumps that call for work and whose warranty ends within ``days``."""
+    covered = with_warranty_days(pumps(assets, "warranty_expiry_date"), as_of)
+    ending = covered.where(F.col("warranty_days_remaining").between(0, days))
+    assessment = ["model", "failure_risk_score", "risk_category", "recommended_action"]
+    return ending.join(actionable(risks).select("pump_id", *assessment), "pump_id")
+
+
 def vibrating_with_reports(
     assets: DataFrame,
     telemetry: DataFrame,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.health.risk import risk_per_pump
+from volute.health.risk import incidents_of_impact, risk_per_pump
 from volute.maintenance import incidents, planning
 from volute.sources.fleet import REPORTING_DATE, Fleet, of_pump
 
@@ -23,6 +23,18 @@ def faults_before_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.preceding_faults(fleet.incidents, fleet.faults)
 
 
+def fault_code_precursors(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Which fault codes foretell an incident, and which are only noise."""
+    fleet = Fleet(spark, data_dir)
+    return incidents.precursors(fleet.incidents, fleet.faults, days).orderBy(F.desc("lift"), "fault_code")
+
+
+def unreported_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of high or critical patient impact for which no service report has been filed."""
+    fleet = Fleet(spark, data_dir)
+    return incidents.without_reports(incidents_of_impact(fleet.incidents).distinct(), fleet.reports)
+
+
 def telemetry_around_incidents(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The week before and after each incident, to see the warning signs and whether the repair helped."""
     fleet = Fleet(spark, data_dir)
@@ -56,6 +68,15 @@ def maintenance_priorities(
     return planning.priorities(risks, fleet.reports, as_of, k)
 
 
+def expiring_warranties(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, days: int = 90
+) -> DataFrame:
+    """Pumps at risk whose repair is still covered, but not for long; those that expire first on top."""
+    fleet = Fleet(spark, data_dir)
+    risks = risk_per_pump(fleet.assets, fleet.incidents, fleet.telemetry)
+    return planning.cover_running_out(risks, fleet.assets, as_of, days).orderBy("warranty_expiry_date", "pump_id")
+
+
 def vibration_with_reports(
     spark: SparkSession, data_dir: str, phrase: str = "bearing", as_of: date = REPORTING_DATE
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from volute.metrics.model import METRICS, Metric, Subject
 from volute.operators.joins import lookup, one_row_per_key
 from volute.operators.projection import stack
+from volute.operators.sizes import fits_broadcast
 from volute.sources.fleet import Fleet
 
 # By dimension or fact: the value it must have, a list of allowed values, or a test of its column.
@@ -19,10 +20,9 @@ def measure(
 ) -> DataFrame:
     """The named metrics for every combination of the dimensions ``by`` that occurs.
 
-    Filters apply before anything is aggregated. Each table is aggregated on its own before it meets
-    another, so no table's size weighs another's metric, and a busy pump is one row by the time it is
-    joined. Rows of an unlisted pump or code fall in the null group. A dimension or filter that one of
-    the metrics has no relationship to raises ``ValueError``.
+    Filters apply before anything is aggregated. Each table of facts is aggregated on its own, so that its
+    size cannot weigh another's metric. Rows of an unlisted pump or code fall in the null group. A
+    dimension or filter that one of the metrics has no relationship to raises ``ValueError``.
     """
     if not metrics or not set(metrics) <= set(METRICS):
         raise ValueError(f"Metrics must be chosen from {sorted(METRICS)}, not {list(metrics)}")
@@ -40,7 +40,7 @@ def fact_rows(fleet: Fleet, subject: Subject, fields: Sequence[str], where: Colu
     ``where`` may use the subject's own fields and those chosen from related subjects.
     """
     _check_related(subject, fields, lambda source: source.fields)
-    rows = _with_related(fleet, _rows(fleet, subject), _needed(subject, fields))
+    rows = _with_related(_rows(fleet, subject), _related_rows(fleet, subject, fields))
     return (rows if where is None else rows.where(where)).select(*fields)
 
 
@@ -49,15 +49,18 @@ def _start(
 ) -> DataFrame:
     _check_related(subject, by, lambda source: source.dimensions)
     _check_related(subject, filters, lambda source: source.fields)
-    related = _needed(subject, [*by, *filters])
-    grain = dict.fromkeys([*(name for name in by if name in subject.fields), *(other.key for other in related)])
-
+    related = _related_rows(fleet, subject, [*by, *filters])
+    started = [metric.aggregation.start(metric.fact).alias(name) for name, metric in metrics.items()]
     rows = _filtered(_rows(fleet, subject), filters, filters.keys() & subject.fields)
-    totals = rows.groupBy(*grain).agg(
-        *(metric.aggregation.start(metric.fact).alias(name) for name, metric in metrics.items())
-    )
-    described = _with_related(fleet, totals, related)
-    return _filtered(described, filters, filters.keys() - subject.fields).select(*by, *metrics)
+
+    def described(table: DataFrame) -> DataFrame:
+        return _filtered(_with_related(table, related), filters, filters.keys() - subject.fields)
+
+    if all(map(fits_broadcast, related.values())):
+        return described(rows).groupBy(*by).agg(*started)
+    # The join will shuffle, so the facts are totalled per key first.
+    grain = dict.fromkeys([*(name for name in by if name in subject.fields), *related])
+    return described(rows.groupBy(*grain).agg(*started)).select(*by, *metrics)
 
 
 def _check_related(
@@ -68,9 +71,14 @@ def _check_related(
         raise ValueError(f"{subject.table} has no relationship to {refused}; choose from {sorted(allowed)}")
 
 
-def _needed(subject: Subject, names: Iterable[str]) -> list[Subject]:
+def _related_rows(fleet: Fleet, subject: Subject, names: Iterable[str]) -> dict[str, DataFrame]:
+    """By key, the rows of each related subject that one of the named fields comes from."""
     foreign = set(names) - set(subject.fields)
-    return [other for other in subject.related if foreign & set(other.fields)]
+    return {
+        other.key: _rows(fleet, other).select(other.key, *used)
+        for other in subject.related
+        if (used := sorted(foreign & set(other.fields)))
+    }
 
 
 def _rows(fleet: Fleet, subject: Subject) -> DataFrame:
@@ -80,9 +88,9 @@ def _rows(fleet: Fleet, subject: Subject) -> DataFrame:
     return table.select(*(F.expr(expression).alias(name) for name, expression in subject.fields.items()))
 
 
-def _with_related(fleet: Fleet, rows: DataFrame, related: Iterable[Subject]) -> DataFrame:
-    for other in related:
-        rows = lookup(rows, _rows(fleet, other), other.key)
+def _with_related(rows: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
+    for key, details in related.items():
+        rows = lookup(rows, details, key)
     return rows
 
 

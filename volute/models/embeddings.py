@@ -15,12 +15,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.functions.text import terms
+from volute.functions.text import spaced_terms
 from volute.functions.vectors import DIMENSIONS
 from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
 
 MAX_VOCABULARY = 4_096
+_STEP = 2.0**-30
 
 
 class TextEmbedder:
@@ -34,24 +35,27 @@ class TextEmbedder:
         """Learn vectors for the commonest words. Terms with digits name things and are not learned."""
         if vocabulary_size > MAX_VOCABULARY:
             raise ValueError(f"The vocabulary can hold at most {MAX_VOCABULARY} words")
-        texts = checkpoint(reports.select(F.array_distinct(terms(F.col("content"))).alias("terms")))
+        texts = checkpoint(reports.select(spaced_terms(F.col("content")).alias("terms")))
         vocabulary = (
-            texts.select(F.explode("terms").alias("term"))
+            texts.select(F.explode(F.array_distinct(F.split("terms", " "))).alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("reports"))
-            .where(~F.col("term").rlike(r"[\p{N}_]"))
+            .where(F.col("term").rlike(r"\A[^\p{N}_]+\z"))
             .orderBy(F.desc("reports"), "term")
             .limit(vocabulary_size)
             .toArrow()
         )
         words = vocabulary["term"].combine_chunks()
-        idf = np.log((texts.count() + 1) / vocabulary["reports"].to_numpy())
+        size = texts.count() + 1
+        idf = np.log(size / vocabulary["reports"].to_numpy())
 
-        strengths, axes = np.linalg.eigh(_co_occurrence(texts, words, idf))
+        strengths, axes = np.linalg.eigh(_co_occurrence(texts, words, idf) / size)
         leading = (axes * np.sqrt(strengths.clip(0)))[:, ::-1][:, : self.dimensions]
         # An eigenvector's sign is arbitrary. This choice makes the first axis point at the typical report.
         leading = leading * np.where(leading.sum(axis=0) < 0, -1, 1)
         vectors = np.pad(leading * idf[:, None], ((0, 0), (0, self.dimensions - leading.shape[1])))
+        # Multiples of a power of two add up exactly in any order, so equal texts get equal vectors.
+        vectors = np.rint(vectors / _STEP) * _STEP
         model = pa.table({"term": words, "vector": pa.array(list(vectors), pa.list_(pa.float64()))})
         self.table.replace(self.table.spark.createDataFrame(model).coalesce(1))
 
@@ -63,21 +67,22 @@ class TextEmbedder:
 
         @F.arrow_udf("array<float>")
         def embed(texts: pa.Array) -> pa.Array:
-            sums = np.zeros((len(texts), vectors.shape[1]))
-            rows, columns = _occurrences(texts, words)
-            np.add.at(sums, rows, vectors[columns])
+            sums = _presence(texts, words) @ vectors
             sums[~sums.any(axis=1), 0] = 1
             units = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-            wordless = pc.list_value_length(texts).fill_null(0).to_numpy() == 0
+            wordless = pc.equal(texts, " ").fill_null(True).to_numpy(zero_copy_only=False)
             return pa.array(list(units), pa.list_(pa.float32()), mask=wordless)
 
-        return embed(F.array_distinct(terms(text)))
+        return embed(spaced_terms(text))
 
 
-def _occurrences(texts: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the word number of each known word in a column of term lists."""
-    found = pc.index_in(texts.flatten(), words)
-    return pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+def _presence(texts: pa.Array, words: pa.Array) -> np.ndarray:
+    """Which of the words each text holds, for a batch of ``spaced_terms``."""
+    terms = pc.split_pattern(texts, " ")
+    found = pc.index_in(terms.flatten(), words)
+    present = np.zeros((len(texts), len(words)), dtype=bool)
+    present[pc.list_parent_indices(terms).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()] = True
+    return present
 
 
 def _co_occurrence(texts: DataFrame, words: pa.Array, idf: np.ndarray) -> np.ndarray:
@@ -87,9 +92,9 @@ def _co_occurrence(texts: DataFrame, words: pa.Array, idf: np.ndarray) -> np.nda
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((size, size))
         for batch in batches:
-            rows, columns = _occurrences(batch["terms"], words)
-            weights = np.zeros((batch.num_rows, size), dtype=np.float32)
-            weights[rows, columns] = idf[columns] / np.sqrt(np.bincount(rows, idf[columns] ** 2))[rows]
+            weights = _presence(batch["terms"], words) * idf.astype(np.float32)
+            weights = weights[weights.any(axis=1)]
+            weights /= np.linalg.norm(weights, axis=1, keepdims=True)
             product += weights.T @ weights
         yield pa.record_batch({"word": np.arange(size), "row": pa.array(list(product), pa.list_(pa.float64()))})
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volute.operators.joins import lookup
-from volute.operators.nearest import nearest_of_few, nearest_within, unit_rows, with_exact_fallback
+from volute.operators.nearest import nearest_in_blocks, nearest_of_few, unit_rows, with_exact_fallback
 from volute.sources.scratch import checkpoint
 
 # A cell is split into at most this many parts at once, which bounds the sample that one task holds.
@@ -49,11 +49,11 @@ def approximate_neighbours(points: DataFrame, k: int, cell_size: int = 256, prob
         if levels_left == levels:
             onward = nearest_of_few(routes, centroids, probes, keep=["vector"])
         else:
-            onward = nearest_within(routes, checkpoint(centroids), "cell", probes, keep=["vector"])
+            onward = nearest_in_blocks(routes, checkpoint(centroids), probes, "cell", keep=["vector"])
         routes = checkpoint(onward.withColumnRenamed("item_id", "cell").drop("similarity"))
         members = routes.where(F.col("position") == 1)
 
-    found = checkpoint(nearest_within(routes, members.withColumnRenamed("query_id", "item_id"), "cell", k))
+    found = checkpoint(nearest_in_blocks(routes, members.withColumnRenamed("query_id", "item_id"), k, "cell"))
     return with_exact_fallback(found, points, points.withColumnRenamed("query_id", "item_id"), k)
 
 

@@ -2,18 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volute.operators.sizes import fits_broadcast
 
-def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str | Column], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may hold a large share, to the ``details`` of each key.
 
     Spark broadcasts the details if their size allows it. Beyond that it shuffles, and splits the
     partition of a hot key over many tasks, but only if both sides come straight from an exchange.
     Details that were just aggregated by the same key do not, so they are given one here.
     """
-    return rows.join(details.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    if not fits_broadcast(details):
+        details = details.hint("rebalance")
+    return rows.join(details, [on] if isinstance(on, str) else list(on), how)
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that would fill over half a shuffle partition, so at most two per partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") * 2 * partitions > sizes.agg(F.sum("_rows")).scalar()).select(key)
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:

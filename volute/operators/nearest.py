@@ -2,8 +2,8 @@
 
 Queries have the columns ``query_id`` and ``vector``, items ``item_id`` and ``vector``. Spark brings a
 bounded block of each together in a task; the task multiplies the two matrices and returns only its
-best ``k`` per query, so pairs never become rows. Results have ``query_id``, ``item_id``,
-``similarity`` and ``position``, and any query columns named in ``keep``.
+best ``k`` per query, so pairs never become rows. Results have ``query_id``, any query columns named
+in ``keep``, ``item_id``, ``similarity`` and ``position``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,104 +22,106 @@ BLOCK_ROWS = 8_192
 _PRODUCT_CELLS = 1 << 20
 
 
-def unit_rows(block: pa.Table) -> np.ndarray:
-    """A block's vectors as the rows of a matrix, scaled to length 1."""
-    values = block["vector"].combine_chunks().flatten().to_numpy()
-    matrix = values.astype(np.float64).reshape(block.num_rows, -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def nearest(
-    queries: DataFrame, items: DataFrame, k: int, keep: Sequence[str] = (), block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    group: str | None = None,
+    keep: Sequence[str] = (),
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """The ``k`` nearest of all items. If the queries fit in one block, the items are not shuffled."""
-    queries, items = _query_columns(queries, keep), items.select("item_id", "vector")
+    """Each query's ``k`` nearest items: of all items, or of those in any ``group`` that it has a row for.
+
+    Queries that fit in one block are broadcast, and the items are scanned where they lie. More queries
+    go to ``nearest_in_blocks``.
+    """
+    queries, items = _prepared(queries, items, group, keep)
     block = queries.limit(block_rows + 1).toArrow()
     if block.num_rows > block_rows:
-        queries, items = (side.withColumn("_all", F.lit(0)) for side in (queries, items))
-        return nearest_within(queries, items, "_all", k, keep, block_rows)
-    shared = queries.sparkSession.sparkContext.broadcast(block)
+        return nearest_in_blocks(queries, items, k, "_group", keep, block_rows)
+    shared = queries.sparkSession.sparkContext.broadcast(_by_group(block))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best(shared.value, pa.Table.from_batches([batch]), k, keep).to_batches()
+            for name, members in _by_group(pa.Table.from_batches([batch])).items():
+                yield from _best(shared.value[name], members, k, keep).to_batches()
 
-    scanned = items if block.num_rows else items.limit(0)
-    return _merge(scanned.mapInArrow(scan, _result_schema(queries, items, keep)), k)
+    wanted = items.join(F.broadcast(queries.select("_group")), "_group", "left_semi")
+    return _merge((wanted if block else items.limit(0)).mapInArrow(scan, _result_schema(queries, items, keep)), k)
 
 
 def nearest_of_few(queries: DataFrame, items: DataFrame, k: int, keep: Sequence[str] = ()) -> DataFrame:
-    """As ``nearest``, for items that should fit in one block. If they do, nothing is shuffled."""
-    block = items.select("item_id", "vector").limit(BLOCK_ROWS + 1).toArrow()
+    """As ``nearest``, for many queries. Items that fit in one block are broadcast, and nothing is shuffled."""
+    queries, items = _prepared(queries, items, None, keep)
+    block = items.limit(BLOCK_ROWS + 1).toArrow()
     if block.num_rows > BLOCK_ROWS:
-        return nearest(queries, items, k, keep)
+        return nearest_in_blocks(queries, items, k, "_group", keep)
     shared = queries.sparkSession.sparkContext.broadcast(block)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _best(pa.Table.from_batches([batch]), shared.value, k, keep).to_batches()
 
-    return _query_columns(queries, keep).mapInArrow(scan, _result_schema(queries, items, keep))
+    return queries.mapInArrow(scan, _result_schema(queries, items, keep))
 
 
-def nearest_within(
-    queries: DataFrame,
-    items: DataFrame,
-    group: str,
-    k: int,
-    keep: Sequence[str] = (),
-    block_rows: int = BLOCK_ROWS,
+def nearest_in_blocks(
+    queries: DataFrame, items: DataFrame, k: int, group: str, keep: Sequence[str] = (), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The ``k`` nearest items among those in any ``group`` that the query has a row for.
+    """As ``nearest``, for when both sides are large. Each is read twice.
 
     A group with more than ``block_rows`` on either side is cut into blocks, and every block of its
-    queries meets every block of its items in a task of its own. Both inputs are read twice.
+    queries meets every block of its items in a task of its own.
     """
-    sides = queries.select(group, F.lit(True).alias("is_query")).union(items.select(group, F.lit(False)))
-    grid = sides.groupBy(group).agg(
+    queries, items = _prepared(queries, items, group, keep)
+    sides = queries.select("_group", F.lit(True).alias("is_query")).union(items.select("_group", F.lit(False)))
+    grid = sides.groupBy("_group").agg(
         F.ceil(F.count_if("is_query") / block_rows).alias("_query_blocks"),
         F.ceil(F.count_if(~F.col("is_query")) / block_rows).alias("_item_blocks"),
     )
     grid = grid.where((F.col("_query_blocks") > 0) & (F.col("_item_blocks") > 0))
 
-    def own_block(identifier: str, blocks: str) -> Column:
+    def own(identifier: str, blocks: str) -> Column:
         return F.pmod(F.xxhash64(identifier), F.col(blocks))
 
-    def every_block(blocks: str) -> Column:
+    def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    tile = [group, "_query_block", "_item_block"]
-    query_tiles = lookup(queries, grid, group, "inner").select(
-        group,
-        own_block("query_id", "_query_blocks").alias("_query_block"),
-        every_block("_item_blocks").alias("_item_block"),
-        *_query_columns(queries, keep).columns,
-    )
-    item_tiles = lookup(items, grid, group, "inner").select(
-        group,
-        every_block("_query_blocks").alias("_query_block"),
-        own_block("item_id", "_item_blocks").alias("_item_block"),
-        "item_id",
-        "vector",
-    )
+    def tiled(side: DataFrame, query_block: Column, item_block: Column):
+        tile = {"_query_block": query_block, "_item_block": item_block}
+        rows = lookup(side, grid, "_group", "inner").withColumns(tile).select(*side.columns, *tile)
+        # Renaming gives the two sides columns of their own, even when both come from one DataFrame.
+        return rows.toDF(*rows.columns).groupBy("_group", *tile)
 
     def compare(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         return _best(query_block, item_block, k, keep)
 
-    # Renaming gives the two sides columns of their own, even when both come from one DataFrame.
-    left, right = (tiles.toDF(*tiles.columns).groupBy(*tile) for tiles in (query_tiles, item_tiles))
-    return _merge(left.cogroup(right).applyInArrow(compare, _result_schema(queries, items, keep)), k)
+    query_tiles = tiled(queries, own("query_id", "_query_blocks"), every("_item_blocks"))
+    item_tiles = tiled(items, every("_query_blocks"), own("item_id", "_item_blocks"))
+    return _merge(query_tiles.cogroup(item_tiles).applyInArrow(compare, _result_schema(queries, items, keep)), k)
 
 
 def with_exact_fallback(found: DataFrame, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Complete an approximate result: queries for which it has fewer than ``k`` search all items."""
-    served = found.where(F.col("position") == k).select("query_id")
-    exact = nearest(queries.join(served, "query_id", "left_anti"), items, k)
-    return found.join(served, "query_id", "left_semi").unionByName(exact)
+    short = queries.join(found.where(F.col("position") == k).select("query_id"), "query_id", "left_anti")
+    if short.isEmpty():
+        return found
+    return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(nearest(short, items, k))
 
 
-def _query_columns(queries: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return queries.select(*dict.fromkeys(["query_id", "vector", *keep]))
+def unit_rows(block: pa.Table) -> np.ndarray:
+    """A block's vectors as the rows of a matrix, scaled to length 1."""
+    values = block["vector"].combine_chunks().flatten().to_numpy()
+    matrix = values.astype(np.float64).reshape(block.num_rows, -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _prepared(
+    queries: DataFrame, items: DataFrame, group: str | None, keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    grouping = (F.lit(0) if group is None else F.col(group)).alias("_group")
+    query_columns = dict.fromkeys(["query_id", "vector", *keep])
+    return queries.select(grouping, *query_columns), items.select(grouping, "item_id", "vector")
 
 
 def _result_schema(queries: DataFrame, items: DataFrame, keep: Sequence[str]) -> StructType:
@@ -132,6 +134,12 @@ def _merge(partial: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(partial, "query_id", best_first("similarity", "item_id"), k)
 
 
+def _by_group(block: pa.Table) -> dict[object, pa.Table]:
+    numbered = pa.table({"name": block["_group"], "row": np.arange(block.num_rows)})
+    groups = numbered.group_by("name", use_threads=False).aggregate([("row", "list")])
+    return {name.as_py(): block.take(rows.values) for name, rows in zip(groups["name"], groups["row_list"])}
+
+
 def _best(queries: pa.Table, items: pa.Table, k: int, keep: Sequence[str]) -> pa.Table:
     """Each query's best ``k`` of one block of items, in the order of ``best_first``."""
     items = items.sort_by("item_id")

@@ -1,4 +1,4 @@
-"""Helpers for per-row work that is expensive, such as pattern matching over whole texts."""
+"""Small ways to shape a DataFrame's columns and rows."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -13,12 +13,6 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(packed)))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread an input that is too small to give every core a task. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volute.operators.joins import lookup
+from volute.operators.joins import hot_keys
 from volute.sources.scratch import checkpoint
 
 # Scores are compared at six decimals, so that rounding noise cannot reorder equally good rows.
@@ -33,45 +33,52 @@ def top_k_per_group(rows: DataFrame, group: str | list[str], order: Sequence[Col
 
 
 def with_rank(
-    rows: DataFrame,
-    name: str,
-    by: str,
-    *,
-    within: Sequence[str] = (),
-    descending: bool = False,
-    few_values: bool = False,
+    rows: DataFrame, name: str, by: str, *, within: str | None = None, descending: bool = False
 ) -> DataFrame:
-    """Add SQL's ``rank()``: 1 plus the number of rows of the group that come earlier, nulls last.
+    """Add SQL's ``rank()``: 1 plus the number of rows that come earlier, with nulls last.
 
-    Ties are counted first, so only distinct values are ranked. Those are cut into ranges of equal
-    size; a value's rank is its place in its range plus the totals of the ranges before. Pass
-    ``few_values`` to skip the ranges when the column can only hold a handful of values.
-
-    ``rows`` is read twice, so checkpoint it first if it is costly to compute.
+    With ``within``, each group is ranked on its own. Ordinary groups take a plain window; hot groups,
+    like a table that is ranked whole, are spread over many tasks. ``rows`` is read several times, so
+    checkpoint it first if it is costly to compute.
     """
     order = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
-    values = rows.groupBy(*within, by).agg(F.count("*").alias("_rows"))
-    if few_values:
-        earlier = _rows_before(Window.partitionBy(*within).orderBy(order))
-    else:
-        values = checkpoint(values.repartitionByRange(*within, order).withColumn("_range", F.spark_partition_id()))
-        values = _with_earlier_ranges(values, within)
-        in_range = _rows_before(Window.partitionBy("_group_range").orderBy(order))
-        earlier = F.col("_earlier_ranges") + in_range
+    if within is None:
+        return _rank_by_ranges(rows, name, [], by, order)
+    hot = F.broadcast(checkpoint(hot_keys(rows, within)).toDF("_hot"))
+    is_hot = F.col(within).eqNullSafe(F.col("_hot"))
+    plain_rank = F.rank().over(Window.partitionBy(within).orderBy(order)).cast("long")
+    ordinary = rows.join(hot, is_hot, "left_anti").withColumn(name, plain_rank)
+    return ordinary.unionByName(_rank_by_ranges(rows.join(hot, is_hot, "left_semi"), name, [within], by, order))
+
+
+def with_grade_rank(rows: DataFrame, name: str, grade: str) -> DataFrame:
+    """As ``with_rank``, highest first, for a column that can only hold a handful of values."""
+    grades = rows.groupBy(grade).agg(F.count("*").alias("_rows"))
+    ranks = grades.withColumn(name, 1 + _rows_before(Window.orderBy(F.desc_nulls_last(grade))))
+    return _attach(rows, F.broadcast(ranks), [grade], name)
 
-    # Packed in a struct, nulls join like any other value.
-    value = F.struct(*within, by).alias("_value")
-    ranks = values.select(value, (earlier + 1).alias(name))
-    return lookup(rows.select("*", value), ranks, "_value").drop("_value")
+
+def _rank_by_ranges(rows: DataFrame, name: str, group: list[str], by: str, order: Column) -> DataFrame:
+    """Count the ties, and cut the distinct values into ranges of equal size.
+
+    A value's rank is then its place in its own range plus the totals of the ranges before.
+    """
+    values = rows.groupBy(*group, by).agg(F.count("*").alias("_rows"))
+    # Range bounds come from a sample, so they have to be fixed before they are used twice.
+    values = checkpoint(values.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()))
+    totals = values.groupBy(*group, "_range").agg(F.sum("_rows").alias("_rows"))
+    offsets = totals.withColumn("_offset", _rows_before(Window.partitionBy(*group).orderBy("_range")))
+    # The offsets have a row per shuffle partition and one more per hot group.
+    placed = _attach(values, F.broadcast(offsets), [*group, "_range"], "_offset")
+    rank = 1 + F.col("_offset") + _rows_before(Window.partitionBy("_range", *group).orderBy(order))
+    return _attach(rows, placed.withColumn(name, rank), [by, *group], name)
 
 
 def _rows_before(window: WindowSpec) -> Column:
     return F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
 
 
-def _with_earlier_ranges(values: DataFrame, within: Sequence[str]) -> DataFrame:
-    group_range = F.struct(*within, "_range").alias("_group_range")
-    totals = values.groupBy(*within, "_range").agg(F.sum("_rows").alias("_rows"))
-    earlier = _rows_before(Window.partitionBy(*within).orderBy("_range"))
-    offsets = totals.select(group_range, earlier.alias("_earlier_ranges"))
-    return values.select("*", group_range).join(offsets, "_group_range")
+def _attach(rows: DataFrame, source: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add one column of ``source``, matching null keys like any others."""
+    same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"source.{key}")) for key in keys]
+    return rows.alias("rows").join(source.alias("source"), same, "left").select("rows.*", f"source.{column}")

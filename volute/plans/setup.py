@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.audits.keys import row_counts
-from volute.health.risk import failure_risk, past_warning, with_model_and_age
-from volute.health.summary import health_summary
+from volute.health.queries import failure_risk_prediction, high_risk_pumps
+from volute.health.risk import failure_risk
 from volute.ingest.delivery import Delivery
 from volute.ingest.loads import load_reports, load_table
 from volute.operators.concurrency import run_together
@@ -15,7 +15,7 @@ from volute.search.index import WordIndex
 from volute.sources.fleet import Fleet, publish
 from volute.sources.schemas import ASSETS, CSV_TABLES, INCIDENTS, REPORTS, TELEMETRY
 from volute.sources.tables import StoredTable
-from volute.trends.readings import latest_readings
+from volute.trends.queries import recent_telemetry
 
 
 def set_up_fleet(
@@ -43,11 +43,10 @@ def publish_views(fleet: Fleet, as_of: date | None = None) -> None:
         publish(fleet.read(table), table.name)
     publish(fleet.reports, REPORTS.name)
 
-    summary = health_summary(fleet.assets, fleet.incidents, fleet.faults, fleet.telemetry, as_of)
-    publish(summary, "pump_health_summary")
-    publish(with_model_and_age(latest_readings(fleet.telemetry), fleet.assets), "recent_telemetry")
-    publish(past_warning(summary), "high_risk_pumps")
-    publish(failure_risk(fleet.assets, fleet.incidents, fleet.telemetry), "failure_risk_prediction")
+    # Each of these publishes its own view, and the first the health summary that it is built on.
+    high_risk_pumps(fleet.spark, fleet.folder, as_of)
+    failure_risk_prediction(fleet.spark, fleet.folder)
+    recent_telemetry(fleet.spark, fleet.folder)
 
 
 def score_delivery(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from volute.health.rules import PATIENT_IMPACTS
 from volute.operators.joins import lookup
 from volute.operators.ranking import top_k, top_k_per_group
+from volute.operators.sizes import counted_for_join
 from volute.reports import layout
 from volute.reports.extraction import with_fields, with_sections
 from volute.search.index import WordIndex
@@ -15,7 +16,7 @@ from volute.sources.fleet import of_pump
 
 def with_content(hits: DataFrame, reports: DataFrame) -> DataFrame:
     """Fetch the texts after the cut, so that only the reports that made it are taken apart."""
-    return hits.join(reports.select("file_name", "content"), "file_name")
+    return counted_for_join(hits).join(reports.select("file_name", "content"), "file_name")
 
 
 def summaries_on_topic(index: WordIndex, reports: DataFrame, text: str, k: int = MAX_RESULTS) -> DataFrame:

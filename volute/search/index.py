@@ -1,5 +1,8 @@
 """The stored word index over the reports."""
 
+import zlib
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from volute.sources.scratch import checkpoint, new_scratch_path
 from volute.sources.tables import StoredTable
 
 _ATTRIBUTES = "doc_length bigint, pump_id string, incident_id string"
-POSTINGS_SCHEMA = f"term string, file_name string, tf bigint, {_ATTRIBUTES}"
+POSTINGS_SCHEMA = f"term string, file_name string, tf bigint, {_ATTRIBUTES}, term_hash bigint"
 DOCUMENTS_SCHEMA = f"file_name string, {_ATTRIBUTES}, change_id bigint, removed boolean"
 
 
@@ -29,14 +32,15 @@ def postings_of(reports: DataFrame) -> DataFrame:
         "*", F.posexplode_outer(starts).alias("run", "start")
     )
     run_end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(words))
-    return runs.select(
+    postings = runs.select(
         F.get(words, F.col("start")).alias("term"),
         "file_name",
         (run_end - F.col("start")).cast("long").alias("tf"),
         F.size(words).cast("long").alias("doc_length"),
         "pump_id",
         "incident_id",
-    ).sortWithinPartitions("term")
+    )
+    return postings.withColumn("term_hash", F.crc32("term")).sortWithinPartitions("term_hash")
 
 
 def documents_of(reports: DataFrame) -> DataFrame:
@@ -48,9 +52,10 @@ def documents_of(reports: DataFrame) -> DataFrame:
 class WordIndex:
     """A table of postings and a table of documents, stored under ``path``.
 
-    Postings carry their report's length and ids, so a search joins nothing to them but its own terms,
-    and each file of them is sorted by term, so Parquet can skip the pages of other terms. Collection
-    statistics are left to query time; changing one report therefore touches no other's rows.
+    Postings carry their report's length and ids, so a search joins nothing to them but its own terms.
+    Each file of them is sorted by a hash of the term, which is cheaper than by the term itself and lets
+    Parquet skip the pages of other terms just as well. Collection statistics are left to query time, so
+    changing one report touches no other's rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,8 +79,13 @@ class WordIndex:
         self._postings.create_if_missing()
         self._documents.create_if_missing()
 
-    def postings(self) -> DataFrame:
-        return self._postings.read().where(F.col("term").isNotNull())
+    def postings(self, only_terms: Collection[str] | None = None) -> DataFrame:
+        """One row per report and term, for all terms or for a short list of them."""
+        rows = self._postings.read().where(F.col("term").isNotNull())
+        if only_terms is not None:
+            rows = rows.where(F.col("term_hash").isin([zlib.crc32(term.encode()) for term in only_terms]))
+            rows = rows.where(F.col("term").isin(list(only_terms)))
+        return rows.drop("term_hash")
 
     def documents(self) -> DataFrame:
         """One row per indexed report, those without any term included."""

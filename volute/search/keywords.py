@@ -7,14 +7,15 @@ from volute.functions.text import terms
 from volute.operators.joins import lookup
 from volute.operators.ranking import best_first, top_k_per_group
 from volute.search.index import WordIndex
+from volute.sources.fleet import with_ids_from_name
 
 # How quickly repeats of a term stop adding to a score, and how much a report's length counts against it.
 K1 = 1.2
 B = 0.75
 MAX_RESULTS = 10
 FILTERS = ("pump_id", "incident_id")
-# Up to this many distinct search terms are handed to the Parquet scan as a list; more are joined.
-MAX_PUSHED_TERMS = 2_000
+# Requests with up to this many terms in all are broadcast, and tell the Parquet scan what to read.
+MAX_LISTED_TERMS = 5_000
 
 
 def by_relevance() -> list[Column]:
@@ -33,37 +34,37 @@ def scores(index: WordIndex, requests: DataFrame, filtered: bool = False) -> Dat
         *(F.col(name).alias(f"only_{name}") for name in filters),
         F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"),
     )
-    postings = _postings_for(index, wanted.select("term").distinct())
-    collection = index.documents().agg(F.struct(F.count("*").alias("size"), F.avg("doc_length").alias("length")))
-
-    holding = F.count("*")
-    idf = F.log(1 + (collection.scalar()["size"] - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
-    weights = wanted.join(postings.groupBy("term").agg(holding.alias("holding")), "term").withColumns(
-        {"idf": idf, "mean_length": collection.scalar()["length"]}
-    )
-    matches = lookup(postings, weights, "term", "inner")
+    listed = wanted.select("term").take(MAX_LISTED_TERMS + 1)
+    if len(listed) <= MAX_LISTED_TERMS:
+        postings = index.postings({row.term for row in listed})
+        # With each report's postings in one task, its scores are summed and cut without another shuffle.
+        matches = postings.repartition("file_name").join(F.broadcast(_weighted(wanted, postings, index)), "term")
+    else:
+        matches = lookup(index.postings(), _weighted(wanted, index.postings(), index), "term", "inner")
     for name in filters:
         matches = matches.where(F.col(f"only_{name}").isNull() | (F.col(f"only_{name}") == F.col(name)))
 
     saturation = K1 * (1 - B + B * F.col("doc_length") / F.col("mean_length"))
     contribution = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + saturation)
-    return matches.groupBy("request_id", "file_name", *FILTERS).agg(F.sum(contribution).alias("score"))
+    return matches.groupBy("request_id", "file_name").agg(F.sum(contribution).alias("score"))
 
 
 def text_scores(index: WordIndex, text: str) -> DataFrame:
     """The ``score`` of one search text against each report that holds any of its terms."""
     request = index.spark.range(1, numPartitions=1).toDF("request_id").withColumn("query_text", F.lit(text))
-    return scores(index, request).drop("request_id")
+    return with_ids_from_name(scores(index, request).drop("request_id"))
 
 
 def search(index: WordIndex, requests: DataFrame, k: int = MAX_RESULTS, filtered: bool = False) -> DataFrame:
     """The best ``k`` reports for each request. Filters apply before the cut."""
     best = top_k_per_group(scores(index, requests, filtered), "request_id", by_relevance(), k)
-    return best.select("request_id", "position", "file_name", *FILTERS, "score")
+    return with_ids_from_name(best).select("request_id", "position", "file_name", *FILTERS, "score")
 
 
-def _postings_for(index: WordIndex, wanted: DataFrame) -> DataFrame:
-    listed = [row.term for row in wanted.take(MAX_PUSHED_TERMS + 1)]
-    if len(listed) <= MAX_PUSHED_TERMS:
-        return index.postings().where(F.col("term").isin(listed))
-    return lookup(index.postings(), wanted, "term", "left_semi")
+def _weighted(wanted: DataFrame, postings: DataFrame, index: WordIndex) -> DataFrame:
+    """The wanted terms that occur at all, each with its ``idf`` and the reports' ``mean_length``."""
+    statistics = F.struct(F.count("*").alias("size"), F.avg("doc_length").alias("mean_length"))
+    collection = index.documents().agg(statistics).scalar()
+    holding = postings.groupBy("term").agg(F.count("*").alias("holding"))
+    idf = F.log(1 + (collection["size"] - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
+    return wanted.join(holding, "term").withColumns({"idf": idf, "mean_length": collection["mean_length"]})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from volute.functions.vectors import DIMENSIONS, cosine, has_direction, norm
 from volute.operators.cells import approximate_neighbours, split_cells
 from volute.operators.joins import lookup
-from volute.operators.nearest import nearest, nearest_of_few, nearest_within, with_exact_fallback
+from volute.operators.nearest import nearest, nearest_of_few, with_exact_fallback
 from volute.operators.projection import evaluate_once
 from volute.operators.ranking import best_first, top_k_per_group
 from volute.search.keywords import FILTERS, MAX_RESULTS
@@ -33,23 +33,17 @@ def _as_hits(found: DataFrame) -> DataFrame:
 def search(vectors: DataFrame, requests: DataFrame, k: int = MAX_RESULTS, dimensions: int = DIMENSIONS) -> DataFrame:
     """For each request, exactly the ``k`` closest of the reports that its filters admit.
 
-    Requests without a filter scan all reports; the others only meet the reports of their own scope.
+    A request meets only the reports of its own scope: all, one pump's, one incident's, or both at once.
     """
     queries = _usable(requests, dimensions).withColumnRenamed("request_id", "query_id")
     items = with_ids_from_name(_usable(vectors, dimensions)).withColumnRenamed("file_name", "item_id")
 
     def scope(*names: str) -> Column:
-        return F.array(*(F.col(name) if name in names else F.lit(None) for name in FILTERS))
-
-    unfiltered = F.coalesce(*FILTERS).isNull()
-    admitted_to = F.array_distinct(F.array(scope(*FILTERS), *map(scope, FILTERS)))
-    within_scope = nearest_within(
-        queries.where(~unfiltered).withColumn("scope", scope(*FILTERS)),
-        items.withColumn("scope", F.explode(admitted_to)),
-        "scope",
-        k,
-    )
-    return _as_hits(nearest(queries.where(unfiltered), items, k).unionByName(within_scope))
+        return F.to_json(F.array(*(F.col(name) if name in names else F.lit(None).cast("string") for name in FILTERS)))
+
+    admitted_to = F.array_distinct(F.array(scope(), *map(scope, FILTERS), scope(*FILTERS)))
+    queries, items = queries.withColumn("scope", scope(*FILTERS)), items.withColumn("scope", F.explode(admitted_to))
+    return _as_hits(nearest(queries, items, k, "scope"))
 
 
 class VectorIndex:
@@ -83,7 +77,7 @@ class VectorIndex:
         routes = routes.withColumnRenamed("item_id", "cell")
         # An index has at most MAX_PARTS cells, so this list is short.
         visited = [row.cell for row in routes.select("cell").distinct().collect()]
-        found = nearest_within(routes, members.where(F.col("cell").isin(visited)), "cell", k)
+        found = nearest(routes, members.where(F.col("cell").isin(visited)), k, "cell")
         return _as_hits(with_exact_fallback(checkpoint(found), queries, members, k))
 
 

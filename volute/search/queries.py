@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.health.risk import risk_per_pump
-from volute.search import answers, evidence, keywords, meaning
+from volute.search import answers, evidence, hybrid, keywords, meaning
 from volute.search.index import WordIndex
 from volute.search.keywords import MAX_RESULTS
 from volute.sources.fleet import REPORTING_DATE, Fleet
@@ -64,6 +64,12 @@ def search_semantic(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) ->
     return meaning.search(fleet.report_vectors, fleet.search_requests, k)
 
 
+def search_hybrid(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
+    """One list for each saved search, from both its words and its meaning, within its filters."""
+    fleet = Fleet(spark, data_dir)
+    return hybrid.search(WordIndex.of(fleet), fleet.report_vectors, fleet.search_requests, k)
+
+
 def search_semantic_approx(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """Search by meaning through an index of cells, which may miss a few of the closest reports."""
     fleet = Fleet(spark, data_dir)

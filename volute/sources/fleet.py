@@ -1,13 +1,13 @@
 """One fleet's tables, found under one folder."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.text import first_incident_id, first_pump_id
-from volute.operators.projection import use_all_cores
+from volute.operators.sizes import use_all_cores
 from volute.sources import filesystem, schemas
 from volute.sources.schemas import TableSchema
 from volute.sources.tables import StoredTable
@@ -46,7 +46,7 @@ class Fleet:
         self.index_path = f"{folder}/report_index"
 
     def stored(self, table: TableSchema) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{table.name}", table.ddl, table.key)
+        return StoredTable(self.spark, f"{self.folder}/{table.name}", table.ddl, table.key, table.time)
 
     def read(self, table: TableSchema) -> DataFrame:
         stored = self.stored(table)
@@ -59,6 +59,11 @@ class Fleet:
     def telemetry(self) -> DataFrame:
         return self.read(schemas.TELEMETRY)
 
+    def telemetry_covering(self, span: timedelta) -> DataFrame:
+        """At least the readings within ``span`` of the newest. A stored table skips the older days."""
+        stored = self.stored(schemas.TELEMETRY)
+        return stored.read_last_days(span.days + 1) if stored.exists() else self.telemetry
+
     @cached_property
     def assets(self) -> DataFrame:
         return self.read(schemas.ASSETS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from volute.sources import filesystem
 
 _LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64()})
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
@@ -85,6 +86,9 @@ def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batc
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None):
+    # Spark looks a batch's files up with one task each, which takes longer than reading small files.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     # By default Spark would ignore a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

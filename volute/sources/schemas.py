@@ -11,6 +11,11 @@ class TableSchema:
     types: dict[str, str]
     key: tuple[str, ...]
 
+    @property
+    def time(self) -> str | None:
+        """The part of the key that is a time, if the table is a time series."""
+        return next((column for column in self.key if self.types[column] == "timestamp_ntz"), None)
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)

@@ -10,15 +10,18 @@ recognised, and an upsert costs as much as its own rows. Nothing is deleted: ``o
 tells a retention job what may go. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volute.operators.joins import lookup
 from volute.operators.projection import no_rows
 from volute.sources import filesystem
 
+_DAY = "stored_day"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -38,6 +41,9 @@ class StoredTable:
 
     ``schema`` is optional; with it, columns that older commits lack read as null. ``key`` is needed
     to write or read upserts. Once ``max_upserts`` have piled up, the next one rewrites the table.
+
+    Spark cannot skip Parquet data by a wall-clock time, but it can by a date. If ``time`` names such a
+    column of the key, its day is stored too and orders each file, so reads of few days stay cheap.
     """
 
     def __init__(
@@ -46,12 +52,14 @@ class StoredTable:
         path: str,
         schema: str | None = None,
         key: Sequence[str] = (),
+        time: str | None = None,
         max_upserts: int = 64,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.time = time
         self.max_upserts = max_upserts
 
     def exists(self) -> bool:
@@ -64,18 +72,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        live = self._live()
-        if not live:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = self._scan(live)
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if upserts:
-            self._require_key()
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            same_key = [F.col(f"stored.{column}") == F.col(f"newest.{column}") for column in self.key]
-            outdated = [*same_key, F.col("stored.commit") < F.col("newest.commit")]
-            rows = rows.alias("stored").join(newest.hint("rebalance").alias("newest"), outdated, "left_anti")
-        return rows.drop("commit")
+        return self._current(lambda rows: rows)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the keys that occur in ``keys``, which is read more than once."""
+        on_their_days = F.lit(True)
+        if self.time:
+            # This list is no longer than the calendar.
+            days = keys.select(F.col(self.time).cast("date")).distinct().collect()
+            on_their_days = F.col(_DAY).isin([day for (day,) in days])
+        wanted = keys.select(*self.key)
+        return self._current(
+            lambda rows: lookup(rows.where(on_their_days), wanted, self.key, "left_semi").select(*rows.columns)
+        )
+
+    def read_last_days(self, days: int) -> DataFrame:
+        """The rows of the newest day and of the given number of days before it."""
+        first_day = self._scan(self._live()).agg(F.date_sub(F.max(_DAY), days)).scalar()
+        return self._current(lambda rows: rows.where(F.col(_DAY) >= first_day))
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "replace")
@@ -96,8 +110,7 @@ class StoredTable:
         if sum(commit.kind == "upsert" for commit in self._live()) < self.max_upserts:
             self._write(rows, "upsert", batch_id)
         else:
-            keys = rows.select(*self.key).distinct().hint("rebalance")
-            kept = self.read().join(keys, self.key, "left_anti")
+            kept = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
             self._write(rows.unionByName(kept), "replace", batch_id)
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -126,14 +139,31 @@ class StoredTable:
         start = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that no later upsert has displaced. ``narrow`` keeps or drops whole keys."""
+        live = self._live()
+        rows = narrow(self._scan(live))
+        if upserts := [commit for commit in live[1:] if commit.kind == "upsert"]:
+            self._require_key()
+            newest = narrow(self._scan(upserts)).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            same_key = [F.col(f"stored.{column}") == F.col(f"newest.{column}") for column in self.key]
+            outdated = [*same_key, F.col("stored.commit") < F.col("newest.commit")]
+            rows = lookup(rows.alias("stored"), newest.alias("newest"), outdated, "left_anti")
+        return rows.drop("commit", _DAY)
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
         reader = self.spark.read.option("basePath", self.path)
         if self.schema:
-            reader = reader.schema(f"{self.schema}, commit string")
-        return reader.parquet(*(filesystem.without_wildcards(commit.path) for commit in commits))
+            reader = reader.schema(f"{self.schema}, {_DAY} date, commit string")
+        rows = reader.parquet(*(filesystem.without_wildcards(commit.path) for commit in commits))
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("long"))
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> None:
         number = 1 + max((commit.number for commit in self._started()), default=0)
         label = kind if batch_id is None else f"{kind}-{batch_id}"
+        if self.time:
+            rows = rows.withColumn(_DAY, F.col(self.time).cast("date")).sortWithinPartitions(_DAY)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/commit={number:08d}-{label}")

@@ -6,6 +6,7 @@ from volute.ingest.delivery import bad_records
 from volute.ingest.loads import accepted_rows, quarantine, traced_table
 from volute.ingest.records import STRICT, CsvFormat, read_records
 from volute.operators.concurrency import run_together
+from volute.operators.sizes import use_all_cores
 from volute.search.index import WordIndex
 from volute.sources import folders
 from volute.sources.fleet import Fleet, with_ids_from_name
@@ -64,7 +65,8 @@ class IndexArrivals(_IndexUpkeep):
         return with_ids_from_name(stream.select("file_name", "content"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.add(batch, batch_id)
+        # Many small files are read once, and make few large index files.
+        self.index.add(checkpoint(use_all_cores(batch)), batch_id)
 
     def catch_up_with_folder(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """Index the text files that have arrived under ``folder``.

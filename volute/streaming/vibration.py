@@ -21,31 +21,29 @@ from volute.streaming.job import StreamingJob
 class HourlyVibration(StreamingJob):
     """Each pump's mean vibration per hour. A late reading corrects the hour that it belongs to."""
 
-    # The day is implied by the hour. It is stored because Parquet can skip data by a date.
-    _KEY = ["day", "pump_id", "hour_start"]
-    _SCHEMA = f"day date, pump_id string, hour_start timestamp_ntz, readings bigint, vibration {TALLY_TYPE}"
+    _KEY = ("pump_id", "hour_start")
+    _SCHEMA = f"pump_id string, hour_start timestamp_ntz, readings bigint, vibration {TALLY_TYPE}"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.table = StoredTable(spark, path, self._SCHEMA, self._KEY)
+        self.table = StoredTable(spark, path, self._SCHEMA, self._KEY, time="hour_start")
 
     def initialise(self) -> None:
         self.table.create_if_missing()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        time = F.col("reading_ts")
-        return stream.dropna(subset=TELEMETRY.key).withColumns({"day": time.cast("date"), "hour_start": hour_start(time)})
+        return stream.dropna(subset=TELEMETRY.key).withColumn("hour_start", hour_start(F.col("reading_ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(
-            batch.groupBy(*self._KEY).agg(F.count("*").alias("readings"), tally("pump_vibration_rms").alias("vibration"))
+        totals = [F.count("*").alias("readings"), tally("pump_vibration_rms").alias("vibration")]
+        arrived = checkpoint(batch.groupBy(*self._KEY).agg(*totals))
+        hours = (
+            self.table.read_keys(arrived)
+            .unionByName(arrived)
+            .groupBy(*self._KEY)
+            .agg(F.sum("readings").alias("readings"), add_tallies("vibration").alias("vibration"))
         )
-        days = [row.day for row in arrived.select("day").distinct().collect()]
-        stored = self.table.read().where(F.col("day").isin(days)).join(arrived, self._KEY, "left_semi")
-        hours = stored.unionByName(arrived).groupBy(*self._KEY).agg(
-            F.sum("readings").alias("readings"), add_tallies("vibration").alias("vibration")
-        )
-        self.table.upsert(hours.sortWithinPartitions("day"), batch_id)
+        self.table.upsert(hours, batch_id)
 
     def read(self) -> DataFrame:
         mean = mean_of(F.col("vibration")).alias("avg_vibration")
@@ -85,8 +83,8 @@ class VibrationEpisodes(StreamingJob):
         # Readings in one slot as wide as the gap are sure to share an episode. Fusing them first leaves
         # a pump with at most one row per slot, however often it reports.
         slot = F.window("started_at", f"{self.gap // timedelta(microseconds=1)} microseconds")
-        arrived = _fuse(batch.withColumn("spell", slot))
-        stored = self.table.read().join(arrived.select("pump_id").distinct(), "pump_id", "left_semi")
+        arrived = checkpoint(_fuse(batch.withColumn("spell", slot)))
+        stored = self.table.read_keys(arrived)
 
         in_order = Window.partitionBy("pump_id").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

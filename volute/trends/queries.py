@@ -12,8 +12,8 @@ from volute.trends import estimates, readings
 
 def recent_telemetry(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """The last day of readings, each with its pump's model and service age."""
-    fleet = Fleet(spark, data_dir)
-    latest = readings.latest_readings(fleet.telemetry, timedelta(hours=hours))
+    fleet, span = Fleet(spark, data_dir), timedelta(hours=hours)
+    latest = readings.latest_readings(fleet.telemetry_covering(span), span)
     return publish(with_model_and_age(latest, fleet.assets), "recent_telemetry")
 
 
@@ -25,9 +25,9 @@ def hourly_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_trend_risk(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Where each pump's sensors have been heading lately, beside its rule-based risk."""
-    fleet = Fleet(spark, data_dir)
+    fleet, span = Fleet(spark, data_dir), timedelta(days=days)
     risks = risk_per_pump(fleet.assets, fleet.incidents, fleet.telemetry)
-    return readings.trend_risk(fleet.telemetry, risks, timedelta(days=days))
+    return readings.trend_risk(fleet.telemetry_covering(span), risks, span)
 
 
 def vibration_rise_alerts(spark: SparkSession, data_dir: str, rise_percent: int = 15) -> DataFrame:
@@ -35,6 +35,11 @@ def vibration_rise_alerts(spark: SparkSession, data_dir: str, rise_percent: int
     return readings.rise_alerts(Fleet(spark, data_dir).telemetry, rise_percent)
 
 
+def sensor_outages(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+    """The spells in which a pump went unmonitored for much longer than is usual for it."""
+    return readings.outages(Fleet(spark, data_dir).telemetry, days)
+
+
 def sensor_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's normal range for every sensor, to hold the fixed alarm limits against."""
     fleet = Fleet(spark, data_dir)

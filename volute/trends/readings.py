@@ -66,6 +66,28 @@ def trend_risk(telemetry: DataFrame, risks: DataFrame, span: timedelta = timedel
     )
 
 
+def outages(telemetry: DataFrame, min_days: int = 3, factor: int = 3) -> DataFrame:
+    """Pauses in a pump's readings of over ``min_days`` that are also over ``factor`` times its usual pause.
+
+    The usual pause is the median time from one reporting day's last reading to the next one's first, so
+    a pump that only reports weekly is not flagged for that.
+    """
+    days = (
+        telemetry.dropna(subset=["pump_id", "reading_ts"])
+        .groupBy("pump_id", F.col("reading_ts").cast("date"))
+        .agg(F.min("reading_ts").alias("resumed_at"), F.max("reading_ts").alias("last_of_day"))
+    )
+    pump = Window.partitionBy("pump_id")
+    return (
+        days.withColumn("silent_since", F.lag("last_of_day").over(pump.orderBy("resumed_at")))
+        .withColumn("silent_days", days_between(F.col("silent_since"), F.col("resumed_at")))
+        .withColumn("usual_days", F.median("silent_days").over(pump))
+        .where(F.col("silent_days") > min_days)
+        .where(F.round(F.col("silent_days") - factor * F.col("usual_days"), 9) > 0)
+        .select("pump_id", "silent_since", "resumed_at", "silent_days", "usual_days")
+    )
+
+
 def rise_alerts(telemetry: DataFrame, rise_percent: int = 15, baseline_days: int = 30) -> DataFrame:
     """The days on which a pump's mean vibration stood ``rise_percent`` above that of the days before.
 
