@@ -40,7 +40,8 @@ def _check_lists(found: pd.DataFrame, cosines: pd.DataFrame, query: str, item: s
 
 def search_recall(result: DataFrame, data_dir: str, k: int = 10) -> float:
     """The share of hits that are as close as their request's true ``k``-th best."""
-    cosines = unit_vectors("search_requests", "request_id", data_dir) @ unit_vectors("report_vectors", "file_name", data_dir).T
+    requests = unit_vectors("search_requests", "request_id", data_dir)
+    cosines = requests @ unit_vectors("report_vectors", "file_name", data_dir).T
     found, k = local(result), min(k, cosines.shape[1])
     _check_lists(found, cosines, "request_id", "file_name", k)
     bar = pd.Series(np.sort(cosines.to_numpy())[:, -k], cosines.index)
@@ -116,7 +117,8 @@ def failure_scores(result: DataFrame, data_dir: str) -> tuple[float, float]:
 
 def life_error(result: DataFrame, data_dir: str) -> float:
     """The mean squared error of the days from September 1, as a share of their variance."""
-    first = "SELECT min(incident_date) FROM incident_log i WHERE i.pump_id = p.pump_id AND incident_date >= '2024-09-01'"
+    own = "FROM incident_log i WHERE i.pump_id = p.pump_id"
+    first = f"SELECT min(incident_date) {own} AND incident_date >= '2024-09-01'"
     truth = f"SELECT pump_id, least(({first}) - DATE '2024-09-01', 90) AS life FROM ({LISTED}) p"
     pumps = _beside_truth(result, truth, data_dir)
     assert pumps.remaining_days.between(0, 90).all()
@@ -126,7 +128,8 @@ def life_error(result: DataFrame, data_dir: str) -> float:
 def forecast_error(result: DataFrame, data_dir: str) -> float:
     """The mean absolute error for early November, as a share of that of each pump's earlier mean."""
     expected = f"""
-        SELECT pump_id, DATE '2024-11-01' + unnest(range(14))::INTEGER AS forecast_date, avg(pump_vibration_rms) AS usual
+        SELECT pump_id, DATE '2024-11-01' + unnest(range(14))::INTEGER AS forecast_date,
+               avg(pump_vibration_rms) AS usual
         FROM pump_telemetry SEMI JOIN ({LISTED}) USING (pump_id)
         WHERE reading_ts < '2024-11-01' AND pump_vibration_rms IS NOT NULL GROUP BY pump_id"""
     days = _beside_truth(result, expected, data_dir)

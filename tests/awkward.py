@@ -21,12 +21,12 @@ REPORT_LINES = [
     *("Next Scheduled Maintenance: 2024-11-30", "Next Scheduled Maintenance: 2024-12-01 (BOOK LIFT)"),
     *("Warranty Status: UNDER WARRANTY (parts)", "Warranty Status: OUT OF WARRANTY", "Warranty Status: unknown"),
     *("Report Filed: 2024-03-10 02:30:00 sharp", "Report Filed: 2024-03-10 24:00:00", "Technician Signature: Z."),
-    *("", "   ", "Mixed Case:", "A:", "NOT A HEADING: more", "Bearing", "failures, and seal leaks"),
+    *("", "   ", "Mixed Case:", "A:", "NOT A HEADING: more", "Bearing", "failures, and seal\u2028leaks"),
     "Reliability issues: BEARINGS' failure; a seal-leak. Predictive successes, ½ µF, class, s, ss, sses",
 ]
 SECTION_LINES = {
     "EXECUTIVE SUMMARY:": ["Follows INC_2 and INC_13.", "See INC_3, INC_99, inc_4", "Preventive maintenance."],
-    "ROOT CAUSE ANALYSIS:": ["  A dry bearing. Nothing else.", "", "Lines PARTS REPLACED:"],
+    "ROOT CAUSE ANALYSIS:": ["  A dry bearing. Nothing else.", "", "Lines\u2028PARTS REPLACED:"],
     "PARTS REPLACED:": [
         *("- Seal (large) (Part #: S-1) twice", "- Seal (Part #: S-1)", "-  (Part #: X) (Part #: Y)"),
         *("- Shaft (Part #: )", "- Cut off (Part #: C-", "  - Indented (Part #: I-1)", "- None"),

@@ -24,7 +24,7 @@ def apply(spark, expression, values, data_type="string"):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(-(10**9), 10**9), min_size=1), min_size=10, max_size=30))
 def test_means_are_the_nearest_double_however_they_are_split(spark, groups):
-    rows = [(group, at % 3, millionths / 10**6) for group, values in enumerate(groups) for at, millionths in enumerate(values)]
+    rows = [(group, n % 3, value / 10**6) for group, values in enumerate(groups) for n, value in enumerate(values)]
     parts = frame(spark, rows, group="bigint", part="bigint", value="double").groupBy("group", "part")
     means = parts.agg(tally("value").alias("tally")).groupBy("group").agg(mean_of(add_tallies("tally")))
     exact = {group: float(Fraction(sum(values), len(values) * 10**6)) for group, values in enumerate(groups)}
@@ -48,7 +48,8 @@ def test_the_hour_that_daylight_saving_skips_is_an_hour_like_any_other(spark):
 
 def test_terms_fold_case_and_plurals_and_keep_ids_whole(spark):
     texts = ["Leaks, SUCCESSES; PUMP_003's class s ss", "Révisés 40µF\r\nseal-leak", "İS", "?!", "", None]
-    expected = [["leak", "success", "pump_003", "s", "class", "s", "ss"], ["révisé", "40µf", "seal", "leak"], ["i̇"], [], []]
+    expected = [["leak", "success", "pump_003", "s", "class", "s", "ss"], ["révisé", "40µf", "seal", "leak"]]
+    expected += [["i\u0307"], [], []]
     assert apply(spark, terms, texts) == [*expected, None]
     assert apply(spark, count_terms, texts) == [*map(len, expected), None]
 

@@ -80,7 +80,8 @@ def test_every_rung_at_and_just_past_its_threshold(spark, cases_dir):
 )
 def test_lists_come_greatest_first_and_nulls_last(spark, sample_dir, query, column):
     values = [row[column] for row in query(spark, sample_dir).collect()]
-    assert values == sorted((value for value in values if value is not None), reverse=True) + [None] * values.count(None)
+    known = [value for value in values if value is not None]
+    assert values[: len(known)] == sorted(known, reverse=True)
 
 
 def test_a_mean_that_is_exactly_at_a_threshold_does_not_pass_it(spark, tmp_path):
@@ -109,7 +110,8 @@ def test_summary_counts_ids_once_and_readings_every_time(spark, tmp_path):
 
 
 def test_a_warranty_still_covers_its_last_day(spark, tmp_path):
-    data_dir = write_fleet(tmp_path, assets=[asset("A", expiry=day("2024-06-30")), asset("B", expiry=day("2024-06-29"))])
+    assets = [asset("A", expiry=day("2024-06-30")), asset("B", expiry=day("2024-06-29"))]
+    data_dir = write_fleet(tmp_path, assets=assets)
     assert tuples(queries.pumps_needing_attention(spark, data_dir, as_of=day("2024-06-30"))) == [("B", "M", 100, -1, 0)]
 
 

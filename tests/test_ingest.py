@@ -63,7 +63,7 @@ def split_by_hand(line: str, forgiving: bool) -> list[str] | None:
 @pytest.mark.parametrize("csv_format", [STRICT, LENIENT], ids=["strict", "lenient"])
 def test_random_lines_are_split_as_by_hand(deliver, csv_format):
     rng = random.Random(1)
-    pieces = [",", ",", ",", '"', '""', '"a,b"', " ", "\\", "é", "N/A", "null", "\t", " ", "\rx"]
+    pieces = [",", ",", ",", '"', '""', '"a,b"', " ", "\\", "é", "N/A", "null", "\t", "\u2028", "\rx"]
     lines = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(4000)]
     expected = []
     for number, line in enumerate(lines, start=2):
@@ -71,7 +71,8 @@ def test_random_lines_are_split_as_by_hand(deliver, csv_format):
         if fields is None or (len(fields) != 3 and not csv_format.forgiving):
             expected += [(number, None)] if line else []
         elif line:
-            expected.append((number, [None if text in csv_format.null_words else text for text in (fields + [""] * 3)[:3]]))
+            padded = (fields + [""] * 3)[:3]
+            expected.append((number, [None if text in csv_format.null_words else text for text in padded]))
 
     records = deliver({"fault_codes/a.csv": "\n".join(["header", *lines])}).records(FAULT_CODES, csv_format)
     found = records.select("line_number", "reason", *FAULT_CODES.columns).orderBy("line_number")
@@ -129,13 +130,21 @@ def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, deliver):
 
 
 def test_validation_covers_empty_files_and_ignores_other_folders(spark, deliver, tmp_path):
-    files = {"incident_log/a.csv": "h\nI,P,2024-01-01,,\n\nI,P,N/A,,\nI\n", "fault_codes/x/b.csv": "", "misc/c.csv": "h\nx"}
+    files = {
+        "incident_log/a.csv": "h\nI,P,2024-01-01,,\n\nI,P,N/A,,\nI\n",
+        "fault_codes/x/b.csv": "",
+        "misc/c.csv": "h\nx",
+    }
     quarantine = StoredTable(spark, str(tmp_path))
     assert_rows(
         validate(deliver(files), quarantine),
-        [("incident_log/a.csv", "incident_log", 3, 2, 4, False), ("fault_codes/x/b.csv", "fault_codes", 0, 0, None, True)],
+        [
+            ("incident_log/a.csv", "incident_log", 3, 2, 4, False),
+            ("fault_codes/x/b.csv", "fault_codes", 0, 0, None, True),
+        ],
     )
-    assert_rows(quarantine.read().select("line_number", "reason"), [(4, "unreadable incident_date"), (5, "1 fields instead of 5")])
+    reasons = quarantine.read().select("line_number", "reason")
+    assert_rows(reasons, [(4, "unreadable incident_date"), (5, "1 fields instead of 5")])
 
 
 def test_a_mistyped_delivery_folder_is_an_error(spark, tmp_path):
@@ -146,7 +155,7 @@ def test_a_mistyped_delivery_folder_is_an_error(spark, tmp_path):
 DOCUMENTS = {
     "a/b/c/d/R_PUMP_12_INC_3_PUMP_4.txt": "first\r\nsecond ✓\n\n",
     "révisé (2)/r_pump_1 [a+b] 100%.txt": "PUMP_9 is only named in the text",
-    "marked_INC_5.txt": "﻿starts with a byte order mark",
+    "marked_INC_5.txt": "\ufeffstarts with a byte order mark",
     "a/empty_PUMP_7.txt": "",
 }
 
@@ -158,7 +167,8 @@ def test_reports_make_the_trip_unchanged(tmp_path, fleet):
 
 
 def test_the_inventory_lists_every_file_with_its_bytes(spark, tmp_path):
-    listed = inventory(spark, {"reports": write_files(tmp_path / "r é", DOCUMENTS), "none": write_files(tmp_path / "n", {})})
+    areas = {"reports": write_files(tmp_path / "r é", DOCUMENTS), "none": write_files(tmp_path / "n", {})}
+    listed = inventory(spark, areas)
     assert_rows(listed, [("reports", name, len(text.encode())) for name, text in DOCUMENTS.items()])
 
 
@@ -175,7 +185,8 @@ def test_a_merge_takes_the_newest_record_and_can_be_repeated(spark, deliver, fle
     for name, (seconds, _) in arrivals.items():
         os.utime(Path(delivery.folder, name), (seconds, seconds))
 
-    expected = [("A", None, "UPDATED"), ("N", "last path", "INSERTED"), *[("K", "kept", "KEPT")] * 2, (None, "kept", "KEPT")]
+    expected = [("A", None, "UPDATED"), ("N", "last path", "INSERTED")]
+    expected += [(pump, "kept", "KEPT") for pump in ("K", "K", None)]
     for _ in range(2):
         merged = loads.merge_table(delivery, fleet, ASSETS)
         after = loads.with_outcome(fleet.read(ASSETS), before, merged.rows, ASSETS)

@@ -40,4 +40,4 @@ def test_an_incident_that_is_not_logged_links_nothing(spark, tmp_path):
     reports = {"INC_9": "after INC_10 and INC_7", "INC_2": "like INC_9", "INC_3": "INC_7, INC_3 and INC_100"}
     incidents = [(f"INC_{number}",) for number in (2, 3, 9, 10)]
     cascades = queries.failure_cascades(spark, write_fleet(tmp_path, incidents=incidents, reports=report_rows(reports)))
-    assert_rows(cascades, [("INC_10", "INC_10", 3), ("INC_2", "INC_10", 3), ("INC_9", "INC_10", 3), ("INC_3", "INC_3", 1)])
+    assert_rows(cascades, [*((f"INC_{number}", "INC_10", 3) for number in (2, 9, 10)), ("INC_3", "INC_3", 1)])

@@ -48,7 +48,8 @@ def test_nothing_from_the_cutoff_on_reaches_the_models(spark, awkward_dir, tmp_p
 
 def test_weeks_have_no_gaps_and_ignore_a_single_spike(spark, tmp_path):
     readings = [("A", at("2024-10-31 23:59"), level) for level in (2.0, 3.0, 40.0)] + [("A", at("2024-10-17"), 1.0)]
-    data_dir = write_fleet(tmp_path, assets=[("A",), ("B",)], telemetry=readings, incidents=[("I", "A", day("2024-10-27"))])
+    incidents = [("I", "A", day("2024-10-27"))]
+    data_dir = write_fleet(tmp_path, assets=[("A",), ("B",)], telemetry=readings, incidents=incidents)
     weeks = history(spark, data_dir).select("pump_id", "week", "readings", "vibration", "first_incident")
     assert_rows(weeks, [("A", 2, 1, 1.0, None), ("A", 1, 0, None, None), ("A", 0, 3, 3.0, 2), ("B", 0, 0, None, None)])
 

@@ -76,7 +76,7 @@ def vector_frame(spark, vectors, name):
 
 
 def cosines_of(queries, items):
-    left, right = (side.astype(float) / np.linalg.norm(side.astype(float), axis=1, keepdims=True) for side in (queries, items))
+    left, right = (side / np.linalg.norm(side.astype(float), axis=1, keepdims=True) for side in (queries, items))
     return left @ right.T
 
 
@@ -106,7 +106,8 @@ def test_every_way_to_the_nearest_items_is_exact(spark, search, by_group):
 def test_cells_split_over_several_levels_still_find_the_neighbours(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_PARTS", 12)
     rng = np.random.default_rng(4)
-    points = (rng.normal(size=(30, 16))[rng.integers(30, size=3000)] + rng.normal(0, 0.3, (3000, 16))).astype(np.float32)
+    subjects = rng.normal(size=(30, 16))[rng.integers(30, size=3000)]
+    points = (subjects + rng.normal(0, 0.3, (3000, 16))).astype(np.float32)
     found = tuples(cells.approximate_neighbours(vector_frame(spark, points, "query_id"), 4, cell_size=32))
     true = -np.sort(-cosines_of(points, points))
     assert len(found) == 3000 * 4

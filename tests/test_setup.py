@@ -57,7 +57,8 @@ def test_a_fleet_is_set_up_queried_and_updated(spark, folders, run, tmp_path):
     correction = write_files(tmp_path, {"pump_telemetry/fix.csv": "h\nPUMP_1,2024-12-01 10:00:00,3,45,,\n"})
     assert run("merge", "pump_telemetry", "--delivery", correction, "--fleet", fleet).isEmpty()
     statement = "SELECT pump_id, warranty_days_remaining, avg_vibration, risk_factor FROM high_risk_pumps"
-    assert tuples(run("sql", statement, "--fleet", fleet, "--as-of", "2025-01-01")) == [("PUMP_1", 30, 3.0, "HIGH_SERVICE_AGE")]
+    found = run("sql", statement, "--fleet", fleet, "--as-of", "2025-01-01")
+    assert tuples(found) == [("PUMP_1", 30, 3.0, "HIGH_SERVICE_AGE")]
 
 
 def test_a_delivery_is_scored_in_one_run(spark, folders, tmp_path):

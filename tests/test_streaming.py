@@ -85,7 +85,8 @@ def test_the_board_keeps_the_newest_reading_and_marks_silent_pumps(spark, feed):
         [("A", next_noon, 1.0, None), ("D", noon - timedelta(microseconds=1)), (None, at("2030-01-01"))],
         [("A", noon, 7.0, 7.0)],
     ]
-    board = feed(lambda path: LatestReadings(spark, path), parts).drop("reading_ts", "pipe_pressure_psi", "chlorine_level_ppm")
+    board = feed(lambda path: LatestReadings(spark, path), parts)
+    board = board.select("pump_id", "pump_vibration_rms", "flow_rate_lps", "silent")
     assert_rows(board, [("A", 1.0, None, False), ("B", 1.0, None, False), ("D", None, None, True)])
 
 
@@ -158,7 +159,7 @@ def test_the_greatest_change_decides_whenever_it_arrives(spark, tmp_path, feed):
     parts = [
         [(5, "removed", None, "REMOVE"), (2, "back", None, "REMOVE"), (7, "rewritten", None, "PUT", "final words")],
         [(4, "removed", None, "PUT", "too late"), (3, "back", None, "PUT", "again"), (9, "never", None, "REMOVE")],
-        [(6, "rewritten", None, "PUT", "draft"), (8, "blanked", None, "PUT"), *[(1, "new_PUMP_4", None, "PUT", "hi")] * 2],
+        [(6, "rewritten", None, "PUT", "draft"), (8, "blanked", None, "PUT"), (1, "new_PUMP_4", None, "PUT", "hi")] * 2,
     ]
     feed(lambda path: IndexChanges(index), parts, REPORT_CHANGES)
     final = {"kept": "old text of kept", "rewritten": "final words", "back": "again", "blanked": "", "new_PUMP_4": "hi"}

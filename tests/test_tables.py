@@ -65,7 +65,8 @@ def test_upserts_are_folded_in_and_replayed_batches_stay_recognised(table, rows)
     table.upsert(rows(("last", 99)), batch_id=2)
     table.append(rows(("last", 99)), batch_id=1)
     assert_rows(table.read(), [("k0", 0), ("k1", 1), ("k2", 2), ("last", 2)])
-    assert [Path(path).name for path in table.obsolete_paths()] == ["commit=00000001-upsert-0", "commit=00000002-upsert-1"]
+    obsolete = [Path(path).name for path in table.obsolete_paths()]
+    assert obsolete == ["commit=00000001-upsert-0", "commit=00000002-upsert-1"]
 
 
 def session_without_checkpoints(master, setting):

@@ -20,7 +20,8 @@ def test_hours_come_in_order_with_nulls_last(spark, awkward_dir):
 
 def test_slopes_need_two_different_times(spark, tmp_path):
     readings = [("A", at("2024-06-01"), 2.0, 50.0, 7.0), ("A", at("2024-06-01 12:00"), 3.0, 49.0, 7.0, 1.0)]
-    readings += [("A", at("2024-04-01"), 40.0), *[("B", at("2024-05-20 00:00:00.1"), value / 10) for value in range(30)]]
+    readings += [("A", at("2024-04-01"), 40.0)]
+    readings += [("B", at("2024-05-20 00:00:00.100"), value / 10) for value in range(30)]
     trends = queries.telemetry_trend_risk(spark, write_fleet(tmp_path, assets=[("A",), ("B",)], telemetry=readings))
     expected = [("A", 2.0, -2.0, 0.0, None, True), ("B", None, None, None, None, False)]
     assert_rows(trends.drop("failure_risk_score", "risk_category"), expected)

@@ -9,8 +9,7 @@ DIMENSIONS = 32
 def has_direction(vector: Column, dimensions: int = DIMENSIONS) -> Column:
     """Whether a vector is complete, finite and not all zero, so that it has a cosine with others."""
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
-    # A search for a value that is absent gives false if there are no nulls, and null if there are.
-    complete = (F.array_size(vector) == dimensions) & ~F.array_contains(vector, F.lit("inf").cast("float"))
+    complete = (F.array_size(vector) == dimensions) & (F.array_size(F.array_compact(vector)) == dimensions)
     return complete & (largest > 0) & (largest < float("inf"))
 
 

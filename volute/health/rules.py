@@ -1,8 +1,6 @@
 """The maintenance policy: which measures of a pump lead to which label."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,14 +20,14 @@ class Limits:
 
     def passed(self, vibration: str = "avg_vibration", flow: str = "avg_flow_rate") -> Column:
         """The condition on a row of measures. An unknown measure never passes its own limit."""
-        comparisons = (
-            (vibration, operator.gt, self.vibration_above),
-            (flow, operator.lt, self.flow_below),
-            ("service_age_days", operator.gt, self.age_above),
-            ("total_incidents", operator.ge, self.incidents_from),
-        )
-        tests = [compare(F.col(column), limit) for column, compare, limit in comparisons if limit is not None]
-        return reduce(operator.and_ if self.together else operator.or_, tests)
+        comparisons = {
+            f"{vibration} >": self.vibration_above,
+            f"{flow} <": self.flow_below,
+            "service_age_days >": self.age_above,
+            "total_incidents >=": self.incidents_from,
+        }
+        tests = [f"{comparison} {limit}" for comparison, limit in comparisons.items() if limit is not None]
+        return F.expr((" AND " if self.together else " OR ").join(tests))
 
 
 @dataclass(frozen=True)

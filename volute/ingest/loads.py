@@ -70,7 +70,8 @@ def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals:
     records = delivery.records(table)
     candidates = records.where("accepted").dropna(subset=table.key)
     if arrivals is not None:
-        candidates = lookup(candidates.drop("last_modified"), arrivals.select("file_path", "last_modified"), "file_path")
+        times = arrivals.select("file_path", "last_modified")
+        candidates = lookup(candidates.drop("last_modified"), times, "file_path")
     newest_first = [F.desc("last_modified"), F.desc("file_path"), F.desc("line_number")]
     rows = accepted_rows(top_k_per_group(candidates, list(table.key), newest_first, 1), table)
     refused = bad_records(records)

@@ -54,7 +54,10 @@ class VibrationForecaster:
     def train(self, weeks: DataFrame) -> None:
         # A later week's value stands for its middle day.
         outcomes = [
-            F.struct(F.lit(7 * ahead - 4).alias("days_ahead"), F.lead("vibration", ahead).over(in_time_order()).alias("actual"))
+            F.struct(
+                F.lit(7 * ahead - 4).alias("days_ahead"),
+                F.lead("vibration", ahead).over(in_time_order()).alias("actual"),
+            )
             for ahead in range(1, self.horizon_weeks + 1)
         ]
         examples = (

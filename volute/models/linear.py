@@ -35,7 +35,8 @@ class LinearModel:
         finally:
             points.unpersist()
         named = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-        self.table.replace(self.table.spark.range(1, numPartitions=1).select(F.explode(named).alias("feature", "weight")))
+        one_row = self.table.spark.range(1, numPartitions=1)
+        self.table.replace(one_row.select(F.explode(named).alias("feature", "weight")))
 
     def weighted_sum(self, features: Mapping[str, Column]) -> Column:
         weights = dict(self.table.read().collect())

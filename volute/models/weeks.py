@@ -54,7 +54,10 @@ def weekly_history(
         .groupBy("pump_id", F.least(F.floor(days_ago / 7), F.lit(OLDEST_WEEK)).alias("week"))
         .agg(totals.alias("totals"))
         .groupBy("pump_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "totals"))).alias("weeks"), F.max("week").alias("oldest"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("week", "totals"))).alias("weeks"),
+            F.max("week").alias("oldest"),
+        )
     )
     return (
         pumps(assets, "service_age_days")

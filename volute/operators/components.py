@@ -1,4 +1,4 @@
-"""Connected components by star contraction.
+"""Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It
 keeps at most one row per link, and halves the length of a chain in every pass.

@@ -1,6 +1,7 @@
 -- uses: body_lines, tagged_reports
 WITH amounts AS (
-    SELECT *, try_cast(replace(regexp_extract(line, '^[^$]*\$(\d[\d,]*(\.\d\d)?)', 1), ',', '') AS DECIMAL(18, 2)) AS amount
+    SELECT *, regexp_extract(line, '^[^$]*\$(\d[\d,]*(\.\d\d)?)', 1) AS written,
+           try_cast(replace(written, ',', '') AS DECIMAL(18, 2)) AS amount
     FROM body_lines
     WHERE heading = 'COST-BENEFIT ANALYSIS'
 )

@@ -57,7 +57,7 @@ def answer_questions(fleet: Fleet, index: WordIndex, requests: DataFrame, as_of:
         [
             lambda: checkpoint(_read_hits(keywords.search(index, questions, filtered=True), fleet.reports)),
             lambda: checkpoint(risk_per_pump(fleet.assets, fleet.incidents, fleet.telemetry)),
-            lambda: checkpoint(measure(fleet, ["total_faults"], by=["pump_id", "component"]).dropna(subset="component")),
+            lambda: checkpoint(measure(fleet, ["total_faults"], ["pump_id", "component"], {"component": F.isnotnull})),
         ],
     )
     weak_spots = top_k_per_group(faults, "pump_id", [F.desc("total_faults"), "component"], 1)
@@ -143,7 +143,8 @@ def _answer() -> Column:
         _text("Its root cause: ", cause),
         _text("Ask ", F.col("best.technician"), ", who wrote it."),
         _text("The matching reports most often advise: ", F.col("advice"), "."),
-        _text(F.col("pump_id"), " is at ", F.col("risk_category"), " risk with a score of ", F.col("failure_risk_score"), "."),
+        _text(F.col("pump_id"), " is at ", F.col("risk_category"), " risk."),
+        _text("It has a score of ", F.col("failure_risk_score"), "."),
         _text("Its mean vibration is ", F.round("avg_vibration", 2), " mm/s."),
         _text("Its most frequent faults concern the ", F.col("component"), "."),
         _text("Next step: ", F.col("recommended_action"), "."),

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volute.functions.lists import among
 from volute.functions.text import count_terms, terms
 from volute.operators.projection import evaluate_once
 from volute.operators.ranking import top_k_per_group
@@ -79,12 +80,11 @@ class WordIndex:
         self._postings.create_if_missing()
         self._documents.create_if_missing()
 
-    def postings(self, only_terms: Collection[str] | None = None) -> DataFrame:
-        """One row per report and term, for all terms or for a short list of them."""
+    def postings(self, needed_terms: Collection[str] | None = None) -> DataFrame:
+        """One row per report and term. Given ``needed_terms``, nearly all other terms are skipped."""
         rows = self._postings.read().where(F.col("term").isNotNull())
-        if only_terms is not None:
-            rows = rows.where(F.col("term_hash").isin([zlib.crc32(term.encode()) for term in only_terms]))
-            rows = rows.where(F.col("term").isin(list(only_terms)))
+        if needed_terms is not None:
+            rows = rows.where(among("term_hash", (zlib.crc32(term.encode()) for term in needed_terms)))
         return rows.drop("term_hash")
 
     def documents(self) -> DataFrame:
@@ -116,6 +116,7 @@ class WordIndex:
         )
         removed = F.col("change_type") == "REMOVE"
         content = F.when(~removed, F.col("content")).alias("content")
-        reports = with_ids_from_name(checkpoint(fresh.select("file_name", content, "change_id", removed.alias("removed"))))
+        decided = checkpoint(fresh.select("file_name", content, "change_id", removed.alias("removed")))
+        reports = with_ids_from_name(decided)
         self._postings.upsert(postings_of(reports), batch_id)
         self._documents.upsert(documents_of(reports), batch_id)

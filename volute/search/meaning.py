@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volute.functions.lists import among
 from volute.functions.vectors import DIMENSIONS, cosine, has_direction, norm
 from volute.operators.cells import approximate_neighbours, split_cells
 from volute.operators.joins import lookup
@@ -77,7 +78,7 @@ class VectorIndex:
         routes = routes.withColumnRenamed("item_id", "cell")
         # An index has at most MAX_PARTS cells, so this list is short.
         visited = [row.cell for row in routes.select("cell").distinct().collect()]
-        found = nearest(routes, members.where(F.col("cell").isin(visited)), k, "cell")
+        found = nearest(routes, members.where(among("cell", visited)), k, "cell")
         return _as_hits(with_exact_fallback(checkpoint(found), queries, members, k))
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volute.functions.lists import among
 from volute.operators.joins import lookup
 from volute.operators.projection import no_rows
 from volute.sources import filesystem
@@ -79,8 +80,8 @@ class StoredTable:
         on_their_days = F.lit(True)
         if self.time:
             # This list is no longer than the calendar.
-            days = keys.select(F.col(self.time).cast("date")).distinct().collect()
-            on_their_days = F.col(_DAY).isin([day for (day,) in days])
+            days = keys.select(F.col(self.time).cast("date")).dropna().distinct().collect()
+            on_their_days = among(_DAY, (day for (day,) in days))
         wanted = keys.select(*self.key)
         return self._current(
             lambda rows: lookup(rows.where(on_their_days), wanted, self.key, "left_semi").select(*rows.columns)

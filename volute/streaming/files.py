@@ -75,7 +75,8 @@ class IndexArrivals(_IndexUpkeep):
         """
         spark = self.index.spark
         self.catch_up(folders.stream_documents(spark, folder, files_per_batch))
-        missed = checkpoint(folders.empty_documents(spark, folder).join(self.index.documents(), "file_name", "left_anti"))
+        empty = folders.empty_documents(spark, folder)
+        missed = checkpoint(empty.join(self.index.documents(), "file_name", "left_anti"))
         if not missed.isEmpty():
             self.index.add(self.prepare(missed))
         return self.read()

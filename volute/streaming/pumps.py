@@ -50,7 +50,9 @@ class _LiveMeans(StreamingJob):
 class LiveHealth(_LiveMeans):
     """The health summary, kept current as readings arrive. The other tables are taken to stand still."""
 
-    def __init__(self, path: str, assets: DataFrame, incidents: DataFrame, faults: DataFrame, as_of: date | None = None):
+    def __init__(
+        self, path: str, assets: DataFrame, incidents: DataFrame, faults: DataFrame, as_of: date | None = None
+    ):
         super().__init__(path, service_records(assets, incidents, faults, as_of))
 
 

@@ -59,7 +59,11 @@ class VibrationEpisodes(StreamingJob):
     _SCHEMA = "pump_id string, started_at timestamp_ntz, ended_at timestamp_ntz, readings bigint, peak_vibration double"
 
     def __init__(
-        self, spark: SparkSession, path: str, threshold: float = CRITICAL_VIBRATION, gap: timedelta = timedelta(hours=24)
+        self,
+        spark: SparkSession,
+        path: str,
+        threshold: float = CRITICAL_VIBRATION,
+        gap: timedelta = timedelta(hours=24),
     ):
         super().__init__(path)
         self.threshold = threshold
