@@ -87,5 +87,6 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that the query ended up running."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        rows.collect()
+        return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

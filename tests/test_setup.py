@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.build import write_files
+from tests.build import at, report_rows, write_files, write_fleet, write_table
 from tests.compare import assert_rows, tuples
 from volute.cli import main
 from volute.plans.setup import score_delivery
 from volute.search.index import WordIndex
 from volute.sources.fleet import Fleet
+from volute.sources.schemas import TELEMETRY
 
 DELIVERY = {
     "asset_master/a.csv": "h\nPUMP_1,M,0,0,2025-01-31,1500\nPUMP_2,M,0,0,,10\n",
@@ -61,6 +62,25 @@ def test_a_fleet_is_set_up_queried_and_updated(spark, folders, run, tmp_path):
     assert tuples(found) == [("PUMP_1", 30, 3.0, "HIGH_SERVICE_AGE")]
 
 
+def test_streams_run_from_the_command_line(folders, run, tmp_path):
+    fleet = str(tmp_path / "fleet")
+    assert run("follow", "pump_telemetry", "--delivery", folders[0], "--fleet", fleet).count() == 2
+    write_table(tmp_path / "in" / "a.parquet", TELEMETRY, [("PUMP_1", at("2024-12-01"), 6.5)])
+    episodes = run("live", "episodes", "--readings", str(tmp_path / "in"), "--fleet", fleet)
+    assert tuples(episodes) == [("PUMP_1", at("2024-12-01"), at("2024-12-01"), 1, 6.5)]
+
+
+def test_a_rebuild_replaces_the_indexes_that_searches_use(run, tmp_path):
+    for word in ("old", "new"):
+        vector = [1.0] * 32
+        tables = {"vectors": [(word, vector)], "requests": [(1, "old new", None, None, vector)]}
+        fleet = write_fleet(tmp_path, reports=report_rows({word: word}), **tables)
+        run("index", "--vectors", "--fleet", fleet)
+    write_fleet(tmp_path, requests=tables["requests"])
+    for search in ("search_ranked", "search_semantic_approx"):
+        assert tuples(run("query", search, "--fleet", fleet).select("file_name")) == [("new",)]
+
+
 def test_a_delivery_is_scored_in_one_run(spark, folders, tmp_path):
     risks = score_delivery(spark, folders[0], str(tmp_path))
     assert_rows(risks.select("pump_id", "failure_risk_score"), [("PUMP_1", 95), ("PUMP_2", 25)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.build import frame
+from tests.build import at, executed_plan, frame
 from tests.compare import assert_rows
 from volute.sources.scratch import shared_folder
 from volute.sources.tables import StoredTable
@@ -69,6 +69,18 @@ def test_upserts_are_folded_in_and_replayed_batches_stay_recognised(table, rows)
     assert obsolete == ["commit=00000001-upsert-0", "commit=00000002-upsert-1"]
 
 
+def test_a_time_series_is_read_by_its_last_days_or_by_key(spark, tmp_path):
+    def readings(*rows):
+        return frame(spark, [(time and at(time), value) for time, value in rows], time="timestamp_ntz", value="bigint")
+
+    table = StoredTable(spark, str(tmp_path), "time timestamp_ntz, value bigint", ["time"], time="time")
+    table.replace(readings(("2024-03-08 23:59", 1), ("2024-03-09", 1), ("2024-03-10 02:30", 1), (None, 1)))
+    table.upsert(readings(("2024-03-09", 2)))
+    assert_rows(table.read_last_days(1), [(at("2024-03-09"), 2), (at("2024-03-10 02:30"), 1)])
+    assert "GreaterThanOrEqual(stored_day," in executed_plan(table.read_last_days(1))
+    assert_rows(table.read_keys(readings(("2024-03-09", 0), ("2024-03-10", 0), (None, 0))), [(at("2024-03-09"), 2)])
+
+
 def session_without_checkpoints(master, setting):
     session = Mock()
     session.sparkContext.master = master

@@ -12,12 +12,26 @@ from volute.ingest import loads
 from volute.ingest.delivery import Delivery, validate
 from volute.ingest.records import LENIENT, STRICT
 from volute.plans.setup import publish_views, set_up_fleet
+from volute.search.index import WordIndex
+from volute.search.meaning import VectorIndex
 from volute.session import build_session
 from volute.sources.fleet import Fleet
-from volute.sources.schemas import CSV_TABLES
+from volute.sources.folders import stream_parquet
+from volute.sources.schemas import CSV_TABLES, TELEMETRY
 from volute.sources.tables import StoredTable
+from volute.streaming.files import CsvIngest
+from volute.streaming.job import StreamingJob
+from volute.streaming.pumps import LatestReadings, LiveHealth, LiveRisk
+from volute.streaming.vibration import HourlyVibration, VibrationEpisodes
 
 TABLES = {table.name: table for table in CSV_TABLES}
+LIVE_TABLES = {
+    "health": lambda fleet, path: LiveHealth(path, fleet.assets, fleet.incidents, fleet.faults),
+    "risk": lambda fleet, path: LiveRisk(path, fleet.assets, fleet.incidents),
+    "latest": lambda fleet, path: LatestReadings(fleet.spark, path),
+    "hourly": lambda fleet, path: HourlyVibration(fleet.spark, path),
+    "episodes": lambda fleet, path: VibrationEpisodes(fleet.spark, path),
+}
 # Options that are passed on to the queries that have a parameter of the same name.
 QUERY_OPTIONS = {
     "as_of": date.fromisoformat,
@@ -49,6 +63,30 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loads.merge_table(Delivery(spark, args.delivery), Fleet(spark, args.fleet), TABLES[args.table]).refused
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    fleet = Fleet(spark, args.fleet)
+    if args.vectors:
+        VectorIndex(spark, fleet.vector_index_path).build(fleet.report_vectors)
+    return WordIndex(spark, fleet.index_path).build(fleet.reports).documents()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = TABLES[args.table]
+    lines = Delivery(spark, args.delivery).stream_lines(table, args.files_per_batch)
+    return _run_stream(CsvIngest(Fleet(spark, args.fleet), table), lines, args)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    readings = stream_parquet(spark, args.readings, TELEMETRY.ddl, args.files_per_batch)
+    job = LIVE_TABLES[args.name](Fleet(spark, args.fleet), f"{args.fleet}/live_{args.name}")
+    return _run_stream(job, readings, args)
+
+
+def _run_stream(job: StreamingJob, stream: DataFrame, args: argparse.Namespace) -> DataFrame:
+    job.start(stream, args.interval).awaitTermination()
+    return job.read()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.fleet, **_query_options(args))
 
@@ -83,6 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--lenient", action="store_true", help="read the forgiving format")
     merge = command(_merge, "upsert into one table and show what was refused", "delivery", "fleet")
     merge.add_argument("table", choices=TABLES)
+    index = command(_index, "rebuild the word index over the reports", "fleet")
+    index.add_argument("--vectors", action="store_true", help="and the index over their vectors")
+    follow = command(_follow, "append CSV files to a table as they arrive", "delivery", "fleet")
+    follow.add_argument("table", choices=TABLES)
+    live = command(_live, "keep a table current from arriving Parquet files of readings", "readings", "fleet")
+    live.add_argument("name", choices=LIVE_TABLES)
+    for streaming in (follow, live):
+        streaming.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
+        streaming.add_argument("--files-per-batch", type=int)
     query = command(_query, "run a ready-made query", "fleet")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     for name, read in QUERY_OPTIONS.items():

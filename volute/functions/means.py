@@ -24,7 +24,7 @@ def _tally(units: Column, millionths: Column, count: Column) -> Column:
 
 def tally(column: str) -> Column:
     """Aggregate: the exact sum and the number of a column's non-null values."""
-    value = F.col(column)
+    value = F.col(column).cast("double")
     is_decimal = F.rint(value * _MILLION) / _MILLION == value
     units = F.when(is_decimal, F.rint(value)).otherwise(value)
     millionths = F.rint((value - units) * _MILLION).try_cast("long")

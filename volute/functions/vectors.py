@@ -9,18 +9,22 @@ DIMENSIONS = 32
 def has_direction(vector: Column, dimensions: int = DIMENSIONS) -> Column:
     """Whether a vector is complete, finite and not all zero, so that it has a cosine with others."""
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
-    complete = (F.array_size(vector) == dimensions) & (F.array_size(F.array_compact(vector)) == dimensions)
+    # Looking for a value that is absent gives false if the vector has no nulls, and null if it has.
+    complete = (F.array_size(vector) == dimensions) & ~F.array_contains(vector, F.lit("inf").cast("float"))
     return complete & (largest > 0) & (largest < float("inf"))
 
 
-def dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str, dimensions: int = DIMENSIONS) -> Column:
+    """The dot product of two columns, written out term by term, since lambdas are not compiled."""
 
+    def total(places: range) -> str:
+        if len(places) == 1:
+            return f"double(`{left}`[{places[0]}]) * `{right}`[{places[0]}]"
+        half = len(places) // 2
+        return f"({total(places[:half])} + {total(places[half:])})"
 
-def norm(vector: Column) -> Column:
-    return F.sqrt(dot(vector, vector))
+    return F.expr(total(range(dimensions)))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    return dot(left, right) / (norm(left) * norm(right))
+def norm(vector: str, dimensions: int = DIMENSIONS) -> Column:
+    return F.sqrt(dot(vector, vector, dimensions))

@@ -37,7 +37,7 @@ def assess(measures: DataFrame, policy: RiskPolicy = STANDARD_POLICY) -> DataFra
 
 def _measures(entries: DataFrame, incidents: DataFrame, telemetry: DataFrame) -> DataFrame:
     means = sensor_means(telemetry, RISK_SENSORS)
-    return with_incident_totals(entries, incidents).join(means, "pump_id", "left")
+    return lookup(with_incident_totals(entries, incidents), means, "pump_id")
 
 
 def failure_risk(

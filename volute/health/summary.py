@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.means import exact_mean
 from volute.functions.times import date_or_today
-from volute.operators.joins import one_row_per_key
+from volute.operators.joins import lookup, one_row_per_key
 from volute.sources.schemas import SENSORS
 
 REGISTER_COLUMNS = ("pump_id", "model", "service_age_days", "warranty_expiry_date")
@@ -46,7 +46,7 @@ def with_incident_totals(entries: DataFrame, incidents: DataFrame) -> DataFrame:
         F.count_distinct("incident_id").alias("total_incidents"),
         F.max("incident_date").alias("last_incident_date"),
     )
-    return entries.join(totals, "pump_id", "left").fillna(0, ["total_incidents"])
+    return lookup(entries, totals, "pump_id").fillna(0, ["total_incidents"])
 
 
 def with_fault_totals(entries: DataFrame, faults: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def with_fault_totals(entries: DataFrame, faults: DataFrame) -> DataFrame:
         F.count_distinct("fault_history_id").alias("total_faults"),
         F.max("fault_date").alias("last_fault_date"),
     )
-    return entries.join(totals, "pump_id", "left").fillna(0, ["total_faults"])
+    return lookup(entries, totals, "pump_id").fillna(0, ["total_faults"])
 
 
 def service_records(
@@ -84,4 +84,4 @@ def health_summary(
 
     All history counts; ``as_of`` only sets the day that the warranty is counted from.
     """
-    return service_records(assets, incidents, faults, as_of).join(sensor_means(telemetry), "pump_id", "left")
+    return lookup(service_records(assets, incidents, faults, as_of), sensor_means(telemetry), "pump_id")

@@ -27,7 +27,7 @@ def split_cells(points: DataFrame, parts: Column) -> DataFrame:
     plan = plan.withColumn("parts", F.least(F.ceil(parts), F.lit(MAX_PARTS)))
     # The hash takes in the cell, so that each level of splitting draws a different sample.
     drawn = F.pmod(F.xxhash64("query_id", "cell"), F.col("size")) < F.col("parts") * _SAMPLE_PER_PART
-    sample = lookup(points, plan, "cell", "inner").where(drawn).select("cell", "parts", "query_id", "vector")
+    sample = lookup(points, plan, "cell", "inner").where(drawn).select("cell", "parts", "vector")
     centroids = sample.groupBy("cell").applyInArrow(_k_means, "cell long, part long, vector array<float>")
     return centroids.select("cell", F.xxhash64("cell", "part").alias("item_id"), "vector")
 
@@ -58,7 +58,8 @@ def approximate_neighbours(points: DataFrame, k: int, cell_size: int = 256, prob
 
 
 def _k_means(sample: pa.Table) -> pa.Table:
-    points = unit_rows(sample.sort_by("query_id")).astype(np.float32)
+    # Copies count once, or many centroids would start out, and stay, on the same spot.
+    points = np.unique(unit_rows(sample).round(4), axis=0).astype(np.float32)
     parts = min(sample["parts"][0].as_py(), len(points))
     centroids = np.random.default_rng(0).choice(points, parts, replace=False)
     for _ in range(_LLOYD_STEPS):

@@ -46,8 +46,11 @@ def nearest(
             for name, members in _by_group(pa.Table.from_batches([batch])).items():
                 yield from _best(shared.value[name], members, k, keep).to_batches()
 
-    wanted = items.join(F.broadcast(queries.select("_group")), "_group", "left_semi")
-    return _merge((wanted if block else items.limit(0)).mapInArrow(scan, _result_schema(queries, items, keep)), k)
+    if block.num_rows == 0:
+        items = items.limit(0)
+    elif group is not None:
+        items = items.join(F.broadcast(queries.select("_group")), "_group", "left_semi")
+    return _merge(items.mapInArrow(scan, _result_schema(queries, items, keep)), k)
 
 
 def nearest_of_few(queries: DataFrame, items: DataFrame, k: int, keep: Sequence[str] = ()) -> DataFrame:

@@ -23,20 +23,19 @@ def postings_of(reports: DataFrame) -> DataFrame:
     """One row per report and distinct term, with the term's count.
 
     Terms are counted inside each report's own row, as runs in its sorted list of terms, so indexing
-    needs no shuffle. A report without terms gives one row with a null term; in an upsert that row
-    displaces the terms of the report's earlier text.
+    needs no shuffle. Each report also gets one row with a null term. It stands for the report itself, so
+    that even a text without terms displaces the report's earlier postings in an upsert.
     """
     words, starts = F.col("words"), F.col("starts")
     with_words = evaluate_once(reports, words=F.sort_array(terms(F.coalesce("content", F.lit("")))))
-    run_starts = F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at - 1)), at))
-    runs = evaluate_once(with_words, starts=F.array_compact(run_starts)).select(
-        "*", F.posexplode_outer(starts).alias("run", "start")
-    )
-    run_end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(words))
+    # The place just past the last term counts as a start too, and gives the row with the null term.
+    places = F.sequence(F.lit(0), F.size(words))
+    run_starts = F.filter(places, lambda at: F.coalesce(F.get(words, at) != F.get(words, at - 1), F.lit(True)))
+    runs = evaluate_once(with_words, starts=run_starts).select("*", F.posexplode_outer(starts).alias("run", "start"))
     postings = runs.select(
         F.get(words, F.col("start")).alias("term"),
         "file_name",
-        (run_end - F.col("start")).cast("long").alias("tf"),
+        (F.get(starts, F.col("run") + 1) - F.col("start")).cast("long").alias("tf"),
         F.size(words).cast("long").alias("doc_length"),
         "pump_id",
         "incident_id",
@@ -94,7 +93,9 @@ class WordIndex:
     def build(self, reports: DataFrame) -> "WordIndex":
         """Replace the index by one over these reports."""
         self._postings.replace(postings_of(reports))
-        self._documents.replace(documents_of(reports))
+        # Taking the lengths from the rows with a null term saves going through all the texts again.
+        documents = self._postings.read().where(F.col("term_hash").isNull())
+        self._documents.replace(documents.drop("term", "tf", "term_hash"))
         return self
 
     def add(self, reports: DataFrame, batch_id: int | None = None) -> None:

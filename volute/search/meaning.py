@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.lists import among
-from volute.functions.vectors import DIMENSIONS, cosine, has_direction, norm
+from volute.functions.vectors import DIMENSIONS, dot, has_direction, norm
 from volute.operators.cells import approximate_neighbours, split_cells
 from volute.operators.joins import lookup
 from volute.operators.nearest import nearest, nearest_of_few, with_exact_fallback
 from volute.operators.projection import evaluate_once
 from volute.operators.ranking import best_first, top_k_per_group
 from volute.search.keywords import FILTERS, MAX_RESULTS
-from volute.sources.fleet import with_ids_from_name
-from volute.sources.scratch import checkpoint
+from volute.sources.fleet import Fleet, with_ids_from_name
+from volute.sources.scratch import checkpoint, new_scratch_path
 from volute.sources.tables import StoredTable
 
 # Grid steps per typical component of a unit vector. Vectors on one grid point have a cosine above 0.999.
@@ -55,6 +55,14 @@ class VectorIndex:
         self._centroids = StoredTable(spark, f"{path}/centroids", "item_id bigint, vector array<float>")
         self._members = StoredTable(spark, f"{path}/members", "cell bigint, item_id string, vector array<float>")
 
+    @classmethod
+    def of(cls, fleet: Fleet) -> "VectorIndex":
+        """The index stored with the fleet's tables, or else one built now in scratch space."""
+        stored = cls(fleet.spark, fleet.vector_index_path)
+        if stored._members.exists():
+            return stored
+        return cls(fleet.spark, new_scratch_path(fleet.spark, "vector-index")).build(fleet.report_vectors)
+
     def build(self, vectors: DataFrame) -> "VectorIndex":
         """Replace the index by one over these vectors."""
         points = _usable(vectors, self.dimensions).withColumnRenamed("file_name", "query_id")
@@ -79,7 +87,8 @@ class VectorIndex:
         # An index has at most MAX_PARTS cells, so this list is short.
         visited = [row.cell for row in routes.select("cell").distinct().collect()]
         found = nearest(routes, members.where(among("cell", visited)), k, "cell")
-        return _as_hits(with_exact_fallback(checkpoint(found), queries, members, k))
+        complete = with_exact_fallback(checkpoint(found), queries, members, k)
+        return _as_hits(top_k_per_group(complete, "query_id", [F.desc("similarity"), "item_id"], k))
 
 
 def similar(vectors: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, **tuning: int) -> DataFrame:
@@ -88,24 +97,24 @@ def similar(vectors: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, **tuni
     Vectors are snapped to a fine grid and each grid point is searched once, so any number of copied
     reports costs as much as one. ``tuning`` goes to ``approximate_neighbours``.
     """
-    scaled = evaluate_once(_usable(vectors, dimensions), scale=_GRID_STEPS * dimensions**0.5 / norm(F.col("vector")))
-    snapped = scaled.withColumn("grid", F.transform("vector", lambda x: F.rint(x * F.col("scale")).cast("int")))
-    reports = checkpoint(snapped.select("file_name", "vector", "grid", F.xxhash64("grid").alias("query_id")))
+    measured = evaluate_once(_usable(vectors, dimensions), length=norm("vector", dimensions))
+    steps = _GRID_STEPS * dimensions**0.5 / F.col("length")
+    snapped = measured.withColumn("grid", F.transform("vector", lambda x: F.rint(x * steps).cast("int")))
+    reports = checkpoint(snapped.withColumn("query_id", F.xxhash64("grid")))
     points = reports.select("query_id", "grid").distinct().toDF("query_id", "vector")
 
     # One more than k throughout, because a report may find itself.
-    delegates = top_k_per_group(reports, "query_id", ["file_name"], k + 1).select("query_id", "file_name", "vector")
-    nearby = lookup(
-        approximate_neighbours(points, k + 1, **tuning),
-        delegates.toDF("item_id", "similar_file", "other_vector"),
-        "item_id",
-        "inner",
-    )
+    others = ["similar_file", "other_vector", "other_length"]
+    delegates = top_k_per_group(reports, "query_id", ["file_name"], k + 1)
+    delegates = delegates.select("query_id", "file_name", "vector", "length").toDF("item_id", *others)
+    nearby = lookup(approximate_neighbours(points, k + 1, **tuning), delegates, "item_id", "inner")
     shortlist = top_k_per_group(nearby, "query_id", best_first("similarity", "similar_file"), k + 1)
+
+    cosine = dot("vector", "other_vector", dimensions) / (F.col("length") * F.col("other_length"))
     pairs = (
-        lookup(reports, shortlist.select("query_id", "similar_file", "other_vector"), "query_id", "inner")
+        lookup(reports, shortlist.select("query_id", *others), "query_id", "inner")
         .where(F.col("file_name") != F.col("similar_file"))
-        .select("file_name", "similar_file", cosine(F.col("vector"), F.col("other_vector")).alias("similarity"))
+        .select("file_name", "similar_file", cosine.alias("similarity"))
     )
     best = top_k_per_group(pairs, "file_name", [F.desc("similarity"), "similar_file"], k)
     return best.select("file_name", "position", "similar_file", "similarity")

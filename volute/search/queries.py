@@ -9,7 +9,6 @@ from volute.search import answers, evidence, hybrid, keywords, meaning
 from volute.search.index import WordIndex
 from volute.search.keywords import MAX_RESULTS
 from volute.sources.fleet import REPORTING_DATE, Fleet
-from volute.sources.scratch import new_scratch_path
 
 
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +72,7 @@ def search_hybrid(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> D
 def search_semantic_approx(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """Search by meaning through an index of cells, which may miss a few of the closest reports."""
     fleet = Fleet(spark, data_dir)
-    index = meaning.VectorIndex(spark, new_scratch_path(spark, "vector-index")).build(fleet.report_vectors)
-    return index.search(fleet.search_requests, k)
+    return meaning.VectorIndex.of(fleet).search(fleet.search_requests, k)
 
 
 def similar_reports(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

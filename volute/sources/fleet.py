@@ -44,6 +44,7 @@ class Fleet:
         self.spark = spark
         self.folder = folder
         self.index_path = f"{folder}/report_index"
+        self.vector_index_path = f"{folder}/vector_index"
 
     def stored(self, table: TableSchema) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{table.name}", table.ddl, table.key, table.time)

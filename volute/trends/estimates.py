@@ -1,6 +1,6 @@
 """Fleet-wide figures from mergeable sketches, whose size does not grow with the readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volute.health.rules import STANDARD_POLICY, RiskPolicy
@@ -11,26 +11,36 @@ from volute.sources.schemas import SENSORS
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_PRECISION = 14
+# A KLL sketch of this size is within 0.04% in rank, 99 times out of 100.
+KLL_SIZE = 8_000
+_LANES = 256
 
 
-def sensor_percentiles(telemetry: DataFrame, assets: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per model and sensor, the quantiles of its values, each at most ``rank_error`` off in rank."""
-    readings = lookup(telemetry, pumps(assets, "model"), "pump_id")
+def _lane() -> Column:
+    """Tasks' sketches are merged lane by lane first, so that no single task has to merge them all."""
+    return (F.spark_partition_id() % _LANES).alias("lane")
+
+
+def sensor_percentiles(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per model and sensor, the number of its values and estimates of their ``QUANTILES``."""
     per_sensor = [
         F.struct(
             F.lit(sensor).alias("sensor"),
             F.count(column).alias("readings"),
-            F.percentile_approx(column, list(QUANTILES.values()), round(1 / rank_error)).alias("quantiles"),
+            F.kll_sketch_agg_double(column, KLL_SIZE).alias("sketch"),
         )
         for sensor, column in SENSORS.items()
     ]
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
-        readings.groupBy("model")
+        lookup(telemetry, pumps(assets, "model"), "pump_id")
+        .groupBy("model", _lane())
         .agg(F.array(*per_sensor).alias("sensors"))
         .select("model", F.inline("sensors"))
         .where(F.col("readings") > 0)
-        .select("model", "sensor", "readings", *quantiles)
+        .groupBy("model", "sensor")
+        .agg(F.sum("readings").alias("readings"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .select("model", "sensor", "readings", *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES)))
     )
 
 
@@ -44,11 +54,13 @@ def alarming_pumps(telemetry: DataFrame, days: int = 30, policy: RiskPolicy = ST
     alarming = policy.sensor_warning.passed(SENSORS["vibration"], SENSORS["flow_rate"])
     sketches = (
         telemetry.dropna(subset=["pump_id", "reading_ts"])
-        .groupBy(F.col("reading_ts").cast("date").alias("day"))
+        .groupBy(F.col("reading_ts").cast("date").alias("day"), _lane())
         .agg(
             F.hll_sketch_agg(pump, HLL_PRECISION).alias("reporting"),
             F.hll_sketch_agg(F.when(alarming, pump), HLL_PRECISION).alias("alarming"),
         )
+        .groupBy("day")
+        .agg(F.hll_union_agg("reporting").alias("reporting"), F.hll_union_agg("alarming").alias("alarming"))
     )
     return (
         sketches.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
