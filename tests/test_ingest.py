@@ -11,6 +11,7 @@ from tests.compare import assert_rows, tuples
 from volute.ingest import loads
 from volute.ingest.delivery import Delivery, inventory, validate
 from volute.ingest.records import LENIENT, STRICT
+from volute.sources import filesystem
 from volute.sources.fleet import Fleet
 from volute.sources.schemas import ASSETS, FAULT_CODES, REPORTS, TELEMETRY
 from volute.sources.tables import StoredTable
@@ -152,6 +153,12 @@ def test_a_mistyped_delivery_folder_is_an_error(spark, tmp_path):
         Delivery(spark, str(tmp_path / "absent"))
 
 
+def test_a_file_that_the_locale_would_hide_stops_the_load(deliver, monkeypatch):
+    monkeypatch.setattr(filesystem, "sees_only_ascii", lambda spark, path: True)
+    with pytest.raises(OSError, match="UTF-8"):
+        deliver({"asset_master/révisé.csv": "h\nA,,,,,"}).records(ASSETS)
+
+
 DOCUMENTS = {
     "a/b/c/d/R_PUMP_12_INC_3_PUMP_4.txt": "first\r\nsecond ✓\n\n",
     "révisé (2)/r_pump_1 [a+b] 100%.txt": "PUMP_9 is only named in the text",

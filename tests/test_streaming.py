@@ -152,6 +152,14 @@ def test_arriving_reports_are_indexed_once(spark, tmp_path, crashing):
     assert_equals_fresh_index(index, arrivals[0] | arrivals[1] | arrivals[2], tmp_path / "fresh")
 
 
+def test_a_report_that_is_indexed_already_is_not_added_again(spark, tmp_path):
+    texts = {"a.txt": "seal leak", "b.txt": "noise"}
+    first = with_ids_from_name(frame(spark, [("a.txt", texts["a.txt"])], file_name="string", content="string"))
+    index = WordIndex(spark, str(tmp_path / "index")).build(first)
+    IndexArrivals(index).catch_up_with_folder(write_files(tmp_path / "in", texts))
+    assert_equals_fresh_index(index, texts, tmp_path / "fresh")
+
+
 def test_the_greatest_change_decides_whenever_it_arrives(spark, tmp_path, feed):
     texts = [(name, f"old text of {name}") for name in ("kept", "rewritten", "removed", "back", "blanked")]
     reports = with_ids_from_name(frame(spark, texts, file_name="string", content="string"))

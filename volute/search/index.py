@@ -103,6 +103,11 @@ class WordIndex:
         self._postings.append(postings_of(reports), batch_id)
         self._documents.append(documents_of(reports), batch_id)
 
+    def put(self, reports: DataFrame, batch_id: int | None = None) -> None:
+        """Index reports in place of any that have the same names."""
+        self._postings.upsert(postings_of(reports), batch_id)
+        self._documents.upsert(documents_of(reports), batch_id)
+
     def apply_changes(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Add, rewrite and remove reports. For each file the greatest ``change_id`` ever seen decides.
 
@@ -118,6 +123,4 @@ class WordIndex:
         removed = F.col("change_type") == "REMOVE"
         content = F.when(~removed, F.col("content")).alias("content")
         decided = checkpoint(fresh.select("file_name", content, "change_id", removed.alias("removed")))
-        reports = with_ids_from_name(decided)
-        self._postings.upsert(postings_of(reports), batch_id)
-        self._documents.upsert(documents_of(reports), batch_id)
+        self.put(with_ids_from_name(decided), batch_id)

@@ -29,6 +29,12 @@ def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
+def sees_only_ascii(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a mounted disk and the JVM was started in a locale other than UTF-8."""
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return encoding.upper() != "UTF-8" and qualified(spark, path).startswith("file:")
+
+
 def without_wildcards(path: str) -> str:
     """A glob pattern that matches this path alone, for readers that take patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -9,13 +9,15 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from volute.sources import filesystem
 
 _LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64()})
+_FILES_PER_BATCH = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
@@ -63,20 +65,35 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _lines(_stream_reader(spark, files_per_batch), spark, folder)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``file_name`` and its whole text as ``content``."""
-    return _documents(spark.read, spark, folder).union(empty_documents(spark, folder))
+def read_documents(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """Each file's ``file_name`` and its whole text as ``content``, but for the files already ``known``.
 
+    Tasks read the files that ``list_files`` finds. Spark's own readers would leave out empty files, and
+    would hold the list of all files, here one for every row, on a single machine.
+    """
+    store, root = filesystem.for_tasks(spark, folder)
 
-def stream_documents(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_documents``, for files as they arrive, but without the ``empty_documents``."""
-    return _documents(_stream_reader(spark, files_per_batch), spark, folder)
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                names = batch["file_name"].slice(start, _FILES_PER_BATCH)
+                contents = [_read_file(store, f"{root}/{name}") for name in names.to_pylist()]
+                yield pa.record_batch({"file_name": names, "content": pa.array(contents, pa.binary())})
 
+    files = list_files(spark, folder).where(~is_hidden(F.col("path"))).select(F.col("path").alias("file_name"))
+    if known is not None:
+        files = files.join(known, "file_name", "left_anti")
+    # Names are tiny next to the files, so Spark must not be left to size these partitions.
+    dealt_out = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    documents = dealt_out.mapInArrow(read_batches, "file_name string, content binary")
+    return documents.withColumn("content", F.col("content").cast("string"))
 
-def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no length, for which Spark's readers give no row."""
-    files = list_files(spark, folder).where((F.col("size_bytes") == 0) & ~is_hidden(F.col("path")))
-    return files.select(F.col("path").alias("file_name"), F.lit("").alias("content"))
+
+def stream_documents(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """As ``read_documents``, for files as they arrive. A file stream does not show empty files."""
+    reader = _stream_reader(spark, files_per_batch)
+    files = reader.text(filesystem.without_wildcards(folder), wholetext=True, recursiveFileLookup=True)
+    return files.select(_relative_path(spark, folder).alias("file_name"), F.col("value").alias("content"))
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -85,7 +102,7 @@ def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batc
     return reader.parquet(filesystem.without_wildcards(folder), recursiveFileLookup=True)
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None):
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # Spark looks a batch's files up with one task each, which takes longer than reading small files.
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
@@ -94,7 +111,8 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None):
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _lines(reader, spark: SparkSession, folder: str) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
+    _require_visible_names(spark, folder)
     return reader.text(filesystem.without_wildcards(folder), lineSep="\n", recursiveFileLookup=True).select(
         _relative_path(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
@@ -105,9 +123,17 @@ def _lines(reader, spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _documents(reader, spark: SparkSession, folder: str) -> DataFrame:
-    files = reader.text(filesystem.without_wildcards(folder), wholetext=True, recursiveFileLookup=True)
-    return files.select(_relative_path(spark, folder).alias("file_name"), F.col("value").alias("content"))
+def _read_file(store: FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path) as file:
+        return file.read()
+
+
+def _require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Stop where Spark would pass over files with accents in their names, and say nothing."""
+    if filesystem.sees_only_ascii(spark, folder):
+        unseen = list_files(spark, folder).where(F.col("path").rlike(r"\P{ASCII}")).first()
+        if unseen:
+            raise OSError(f"Spark cannot open {unseen.path!a}; start it in a UTF-8 locale, such as LC_ALL=C.UTF-8")
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:

@@ -59,26 +59,27 @@ class _IndexUpkeep(StreamingJob):
 
 
 class IndexArrivals(_IndexUpkeep):
-    """Adds a stream of new reports, ``(file_name, content)``, to an index that starts empty."""
+    """Adds a stream of new reports, ``(file_name, content)``, to an index. Names that it holds are skipped."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_ids_from_name(stream.select("file_name", "content"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A file that landed just after the stream had caught up may have been added from the listing.
+        new = batch.join(self.index.documents(), "file_name", "left_anti")
         # Many small files are read once, and make few large index files.
-        self.index.add(checkpoint(use_all_cores(batch)), batch_id)
+        self.index.add(checkpoint(use_all_cores(new)), batch_id)
 
     def catch_up_with_folder(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """Index the text files that have arrived under ``folder``.
 
-        A file stream never shows empty files. They count as documents, so they are added from a listing.
+        Files that the stream cannot show, such as empty ones, are added afterwards from a listing.
         """
         spark = self.index.spark
         self.catch_up(folders.stream_documents(spark, folder, files_per_batch))
-        empty = folders.empty_documents(spark, folder)
-        missed = checkpoint(empty.join(self.index.documents(), "file_name", "left_anti"))
+        missed = checkpoint(folders.read_documents(spark, folder, known=self.index.documents()))
         if not missed.isEmpty():
-            self.index.add(self.prepare(missed))
+            self.index.put(self.prepare(missed))
         return self.read()
 
 
