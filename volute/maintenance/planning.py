@@ -15,6 +15,7 @@ from volute.operators.projection import stack
 from volute.operators.ranking import top_k, with_rank
 from volute.reports.extraction import part_lines, parts, with_fields
 from volute.sources.schemas import SENSORS
+from volute.sources.scratch import checkpoint
 
 
 def history(assets: DataFrame, incidents: DataFrame, reports: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def timeline(telemetry: DataFrame, reports: DataFrame) -> DataFrame:
         "file_name",
         "service_type",
     )
-    entries = stack([readings, visits]).where(F.col("pump_id").isNotNull())
+    entries = stack([readings, checkpoint(visits)]).where(F.col("pump_id").isNotNull())
     return with_rank(entries, "position", "entry_ts", within="pump_id").select(
         "pump_id",
         "entry_ts",

@@ -18,7 +18,7 @@ _DAMPING = 60
 def search(
     index: WordIndex, vectors: DataFrame, requests: DataFrame, k: int = keywords.MAX_RESULTS, depth: int = 50
 ) -> DataFrame:
-    """The best ``k`` reports per request. A report scores for each list whose first ``depth`` it is among."""
+    """The best ``k`` reports per request, fused from its top ``depth`` by words and its top ``depth`` by meaning."""
     hit, depth = ["request_id", "file_name"], max(k, depth)
     lists = {
         "word_position": keywords.search(index, requests, depth, filtered=True),

@@ -19,15 +19,19 @@ POSTINGS_SCHEMA = f"term string, file_name string, tf bigint, {_ATTRIBUTES}, ter
 DOCUMENTS_SCHEMA = f"file_name string, {_ATTRIBUTES}, change_id bigint, removed boolean"
 
 
-def postings_of(reports: DataFrame) -> DataFrame:
-    """One row per report and distinct term, with the term's count.
+def postings_of(reports: DataFrame, only_text: str | None = None) -> DataFrame:
+    """One row per report and distinct term, with the term's count. ``only_text`` keeps just its own terms.
 
     Terms are counted inside each report's own row, as runs in its sorted list of terms, so indexing
     needs no shuffle. Each report also gets one row with a null term. It stands for the report itself, so
     that even a text without terms displaces the report's earlier postings in an upsert.
     """
     words, starts = F.col("words"), F.col("starts")
-    with_words = evaluate_once(reports, words=F.sort_array(terms(F.coalesce("content", F.lit("")))))
+    kept = all_words = F.col("all_words")
+    if only_text is not None:
+        kept = F.filter(all_words, lambda word: F.array_contains(terms(F.lit(only_text)), word))
+    tokenised = evaluate_once(reports, all_words=terms(F.coalesce("content", F.lit(""))))
+    with_words = evaluate_once(tokenised, words=F.sort_array(kept), doc_length=F.size(all_words).cast("long"))
     # The place just past the last term counts as a start too, and gives the row with the null term.
     places = F.sequence(F.lit(0), F.size(words))
     run_starts = F.filter(places, lambda at: F.coalesce(F.get(words, at) != F.get(words, at - 1), F.lit(True)))
@@ -36,7 +40,7 @@ def postings_of(reports: DataFrame) -> DataFrame:
         F.get(words, F.col("start")).alias("term"),
         "file_name",
         (F.get(starts, F.col("run") + 1) - F.col("start")).cast("long").alias("tf"),
-        F.size(words).cast("long").alias("doc_length"),
+        "doc_length",
         "pump_id",
         "incident_id",
     )
@@ -65,12 +69,15 @@ class WordIndex:
         self._documents = StoredTable(spark, f"{path}/documents", DOCUMENTS_SCHEMA, key=["file_name"])
 
     @classmethod
-    def of(cls, fleet: Fleet) -> "WordIndex":
-        """The index that setup stored with the fleet's tables, or else one built now in scratch space."""
+    def of(cls, fleet: Fleet, only_text: str | None = None) -> "WordIndex":
+        """The index that setup stored with the fleet's tables, or else one built now in scratch space.
+
+        If a single text is all that will be searched for, such a stand-in indexes no other terms.
+        """
         stored = cls(fleet.spark, fleet.index_path)
         if stored.exists():
             return stored
-        return cls(fleet.spark, new_scratch_path(fleet.spark, "word-index")).build(fleet.reports)
+        return cls(fleet.spark, new_scratch_path(fleet.spark, "word-index")).build(fleet.reports, only_text)
 
     def exists(self) -> bool:
         return self._documents.exists()
@@ -90,9 +97,9 @@ class WordIndex:
         """One row per indexed report, those without any term included."""
         return self._documents.read().where(~F.col("removed").eqNullSafe(True)).drop("change_id", "removed")
 
-    def build(self, reports: DataFrame) -> "WordIndex":
+    def build(self, reports: DataFrame, only_text: str | None = None) -> "WordIndex":
         """Replace the index by one over these reports."""
-        self._postings.replace(postings_of(reports))
+        self._postings.replace(postings_of(reports, only_text))
         # Taking the lengths from the rows with a null term saves going through all the texts again.
         documents = self._postings.read().where(F.col("term_hash").isNull())
         self._documents.replace(documents.drop("term", "tf", "term_hash"))

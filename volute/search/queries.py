@@ -40,7 +40,7 @@ def reports_on_topic(
 ) -> DataFrame:
     """The reports that best cover a topic, by default failures forestalled, with their summaries."""
     fleet = Fleet(spark, data_dir)
-    return evidence.summaries_on_topic(WordIndex.of(fleet), fleet.reports, text, k)
+    return evidence.summaries_on_topic(WordIndex.of(fleet, text), fleet.reports, text, k)
 
 
 def technician_notes(
@@ -48,7 +48,7 @@ def technician_notes(
 ) -> DataFrame:
     """What technicians wrote on a topic, by default reliability, about every pump or about one."""
     fleet = Fleet(spark, data_dir)
-    return evidence.notes_per_pump(WordIndex.of(fleet), fleet.reports, text, pump_id)
+    return evidence.notes_per_pump(WordIndex.of(fleet, text), fleet.reports, text, pump_id)
 
 
 def agent_answers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

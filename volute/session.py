@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Deliveries are mostly small files; by default a task would take no more than 32 of them.
     "spark.sql.files.openCostInBytes": "128k",
+    # A stream compiles the same code for every batch unless all of it stays cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
