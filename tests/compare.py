@@ -1,11 +1,15 @@
 """Comparing a Spark result with what is expected of it, whatever the order of the rows."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from volute.operators.concurrency import run_together
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
@@ -14,6 +18,11 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def on_each(spark: SparkSession, check: Callable[[str], object], *data_dirs: str) -> list:
+    """Run a check on several fleets at once; jobs this small mostly wait."""
+    return run_together(spark, [partial(check, data_dir) for data_dir in data_dirs])
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each Parquet file of the folder as a view."""
     with duckdb.connect() as connection:

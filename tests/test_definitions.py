@@ -2,22 +2,23 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, on_each
 from volute.catalog import QUERIES
 from volute.definitions import definition, definition_files
 
 STATED = [name for name in QUERIES if name in definition_files()]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    rows = assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
-    assert rows or tables == "empty_dir"
+def test_query_matches_its_definition(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        return assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+
+    sample_rows, awkward_rows, _ = on_each(spark, compare, sample_dir, awkward_dir, empty_dir)
+    assert sample_rows and awkward_rows
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_estimates_and_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    assert QUERIES[name](spark, awkward_dir).collect()
-    assert not QUERIES[name](spark, empty_dir).collect()
+    awkward, empty = on_each(spark, lambda data_dir: QUERIES[name](spark, data_dir).collect(), awkward_dir, empty_dir)
+    assert awkward and not empty

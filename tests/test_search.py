@@ -7,7 +7,7 @@ import pytest
 
 from tests import accuracy
 from tests.build import report_rows, write_fleet
-from tests.compare import assert_matches_sql, assert_rows, tuples
+from tests.compare import assert_matches_sql, assert_rows, on_each, tuples
 from volute.definitions import definition
 from volute.search import keywords, queries
 from volute.search.answers import NO_ANSWER
@@ -45,11 +45,12 @@ def copied_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "copied_dir"])
-def test_approximate_searches_come_close_to_brute_force(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert accuracy.search_recall(queries.search_semantic_approx(spark, data_dir), data_dir) >= 0.95
-    assert accuracy.neighbour_quality(queries.similar_reports(spark, data_dir), data_dir) >= 0.95
+def test_approximate_searches_come_close_to_brute_force(spark, sample_dir, awkward_dir, copied_dir):
+    def check(data_dir):
+        assert accuracy.search_recall(queries.search_semantic_approx(spark, data_dir), data_dir) >= 0.95
+        assert accuracy.neighbour_quality(queries.similar_reports(spark, data_dir), data_dir) >= 0.95
+
+    on_each(spark, check, sample_dir, awkward_dir, copied_dir)
 
 
 def test_a_tiny_collection_gives_all_that_it_has(spark, tmp_path):

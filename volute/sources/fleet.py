@@ -30,7 +30,7 @@ def of_pump(rows: DataFrame, pump_id: str | None) -> DataFrame:
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Let SQL and other views in this session read the rows under ``name``."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 class Fleet:
