@@ -26,13 +26,6 @@ def field_of(rows: DataFrame, column: str) -> str:
     return f"`{column}` {rows.schema[column].dataType.simpleString()}"
 
 
-def unused_name(rows: DataFrame, wanted: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
-
-
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back, so that no lost executor loses them."""
     path = new_scratch_path(rows.sparkSession, label)
