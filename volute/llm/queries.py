@@ -2,14 +2,22 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.llm import bpe
+from volute.llm import bpe, mixing
 from volute.llm.codec import Vocabulary
+from volute.llm.embedding_duplicates import embedding_classes
+from volute.llm.licenses import LicenseClassifier
+from volute.llm.likelihood import LatticeModel
 from volute.llm.near_duplicates import duplicate_classes
+from volute.llm.quality import QualityClassifier
+from volute.llm.site_styles import main_text
 from volute.sources.filesystem import without_wildcards
 
+# The documents that each model does not learn from, as a remainder and a number of folds.
+_QUALITY_FOLD, _LIKELIHOOD_FOLD = (1, 3), (2, 7)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(without_wildcards(f"{data_dir}/{name}.parquet"))
@@ -24,6 +32,17 @@ def byte_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vo
     return Vocabulary(spark, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
 
 
+def in_fold(remainder: int, folds: int) -> Column:
+    """Whether a document is in one of some folds that depend on nothing but its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
+
+
+def trained_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """A classifier for the folder's quality labels, of which a third is held out. Its only metadata is the length."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_QUALITY_FOLD))
+    return QualityClassifier.fit(docs, labels.select("doc_id", F.col("quality").alias("label")), metadata=["n_chars"])
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the text that they decode to."""
     docs, vocabulary = read_table(spark, data_dir, "documents"), byte_vocabulary(spark, tokenizer_dir)
@@ -35,3 +54,43 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, and keep the first of each group."""
     return duplicate_classes(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document with a subword model and a word baseline, both learned from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LIKELIHOOD_FOLD)
+    model = LatticeModel.fit(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document states, with the paragraphs that say so."""
+    docs = read_table(spark, data_dir, "documents")
+    return LicenseClassifier.fit(docs).scan(docs)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without what its site puts around it."""
+    return main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being good, and say whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = trained_quality_classifier(spark, docs, data_dir).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(*_QUALITY_FOLD).alias("held_out"), "score", predicted)
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its slot in a mixture that damps the largest sources, and say whether it is selected."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.schedule(docs, *mixing.tempered_shares(docs))
+
+
+def embedding_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.98 or more, and keep the first of each group."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))

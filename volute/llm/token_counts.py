@@ -20,13 +20,15 @@ from volute.operators.joins import lookup
 LEAF_BYTES = 128
 # A leaf that edits have made longer than this many ordinary ones is split again.
 _OVERGROWN = 4
-_TREE_FIELDS = "text string, n_tokens long, encoded_chars long, char_sums array<int>, token_sums array<int>"
+_TREE_FIELDS = (
+    "text string, n_tokens long, added_tokens long, encoded_chars long, char_sums array<int>, token_sums array<int>"
+)
 
 Leaves = tuple[list[int], list[int]]
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
-    """``(doc_id, text, n_tokens, encoded_chars, char_sums, token_sums)`` for each row of ``(doc_id, text)``.
+    """``(doc_id, text, n_tokens, added_tokens, encoded_chars, char_sums, token_sums)`` for rows of ``(doc_id, text)``.
 
     The last two columns are the tree; store the result and hand it to ``apply_edits`` later. A null text is empty
     and has no tokens. Texts of any length are counted whole. Every row gives one row, also if its id is null or it
@@ -37,14 +39,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF
         codec = vocabulary.codec()
         for batch in text_slices(batches, "text"):
             leaves = zip(batch["text"].to_pylist(), _leaves(codec, batch["text"], leaf_bytes))
-            trees = [TokenTree(text, _sums(chars), _sums(tokens), len(text)) for text, (chars, tokens) in leaves]
+            trees = [TokenTree.grown(text, *own) for text, own in leaves]
             yield _tree_batch(batch["doc_id"], trees)
 
     return texts_of(docs).mapInArrow(build, f"{field_of(docs, 'doc_id')}, {_TREE_FIELDS}")
 
 
 def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
-    """The rows of ``count_tokens`` after ``edits``; ``encoded_chars`` tells how much had to be encoded again.
+    """The rows of ``count_tokens`` after ``edits``, with the tokens that they added and the characters encoded again.
 
     An edit ``(doc_id, edit_id, start, length, replacement)`` replaces ``length`` characters from the zero-based
     ``start``. A document's edits apply one after the other, ordered by those columns, and a repeated edit applies
@@ -72,10 +74,18 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary, leaf
 class TokenTree:
     """One document's tree. Node 1 is the root, node ``n`` has the children ``2n`` and ``2n + 1``."""
 
-    def __init__(self, text: str, chars: list[int], tokens: list[int], encoded_chars: int = 0):
-        self.text, self.chars, self.tokens, self.encoded_chars = text, chars, tokens, encoded_chars
+    def __init__(self, text: str, chars: list[int], tokens: list[int]):
+        self.text, self.chars, self.tokens = text, chars, tokens
+        self.tokens_before, self.encoded_chars = tokens[1], 0
         self._stale: set[int] = set()
 
+    @classmethod
+    def grown(cls, text: str, leaf_chars: list[int], leaf_tokens: list[int]) -> "TokenTree":
+        """The tree of a text that has just been encoded whole."""
+        tree = cls(text, _sums(leaf_chars), _sums(leaf_tokens))
+        tree.tokens_before, tree.encoded_chars = 0, len(text)
+        return tree
+
     def replace(self, start: int, stop: int, replacement: str) -> None:
         """Change the text, and fold the leaves that this touches into one stale leaf.
 
@@ -177,6 +187,7 @@ def _tree_batch(doc_ids: pa.Array, trees: list[TokenTree]) -> pa.RecordBatch:
             "doc_id": doc_ids,
             "text": pa.array([tree.text for tree in trees], pa.string()),
             "n_tokens": pa.array([tree.tokens[1] for tree in trees], pa.int64()),
+            "added_tokens": pa.array([tree.tokens[1] - tree.tokens_before for tree in trees], pa.int64()),
             "encoded_chars": pa.array([tree.encoded_chars for tree in trees], pa.int64()),
             "char_sums": pa.array([tree.chars for tree in trees], pa.list_(pa.int32())),
             "token_sums": pa.array([tree.tokens for tree in trees], pa.list_(pa.int32())),
