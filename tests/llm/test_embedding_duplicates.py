@@ -6,6 +6,7 @@ import pytest
 from tests.build import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashing_columns
+from volute.llm import embedding_duplicates
 from volute.llm.e8 import ROOTS, LatticeHash, nearest_points
 from volute.llm.embedding_duplicates import embedding_classes
 
@@ -50,6 +51,15 @@ def test_links_and_components_equal_brute_force(spark, tile):
     assert_rows(embedding_classes(vectors_of(spark, rows), hashing=LatticeHash(tables=24), tile=tile), expected)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    rng, tiles, make_tiles = np.random.default_rng(3), [], embedding_duplicates._tiles
+    monkeypatch.setattr(embedding_duplicates, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[-1])
+    crowd = rng.normal(size=32) + rng.normal(0, 0.01, (3_000, 32))
+    found = embedding_classes(vectors_of(spark, [(n, vector.tolist(), 1) for n, vector in enumerate(crowd)]))
+    assert_rows(found, [(n, 2_999, 0, n == 0) for n in range(3_000)])
+    assert tiles[0].isEmpty()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     alone = [(vector, 1) for vector in unusable] * 2 + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1)]

@@ -4,12 +4,18 @@ Equal vectors are folded into one. Each other vector lives in one cell of each t
 Only keys are shuffled until it is known which cells have company. There, visitors are compared with the residents
 of greater id, and a pair counts in the first table in which it meets. A full cell is cut into tiles for many tasks.
 Tasks return a count and one link for each vector, never the pairs.
+
+A large group of near copies is not compared with itself. Vectors within half the threshold's angle of a full cell's
+centre are all linked with each other, by the triangle inequality. They form a *core*, and are only counted.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +25,12 @@ from volute.llm.links import least_connected
 from volute.llm.tables import stored
 from volute.operators.components import component_roots
 from volute.operators.joins import lookup
+from volute.operators.projection import evaluate_once, no_rows
 
 TILE = 1_024
 _HASHED_AT_ONCE = 2_048
+_LINKS = "original long, links long, root long"
+_CELL = ["label", "table", "cell"]
 
 
 def embedding_classes(
@@ -43,7 +52,9 @@ def embedding_classes(
     distinct = distinct.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     hashed = stored(_with_cells(distinct, hashing, min_cosine), "cells")
 
-    found = stored(_links(_tiles(hashed, hashing, tile), hashing, min_cosine), "links")
+    cores = _cores(hashed, hashing, min_cosine, tile)
+    marked = hashed.join(cores.select("original", F.col("root").alias("core")), "original", "left")
+    found = stored(_links(_tiles(marked, hashing, tile), hashing, min_cosine), "links").unionByName(cores)
     counts = found.groupBy("original").agg(F.sum("links").alias("links"))
     roots = component_roots(found.select("original", "root")).toDF("original", "root")
     classes = hashed.select("digest", "original", "copies").join(counts, "original", "left")
@@ -84,43 +95,87 @@ def _with_cells(vectors: DataFrame, hashing: LatticeHash, min_cosine: float) ->
     return vectors.withColumn("cells", lattice_cells("embedding"))
 
 
-def _tiles(hashed: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
-    """Rows of ``members``: about ``tile`` visitors of one cell at most, and as many of its residents."""
-    step = 1 + hashing.probes
-    visits = hashed.select("original", "label", F.posexplode("cells").alias("at", "cell")).select(
-        "original", "label", "cell", F.floor(F.col("at") / step).alias("table"), (F.col("at") % step == 0).alias("home")
+def _visits(hashed: DataFrame, hashing: LatticeHash, *keep: str) -> DataFrame:
+    """A row for each cell that a vector visits, saying whether it is at ``home`` there."""
+    table, probe = F.floor(F.col("at") / (1 + hashing.probes)), F.col("at") % (1 + hashing.probes)
+    visits = hashed.select("*", F.posexplode("cells").alias("at", "cell"))
+    return visits.select("original", *keep, "label", table.alias("table"), "cell", (probe == 0).alias("home"))
+
+
+def _cores(hashed: DataFrame, hashing: LatticeHash, min_cosine: float, tile: int) -> DataFrame:
+    """``(original, links, root)`` for the vectors in a core. Each tries only the fullest cell that it visits."""
+    visits = _visits(hashed, hashing)
+    full = stored(visits.groupBy(*_CELL).count().where(F.col("count") > tile), "crowds")
+    if full.isEmpty():
+        return no_rows(hashed.sparkSession, _LINKS)
+    fullest = lookup(visits, full, _CELL, "inner").groupBy("original").agg(F.max(F.struct("count", *_CELL)).alias("crowd"))
+    members = fullest.join(hashed, "original").withColumn("embedding", F.col("embedding").cast("array<double>"))
+    members = evaluate_once(members, length=F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x)))
+    units = F.transform("embedding", lambda x: x / F.col("length")).alias("unit")
+    members = stored(members.select("original", "copies", "crowd", units), "crowds")
+
+    centre = vector_to_array(Summarizer.sum(array_to_vector("unit"))).alias("centre")
+    centres = stored(members.groupBy("crowd").agg(centre), "centres")
+    # The margin keeps rounding errors from letting a pair in.
+    least = F.sqrt(_dot("centre", "centre")) * (math.cos(math.acos(min_cosine) / 2) + 1e-9)
+    inside = lookup(members, centres, "crowd").where(_dot("unit", "centre") > least)
+    inside = stored(inside.select("original", "copies", "crowd"), "cores")
+    totals = inside.groupBy("crowd").agg(F.sum("copies").alias("vectors"), F.min("original").alias("root"))
+    return lookup(inside, totals, "crowd").select("original", (F.col("vectors") - F.col("copies")).alias("links"), "root")
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _tiles(marked: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
+    """Rows of ``members``: about ``tile`` visitors of one cell at most, and as many of its residents.
+
+    The vectors of a cell's largest core never meet each other. The other visitors meet all residents in one grid of
+    tiles, and the core's visitors meet the other residents in a second.
+    """
+    visits = _visits(marked, hashing, "core")
+    shares = visits.groupBy(*_CELL, "core").agg(F.count("*").alias("visitors"), F.count_if("home").alias("residents"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("visitors", "residents", "core"))).alias("inner")
+    cells = shares.groupBy(*_CELL).agg(F.sum("visitors").alias("visitors"), F.sum("residents").alias("residents"), largest)
+    inner_visitors, inner_residents = F.zeroifnull("inner.visitors"), F.zeroifnull("inner.residents")
+    visitors, residents, home = F.col("visitors"), F.col("residents"), F.col("home")
+    cells = cells.where((visitors > F.greatest(inner_visitors, F.lit(1))) & (residents > 0))
+
+    is_inner = F.coalesce(F.col("core") == F.col("inner.core"), F.lit(False))
+    places = F.concat(
+        _places(0, ~is_inner, home, F.ceil((visitors - inner_visitors) / tile), F.ceil(residents / tile)),
+        _places(1, is_inner, home & ~is_inner, F.ceil(inner_visitors / tile), F.ceil((residents - inner_residents) / tile)),
     )
-    cell = ["label", "table", "cell"]
-    crowds = visits.groupBy(*cell).agg(F.count("*").alias("visitors"), F.count_if("home").alias("residents"))
-    visits = lookup(visits, crowds.where("visitors > 1 AND residents > 0"), cell, "inner")
+    filled = lookup(visits, cells, _CELL, "inner").join(marked.select("original", "copies", "embedding", "cells"), "original")
+    earlier = F.slice("cells", 1, (F.col("table") * (1 + hashing.probes)).cast("int")).alias("earlier")
+    member = F.struct("original", "copies", F.coalesce("core", "original"), "visits", "resides", "embedding", earlier)
+    tiles = filled.select("*", F.inline(places)).groupBy(*_CELL, "grid", "tile")
+    return tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+
 
-    # The tiles of a cell form a grid. A vector visits every tile of its row, and resides in every tile of its column.
-    rows, columns = F.ceil(F.col("visitors") / tile), F.ceil(F.col("residents") / tile)
+def _places(grid: int, visits: Column, resides: Column, rows: Column, columns: Column) -> Column:
+    """A vector's tiles in a grid: it visits every tile of its row, and resides in every tile of its column."""
     row, column = F.pmod(F.xxhash64("original"), rows), F.pmod(F.xxhash64("original"), columns)
-    across = F.sequence(row * columns, (row + 1) * columns - 1)
-    down = F.sequence(column, rows * columns - 1, columns)
-    tiles = F.explode(F.when(F.col("home"), F.array_union(across, down)).otherwise(across)).alias("tile")
-    filled = visits.join(hashed.select("original", "copies", "embedding", "cells"), "original").select("*", tiles)
-    member = F.struct(
-        "original",
-        "copies",
-        (F.floor(F.col("tile") / columns) == row).alias("visits"),
-        (F.col("home") & (F.col("tile") % columns == column)).alias("resides"),
-        "embedding",
-        F.slice("cells", 1, (F.col("table") * step).cast("int")).alias("earlier"),
-    )
-    return filled.groupBy(*cell, "tile").agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+    across = F.when(visits, F.sequence(row * columns, (row + 1) * columns - 1)).otherwise(F.array())
+    down = F.when(resides, F.sequence(column, rows * columns - 1, columns)).otherwise(F.array())
+
+    def place(tile: Column) -> Column:
+        roles = {"visits": visits & (F.floor(tile / columns) == row), "resides": resides & (tile % columns == column)}
+        return F.struct(F.lit(grid).alias("grid"), tile.alias("tile"), *(role.alias(name) for name, role in roles.items()))
+
+    return F.transform(F.when(rows * columns > 0, F.array_union(across, down)).otherwise(F.array()), place)
 
 
 def _links(tiles: DataFrame, hashing: LatticeHash, min_cosine: float) -> DataFrame:
     """``(original, links, root)`` for each vector that has new links in a tile, with the least id that they lead to."""
 
     def link(members: pa.StructArray) -> np.ndarray:
-        ids, copies, visits, resides = (members.field(at).to_numpy(zero_copy_only=False) for at in range(4))
+        ids, copies, cores, visits, resides = (members.field(at).to_numpy(zero_copy_only=False) for at in range(5))
         matrix, left, right = _scaled(members.field("embedding")), np.flatnonzero(visits), np.flatnonzero(resides)
         squares = np.einsum("ij,ij->i", matrix, matrix)
         cosines = matrix[left] @ matrix[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-        is_new = (cosines >= min_cosine) & (ids[left, None] < ids[right])
+        is_new = (cosines >= min_cosine) & (ids[left, None] < ids[right]) & (cores[left, None] != cores[right])
         earlier = members.field("earlier").flatten().to_numpy().reshape(len(ids), -1)
         for start in range(0, earlier.shape[1], 1 + hashing.probes):
             if not is_new.any():
@@ -137,4 +192,4 @@ def _links(tiles: DataFrame, hashing: LatticeHash, min_cosine: float) -> DataFra
             found = np.hstack([link(members.values) for members in batch["members"]])
             yield pa.record_batch(list(found), ["original", "links", "root"])
 
-    return tiles.mapInArrow(link_batches, "original long, links long, root long")
+    return tiles.mapInArrow(link_batches, _LINKS)
