@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.build import at, executed_plan, frame
 from tests.compare import assert_rows
+from volute.sources import filesystem, tables
 from volute.sources.scratch import shared_folder
 from volute.sources.tables import StoredTable
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "é [x] table"), "key string, value bigint", ["key"], max_upserts=2)
+def table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AT", 2)
+    return StoredTable(spark, str(tmp_path / "é [x] table"), "key string, value bigint", ["key"])
 
 
 @pytest.fixture
@@ -42,10 +44,8 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
     table.replace(rows(("a", 1)))
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("value", F.raise_error("key").cast("long")))
-    # A write that was killed leaves files, but no mark of completion.
-    rows(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{table.path}/commit=00000007-replace"
-    )
+    # A write that was killed leaves files, but no version that lists them.
+    rows(("half", 0)).write.parquet(f"{table.path}/commit=00000002-killed")
     assert_rows(table.read(), [("a", 1)])
     table.append(rows(("b", 2)))
     assert_rows(table.read(), [("a", 1), ("b", 2)])
@@ -65,8 +65,20 @@ def test_upserts_are_folded_in_and_replayed_batches_stay_recognised(table, rows)
     table.upsert(rows(("last", 99)), batch_id=2)
     table.append(rows(("last", 99)), batch_id=1)
     assert_rows(table.read(), [("k0", 0), ("k1", 1), ("k2", 2), ("last", 2)])
-    obsolete = [Path(path).name for path in table.obsolete_paths()]
-    assert obsolete == ["commit=00000001-upsert-0", "commit=00000002-upsert-1"]
+    assert len(list(Path(table.path).glob("commit=*"))) - len(table.obsolete_paths()) == 2
+
+
+def test_many_batches_leave_few_folders_and_never_rewrite_the_loaded_rows(table, rows, monkeypatch):
+    table.replace(rows(("old", 0), ("corrected", 0)))
+    (loaded,) = Path(table.path).glob("commit=*")
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "matching")
+        for number in range(4):
+            table.upsert(rows(("corrected", number)).select("key") if number == 3 else rows(("corrected", number)))
+            table.append(rows(("new", number)))
+    live = {str(path) for path in Path(table.path).glob("commit=*")} - {path[5:] for path in table.obsolete_paths()}
+    assert len(live) == 2 and str(loaded) in live
+    assert_rows(table.read(), [("old", 0), ("corrected", None), *(("new", number) for number in range(4))])
 
 
 def test_a_time_series_is_read_by_its_last_days_or_by_key(spark, tmp_path):

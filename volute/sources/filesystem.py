@@ -1,6 +1,10 @@
 """Path lookups through the file systems that Spark itself is configured with."""
 
 import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -8,7 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,10 +33,43 @@ def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
-def sees_only_ascii(spark: SparkSession, path: str) -> bool:
-    """Whether the path is on a mounted disk and the JVM was started in a locale other than UTF-8."""
-    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-    return encoding.upper() != "UTF-8" and qualified(spark, path).startswith("file:")
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """The size of a file or folder and when it was last changed, or None if there is none."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if not filesystem.exists(hadoop_path):
+        return None
+    status = filesystem.getFileStatus(hadoop_path)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as file:
+        return file.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    filesystem, target = _resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft)) as file:
+        file.write(text.encode())
+    if filesystem.exists(target) or not filesystem.rename(draft, target):
+        raise FileExistsError(f"Another writer has created {path}")
+
+
+def last_in_series(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """Of files numbered from 1 without gaps, the last number, or 0. It is found by halving, without a listing."""
+    missing = 1
+    while exists(spark, path_of(missing)):
+        missing *= 2
+    return bisect_left(range(missing), True, missing // 2 + 1, key=lambda n: not exists(spark, path_of(n))) - 1
 
 
 def without_wildcards(path: str) -> str:

@@ -52,10 +52,23 @@ class Fleet:
     def read(self, table: TableSchema) -> DataFrame:
         stored = self.stored(table)
         if stored.exists():
-            return stored.read()
+            # A report without content is the mark that a removed one leaves.
+            return stored.read().dropna(subset="content") if table is schemas.REPORTS else stored.read()
         export = filesystem.without_wildcards(f"{self.folder}/{table.name}.parquet")
         return self.spark.read.schema(table.ddl).parquet(export)
 
+    def state_of(self, *tables: TableSchema) -> str | None:
+        """A label that changes whenever the first of these tables that exists does. None if none exists."""
+        for table in tables:
+            if self.stored(table).exists():
+                return self.stored(table).state()
+            if stamp := filesystem.stamp(self.spark, f"{self.folder}/{table.name}.parquet"):
+                return stamp
+        return None
+
+    def reports_state(self) -> str | None:
+        return self.state_of(schemas.REPORTS, schemas.REPORT_FILES)
+
     @cached_property
     def telemetry(self) -> DataFrame:
         return self.read(schemas.TELEMETRY)
@@ -81,13 +94,18 @@ class Fleet:
     def faults(self) -> DataFrame:
         return self.read(schemas.FAULTS)
 
+    @cached_property
+    def report_texts(self) -> DataFrame:
+        """``(file_name, content)`` of the loaded report table, or else of the export of report files."""
+        table = schemas.REPORTS if self.stored(schemas.REPORTS).exists() else schemas.REPORT_FILES
+        return self.read(table).select("file_name", "content")
+
     @cached_property
     def reports(self) -> DataFrame:
-        """The loaded report table, or else the export of report files, tagged in the same way."""
+        """The reports, tagged with the ids in their names and spread out for costly work on their texts."""
         if self.stored(schemas.REPORTS).exists():
             return use_all_cores(self.read(schemas.REPORTS))
-        files = self.read(schemas.REPORT_FILES).select("file_name", "content")
-        return with_ids_from_name(use_all_cores(files))
+        return with_ids_from_name(use_all_cores(self.report_texts))
 
     @cached_property
     def report_vectors(self) -> DataFrame:

@@ -1,50 +1,61 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half written.
 
-Each write goes to a new numbered folder and counts once Spark has marked it complete::
+Each write goes to a new folder, and counts once a small numbered file lists it among the table's folders::
 
-    pump_telemetry/commit=00000001-replace/
-    pump_telemetry/commit=00000002-upsert-17/      written by streaming batch 17
+    pump_telemetry/commit=00000002-5f1c09ab/
+    pump_telemetry/_versions/00000002.json
 
-A job that stops midway therefore leaves the table as it was, a replayed streaming batch is
-recognised, and an upsert costs as much as its own rows. Nothing is deleted: ``obsolete_paths``
-tells a retention job what may go. A table has one writer at a time.
+A job that stops midway therefore leaves the table as it was, and a replayed streaming batch is recognised. An
+append or upsert costs as much as its own rows. Every so often the newest few are folded into one, so their number
+grows only with the logarithm of the writes; the rows of the last replacement are never written again.
+
+Nothing is deleted: ``obsolete_paths`` tells a retention job what may go. A table has one writer at a time.
 """
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from volute.functions.lists import among
 from volute.operators.joins import lookup
 from volute.operators.projection import no_rows
 from volute.sources import filesystem
 
-_DAY = "stored_day"
+# So many commits of one level are folded into one of the next.
+FOLD_AT = 16
+_DAY, _DISPLACES = "stored_day", "stored_displaces"
+
 
+class _Commit(NamedTuple):
+    folder: str
+    has_upserts: bool
+    # How many times its rows have been folded; None for a replacement.
+    level: int | None
 
-@dataclass(frozen=True)
-class _Commit:
-    path: str
-    number: int
-    kind: str
-    batch_id: int | None
 
-    @classmethod
-    def at(cls, path: str) -> "_Commit":
-        number, kind, *batch = path.rpartition("commit=")[2].split("-")
-        return cls(path, int(number), kind, int(batch[0]) if batch else None)
+class _Version(NamedTuple):
+    number: int = 0
+    commits: Sequence[_Commit] = ()
+    batch_id: int = -1
+    origin: str | None = None
 
 
 class StoredTable:
     """A table at ``path``.
 
-    ``schema`` is optional; with it, columns that older commits lack read as null. ``key`` is needed
-    to write or read upserts. Once ``max_upserts`` have piled up, the next one rewrites the table.
+    ``schema`` is optional; with it, columns that rows lack are null. ``key`` is needed to write or read upserts.
+    Where a key has many rows, ``key_rows`` can be a condition that holds for at least one of them; reads then
+    look only at those to learn which keys were upserted.
 
     Spark cannot skip Parquet data by a wall-clock time, but it can by a date. If ``time`` names such a
     column of the key, its day is stored too and orders each file, so reads of few days stay cheap.
+    Other tables can name the column to ``order`` their files by.
     """
 
     def __init__(
@@ -54,26 +65,41 @@ class StoredTable:
         schema: str | None = None,
         key: Sequence[str] = (),
         time: str | None = None,
-        max_upserts: int = 64,
+        order: str | None = None,
+        key_rows: str = "true",
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.time = time
-        self.max_upserts = max_upserts
+        self.order = _DAY if time else order
+        self.key_rows = key_rows
 
     def exists(self) -> bool:
-        return bool(self._complete())
+        return filesystem.exists(self.spark, self._version_file(1))
 
     def create_if_missing(self) -> None:
         """Start the table off empty. This needs its schema."""
         if not self.exists():
-            self.replace(no_rows(self.spark, self.schema))
+            self._publish(_Version(1))
+
+    def state(self) -> str:
+        """A label that changes with every write."""
+        version = self._version()
+        return " ".join([str(version.number), *(commit.folder for commit in version.commits[-1:])])
+
+    def origin(self) -> str | None:
+        """What ``set_origin`` last said that the rows were derived from."""
+        return self._version().origin
+
+    def set_origin(self, origin: str | None) -> None:
+        version = self._version()
+        self._publish(version._replace(number=version.number + 1, origin=origin))
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        return self._current(lambda rows: rows)
+        return self._read(lambda rows: rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows of the keys that occur in ``keys``, which is read more than once."""
@@ -83,21 +109,26 @@ class StoredTable:
             days = keys.select(F.col(self.time).cast("date")).dropna().distinct().collect()
             on_their_days = among(_DAY, (day for (day,) in days))
         wanted = keys.select(*self.key)
-        return self._current(
+        return self._read(
             lambda rows: lookup(rows.where(on_their_days), wanted, self.key, "left_semi").select(*rows.columns)
         )
 
+    def read_from(self, first_day: date | Column) -> DataFrame:
+        """The rows of a time series from one day on."""
+        return self._read(lambda rows: rows.where(F.col(_DAY) >= first_day))
+
     def read_last_days(self, days: int) -> DataFrame:
         """The rows of the newest day and of the given number of days before it."""
-        first_day = self._scan(self._live()).agg(F.date_sub(F.max(_DAY), days)).scalar()
-        return self._current(lambda rows: rows.where(F.col(_DAY) >= first_day))
+        rows = self._scan(self._version().commits, self.schema)
+        return self.read_from(rows.agg(F.date_sub(F.max(_DAY), days)).scalar())
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "replace")
+        version = self._version()
+        commit = _Commit(self._write(self._fitted(rows), version.number + 1), False, None)
+        self._publish(_Version(version.number + 1, [commit], version.batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if not self.has_batch(batch_id):
-            self._write(rows, "append", batch_id)
+        self._add(self._fitted(rows), False, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let the given rows of each key take the place of all its stored rows.
@@ -105,66 +136,83 @@ class StoredTable:
         Rows with a null in the key are ignored, as they could never be replaced in their turn.
         """
         self._require_key()
-        if self.has_batch(batch_id):
-            return
-        rows = rows.dropna(subset=self.key)
-        if sum(commit.kind == "upsert" for commit in self._live()) < self.max_upserts:
-            self._write(rows, "upsert", batch_id)
-        else:
-            kept = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
-            self._write(rows.unionByName(kept), "replace", batch_id)
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this streaming batch has been written already."""
-        written = [commit.batch_id for commit in self._complete() if commit.batch_id is not None]
-        return batch_id is not None and batch_id <= max(written, default=-1)
+        keyed = self._fitted(rows).dropna(subset=self.key)
+        self._add(keyed.withColumn(_DISPLACES, F.expr(self.key_rows)), True, batch_id)
 
     def obsolete_paths(self) -> list[str]:
-        """Folders from before the last replacement, which new readers no longer need."""
-        first_live = min((commit.number for commit in self._live()), default=0)
-        return [commit.path for commit in self._started() if commit.number < first_live]
+        """Folders that were replaced, folded or never finished, which new readers do not need."""
+        live = {commit.folder for commit in self._version().commits}
+        folders = filesystem.matching(self.spark, self.path, "commit=*")
+        return [path for path in folders if path.rpartition("/")[2] not in live]
 
     def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"Upserts need a key, and none is given for {self.path}")
 
-    def _started(self) -> list[_Commit]:
-        return [_Commit.at(path) for path in filesystem.matching(self.spark, self.path, "commit=*")]
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
 
-    def _complete(self) -> list[_Commit]:
-        markers = filesystem.matching(self.spark, self.path, "commit=*/_SUCCESS")
-        return [_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def _version(self) -> _Version:
+        number = filesystem.last_in_series(self.spark, self._version_file)
+        if not number:
+            return _Version()
+        version = _Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number))))
+        return version._replace(commits=[_Commit(*commit) for commit in version.commits])
 
-    def _live(self) -> list[_Commit]:
-        commits = self._complete()
-        start = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+    def _publish(self, version: _Version) -> None:
+        filesystem.create_text(self.spark, self._version_file(version.number), json.dumps(version._asdict()))
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _add(self, rows: DataFrame, has_upserts: bool, batch_id: int | None) -> None:
+        number, commits, last_batch_id, origin = self._version()
+        if batch_id is not None and batch_id <= last_batch_id:
+            return
+        commits = [*commits, _Commit(self._write(rows, number + 1), has_upserts, 0)]
+        while [commit.level for commit in commits[-FOLD_AT:]] == [commits[-1].level] * FOLD_AT:
+            commits[-FOLD_AT:] = [self._folded(commits[-FOLD_AT:], number + 1)]
+        self._publish(_Version(number + 1, commits, last_batch_id if batch_id is None else batch_id, origin))
+
+    def _folded(self, commits: Sequence[_Commit], number: int) -> _Commit:
+        # Other writers may have known more columns than this one, so the files say which there are.
+        rows = self._standing(commits, lambda scanned: scanned, schema=None)
+        folder = self._write(rows.hint("rebalance", *filter(None, [self.order])), number)
+        return _Commit(folder, any(commit.has_upserts for commit in commits), commits[-1].level + 1)
+
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        version = self._version()
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return self._standing(version.commits, narrow, self.schema).drop(_DAY, _DISPLACES)
+
+    def _standing(
+        self, commits: Sequence[_Commit], narrow: Callable[[DataFrame], DataFrame], schema: str | None
+    ) -> DataFrame:
         """The rows that no later upsert has displaced. ``narrow`` keeps or drops whole keys."""
-        live = self._live()
-        rows = narrow(self._scan(live))
-        if upserts := [commit for commit in live[1:] if commit.kind == "upsert"]:
+        rows = narrow(self._scan(commits, schema))
+        if upserts := [commit for commit in commits[1:] if commit.has_upserts]:
             self._require_key()
-            newest = narrow(self._scan(upserts)).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            displacing = narrow(self._scan(upserts, schema).where(_DISPLACES))
+            newest = displacing.groupBy(*self.key).agg(F.max("commit").alias("commit"))
             same_key = [F.col(f"stored.{column}") == F.col(f"newest.{column}") for column in self.key]
             outdated = [*same_key, F.col("stored.commit") < F.col("newest.commit")]
             rows = lookup(rows.alias("stored"), newest.alias("newest"), outdated, "left_anti")
-        return rows.drop("commit", _DAY)
+        return rows.drop("commit")
+
+    def _scan(self, commits: Sequence[_Commit], schema: str | None) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+        if schema:
+            columns = f"{schema}, {_DAY} date, {_DISPLACES} boolean, commit string"
+            if not commits:
+                return no_rows(self.spark, columns)
+            reader = reader.schema(columns)
+        rows = reader.parquet(*(filesystem.without_wildcards(f"{self.path}/{commit.folder}") for commit in commits))
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("long"))
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
+    def _fitted(self, rows: DataFrame) -> DataFrame:
         if self.schema:
-            reader = reader.schema(f"{self.schema}, {_DAY} date, commit string")
-        rows = reader.parquet(*(filesystem.without_wildcards(commit.path) for commit in commits))
-        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("long"))
+            rows = rows.to(StructType.fromDDL(self.schema).toNullable())
+        return rows.withColumn(_DAY, F.col(self.time).cast("date")) if self.time else rows
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> None:
-        number = 1 + max((commit.number for commit in self._started()), default=0)
-        label = kind if batch_id is None else f"{kind}-{batch_id}"
-        if self.time:
-            rows = rows.withColumn(_DAY, F.col(self.time).cast("date")).sortWithinPartitions(_DAY)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/commit={number:08d}-{label}")
+    def _write(self, rows: DataFrame, number: int) -> str:
+        folder = f"commit={number:08d}-{uuid.uuid4().hex[:8]}"
+        (rows.sortWithinPartitions(self.order) if self.order else rows).write.parquet(f"{self.path}/{folder}")
+        return folder
