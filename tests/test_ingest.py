@@ -1,5 +1,6 @@
 """Loading real files. The broken records here are made up for the tests."""
 
+import gzip
 import os
 import random
 from pathlib import Path
@@ -11,7 +12,6 @@ from tests.compare import assert_rows, tuples
 from volute.ingest import loads
 from volute.ingest.delivery import Delivery, inventory, validate
 from volute.ingest.records import LENIENT, STRICT
-from volute.sources import filesystem
 from volute.sources.fleet import Fleet
 from volute.sources.schemas import ASSETS, FAULT_CODES, REPORTS, TELEMETRY
 from volute.sources.tables import StoredTable
@@ -153,10 +153,16 @@ def test_a_mistyped_delivery_folder_is_an_error(spark, tmp_path):
         Delivery(spark, str(tmp_path / "absent"))
 
 
-def test_a_file_that_the_locale_would_hide_stops_the_load(deliver, monkeypatch):
-    monkeypatch.setattr(filesystem, "sees_only_ascii", lambda spark, path: True)
-    with pytest.raises(OSError, match="UTF-8"):
-        deliver({"asset_master/révisé.csv": "h\nA,,,,,"}).records(ASSETS)
+def test_every_file_is_validated_loaded_and_merged_whatever_its_name(spark, deliver, fleet, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_resent/d.csv", "révisé.csv", "x/y/z/e.csv._COPYING_"]
+    delivery = deliver({f"asset_master/{name}": f"h\n{name},,,,," for name in names})
+    Path(delivery.folder, "asset_master/f.csv.gz").write_bytes(gzip.compress(b"h\nf.csv.gz,,,,,"))
+    expected = [(name,) for name in [*names, "f.csv.gz"]]
+    verdicts = validate(delivery, StoredTable(spark, str(tmp_path / "bad"))).select("file_path", "records")
+    assert_rows(verdicts, [(f"asset_master/{name}", 1) for (name,) in expected])
+    for take_in in (loads.merge_table, loads.load_table):
+        take_in(delivery, fleet, ASSETS)
+        assert_rows(fleet.read(ASSETS).select("pump_id"), expected)
 
 
 DOCUMENTS = {
@@ -164,12 +170,13 @@ DOCUMENTS = {
     "révisé (2)/r_pump_1 [a+b] 100%.txt": "PUMP_9 is only named in the text",
     "marked_INC_5.txt": "\ufeffstarts with a byte order mark",
     "a/empty_PUMP_7.txt": "",
+    "_resent/.PUMP_8.txt": "a name that most readers would pass over",
 }
 
 
 def test_reports_make_the_trip_unchanged(tmp_path, fleet):
-    loads.load_reports(write_files(tmp_path / "PUMP_99 [in]", {**DOCUMENTS, "_SUCCESS": "", ".part": "x"}), fleet)
-    ids = [("PUMP_12", "INC_3"), (None, None), (None, "INC_5"), ("PUMP_7", None)]
+    loads.load_reports(write_files(tmp_path / "PUMP_99 [in]", DOCUMENTS), fleet)
+    ids = [("PUMP_12", "INC_3"), (None, None), (None, "INC_5"), ("PUMP_7", None), ("PUMP_8", None)]
     assert_rows(fleet.read(REPORTS), [(*document, *named) for document, named in zip(DOCUMENTS.items(), ids)])
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from volute.ingest.records import STRICT, CsvFormat, read_records
 from volute.operators.concurrency import run_together
-from volute.operators.projection import no_rows, stack
+from volute.operators.projection import stack
 from volute.sources import filesystem, folders
 from volute.sources.schemas import CSV_TABLES, TableSchema
 from volute.sources.tables import StoredTable
 
 QUARANTINE_SCHEMA = "file_path string, line_number bigint, reason string, line string"
-_LINES_SCHEMA = "file_path string, last_modified timestamp, block_start bigint, line string"
 
 
 class Delivery:
@@ -28,20 +27,12 @@ class Delivery:
 
     def records(self, table: TableSchema, csv_format: CsvFormat = STRICT) -> DataFrame:
         """The records for one table, as ``read_records`` gives them; none if it has no subfolder."""
-        subfolder = f"{self.folder}/{table.name}"
-        if filesystem.exists(self.spark, subfolder):
-            lines = _under(table, folders.read_lines(self.spark, subfolder))
-        else:
-            lines = no_rows(self.spark, _LINES_SCHEMA)
-        return read_records(lines, table, csv_format)
+        files = folders.list_files(self.spark, self.folder, table.name)
+        return read_records(folders.read_lines(self.folder, files), table, csv_format)
 
-    def stream_lines(self, table: TableSchema, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of one table's files, as they arrive."""
-        return _under(table, folders.stream_lines(self.spark, f"{self.folder}/{table.name}", files_per_batch))
-
-
-def _under(table: TableSchema, lines: DataFrame) -> DataFrame:
-    return lines.withColumn("file_path", F.concat(F.lit(f"{table.name}/"), "file_path"))
+    def inbox(self, table: TableSchema, files_per_batch: int | None = None) -> folders.Inbox:
+        """One table's files, as they arrive."""
+        return folders.Inbox(self.spark, self.folder, table.name, files_per_batch)
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -53,7 +44,8 @@ def bad_records(records: DataFrame) -> DataFrame:
 def inventory(spark: SparkSession, areas: Mapping[str, str]) -> DataFrame:
     """Every file of the named folders, with its ``area``, ``path`` and ``size_bytes``."""
     return stack(
-        folders.list_files(spark, folder).select(F.lit(area).alias("area"), "*") for area, folder in areas.items()
+        folders.list_files(spark, folder).select(F.lit(area).alias("area"), "path", "size_bytes")
+        for area, folder in areas.items()
     )
 
 
@@ -74,7 +66,6 @@ def validate(delivery: Delivery, quarantine: StoredTable) -> DataFrame:
         folders.list_files(delivery.spark, delivery.folder)
         .select(F.col("path").alias("file_path"), table_name.alias("table_name"))
         .where(F.col("table_name").isin([table.name for table in CSV_TABLES]))
-        .where(~folders.is_hidden(F.col("file_path")))
         .join(counts, "file_path", "left")
         .fillna(0, ["records", "bad_records"])
         .withColumn("accepted", F.col("bad_records") == 0)

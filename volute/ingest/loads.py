@@ -11,6 +11,7 @@ from volute.operators.concurrency import run_together
 from volute.operators.joins import lookup, with_flag
 from volute.operators.ranking import top_k_per_group
 from volute.sources import folders
+from volute.sources.changes import deciding_changes
 from volute.sources.fleet import Fleet, with_ids_from_name
 from volute.sources.schemas import REPORTS, TableSchema
 from volute.sources.tables import StoredTable
@@ -56,10 +57,16 @@ def load_table(delivery: Delivery, fleet: Fleet, table: TableSchema, csv_format:
 
 def load_reports(folder: str, fleet: Fleet) -> None:
     """Replace the report table by the text files under ``folder``, tagged with the ids in their paths."""
-    reports = with_ids_from_name(folders.read_documents(fleet.spark, folder))
+    reports = with_ids_from_name(folders.read_documents(folder, folders.list_files(fleet.spark, folder)))
     fleet.stored(REPORTS).replace(reports.hint("rebalance"))
 
 
+def change_reports(changes: DataFrame, fleet: Fleet) -> None:
+    """Add, rewrite and remove reports in the report table. A removed one leaves a row without content, unseen."""
+    table = fleet.stored(REPORTS.extended(change_id="bigint"))
+    table.upsert(with_ids_from_name(deciding_changes(changes, table.read())))
+
+
 def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals: DataFrame | None = None) -> Intake:
     """Upsert a delivery into a stored table by the table's key.
 

@@ -37,14 +37,15 @@ LENIENT = CsvFormat(forgiving=True, null_words=("NULL", "null", "", "N/A", "n/a"
 
 
 def read_records(lines: DataFrame, table: TableSchema, csv_format: CsvFormat = STRICT) -> DataFrame:
-    """The records among the rows of ``folders.read_lines``, which must still be in their files' order.
+    """The records among the rows of ``folders.read_lines``.
 
     Beside the table's columns each has its ``file_path``, ``last_modified`` and ``line_number``, and
     whether it is ``accepted``. A bad one also has the ``reason`` and the ``line`` as it was written.
     The files are read once, now.
     """
-    parsed = checkpoint(_parse(lines.withColumn("serial", F.monotonically_increasing_id()), table, csv_format))
-    numbered = parsed.join(counted_for_join(_blocks(parsed)), ["file_path", "block_start"])
+    parsed = checkpoint(_parse(lines, table, csv_format))
+    numbered = parsed.join(counted_for_join(_special_blocks(parsed)), ["file_path", "block_start"], "left")
+    numbered = numbered.fillna({"shift": 0, "file_is_clean": True})
     accepted = F.col("reason").isNull() if csv_format.forgiving else F.col("file_is_clean")
     return (
         numbered.withColumns({"line_number": F.col("serial") + F.col("shift"), "accepted": accepted})
@@ -53,22 +54,22 @@ def read_records(lines: DataFrame, table: TableSchema, csv_format: CsvFormat = S
     )
 
 
-def _blocks(parsed: DataFrame) -> DataFrame:
-    """Per block of a file: what turns its serial numbers into line numbers, and the file's verdict.
+def _special_blocks(parsed: DataFrame) -> DataFrame:
+    """The blocks whose lines do not count from 1, with their ``shift``, and those of files with a bad record.
 
-    Only these totals meet in one task, so a file of any size is numbered in parallel.
+    A clean file of one block, as nearly all are, has no row. Only totals meet in one task, so a file of any size
+    is numbered in parallel.
     """
-    blocks = parsed.groupBy("file_path", "block_start").agg(
-        F.count("*").alias("lines"),
-        F.max("serial").alias("last"),
-        F.max(F.when(F.col("reason").isNotNull(), F.col("serial"))).alias("last_bad"),
-    )
-    file = Window.partitionBy("file_path")
-    shifted = blocks.withColumn("shift", F.sum("lines").over(file.orderBy("block_start")) - F.col("last"))
-    last_bad_line = F.max(F.col("last_bad") + F.col("shift")).over(file)
     # The header does not fit the column types, and need not.
-    is_clean = F.coalesce(last_bad_line, F.lit(1)) == 1
-    return shifted.select("file_path", "block_start", "shift", is_clean.alias("file_is_clean"))
+    is_bad = F.col("reason").isNotNull() & ((F.col("block_start") > 0) | (F.col("serial") > 1))
+    blocks = parsed.groupBy("file_path", "block_start").agg(F.count("*").alias("lines"), F.max(is_bad).alias("is_bad"))
+    file = Window.partitionBy("file_path")
+    return blocks.select(
+        "file_path",
+        "block_start",
+        (F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")).alias("shift"),
+        (~F.max("is_bad").over(file)).alias("file_is_clean"),
+    ).where((F.col("shift") > 0) | ~F.col("file_is_clean"))
 
 
 def _parse(lines: DataFrame, table: TableSchema, csv_format: CsvFormat) -> DataFrame:

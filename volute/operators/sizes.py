@@ -16,6 +16,11 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def partition_bytes(rows: DataFrame) -> int:
+    """How much of a file the session gives one task to read."""
+    return _settings(rows).filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate puts the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
@@ -37,5 +42,5 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     A larger input is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(scan) < cores * _settings(scan).filesMaxPartitionBytes()
+    is_small = _estimated_bytes(scan) < cores * partition_bytes(scan)
     return scan.repartition(cores) if is_small else scan

@@ -1,38 +1,42 @@
 """Folders of delivered files, read at any depth, as a batch or as a stream of arrivals.
 
-Paths are given relative to the folder and unescaped. As everywhere in Spark, the readers pass over
-names that start with ``_`` or ``.``, which mark bookkeeping files and uploads still in progress; the
-listing shows those too.
+Every file counts, whatever its name, so a file has to be complete when it appears. Executors list the folder and
+read what they find. Spark's own readers would pass over empty files and names that start with ``_`` or ``.``, and
+would hold the list of all files on a single machine. Paths are relative to the folder and unescaped.
 """
 
-import re
+import io
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from volute.operators.sizes import partition_bytes
 from volute.sources import filesystem
+from volute.sources.scratch import checkpoint
 
-_LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64()})
-_FILES_PER_BATCH = 256
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+LISTING_SCHEMA = "path string, size_bytes bigint, modified_ns bigint"
+_LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 << 20
+# Endings of the files that Arrow unpacks as it reads them. They cannot be read from the middle.
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
 
 
-def is_hidden(path: Column) -> Column:
-    """Whether the readers pass over this path."""
-    return path.rlike("(^|/)[_.]")
+def list_files(spark: SparkSession, folder: str, subfolder: str = "", spread_levels: int = 2) -> DataFrame:
+    """The ``path``, ``size_bytes`` and ``modified_ns`` of every file, or of those in a ``subfolder`` if it exists.
 
-
-def list_files(spark: SparkSession, folder: str, spread_levels: int = 2) -> DataFrame:
-    """Every file's ``path`` and ``size_bytes``, empty files included.
-
-    Executors do the listing. The subfolders of the first ``spread_levels`` levels are dealt out among
-    tasks, and each task then lists everything below its own.
+    The folders of the first ``spread_levels`` levels are dealt out among tasks. Each task then descends through its
+    own, one folder at a time.
     """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder at {folder}")
     store, root = filesystem.for_tasks(spark, folder)
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
@@ -40,87 +44,139 @@ def list_files(spark: SparkSession, folder: str, spread_levels: int = 2) -> Data
 
         def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.drop_null().cast(_LISTING)
-                for path in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                    found = store.get_file_info(FileSelector(path, recursive=recursive))
-                    columns = [[entry.path for entry in found], [entry.size for entry in found]]
-                    yield pa.record_batch(columns, schema=_LISTING)
+                yield batch.filter(batch["size_bytes"].is_valid()).cast(_LISTING)
+                found = _walk(store, batch["path"].filter(batch["size_bytes"].is_null()).to_pylist(), recursive)
+                while part := [(entry.path, entry.size, entry.mtime_ns) for entry in islice(found, _ENTRIES_PER_BATCH)]:
+                    yield pa.record_batch(list(zip(*part)), schema=_LISTING)
 
-        return entries.mapInArrow(list_batches, "path string, size_bytes bigint")
+        return entries.mapInArrow(list_batches, LISTING_SCHEMA)
 
-    entries = spark.range(1, numPartitions=1).select(F.lit(root), F.lit(None).cast("long")).toDF(*_LISTING.names)
-    for _ in range(spread_levels):
+    start = F.lit(f"{root}/{subfolder}" if subfolder else root), *[F.lit(None).cast("long")] * 2
+    entries = spark.range(1, numPartitions=1).select(*start).toDF(*_LISTING.names)
+    for _ in range(spread_levels - bool(subfolder)):
         entries = open_folders(entries, False).repartition(spark.sparkContext.defaultParallelism, "path")
-    files = open_folders(entries, True).where(F.col("size_bytes").isNotNull())
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "size_bytes")
+    return open_folders(entries, True).withColumn("path", F.substr("path", F.lit(len(root) + 2)))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line`` rows of all files. Large files are read in blocks, told apart by ``block_start``."""
-    return _lines(spark.read, spark, folder)
+def read_lines(folder: str, files: DataFrame) -> DataFrame:
+    """``(file_path, last_modified, block_start, serial, line)`` for the files of a listing.
 
+    Large files are read in blocks by many tasks. ``serial`` counts, from 1, the lines that start in one block.
+    """
+    store, root = filesystem.for_tasks(files.sparkSession, folder)
+    block_bytes = partition_bytes(files)
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_lines``, for files as they arrive. A file is never divided between batches."""
-    return _lines(_stream_reader(spark, files_per_batch), spark, folder)
-
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = (
+                (row, piece)
+                for row, block in enumerate(batch.to_pylist())
+                for piece in _whole_lines(store, f"{root}/{block['path']}", block["block_start"], block["block_stop"])
+            )
+            seen = np.zeros(len(batch), np.int64)
+            for rows, texts in _bundled(pieces):
+                lines = pc.split_pattern(texts, b"\n")
+                serials = []
+                for row, count in zip(rows, lines.value_lengths().to_pylist()):
+                    serials.append(seen[row] + 1 + np.arange(count))
+                    seen[row] += count
+                origins = batch.drop_columns("block_stop").take(rows).take(lines.value_parent_indices())
+                yield origins.append_column("serial", np.concatenate(serials)).append_column("line", lines.values)
+
+    is_split = ~F.col("path").rlike(_COMPRESSED)
+    starts = F.sequence(F.lit(0), F.when(is_split, F.col("size_bytes") - 1).otherwise(0), F.lit(block_bytes))
+    blocks = files.where("size_bytes > 0").withColumn("block_start", F.explode(starts))
+    stop = F.least(F.col("block_start") + block_bytes, "size_bytes")
+    blocks = _dealt_out(blocks.select("path", "modified_ns", "block_start", F.when(is_split, stop).alias("block_stop")))
+    lines = blocks.mapInArrow(read_batches, "path string, modified_ns long, block_start long, serial long, line binary")
+    line = F.col("line").cast("string")
+    return lines.select(
+        F.col("path").alias("file_path"),
+        F.timestamp_micros(F.expr("modified_ns div 1000")).alias("last_modified"),
+        "block_start",
+        "serial",
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )
 
-def read_documents(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
-    """Each file's ``file_name`` and its whole text as ``content``, but for the files already ``known``.
 
-    Tasks read the files that ``list_files`` finds. Spark's own readers would leave out empty files, and
-    would hold the list of all files, here one for every row, on a single machine.
-    """
-    store, root = filesystem.for_tasks(spark, folder)
+def read_documents(folder: str, files: DataFrame) -> DataFrame:
+    """The ``file_name`` and the whole text, as ``content``, of the files of a listing."""
+    store, root = filesystem.for_tasks(files.sparkSession, folder)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                names = batch["file_name"].slice(start, _FILES_PER_BATCH)
-                contents = [_read_file(store, f"{root}/{name}") for name in names.to_pylist()]
-                yield pa.record_batch({"file_name": names, "content": pa.array(contents, pa.binary())})
-
-    files = list_files(spark, folder).where(~is_hidden(F.col("path"))).select(F.col("path").alias("file_name"))
-    if known is not None:
-        files = files.join(known, "file_name", "left_anti")
-    # Names are tiny next to the files, so Spark must not be left to size these partitions.
-    dealt_out = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    documents = dealt_out.mapInArrow(read_batches, "file_name string, content binary")
-    return documents.withColumn("content", F.col("content").cast("string"))
-
+            contents = (_read_file(store, f"{root}/{path}") for path in batch["path"].to_pylist())
+            for rows, texts in _bundled(enumerate(contents)):
+                yield pa.record_batch({"file_name": batch["path"].take(rows), "content": texts})
 
-def stream_documents(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_documents``, for files as they arrive. A file stream does not show empty files."""
-    reader = _stream_reader(spark, files_per_batch)
-    files = reader.text(filesystem.without_wildcards(folder), wholetext=True, recursiveFileLookup=True)
-    return files.select(_relative_path(spark, folder).alias("file_name"), F.col("value").alias("content"))
+    documents = _dealt_out(files.select("path")).mapInArrow(read_batches, "file_name string, content binary")
+    return documents.withColumn("content", F.col("content").cast("string"))
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of Parquet files as they arrive."""
-    reader = _stream_reader(spark, files_per_batch).schema(schema)
+    """The rows of a Parquet data set as its files arrive. Here ``_`` and ``.`` mark bookkeeping files, as usual."""
+    # By default Spark would ignore a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d").schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(filesystem.without_wildcards(folder), recursiveFileLookup=True)
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # Spark looks a batch's files up with one task each, which takes longer than reading small files.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
-    # By default Spark would ignore a file that is dated a week before the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _lines(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
-    _require_visible_names(spark, folder)
-    return reader.text(filesystem.without_wildcards(folder), lineSep="\n", recursiveFileLookup=True).select(
-        _relative_path(spark, folder).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("last_modified"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-        .otherwise(F.col("value"))
-        .alias("line"),
-    )
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which files keep arriving. Each is noted once in a *ledger*, which is what a stream reads."""
+
+    spark: SparkSession
+    folder: str
+    subfolder: str = ""
+    files_per_batch: int | None = None
+
+    def note_arrivals(self, ledger: str) -> None:
+        filesystem.make_folder(self.spark, ledger)
+        noted = self.spark.read.schema(LISTING_SCHEMA).parquet(filesystem.without_wildcards(ledger))
+        new = checkpoint(list_files(self.spark, self.folder, self.subfolder).join(noted, "path", "left_anti"))
+        if not new.isEmpty():
+            pages = new.hint("rebalance").sortWithinPartitions("modified_ns", "path")
+            pages.write.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(ledger, mode="append")
+
+    def stream(self, ledger: str) -> DataFrame:
+        """Rows like those of ``list_files``: for the files that are there now, and for those noted later.
+
+        A clock that adds no rows keeps batches coming while nothing is noted, so that a job can look again in each.
+        """
+        self.note_arrivals(ledger)
+        noted = stream_parquet(self.spark, ledger, LISTING_SCHEMA, 1 if self.files_per_batch else None)
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        ticks = clock.where(F.col("value") < 0).select(F.col("value").alias("size_bytes"))
+        return noted.unionByName(ticks, allowMissingColumns=True)
+
+
+def _dealt_out(work: DataFrame) -> DataFrame:
+    """Names are tiny next to the files, so Spark must not be left to size these partitions."""
+    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *work.columns)
+
+
+def _walk(store: FileSystem, folders: list[str], recursive: bool) -> Iterator[FileInfo]:
+    while folders:
+        for entry in store.get_file_info(FileSelector(folders.pop(), allow_not_found=True)):
+            if recursive and entry.type == FileType.Directory:
+                folders.append(entry.path)
+            elif entry.type in (FileType.File, FileType.Directory):
+                yield entry
+
+
+def _bundled(pieces: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], pa.Array]]:
+    """Numbered texts, gathered until they make a batch."""
+    rows, texts, size = [], [], 0
+    for row, text in pieces:
+        if size >= _BYTES_PER_BATCH:
+            yield rows, pa.array(texts, pa.binary())
+            rows, texts, size = [], [], 0
+        rows.append(row)
+        texts.append(text)
+        size += len(text)
+    if rows:
+        yield rows, pa.array(texts, pa.binary())
 
 
 def _read_file(store: FileSystem, path: str) -> bytes:
@@ -128,17 +184,17 @@ def _read_file(store: FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def _require_visible_names(spark: SparkSession, folder: str) -> None:
-    """Stop where Spark would pass over files with accents in their names, and say nothing."""
-    if filesystem.sees_only_ascii(spark, folder):
-        unseen = list_files(spark, folder).where(F.col("path").rlike(r"\P{ASCII}")).first()
-        if unseen:
-            raise OSError(f"Spark cannot open {unseen.path!a}; start it in a UTF-8 locale, such as LC_ALL=C.UTF-8")
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(spark, folder))
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    # In a path a plus sign stands for itself, but url_decode would read it as a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root) + 2))
+def _whole_lines(store: FileSystem, path: str, start: int, stop: int | None) -> Iterator[bytes]:
+    """The lines that begin from ``start`` up to ``stop``, several at a time and without the last line feed."""
+    with io.BufferedReader(store.open_input_file(path) if start else store.open_input_stream(path)) as file:
+        position = start
+        if start:
+            file.seek(start - 1)
+            position += len(file.readline()) - 1
+        while (room := _BYTES_PER_BATCH if stop is None else min(stop - position, _BYTES_PER_BATCH)) > 0:
+            if not (piece := file.read(room)):
+                return
+            if not piece.endswith(b"\n"):
+                piece += file.readline()
+            position += len(piece)
+            yield piece.removesuffix(b"\n")
