@@ -1,5 +1,7 @@
 """Brute-force measures of how good the approximate and learned results are."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,6 +60,14 @@ def neighbour_quality(result: DataFrame, data_dir: str, k: int = 5) -> float:
     return (found.similarity >= true - 0.02).mean()
 
 
+def related_share(result: DataFrame, data_dir: str) -> float:
+    """Of the hits of unfiltered requests, the share whose supplied vector has a cosine of 0.4 with the request's."""
+    unfiltered = "search_requests WHERE pump_id IS NULL AND incident_id IS NULL"
+    cosines = unit_vectors(unfiltered, "request_id", data_dir) @ unit_vectors("report_vectors", "file_name", data_dir).T
+    hits = local(result).set_index(["request_id", "file_name"]).index
+    return (cosines.stack().reindex(hits).dropna() >= 0.4).mean()
+
+
 def worst_rank_error(result: DataFrame, data_dir: str) -> float:
     """How far, as a share of its group's values, the worst percentile lies from where it should."""
     models = "SELECT pump_id, max(model) AS model FROM asset_master GROUP BY pump_id"
@@ -105,9 +115,16 @@ def _beside_truth(result: DataFrame, statement: str, data_dir: str) -> pd.DataFr
     return joined
 
 
-def failure_scores(result: DataFrame, data_dir: str) -> tuple[float, float]:
-    """The area under the ROC curve for November's incidents, and the error of the mean probability."""
-    failed = "FROM incident_log i WHERE i.pump_id = p.pump_id AND incident_date BETWEEN '2024-11-01' AND '2024-11-30'"
+def type_accuracy(result: DataFrame, data_dir: str) -> float:
+    """Of the pumps with a typed incident in November, the share that had one of the predicted type."""
+    happened = frame("SELECT pump_id, incident_type FROM incident_log WHERE incident_date >= '2024-11-01'", data_dir)
+    rows = local(result).merge(happened.dropna())
+    return (rows.predicted_type == rows.incident_type).groupby(rows.pump_id).any().mean()
+
+
+def failure_scores(result: DataFrame, data_dir: str, start: date = date(2024, 11, 1)) -> tuple[float, float]:
+    """The area under the ROC curve for the incidents of 30 days, and the error of the mean probability."""
+    failed = f"FROM incident_log i WHERE i.pump_id = p.pump_id AND incident_date - DATE '{start}' BETWEEN 0 AND 29"
     pumps = _beside_truth(result, f"SELECT pump_id, EXISTS ({failed}) AS failed FROM ({LISTED}) p", data_dir)
     assert pumps.failure_probability.between(0, 1).all()
     ranks = pumps.failure_probability.rank()[pumps.failed]

@@ -1,6 +1,7 @@
 """Learned results, judged on history that the models have not seen."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from volute.models.embeddings import TextEmbedder
 from volute.models.failure import FailureModel
 from volute.models.weeks import weekly_history
 from volute.sources.fleet import Fleet
+from volute.sources.scratch import checkpoint
 
 CUTOFF = date(2024, 11, 1)
 
@@ -31,6 +33,29 @@ def test_failures_are_foreseen_and_the_stored_model_scores_alike(spark, sample_d
     assert_rows(FailureModel(spark, str(tmp_path)).predict(history(spark, sample_dir)), tuples(predicted))
 
 
+def test_one_stored_model_scores_later_months_and_stays_unchanged(spark, sample_dir, tmp_path):
+    queries.failure_model_training(spark, sample_dir, queries.SCORING_DATES[0], str(tmp_path))
+    files = sorted(tmp_path.rglob("*"))
+    monthly = checkpoint(queries.failure_model_scoring(spark, sample_dir))
+    for as_of in queries.SCORING_DATES:
+        area, bias = accuracy.failure_scores(monthly.where(F.col("as_of") == as_of), sample_dir, as_of)
+        assert area >= 0.8 and bias <= 0.1
+    november = queries.failure_model_scoring(spark, sample_dir, CUTOFF, str(tmp_path))
+    assert_rows(november, tuples(monthly.where(F.col("as_of") == CUTOFF)))
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_the_kind_of_failure_is_foreseen(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    assert accuracy.type_accuracy(queries.failure_type_prediction(spark, data_dir), data_dir) >= 0.6
+
+
+def test_with_nothing_to_learn_from_the_commonest_earlier_type_is_predicted(spark, tmp_path):
+    incidents = [("I", "unlisted", day("2024-10-31"), "LEAK"), *[("J", "A", CUTOFF, "FIRE"), ("K", "A", None, "FIRE")] * 2]
+    data_dir = write_fleet(tmp_path, assets=[("A",), ("A",), (None,)], incidents=incidents)
+    assert_rows(queries.failure_type_prediction(spark, data_dir), [("A", "LEAK")])
+
+
 def test_remaining_life_beats_the_best_constant(spark, sample_dir):
     assert accuracy.life_error(queries.remaining_life_estimate(spark, sample_dir), sample_dir) <= 0.6
 
@@ -54,6 +79,12 @@ def test_weeks_have_no_gaps_and_ignore_a_single_spike(spark, tmp_path):
     assert_rows(weeks, [("A", 2, 1, 1.0, None), ("A", 1, 0, None, None), ("A", 0, 3, 3.0, 2), ("B", 0, 0, None, None)])
 
 
+def test_six_years_of_daily_readings_keep_their_own_weeks(spark, tmp_path):
+    readings = [("A", at("2024-10-31") - timedelta(days=days), 2.0) for days in range(7 * 313)]
+    weeks = history(spark, write_fleet(tmp_path, assets=[("A",)], telemetry=readings))
+    assert_rows(weeks.select("week", "readings"), [(week, 7) for week in range(313)])
+
+
 def test_clusters_are_tight_and_settled(spark, sample_dir):
     settled, variance_left = accuracy.cluster_scores(queries.pump_condition_clusters(spark, sample_dir), sample_dir)
     assert settled >= 0.98 and variance_left <= 0.5
@@ -74,4 +105,15 @@ def test_learned_vectors_put_like_failures_together_and_serve_new_texts(spark, s
     texts = frame(spark, [(report.content,), ("xylophone 12",), ("?!",), (None,)], text="string")
     embedding = TextEmbedder(spark, str(tmp_path / "word_vectors")).embedding(F.col("text"))
     same, unknown, wordless, missing = (vector for (vector,) in tuples(texts.select(embedding)))
-    assert same == report.embedding and np.linalg.norm(unknown) == 1 and wordless is None and missing is None
+    assert same == report.embedding and np.linalg.norm(unknown) == pytest.approx(1)
+    assert wordless is None and missing is None
+
+
+def test_the_rarest_words_of_a_large_vocabulary_still_count(spark, tmp_path):
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrtvwxz", repeat=3)]
+    common = [(" ".join(words[start::50]),) for start in range(50)] * 3
+    rare = frame(spark, [("impeller cavitation",), ("stator winding burnout",)], content="string")
+    embedder = TextEmbedder(spark, str(tmp_path))
+    embedder.train(frame(spark, common, content="string").union(rare))
+    (first,), (second,) = tuples(rare.select(embedder.embedding(F.col("content"))))
+    assert len(words) > 5_000 and abs(np.dot(first, second)) < 0.9

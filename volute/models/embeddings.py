@@ -1,17 +1,17 @@
 """Text vectors learned from the reports alone, by latent semantic analysis (Deerwester et al., 1990).
 
-Executors count which of the commonest words occur together. The leading eigenvectors of that matrix,
-whose size depends on the vocabulary and not on the reports, give each word a vector. A text's vector
-is the sum over its distinct words, scaled to length 1.
+Every term is hashed to a slot, and a report is the unit vector of its slots' inverse document frequencies. The
+leading axes of all reports are found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011): each
+pass is one aggregation over the reports, whose result has a row for each slot. A text's vector is the sum of its
+slots' vectors, scaled to length 1.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,89 +20,109 @@ from volute.functions.vectors import DIMENSIONS
 from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
 
-MAX_VOCABULARY = 4_096
+# Terms with digits name things, and there is no end to them. They have slots of their own, so that they never
+# blur a word, and they weigh less.
+WORD_SLOTS, NAME_SLOTS = 1 << 18, 1 << 12
+_NAME_WEIGHT = 0.1
+_PASSES, _SPARE_AXES = 3, 16
+# Each slot also has a faint direction of its own, which tells texts apart whose words the axes know nothing about.
+_OWN_DIRECTION = 1e-4
 _STEP = 2.0**-30
 
 
 class TextEmbedder:
-    """The word vectors stored at ``path``."""
+    """The slots' vectors stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS):
         self.dimensions = dimensions
-        self.table = StoredTable(spark, path, "term string, vector array<double>")
-
-    def train(self, reports: DataFrame, vocabulary_size: int = 1_024) -> None:
-        """Learn vectors for the commonest words. Terms with digits name things and are not learned."""
-        if vocabulary_size > MAX_VOCABULARY:
-            raise ValueError(f"The vocabulary can hold at most {MAX_VOCABULARY} words")
-        texts = checkpoint(reports.select(spaced_terms(F.col("content")).alias("terms")))
-        vocabulary = (
-            texts.select(F.explode(F.array_distinct(F.split("terms", " "))).alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("reports"))
-            .where(F.col("term").rlike(r"\A[^\p{N}_]+\z"))
-            .orderBy(F.desc("reports"), "term")
-            .limit(vocabulary_size)
-            .toArrow()
-        )
-        words = vocabulary["term"].combine_chunks()
-        size = texts.count() + 1
-        idf = np.log(size / vocabulary["reports"].to_numpy())
-
-        strengths, axes = np.linalg.eigh(_co_occurrence(texts, words, idf) / size)
-        leading = (axes * np.sqrt(strengths.clip(0)))[:, ::-1][:, : self.dimensions]
-        # An eigenvector's sign is arbitrary. This choice makes the first axis point at the typical report.
+        self.table = StoredTable(spark, path, "slot bigint, vector array<double>")
+
+    def train(self, reports: DataFrame) -> None:
+        """Learn from every term of every report."""
+        texts = checkpoint(reports.select(_slots(F.col("content")).alias("slots")))
+        counts = texts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow().sort_by("slot")
+        slots, size = counts["slot"].to_numpy(), texts.count() + 1
+        weights = np.log(size / counts["count"].to_numpy()) * np.where(slots < WORD_SLOTS, 1, _NAME_WEIGHT)
+
+        product = np.random.default_rng(0).normal(size=(len(slots), self.dimensions + _SPARE_AXES))
+        for _ in range(_PASSES):
+            basis = np.linalg.qr(product).Q
+            product = _through_reports(texts, slots, weights, basis) / size if len(slots) else basis
+        strengths, turns = np.linalg.eigh(basis.T @ product)
+        leading = (basis @ turns * np.sqrt(strengths.clip(0)))[:, ::-1][:, : self.dimensions]
+        # An axis's sign is arbitrary. This choice makes the first one point at the typical report.
         leading = leading * np.where(leading.sum(axis=0) < 0, -1, 1)
-        vectors = np.pad(leading * idf[:, None], ((0, 0), (0, self.dimensions - leading.shape[1])))
-        # Multiples of a power of two add up exactly in any order, so equal texts get equal vectors.
-        vectors = np.rint(vectors / _STEP) * _STEP
-        model = pa.table({"term": words, "vector": pa.array(list(vectors), pa.list_(pa.float64()))})
+        vectors = np.pad(leading * weights[:, None], ((0, 0), (0, self.dimensions - leading.shape[1])))
+        model = pa.table({"slot": slots, "vector": pa.array(list(vectors), pa.list_(pa.float64()))})
         self.table.replace(self.table.spark.createDataFrame(model).coalesce(1))
 
     def embedding(self, text: Column) -> Column:
-        """A text's unit vector, or null if it has no terms. With no known word it is the typical report's."""
-        model = self.table.read().limit(MAX_VOCABULARY).toArrow()
-        words = model["term"].combine_chunks()
-        vectors = model["vector"].combine_chunks().flatten().to_numpy().reshape(-1, self.dimensions)
+        """A text's unit vector, or null if it has no terms."""
+        model, dimensions = self.table.read().toArrow().sort_by("slot"), self.dimensions
+        learned = model["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+        # The last row stands for the slots that no report had.
+        shared = self.table.spark.sparkContext.broadcast((model["slot"], np.pad(learned, ((0, 1), (0, 0)))))
 
         @F.arrow_udf("array<float>")
         def embed(texts: pa.Array) -> pa.Array:
-            sums = _presence(texts, words) @ vectors
-            sums[~sums.any(axis=1), 0] = 1
-            units = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-            wordless = pc.equal(texts, " ").fill_null(True).to_numpy(zero_copy_only=False)
-            return pa.array(list(units), pa.list_(pa.float32()), mask=wordless)
+            known, learned = shared.value
+            used = texts.flatten().dictionary_encode()
+            vectors = learned[pc.index_in(used.dictionary, known).fill_null(-1).to_numpy()]
+            vectors = vectors + _OWN_DIRECTION * _own_directions(used.dictionary.to_numpy(), dimensions)
+            # Multiples of a power of two add up exactly in any order, so equal texts get equal vectors.
+            vectors, codes = np.rint(vectors / _STEP) * _STEP, used.indices.to_numpy()
+            sums = _sums_by(texts.value_parent_indices().to_numpy(), (axis[codes] for axis in vectors.T), len(texts))
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            units = (sums / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+            return pa.array(list(units), pa.list_(pa.float32()), mask=lengths.ravel() == 0)
 
-        return embed(spaced_terms(text))
+        return embed(_slots(text))
 
 
-def _presence(texts: pa.Array, words: pa.Array) -> np.ndarray:
-    """Which of the words each text holds, for a batch of ``spaced_terms``."""
-    terms = pc.split_pattern(texts, " ")
-    found = pc.index_in(terms.flatten(), words)
-    present = np.zeros((len(texts), len(words)), dtype=bool)
-    present[pc.list_parent_indices(terms).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()] = True
-    return present
+def _slots(text: Column) -> Column:
+    """The distinct slots of a text's terms."""
 
+    @F.arrow_udf("array<bigint>")
+    def slots(texts: pa.Array) -> pa.Array:
+        terms = pc.split_pattern(texts.fill_null(""), " ")
+        filled = pc.not_equal(terms.values, "")
+        used, owners = terms.values.filter(filled).dictionary_encode(), terms.value_parent_indices().filter(filled)
+        hashes = np.array([zlib.crc32(term.encode()) for term in used.dictionary.to_pylist()], np.int64)
+        is_name = pc.match_substring_regex(used.dictionary, r"[\p{N}_]").to_numpy(zero_copy_only=False)
+        slot_of = np.where(is_name, WORD_SLOTS + hashes % NAME_SLOTS, hashes % WORD_SLOTS)
+        keys = np.sort(owners.to_numpy() << 32 | slot_of[used.indices.to_numpy()])
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        offsets = np.searchsorted(keys >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, keys & 0xFFFFFFFF)
 
-def _co_occurrence(texts: DataFrame, words: pa.Array, idf: np.ndarray) -> np.ndarray:
-    """XᵀX, where X has a unit row of idf weights per text. Tasks add up their shares row by row."""
-    size = len(words)
+    return slots(spaced_terms(text))
+
+
+def _own_directions(slots: np.ndarray, dimensions: int) -> np.ndarray:
+    """Points spread evenly over a cube, by the fractional parts of multiples of irrational numbers."""
+    return np.outer(slots + 1, np.log(np.arange(dimensions) + np.pi)) % 1 - 0.5
+
+
+def _sums_by(groups: np.ndarray, columns: Iterator[np.ndarray], n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in columns])
+
+
+def _through_reports(texts: DataFrame, slots: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """XᵀX times ``basis``, where X has a unit row of weights for each text and a column for each of the ``slots``."""
+    shared = texts.sparkSession.sparkContext.broadcast((slots, weights, basis.T.copy()))
+    axes = [f"axis_{number}" for number in range(basis.shape[1])]
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((size, size))
+        known, weight_of, directions = shared.value
         for batch in batches:
-            weights = _presence(batch["terms"], words) * idf.astype(np.float32)
-            weights = weights[weights.any(axis=1)]
-            weights /= np.linalg.norm(weights, axis=1, keepdims=True)
-            product += weights.T @ weights
-        yield pa.record_batch({"word": np.arange(size), "row": pa.array(list(product), pa.list_(pa.float64()))})
-
-    summed = (
-        texts.mapInArrow(share, "word bigint, row array<double>")
-        .groupBy("word")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row"))
-        .toArrow()
-        .sort_by("word")
-    )
-    return summed["row"].combine_chunks().flatten().to_numpy().reshape(size, size)
+            used, owners = batch["slots"].flatten().dictionary_encode(), batch["slots"].value_parent_indices().to_numpy()
+            rows, codes = np.searchsorted(known, used.dictionary.to_numpy()), used.indices.to_numpy().astype(np.int64)
+            values = weight_of[rows][codes]
+            values = values / np.sqrt(np.bincount(owners, values**2))[owners]
+            along = (np.bincount(owners, direction[rows][codes] * values) for direction in directions)
+            back = [np.bincount(codes, lengths[owners] * values).astype(float) for lengths in along]
+            yield pa.record_batch([rows, *back], ["row", *axes])
+
+    shares = texts.mapInArrow(share, ", ".join(["row bigint", *(f"{axis} double" for axis in axes)]))
+    summed = shares.groupBy("row").sum(*axes).toArrow().sort_by("row")
+    return np.column_stack([column.to_numpy() for column in summed.columns[1:]])

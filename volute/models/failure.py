@@ -14,7 +14,7 @@ WARM_UP_WEEKS = 4
 BASELINE_WEEKS = 12
 
 
-def _with_context(weeks: DataFrame) -> DataFrame:
+def with_context(weeks: DataFrame) -> DataFrame:
     """Add what each week is compared with, all of it from that week and earlier."""
     so_far = in_time_order()
     lately = so_far.rowsBetween(1 - BASELINE_WEEKS, 0)
@@ -30,7 +30,9 @@ def _with_context(weeks: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
+def symptom_features() -> dict[str, Column]:
+    """What a model sees of one week of ``with_context``."""
+
     def change(value: str, baseline: str, low: float, high: float) -> Column:
         return clipped(F.try_divide(value, baseline) - 1, low, high)
 
@@ -72,17 +74,17 @@ class _NextIncidentModel(ABC):
         incident_day = F.col("first_incident") - 7 * (F.col("week") + 1)
         days = F.least(F.min(incident_day).over(later_weeks) + 7 * F.col("week"), F.lit(self.horizon_days))
         examples = (
-            _with_context(weeks)
+            with_context(weeks)
             .withColumn("label", self._outcome(days))
             .where((7 * F.col("week") >= self.horizon_days) & (F.col("earlier_weeks") >= WARM_UP_WEEKS))
         )
         estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-5, tol=1e-2, maxIter=12)
-        self.weights.fit(estimator, examples, _features())
+        self.weights.fit(estimator, examples, symptom_features())
 
     def predict(self, weeks: DataFrame) -> DataFrame:
         """One row per pump, from its state at the cutoff and the stored weights."""
-        outcome = 1 / (1 + F.exp(-self.weights.weighted_sum(_features())))
-        return _with_context(weeks).where(F.col("week") == 0).select("pump_id", self._report(outcome))
+        outcome = 1 / (1 + F.exp(-self.weights.weighted_sum(symptom_features())))
+        return with_context(weeks).where(F.col("week") == 0).select("pump_id", self._report(outcome))
 
     @abstractmethod
     def _outcome(self, days: Column) -> Column:

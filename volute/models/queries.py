@@ -5,19 +5,25 @@ what it stored. The default cutoffs leave the latest history unseen, so that pre
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.models.conditions import condition_clusters
-from volute.models.embeddings import TextEmbedder
 from volute.models.failure import FailureModel, RemainingLifeModel
+from volute.models.failure_types import likeliest_types
 from volute.models.forecast import VibrationForecaster
 from volute.models.weeks import weekly_history
+from volute.operators.concurrency import run_together
+from volute.operators.projection import stack
+from volute.search.learned import LearnedVectors
 from volute.sources.fleet import Fleet
 from volute.sources.schemas import REPORT_VECTORS
 from volute.sources.scratch import checkpoint, new_scratch_path
 
+SCORING_DATES = (date(2024, 9, 1), date(2024, 10, 1), date(2024, 11, 1))
+
 
 def _history(fleet: Fleet, cutoff: date) -> DataFrame:
     return checkpoint(weekly_history(fleet.assets, fleet.telemetry, cutoff, fleet.incidents, fleet.faults))
@@ -33,6 +39,27 @@ def failure_model_training(
     return model.predict(weeks)
 
 
+def failure_model_scoring(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Each pump's chance of an incident in the 30 days from ``as_of``, or from three month starts, by a stored model.
+
+    The model in ``model_dir`` is only read. Without one, a model is first trained on the history before the first date.
+    """
+    fleet, days = Fleet(spark, data_dir), [as_of] if as_of else SCORING_DATES
+    histories = dict(zip(days, run_together(spark, [partial(_history, fleet, day) for day in days])))
+    model = FailureModel(spark, model_dir or new_scratch_path(spark, "failure-model"))
+    if model_dir is None:
+        model.train(histories[days[0]])
+    scores = stack(model.predict(weeks).withColumn("as_of", F.lit(day)) for day, weeks in histories.items())
+    return scores.select("pump_id", "as_of", "failure_probability")
+
+
+def failure_type_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 11, 1)) -> DataFrame:
+    """The kind of incident that each pump is likeliest to have, should it have one in the 30 days from ``cutoff``."""
+    return likeliest_types(Fleet(spark, data_dir), cutoff)
+
+
 def remaining_life_estimate(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 9, 1), model_dir: str | None = None
 ) -> DataFrame:
@@ -62,10 +89,5 @@ def pump_condition_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 def report_embedding_training(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Vectors for search by meaning, from the reports' own text. They are stored as ``report_vectors``."""
-    reports = Fleet(spark, data_dir).reports
-    output = Fleet(spark, model_dir or new_scratch_path(spark, "text-model"))
-    embedder = TextEmbedder(spark, f"{output.folder}/word_vectors")
-    embedder.train(reports)
-    vectors = reports.select("file_name", embedder.embedding(F.col("content")).alias("embedding"))
-    output.stored(REPORT_VECTORS).replace(vectors)
-    return output.report_vectors
+    learned = LearnedVectors(spark, model_dir or new_scratch_path(spark, "text-model")).train(Fleet(spark, data_dir))
+    return learned.table.read().select(*REPORT_VECTORS.columns)

@@ -13,8 +13,6 @@ from volute.health.summary import pumps
 from volute.operators.projection import stack
 from volute.sources.schemas import SENSORS
 
-# Anything older is counted in this week, which bounds the rows that one pump has.
-OLDEST_WEEK = 156
 _SENSORS = ("vibration", "flow_rate", "pressure")
 
 
@@ -47,32 +45,29 @@ def weekly_history(
         events.append(faults.withColumn("day", F.col("fault_date")))
         counts["faults"] = F.count("fault_date")
 
-    totals = F.struct(*(total.alias(name) for name, total in (counts | values).items()))
+    totals = counts | values
     active_weeks = (
         stack(events)
         .where(F.col("day") < cutoff)
-        .groupBy("pump_id", F.least(F.floor(days_ago / 7), F.lit(OLDEST_WEEK)).alias("week"))
-        .agg(totals.alias("totals"))
-        .groupBy("pump_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("week", "totals"))).alias("weeks"),
-            F.max("week").alias("oldest"),
-        )
+        .groupBy("pump_id", F.floor(days_ago / 7).alias("active"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
+    # Each active week also stands for the silent ones up to the next.
+    pump = Window.partitionBy("pump_id")
+    next_active = F.lag("active", default=-1).over(pump.orderBy("active"))
     return (
         pumps(assets, "service_age_days")
         .join(active_weeks, "pump_id", "left")
-        .fillna(0, ["oldest"])
-        .withColumn("week", F.explode(F.sequence("oldest", F.lit(0))))
+        .fillna(0, ["active"])
+        .withColumns({"oldest": F.max("active").over(pump), "next_active": next_active})
+        .withColumn("week", F.explode(F.sequence("active", F.col("next_active") + 1)))
         .select(
             "pump_id",
             "service_age_days",
             "week",
             (F.col("oldest") - F.col("week")).alias("earlier_weeks"),
-            F.try_element_at("weeks", "week").alias("totals"),
+            *(F.when(F.col("week") == F.col("active"), F.col(name)).alias(name) for name in totals),
         )
-        .select("*", "totals.*")
-        .drop("totals")
         .fillna(0, list(counts))
     )
 
