@@ -14,7 +14,7 @@ from volute.operators.components import component_roots
 from volute.operators.concurrency import run_together
 from volute.operators.joins import lookup, one_row_per_key
 from volute.operators.nearest import nearest, nearest_of_few
-from volute.operators.ranking import with_rank
+from volute.operators.ranking import weighted_medians, with_rank
 
 LIKE_A_LARGE_JOB = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -54,6 +54,15 @@ def test_ranks_hold_across_ranges(spark, options):
         assert_rows(ranked, [(*row, rank(*row)) for row in rows])
 
 
+def test_medians_are_exact_for_hot_and_ordinary_groups(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot"] * 30 + list("abcdefghij")), rng.randrange(90), rng.randint(1, 4)) for _ in range(900)]
+    values = {group: [v for key, v, count in rows if key == group for _ in range(count)] for group, *_ in rows}
+    with settings(spark, LIKE_A_LARGE_JOB):
+        found = weighted_medians(frame(spark, rows, group="string", value="bigint", n="bigint"), "group", "value", "n")
+        assert_rows(found, [(group, float(np.median(own))) for group, own in values.items()])
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(2)
     chain = rng.sample(range(300), 300)
@@ -87,9 +96,10 @@ def cosines_of(queries, items):
         (nearest_of_few, False),
         (partial(nearest, block_rows=16), False),
         (partial(nearest, group="group"), True),
+        (partial(nearest_of_few, group="group"), True),
         (partial(nearest, group="group", block_rows=8), True),
     ],
-    ids=["few queries", "few items", "blocks", "groups", "groups in blocks"],
+    ids=["few queries", "few items", "blocks", "groups", "few items in groups", "groups in blocks"],
 )
 def test_every_way_to_the_nearest_items_is_exact(spark, search, by_group):
     rng = np.random.default_rng(3)
@@ -104,7 +114,7 @@ def test_every_way_to_the_nearest_items_is_exact(spark, search, by_group):
 
 
 def test_cells_split_over_several_levels_still_find_the_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_PARTS", 12)
+    monkeypatch.setattr(cells, "FAN_OUT", 12)
     rng = np.random.default_rng(4)
     subjects = rng.normal(size=(30, 16))[rng.integers(30, size=3000)]
     points = (subjects + rng.normal(0, 0.3, (3000, 16))).astype(np.float32)
@@ -114,7 +124,7 @@ def test_cells_split_over_several_levels_still_find_the_neighbours(spark, monkey
     assert np.mean([similarity >= true[query, place - 1] - 1e-6 for query, _, similarity, place in found]) > 0.95
 
 
-def test_points_in_cells_that_are_too_small_are_searched_exactly(spark):
+def test_points_in_cells_that_are_too_small_probe_more_cells(spark):
     points = np.random.default_rng(5).normal(size=(60, 4)).astype(np.float32)
     found = cells.approximate_neighbours(vector_frame(spark, points, "query_id"), 10, cell_size=2, probes=1)
     assert_rows(found.groupBy("query_id").agg(F.count_distinct("item_id")), [(point, 10) for point in range(60)])

@@ -9,8 +9,11 @@ from tests import accuracy
 from tests.build import report_rows, write_fleet
 from tests.compare import assert_matches_sql, assert_rows, on_each, tuples
 from volute.definitions import definition
-from volute.search import keywords, queries
+from volute.operators import cells
+from volute.search import keywords, queries, vector_index
 from volute.search.answers import NO_ANSWER
+from volute.search.learned import LearnedVectors
+from volute.sources.fleet import Fleet
 
 
 def test_scores_follow_bm25_with_empty_reports_in_the_statistics(spark, tmp_path):
@@ -53,6 +56,63 @@ def test_approximate_searches_come_close_to_brute_force(spark, sample_dir, awkwa
     on_each(spark, check, sample_dir, awkward_dir, copied_dir)
 
 
+def test_a_search_of_a_large_index_leaves_most_cells_unread(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(300, 32))[rng.integers(300, size=30_010)] + rng.normal(0, 0.4, (30_010, 32))
+    requests = [(n, None, None, None, point.tolist()) for n, point in enumerate(points[30_000:])]
+    vectors = [(f"R{n}", point.tolist()) for n, point in enumerate(points[:30_000])]
+    fleet = Fleet(spark, write_fleet(tmp_path, vectors=vectors, requests=requests))
+    monkeypatch.setattr(cells, "FAN_OUT", 40)
+    index = vector_index.VectorIndex(spark, fleet.vector_index_path, cell_size=24).rebuild(fleet)
+
+    in_cells, read = index._in_cells, []
+    monkeypatch.setattr(index, "_in_cells", lambda routes: read.append(in_cells(routes)) or read[-1])
+    assert accuracy.search_recall(index.search(fleet.search_requests), fleet.folder) >= 0.95
+    assert sum(members.count() for members in read) < 0.2 * len(vectors)
+
+
+def test_fusion_counts_a_place_however_far_down_it_is(spark, tmp_path):
+    # By words the reports rank in the order of their names, and by meaning the other way round.
+    names = [f"R{n:03}" for n in range(1, 301)]
+    reports = report_rows({name: "leak" + " word" * n for n, name in enumerate(names)})
+    vectors = [(name, [1.0, 3 - n / 100] + [0.0] * 30) for n, name in enumerate(names)]
+    requests = [(1, "leak", None, None, [1.0] + [0.0] * 31), (2, "leak")]
+    found = queries.search_hybrid(spark, write_fleet(tmp_path, reports=reports, vectors=vectors, requests=requests), 2)
+    expected = [(1, 1, "R001", 1 / 61 + 1 / 360, 1, 300), (1, 2, "R300", 1 / 61 + 1 / 360, 300, 1)]
+    assert_rows(found, [*expected, (2, 1, "R001", 1 / 61, 1, None), (2, 2, "R002", 1 / 62, 2, None)])
+
+
+def test_hits_are_grounded_in_the_oldest_entry_and_the_gravest_impact(spark, tmp_path):
+    data_dir = write_fleet(
+        tmp_path,
+        assets=[("PUMP_1", "M", 0.0, 0.0, None, age) for age in (None, 10, 1500)],
+        incidents=[("INC_1", "X", None, None, impact) for impact in ("LOW", "HIGH", "Critical", None)],
+        reports=report_rows({"PUMP_1_INC_1": "leak", "PUMP_2_INC_2": "leak"}),
+        requests=[(1, "leak")],
+    )
+    found = queries.search_grounded_context(spark, data_dir).select("file_name", "failure_risk_score", "patient_impact")
+    assert_rows(found, [("PUMP_1_INC_1", 70, "HIGH"), ("PUMP_2_INC_2", None, None)])
+
+
+def test_typed_text_finds_the_same_trouble_in_other_words_with_a_stored_model(spark, tmp_path):
+    troubles = {"PUMP_1": "seal leak gland drip puddle", "PUMP_2": "bearing noise rumble grease", "PUMP_3": "hot motor"}
+    texts = {f"{pump} {n}": words for pump, words in troubles.items() for n in range(5)}
+    texts |= {"PUMP_9 wet": "a puddle under the gland", "PUMP_9 loud": "a rumble", "PUMP_9 blank": "?!"}
+    data_dir = write_fleet(tmp_path, reports=report_rows(texts), requests=[(1, "Seal leaks", "PUMP_9"), (2, "?!"), (3,)])
+    options = {"model_dir": str(tmp_path / "model")}
+    found = queries.search_semantic_from_text(spark, data_dir, **options)
+    assert_rows(found.drop("similarity"), [(1, 1, "PUMP_9 wet"), (1, 2, "PUMP_9 loud")])
+
+    stored = LearnedVectors(spark, options["model_dir"])
+    before = stored.embedder.table.state(), stored.table.state()
+    found = queries.search_semantic_from_text(spark, data_dir, 1, text="bearing noise", pump_id="PUMP_9", **options)
+    assert found.first().file_name == "PUMP_9 loud" and (stored.embedder.table.state(), stored.table.state()) == before
+
+
+def test_typed_text_finds_what_the_supplied_vectors_hold_to_be_related(spark, sample_dir):
+    assert accuracy.related_share(queries.search_semantic_from_text(spark, sample_dir), sample_dir) >= 0.7
+
+
 def test_a_tiny_collection_gives_all_that_it_has(spark, tmp_path):
     vectors = [("a", [1.0] * 32), ("b", [1.0] * 32), ("c", [-1.0] * 32)]
     data_dir = write_fleet(tmp_path, vectors=vectors, requests=[(1, None, None, None, [3.0] * 32)])

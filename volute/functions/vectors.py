@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIMENSIONS = 32
+_GRID_STEPS = 128
 
 
 def has_direction(vector: Column, dimensions: int = DIMENSIONS) -> Column:
@@ -28,3 +29,10 @@ def dot(left: str, right: str, dimensions: int = DIMENSIONS) -> Column:
 
 def norm(vector: str, dimensions: int = DIMENSIONS) -> Column:
     return F.sqrt(dot(vector, vector, dimensions))
+
+
+def grid_point(vector: Column) -> Column:
+    """A vector's direction as small whole numbers. In 32 dimensions, two on one point have a cosine above 0.999."""
+    largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+    scaled = F.zip_with(vector, F.array_repeat(largest, F.size(vector)), lambda x, unit: F.rint(x / unit * _GRID_STEPS))
+    return scaled.cast("array<int>").cast("array<float>")

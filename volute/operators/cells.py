@@ -1,70 +1,130 @@
-"""Approximate nearest neighbours: vectors are divided into cells, and only nearby cells are searched."""
+"""Approximate nearest neighbours through a tree of cells (Muja and Lowe, "Scalable Nearest Neighbor Algorithms", 2014).
+
+A cell that holds too many points is divided by spherical k-means, and so on down. So the number of cells grows with
+the points, and their size does not. A search follows a fixed number of branches and reads only the cells at their ends.
+
+A tree is a table of ``(parent, item_id, vector)``: each cell but the root, with its centroid. Points are rows of
+``(query_id, vector)``, and are *placed* once they have a ``cell``.
+"""
 
 import math
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volute.functions.vectors import grid_point
 from volute.operators.joins import lookup
-from volute.operators.nearest import nearest_in_blocks, nearest_of_few, unit_rows, with_exact_fallback
+from volute.operators.nearest import nearest, nearest_of_few
+from volute.operators.projection import no_rows, stack
+from volute.operators.ranking import best_first, top_k_per_group
 from volute.sources.scratch import checkpoint
 
-# A cell is split into at most this many parts at once, which bounds the sample that one task holds.
-MAX_PARTS = 1_024
-_SAMPLE_PER_PART = 32
-_LLOYD_STEPS = 6
+TREE_SCHEMA = "parent bigint, item_id bigint, vector array<float>"
+# The most children that one cell has. A larger cell just takes more levels.
+FAN_OUT = 256
+# A cell is divided once it is this many times the size aimed at.
+_SLACK = 4
+_LLOYD_STEPS = 3
+# A cell's id is its level, followed by so many bits of a hash. The root is 0.
+_HASH_BITS = 56
+
+
+def at_root(points: DataFrame) -> DataFrame:
+    return points.select("query_id", "vector", F.lit(0).cast("long").alias("cell"))
+
+
+def overfull(placed: DataFrame, cell_size: int) -> DataFrame:
+    """``(cell, size)`` of the cells that should be divided. Points of one direction cannot be, and count once."""
+    directions = placed.select("cell", F.xxhash64(grid_point(F.col("vector")))).distinct()
+    return directions.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > _SLACK * cell_size)
+
+
+def divide(placed: DataFrame, cell_size: int) -> tuple[DataFrame, DataFrame]:
+    """Divide overfull cells into cells of about ``cell_size``. Gives the new rows of the tree, and all the points."""
+    branches, settled, placed = [no_rows(placed.sparkSession, TREE_SCHEMA)], [], checkpoint(placed)
+    largest = math.inf
+    while True:
+        full = checkpoint(overfull(placed, cell_size))
+        size = full.agg(F.max("size")).first()[0]
+        if size is None or size >= largest:
+            return stack(branches), stack([*settled, placed])
+        largest = size
+        settled.append(lookup(placed, full, "cell", "left_anti"))
+        crowded = lookup(placed, full, "cell", "inner")
+        branches.append(checkpoint(_k_means(crowded, F.least(F.ceil(F.col("size") / cell_size), F.lit(FAN_OUT)))))
+        placed = checkpoint(_step_down(crowded, branches[-1], 1).select("query_id", "vector", "cell"))
+
 
+def descend(points: DataFrame, tree: DataFrame, probes: int) -> DataFrame:
+    """``(query_id, vector, cell)`` for about the ``probes`` nearest leaves of each point, by a beam search."""
+    depth = tree.agg(F.max(_level("item_id"))).first()[0]
+    if depth is None:
+        return at_root(points)
+    beam = _step_down(at_root(points), tree.where(F.col("parent") == 0), probes)
+    for level in range(1, depth):
+        beam, children = checkpoint(beam), tree.where(_level("parent") == level)
+        leaves = lookup(beam, children.select(F.col("parent").alias("cell")).distinct(), "cell", "left_anti")
+        onward = _step_down(beam, children, probes)
+        beam = top_k_per_group(leaves.unionByName(onward), "query_id", best_first("similarity", "cell"), probes)
+    return beam.select("query_id", "vector", "cell")
 
-def split_cells(points: DataFrame, parts: Column) -> DataFrame:
-    """Centroids that divide each cell of ``(query_id, vector, cell)``, as ``(cell, item_id, vector)``.
 
-    ``parts`` says into how many, in terms of the cell's ``size``. Each cell's centroids come from
-    spherical k-means on a sample of its own, so all cells are split at the same time.
+def search(
+    queries: DataFrame, tree: DataFrame, members_of: Callable[[DataFrame], DataFrame], k: int, probes: int
+) -> DataFrame:
+    """About the ``k`` nearest items of each query, in the form of ``nearest``.
+
+    ``members_of`` gives at least the ``(item_id, vector, cell)`` in the cells of its argument. A query that finds
+    fewer than ``k`` searches again with four times the probes, until it has them or has seen every cell.
     """
-    plan = points.groupBy("cell").agg(F.count("*").alias("size"))
-    plan = plan.withColumn("parts", F.least(F.ceil(parts), F.lit(MAX_PARTS)))
-    # The hash takes in the cell, so that each level of splitting draws a different sample.
-    drawn = F.pmod(F.xxhash64("query_id", "cell"), F.col("size")) < F.col("parts") * _SAMPLE_PER_PART
-    sample = lookup(points, plan, "cell", "inner").where(drawn).select("cell", "parts", "vector")
-    centroids = sample.groupBy("cell").applyInArrow(_k_means, "cell long, part long, vector array<float>")
-    return centroids.select("cell", F.xxhash64("cell", "part").alias("item_id"), "vector")
+    results = []
+    while True:
+        routes = checkpoint(descend(queries, tree, probes))
+        found = checkpoint(nearest(routes, members_of(routes), k, "cell"))
+        may_widen = routes.groupBy("query_id").count().where(F.col("count") == probes)
+        short = checkpoint(may_widen.join(found.where(F.col("position") == k), "query_id", "left_anti"))
+        if short.isEmpty():
+            return stack([*results, found])
+        results.append(found.join(short, "query_id", "left_anti"))
+        queries, probes = queries.join(short, "query_id", "left_semi"), 4 * probes
 
 
 def approximate_neighbours(points: DataFrame, k: int, cell_size: int = 256, probes: int = 6) -> DataFrame:
-    """For each of the distinct points ``(query_id, vector)``, about its ``k`` nearest, itself included.
+    """For each of the distinct points, about its ``k`` nearest, itself included.
+
+    The work for one point stays the same as the collection grows, apart from one more level now and then.
+    """
+    tree, placed = divide(at_root(points), cell_size)
+    members = placed.withColumnRenamed("query_id", "item_id")
+    return search(placed.drop("cell"), tree, lambda _: members, k, probes)
+
+
+def _level(cell: str) -> Column:
+    return F.shiftright(cell, _HASH_BITS)
+
+
+def _step_down(placed: DataFrame, children: DataFrame, probes: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Move each point to the nearest children of its cell."""
+    moved = nearest_of_few(placed.withColumnRenamed("cell", "parent"), children, probes, "parent", ["vector", *keep])
+    return moved.withColumnRenamed("item_id", "cell")
+
+
+def _k_means(placed: DataFrame, parts: Column) -> DataFrame:
+    """Children for each cell. Every step is an aggregation over all the points, in all the cells at once.
 
-    Cells are split level by level until they hold about ``cell_size`` points. A point belongs to its
-    nearest cell and is compared with the members of its ``probes`` nearest, so the work per point stays
-    the same as the collection grows, apart from one more level for every thousandfold.
+    It runs on grid points. Their sums are exact in any order, and copies cannot draw several centroids to one spot.
     """
-    points = checkpoint(points)
-    cells = max(1.0, points.count() / cell_size)
-    levels = max(1, math.ceil(math.log(cells, MAX_PARTS)))
-
-    members = routes = points.withColumn("cell", F.lit(0).cast("long"))
-    for levels_left in range(levels, 0, -1):
-        centroids = split_cells(members, F.pow(F.col("size") / cell_size, 1 / levels_left))
-        if levels_left == levels:
-            onward = nearest_of_few(routes, centroids, probes, keep=["vector"])
-        else:
-            onward = nearest_in_blocks(routes, checkpoint(centroids), probes, "cell", keep=["vector"])
-        routes = checkpoint(onward.withColumnRenamed("item_id", "cell").drop("similarity"))
-        members = routes.where(F.col("position") == 1)
-
-    found = checkpoint(nearest_in_blocks(routes, members.withColumnRenamed("query_id", "item_id"), k, "cell"))
-    return with_exact_fallback(found, points, points.withColumnRenamed("query_id", "item_id"), k)
-
-
-def _k_means(sample: pa.Table) -> pa.Table:
-    # Copies count once, or many centroids would start out, and stay, on the same spot.
-    points = np.unique(unit_rows(sample).round(4), axis=0).astype(np.float32)
-    parts = min(sample["parts"][0].as_py(), len(points))
-    centroids = np.random.default_rng(0).choice(points, parts, replace=False)
+    points = placed.select("cell", grid_point(F.col("vector")).alias("vector"), parts.alias("parts")).distinct()
+    points = checkpoint(points.withColumn("query_id", F.xxhash64("cell", "vector")))
+    seeds = top_k_per_group(points, "cell", ["query_id"], FAN_OUT).where(F.col("position") <= F.col("parts"))
+    name = F.shiftleft(_level("cell") + 1, _HASH_BITS) + F.pmod("query_id", F.lit(1 << _HASH_BITS))
+    children = seeds.select(F.col("cell").alias("parent"), name.alias("item_id"), "vector")
     for _ in range(_LLOYD_STEPS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, (points @ centroids.T).argmax(axis=1), points)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centroids, where=lengths > 0)
-    return pa.table({"cell": sample["cell"][:parts], "part": np.arange(parts), "vector": list(centroids)})
+        assigned = _step_down(points, checkpoint(children), 1, keep=("parent",))
+        total = vector_to_array(Summarizer.sum(array_to_vector("vector")), "float32").alias("vector")
+        children = assigned.groupBy("parent", F.col("cell").alias("item_id")).agg(total)
+        children = children.where(F.exists("vector", lambda component: component != 0))
+    return children

@@ -53,17 +53,21 @@ def nearest(
     return _merge(items.mapInArrow(scan, _result_schema(queries, items, keep)), k)
 
 
-def nearest_of_few(queries: DataFrame, items: DataFrame, k: int, keep: Sequence[str] = ()) -> DataFrame:
-    """As ``nearest``, for many queries. Items that fit in one block are broadcast, and nothing is shuffled."""
-    queries, items = _prepared(queries, items, None, keep)
+def nearest_of_few(
+    queries: DataFrame, items: DataFrame, k: int, group: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``k`` nearest for many queries, each in one group. Items that fit in a block are broadcast."""
+    queries, items = _prepared(queries, items, group, keep)
     block = items.limit(BLOCK_ROWS + 1).toArrow()
     if block.num_rows > BLOCK_ROWS:
         return nearest_in_blocks(queries, items, k, "_group", keep)
-    shared = queries.sparkSession.sparkContext.broadcast(block)
+    shared = queries.sparkSession.sparkContext.broadcast(_by_group(block))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best(pa.Table.from_batches([batch]), shared.value, k, keep).to_batches()
+            for name, asking in _by_group(pa.Table.from_batches([batch])).items():
+                if name in shared.value:
+                    yield from _best(asking, shared.value[name], k, keep).to_batches()
 
     return queries.mapInArrow(scan, _result_schema(queries, items, keep))
 
@@ -104,15 +108,7 @@ def nearest_in_blocks(
     return _merge(query_tiles.cogroup(item_tiles).applyInArrow(compare, _result_schema(queries, items, keep)), k)
 
 
-def with_exact_fallback(found: DataFrame, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Complete an approximate result: queries for which it has fewer than ``k`` search all items."""
-    short = queries.join(found.where(F.col("position") == k).select("query_id"), "query_id", "left_anti")
-    if short.isEmpty():
-        return found
-    return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(nearest(short, items, k))
-
-
-def unit_rows(block: pa.Table) -> np.ndarray:
+def _unit_rows(block: pa.Table) -> np.ndarray:
     """A block's vectors as the rows of a matrix, scaled to length 1."""
     values = block["vector"].combine_chunks().flatten().to_numpy()
     matrix = values.astype(np.float64).reshape(block.num_rows, -1)
@@ -150,7 +146,7 @@ def _best(queries: pa.Table, items: pa.Table, k: int, keep: Sequence[str]) -> pa
     chosen = np.empty((queries.num_rows, k), dtype=np.int64)
     similarity = np.empty((queries.num_rows, k))
     if chosen.size:
-        query_matrix, item_matrix = unit_rows(queries), unit_rows(items)
+        query_matrix, item_matrix = _unit_rows(queries), _unit_rows(items)
         tie_break = np.arange(items.num_rows) / items.num_rows
         step = max(1, _PRODUCT_CELLS // items.num_rows)
         for start in range(0, queries.num_rows, step):

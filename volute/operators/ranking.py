@@ -44,11 +44,21 @@ def with_rank(
     order = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
     if within is None:
         return _rank_by_ranges(rows, name, [], by, order)
-    hot = F.broadcast(checkpoint(hot_keys(rows, within)).toDF("_hot"))
-    is_hot = F.col(within).eqNullSafe(F.col("_hot"))
+    ordinary, hot = _ordinary_and_hot(rows, within)
     plain_rank = F.rank().over(Window.partitionBy(within).orderBy(order)).cast("long")
-    ordinary = rows.join(hot, is_hot, "left_anti").withColumn(name, plain_rank)
-    return ordinary.unionByName(_rank_by_ranges(rows.join(hot, is_hot, "left_semi"), name, [within], by, order))
+    return ordinary.withColumn(name, plain_rank).unionByName(_rank_by_ranges(hot, name, [within], by, order))
+
+
+def weighted_medians(rows: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Each group's exact ``median``, where a row stands for ``count`` equal values. ``rows`` is read several times."""
+    ordinary, hot = _ordinary_and_hot(rows.select(group, value, F.col(count).alias("_rows")), group)
+    whole = Window.partitionBy(group)
+    ordinary = ordinary.withColumns({"_rank": 1 + _rows_before(whole.orderBy(value)), "_all": F.sum("_rows").over(whole)})
+    totals = F.broadcast(hot.groupBy(group).agg(F.sum("_rows").alias("_all")))
+    hot = _attach(_rank_by_ranges(hot, "_rank", [group], value, F.asc(value), F.sum("_rows")), totals, [group], "_all")
+    middles = F.ceil(F.col("_all") / 2), F.floor(F.col("_all") / 2) + 1
+    lower, upper = (F.max(F.when(F.col("_rank") <= middle, F.col(value))) for middle in middles)
+    return ordinary.unionByName(hot).groupBy(group).agg(((lower + upper) / 2).alias("median"))
 
 
 def with_grade_rank(rows: DataFrame, name: str, grade: str) -> DataFrame:
@@ -58,12 +68,20 @@ def with_grade_rank(rows: DataFrame, name: str, grade: str) -> DataFrame:
     return _attach(rows, F.broadcast(ranks), [grade], name)
 
 
-def _rank_by_ranges(rows: DataFrame, name: str, group: list[str], by: str, order: Column) -> DataFrame:
+def _ordinary_and_hot(rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    hot = F.broadcast(checkpoint(hot_keys(rows, group)).toDF("_hot"))
+    is_hot = F.col(group).eqNullSafe(F.col("_hot"))
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
+def _rank_by_ranges(
+    rows: DataFrame, name: str, group: list[str], by: str, order: Column, ties: Column | None = None
+) -> DataFrame:
     """Count the ties, and cut the distinct values into ranges of equal size.
 
     A value's rank is then its place in its own range plus the totals of the ranges before.
     """
-    values = rows.groupBy(*group, by).agg(F.count("*").alias("_rows"))
+    values = rows.groupBy(*group, by).agg((F.count("*") if ties is None else ties).alias("_rows"))
     # Range bounds come from a sample, so they have to be fixed before they are used twice.
     values = checkpoint(values.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()))
     totals = values.groupBy(*group, "_range").agg(F.sum("_rows").alias("_rows"))

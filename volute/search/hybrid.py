@@ -7,25 +7,45 @@ Fusing by position needs no common scale for their scores.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.operators.ranking import top_k_per_group
+from volute.operators.joins import lookup
+from volute.operators.ranking import SCORE_STEPS, top_k_per_group
+from volute.operators.sizes import counted_for_join
 from volute.search import keywords, meaning
 from volute.search.index import WordIndex
+from volute.sources.scratch import checkpoint
 
 # The paper's constant, which keeps a single first place from outweighing two good ones.
 _DAMPING = 60
+_HIT = ["request_id", "file_name"]
 
 
-def search(
-    index: WordIndex, vectors: DataFrame, requests: DataFrame, k: int = keywords.MAX_RESULTS, depth: int = 50
-) -> DataFrame:
-    """The best ``k`` reports per request, fused from its top ``depth`` by words and its top ``depth`` by meaning."""
-    hit, depth = ["request_id", "file_name"], max(k, depth)
-    lists = {
+def search(index: WordIndex, vectors: DataFrame, requests: DataFrame, k: int = keywords.MAX_RESULTS) -> DataFrame:
+    """The best ``k`` reports per request, exactly as if its two whole rankings were fused.
+
+    A report below place ``60 + 2k`` in both rankings scores less than the first ``k`` of either. So only those
+    above are candidates, and neither ranking has to be sorted: a place further down is found by counting.
+    """
+    depth = _DAMPING + 2 * k
+    tops = {
         "word_position": keywords.search(index, requests, depth, filtered=True),
         "meaning_position": meaning.search(vectors, requests, depth),
     }
-    by_words, by_meaning = (hits.select(*hit, F.col("position").alias(name)) for name, hits in lists.items())
-    score = sum(F.coalesce(1 / (_DAMPING + F.col(name)), F.lit(0.0)) for name in lists)
-    fused = by_words.join(by_meaning, hit, "full").withColumn("score", score)
-    best = top_k_per_group(fused, "request_id", keywords.by_relevance(), k)
-    return best.select("request_id", "position", "file_name", "score", *lists)
+    rankings = keywords.scores(index, requests, filtered=True), meaning.scores(vectors, requests)
+    by_words, by_meaning = (hits.select(*_HIT, F.col("position").alias(name)) for name, hits in tops.items())
+    fused = candidates = checkpoint(by_words.join(by_meaning, _HIT, "full"))
+    for name, scores in zip(tops, rankings):
+        counted = _places(candidates.where(F.col(name).isNull()).select(*_HIT), scores)
+        fused = fused.join(counted, _HIT, "left").withColumn(name, F.coalesce(name, "place")).drop("place")
+    score = sum(F.coalesce(1 / (_DAMPING + F.col(name)), F.lit(0.0)) for name in tops)
+    best = top_k_per_group(fused.withColumn("score", score), "request_id", keywords.by_relevance(), k)
+    return best.select("request_id", "position", "file_name", "score", *tops)
+
+
+def _places(hits: DataFrame, scores: DataFrame) -> DataFrame:
+    """The ``place`` in its request's ranking of each hit that has a score."""
+    standing = F.struct((-F.rint(F.col("score") * SCORE_STEPS)).cast("long").alias("shortfall"), "file_name")
+    ranked = scores.select(*_HIT, standing.alias("standing"))
+    marks = lookup(ranked, counted_for_join(hits), _HIT, "left_semi").select("request_id", "standing")
+    rivals = lookup(ranked, counted_for_join(marks.toDF("request_id", "mark")), "request_id", "inner")
+    places = rivals.where(F.col("standing") <= F.col("mark")).groupBy("request_id", "mark.file_name")
+    return places.agg(F.count("*").alias("place"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from volute.functions.lists import among
 from volute.functions.text import count_terms, terms
 from volute.operators.projection import evaluate_once
-from volute.operators.ranking import top_k_per_group
+from volute.sources.changes import deciding_changes
 from volute.sources.fleet import Fleet, with_ids_from_name
 from volute.sources.scratch import checkpoint, new_scratch_path
 from volute.sources.tables import StoredTable
@@ -44,7 +44,7 @@ def postings_of(reports: DataFrame, only_text: str | None = None) -> DataFrame:
         "pump_id",
         "incident_id",
     )
-    return postings.withColumn("term_hash", F.crc32("term")).sortWithinPartitions("term_hash")
+    return postings.withColumn("term_hash", F.crc32("term"))
 
 
 def documents_of(reports: DataFrame) -> DataFrame:
@@ -65,23 +65,38 @@ class WordIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._postings = StoredTable(spark, f"{path}/postings", POSTINGS_SCHEMA, key=["file_name"])
+        self._postings = StoredTable(
+            spark, f"{path}/postings", POSTINGS_SCHEMA, ["file_name"], order="term_hash", key_rows="term IS NULL"
+        )
         self._documents = StoredTable(spark, f"{path}/documents", DOCUMENTS_SCHEMA, key=["file_name"])
 
     @classmethod
     def of(cls, fleet: Fleet, only_text: str | None = None) -> "WordIndex":
-        """The index that setup stored with the fleet's tables, or else one built now in scratch space.
+        """The index stored with the fleet's tables; if it is missing or stale, one built now in scratch space.
 
         If a single text is all that will be searched for, such a stand-in indexes no other terms.
         """
         stored = cls(fleet.spark, fleet.index_path)
-        if stored.exists():
+        if stored.is_current(fleet):
             return stored
         return cls(fleet.spark, new_scratch_path(fleet.spark, "word-index")).build(fleet.reports, only_text)
 
     def exists(self) -> bool:
         return self._documents.exists()
 
+    def is_current(self, fleet: Fleet) -> bool:
+        """Whether the fleet's reports have stayed as they were since the index was brought level with them."""
+        return self.exists() and self._documents.origin() == fleet.reports_state()
+
+    def mark_current(self, fleet: Fleet) -> None:
+        self._documents.set_origin(fleet.reports_state())
+
+    def rebuild(self, fleet: Fleet) -> "WordIndex":
+        """Replace the index by one over the fleet's reports as they are now."""
+        state = fleet.reports_state()
+        self.build(Fleet(fleet.spark, fleet.folder).reports)._documents.set_origin(state)
+        return self
+
     def create_if_missing(self) -> None:
         self._postings.create_if_missing()
         self._documents.create_if_missing()
@@ -105,29 +120,13 @@ class WordIndex:
         self._documents.replace(documents.drop("term", "tf", "term_hash"))
         return self
 
-    def add(self, reports: DataFrame, batch_id: int | None = None) -> None:
-        """Add reports that the index does not hold yet."""
-        self._postings.append(postings_of(reports), batch_id)
-        self._documents.append(documents_of(reports), batch_id)
-
-    def put(self, reports: DataFrame, batch_id: int | None = None) -> None:
-        """Index reports in place of any that have the same names."""
-        self._postings.upsert(postings_of(reports), batch_id)
-        self._documents.upsert(documents_of(reports), batch_id)
+    def apply_changes(self, changes: DataFrame) -> None:
+        """Add, rewrite and remove reports, as ``deciding_changes`` has it. Doing so again changes nothing.
 
-    def apply_changes(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Add, rewrite and remove reports. For each file the greatest ``change_id`` ever seen decides.
-
-        A removed report keeps a marked row with that id in the document table, so that an older change
+        A removed report keeps a marked row with its ``change_id`` in the document table, so that an older change
         arriving late cannot bring it back. That table is written last: if the job stops between the two
         writes, the same changes still count as new when it resumes.
         """
-        newest = top_k_per_group(changes, "file_name", [F.desc("change_id")], 1)
-        applied = self._documents.read().select("file_name", F.col("change_id").alias("applied_id")).dropna()
-        fresh = newest.join(applied, "file_name", "left").where(
-            F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
-        )
-        removed = F.col("change_type") == "REMOVE"
-        content = F.when(~removed, F.col("content")).alias("content")
-        decided = checkpoint(fresh.select("file_name", content, "change_id", removed.alias("removed")))
-        self.put(with_ids_from_name(decided), batch_id)
+        reports = with_ids_from_name(checkpoint(deciding_changes(changes, self._documents.read())))
+        self._postings.upsert(postings_of(reports))
+        self._documents.upsert(documents_of(reports))

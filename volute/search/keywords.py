@@ -1,6 +1,6 @@
 """Ranking by words with BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Framework", 2009)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.text import terms
@@ -22,6 +22,13 @@ def by_relevance() -> list[Column]:
     return best_first("score", "file_name")
 
 
+def one_request(spark: SparkSession, text: str, pump_id: str | None = None) -> DataFrame:
+    """A table of requests that holds just this search."""
+    values = {"query_text": text, "pump_id": pump_id, "incident_id": None}
+    request = spark.range(1, numPartitions=1).toDF("request_id")
+    return request.withColumns({name: F.lit(value).cast("string") for name, value in values.items()})
+
+
 def scores(index: WordIndex, requests: DataFrame, filtered: bool = False) -> DataFrame:
     """The ``score`` of each request against each report that holds any term of its ``query_text``.
 
@@ -34,15 +41,19 @@ def scores(index: WordIndex, requests: DataFrame, filtered: bool = False) -> Dat
         *(F.col(name).alias(f"only_{name}") for name in filters),
         F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"),
     )
+    admits = [F.col(f"only_{name}").isNull() | (F.col(f"only_{name}") == F.col(name)) for name in filters]
     listed = wanted.select("term").take(MAX_LISTED_TERMS + 1)
     if len(listed) <= MAX_LISTED_TERMS:
-        postings = index.postings({row.term for row in listed})
+        admitted = postings = index.postings({row.term for row in listed})
+        if filtered:
+            asked = F.broadcast(wanted.withColumnRenamed("term", "asked"))
+            admitted = postings.join(asked, [F.col("term") == F.col("asked"), *admits], "left_semi")
         # With each report's postings in one task, its scores are summed and cut without another shuffle.
-        matches = postings.repartition("file_name").join(F.broadcast(_weighted(wanted, postings, index)), "term")
+        matches = admitted.repartition("file_name").join(F.broadcast(_weighted(wanted, postings, index)), "term")
     else:
         matches = lookup(index.postings(), _weighted(wanted, index.postings(), index), "term", "inner")
-    for name in filters:
-        matches = matches.where(F.col(f"only_{name}").isNull() | (F.col(f"only_{name}") == F.col(name)))
+    for condition in admits:
+        matches = matches.where(condition)
 
     saturation = K1 * (1 - B + B * F.col("doc_length") / F.col("mean_length"))
     contribution = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + saturation)
@@ -51,8 +62,7 @@ def scores(index: WordIndex, requests: DataFrame, filtered: bool = False) -> Dat
 
 def text_scores(index: WordIndex, text: str) -> DataFrame:
     """The ``score`` of one search text against each report that holds any of its terms."""
-    request = index.spark.range(1, numPartitions=1).toDF("request_id").withColumn("query_text", F.lit(text))
-    return with_ids_from_name(scores(index, request).drop("request_id"))
+    return with_ids_from_name(scores(index, one_request(index.spark, text)).drop("request_id"))
 
 
 def search(index: WordIndex, requests: DataFrame, k: int = MAX_RESULTS, filtered: bool = False) -> DataFrame:

@@ -1,94 +1,61 @@
 """Search by meaning, over tables of ``embedding`` vectors. Vectors without a direction are left out."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.lists import among
-from volute.functions.vectors import DIMENSIONS, dot, has_direction, norm
-from volute.operators.cells import approximate_neighbours, split_cells
+from volute.functions.vectors import DIMENSIONS, dot, grid_point, has_direction, norm
+from volute.operators.cells import approximate_neighbours
 from volute.operators.joins import lookup
-from volute.operators.nearest import nearest, nearest_of_few, with_exact_fallback
+from volute.operators.nearest import nearest
 from volute.operators.projection import evaluate_once
 from volute.operators.ranking import best_first, top_k_per_group
 from volute.search.keywords import FILTERS, MAX_RESULTS
-from volute.sources.fleet import Fleet, with_ids_from_name
-from volute.sources.scratch import checkpoint, new_scratch_path
-from volute.sources.tables import StoredTable
-
-# Grid steps per typical component of a unit vector. Vectors on one grid point have a cosine above 0.999.
-_GRID_STEPS = 32
-_SMALLEST_CELL = 32
+from volute.sources.fleet import with_ids_from_name
+from volute.sources.scratch import checkpoint
 
 
-def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
+def usable(rows: DataFrame, dimensions: int) -> DataFrame:
+    """The rows whose embedding has a direction, with it as their ``vector``."""
     return rows.where(has_direction(F.col("embedding"), dimensions)).withColumnRenamed("embedding", "vector")
 
 
-def _as_hits(found: DataFrame) -> DataFrame:
+def as_hits(found: DataFrame) -> DataFrame:
+    """A result of ``nearest`` under the names of requests and reports."""
     hits = found.select("query_id", "position", "item_id", "similarity")
     return hits.toDF("request_id", "position", "file_name", "similarity")
 
 
+def by_similarity(hits: DataFrame, k: int) -> DataFrame:
+    """Number each request's hits by their unrounded similarity."""
+    return top_k_per_group(hits, "request_id", [F.desc("similarity"), "file_name"], k)
+
+
 def search(vectors: DataFrame, requests: DataFrame, k: int = MAX_RESULTS, dimensions: int = DIMENSIONS) -> DataFrame:
-    """For each request, exactly the ``k`` closest of the reports that its filters admit.
+    """For each request, exactly the ``k`` closest of the reports that its filters admit."""
+    return as_hits(nearest(*_scoped(vectors, requests, dimensions), k, "scope"))
 
-    A request meets only the reports of its own scope: all, one pump's, one incident's, or both at once.
-    """
-    queries = _usable(requests, dimensions).withColumnRenamed("request_id", "query_id")
-    items = with_ids_from_name(_usable(vectors, dimensions)).withColumnRenamed("file_name", "item_id")
+
+def scores(vectors: DataFrame, requests: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The cosine, as ``score``, of each request with each report that its filters admit. It is meant to be counted."""
+    queries, items = (
+        evaluate_once(side, length=norm("vector", dimensions)) for side in _scoped(vectors, requests, dimensions)
+    )
+    asked = queries.select("scope", "query_id", "vector", "length").toDF("scope", "request_id", "wanted", "wanted_length")
+    cosine = dot("vector", "wanted", dimensions) / (F.col("length") * F.col("wanted_length"))
+    pairs = lookup(items, asked, "scope", "inner")
+    return pairs.select("request_id", F.col("item_id").alias("file_name"), cosine.alias("score"))
+
+
+def _scoped(vectors: DataFrame, requests: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    """Requests and reports that meet by their ``scope``: all, one pump's, one incident's, or both at once."""
+    queries = usable(requests, dimensions).withColumnRenamed("request_id", "query_id")
+    items = with_ids_from_name(usable(vectors, dimensions)).withColumnRenamed("file_name", "item_id")
 
     def scope(*names: str) -> Column:
         return F.to_json(F.array(*(F.col(name) if name in names else F.lit(None).cast("string") for name in FILTERS)))
 
     admitted_to = F.array_distinct(F.array(scope(), *map(scope, FILTERS), scope(*FILTERS)))
-    queries, items = queries.withColumn("scope", scope(*FILTERS)), items.withColumn("scope", F.explode(admitted_to))
-    return _as_hits(nearest(queries, items, k, "scope"))
-
-
-class VectorIndex:
-    """Report vectors stored by cell under ``path``, so that a search reads only the cells near it."""
-
-    def __init__(self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS):
-        self.dimensions = dimensions
-        self._centroids = StoredTable(spark, f"{path}/centroids", "item_id bigint, vector array<float>")
-        self._members = StoredTable(spark, f"{path}/members", "cell bigint, item_id string, vector array<float>")
-
-    @classmethod
-    def of(cls, fleet: Fleet) -> "VectorIndex":
-        """The index stored with the fleet's tables, or else one built now in scratch space."""
-        stored = cls(fleet.spark, fleet.vector_index_path)
-        if stored._members.exists():
-            return stored
-        return cls(fleet.spark, new_scratch_path(fleet.spark, "vector-index")).build(fleet.report_vectors)
-
-    def build(self, vectors: DataFrame) -> "VectorIndex":
-        """Replace the index by one over these vectors."""
-        points = _usable(vectors, self.dimensions).withColumnRenamed("file_name", "query_id")
-        cells = F.least(F.sqrt("size"), F.col("size") / _SMALLEST_CELL)
-        centroids = split_cells(points.withColumn("cell", F.lit(0).cast("long")), cells)
-        self._centroids.replace(centroids.drop("cell"))
-        placed = nearest_of_few(points, self._centroids.read(), 1, keep=["vector"])
-        members = placed.select("item_id", "query_id", "vector").toDF("cell", "item_id", "vector")
-        self._members.replace(members.sortWithinPartitions("cell"))
-        return self
-
-    def search(self, requests: DataFrame, k: int = MAX_RESULTS, probes: int | None = None) -> DataFrame:
-        """About the ``k`` closest reports for each request, from its ``probes`` nearest cells.
-
-        By default that is one and a half times the square root of the number of cells.
-        """
-        centroids, members = self._centroids.read(), self._members.read()
-        probes = probes or max(1, math.ceil(1.5 * math.sqrt(centroids.count())))
-        queries = _usable(requests, self.dimensions).select(F.col("request_id").alias("query_id"), "vector")
-        routes = checkpoint(nearest_of_few(queries, centroids, probes, keep=["vector"]))
-        routes = routes.withColumnRenamed("item_id", "cell")
-        # An index has at most MAX_PARTS cells, so this list is short.
-        visited = [row.cell for row in routes.select("cell").distinct().collect()]
-        found = nearest(routes, members.where(among("cell", visited)), k, "cell")
-        complete = with_exact_fallback(checkpoint(found), queries, members, k)
-        return _as_hits(top_k_per_group(complete, "query_id", [F.desc("similarity"), "item_id"], k))
+    return queries.withColumn("scope", scope(*FILTERS)), items.withColumn("scope", F.explode(admitted_to))
 
 
 def similar(vectors: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, **tuning: int) -> DataFrame:
@@ -97,9 +64,8 @@ def similar(vectors: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, **tuni
     Vectors are snapped to a fine grid and each grid point is searched once, so any number of copied
     reports costs as much as one. ``tuning`` goes to ``approximate_neighbours``.
     """
-    measured = evaluate_once(_usable(vectors, dimensions), length=norm("vector", dimensions))
-    steps = _GRID_STEPS * dimensions**0.5 / F.col("length")
-    snapped = measured.withColumn("grid", F.transform("vector", lambda x: F.rint(x * steps).cast("int")))
+    measured = evaluate_once(usable(vectors, dimensions), length=norm("vector", dimensions))
+    snapped = measured.withColumn("grid", grid_point(F.col("vector")))
     reports = checkpoint(snapped.withColumn("query_id", F.xxhash64("grid")))
     points = reports.select("query_id", "grid").distinct().toDF("query_id", "vector")
 

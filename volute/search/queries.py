@@ -8,12 +8,22 @@ from volute.health.risk import risk_per_pump
 from volute.search import answers, evidence, hybrid, keywords, meaning
 from volute.search.index import WordIndex
 from volute.search.keywords import MAX_RESULTS
+from volute.search.learned import LearnedVectors
+from volute.search.vector_index import VectorIndex
 from volute.sources.fleet import REPORTING_DATE, Fleet
+from volute.sources.scratch import new_scratch_path
 
 
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the stored word index: how often each term occurs in each report."""
-    return WordIndex.of(Fleet(spark, data_dir)).postings()
+    """Build the word index anew, and give its entries: how often each term occurs in each report.
+
+    It replaces the index stored with the fleet, if there is one, and is otherwise stored in scratch space.
+    """
+    fleet = Fleet(spark, data_dir)
+    index = WordIndex(spark, fleet.index_path)
+    if not index.exists():
+        index = WordIndex(spark, new_scratch_path(spark, "word-index"))
+    return index.rebuild(fleet).postings()
 
 
 def search_ranked(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
@@ -63,6 +73,27 @@ def search_semantic(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) ->
     return meaning.search(fleet.report_vectors, fleet.search_requests, k)
 
 
+def search_semantic_from_text(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = MAX_RESULTS,
+    model_dir: str | None = None,
+    text: str | None = None,
+    pump_id: str | None = None,
+) -> DataFrame:
+    """The reports closest in meaning to the text of each saved search, or to one ``text`` about any or one pump.
+
+    No vectors need be supplied. A model in ``model_dir`` is used as it is, and one is learned only if there is none.
+    """
+    fleet = Fleet(spark, data_dir)
+    learned = LearnedVectors(spark, model_dir or new_scratch_path(spark, "text-model"))
+    if not learned.embedder.table.exists():
+        learned.train(fleet)
+    elif not learned.is_current(fleet):
+        learned.embed(fleet)
+    return learned.search(fleet.search_requests if text is None else keywords.one_request(spark, text, pump_id), k)
+
+
 def search_hybrid(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """One list for each saved search, from both its words and its meaning, within its filters."""
     fleet = Fleet(spark, data_dir)
@@ -72,7 +103,7 @@ def search_hybrid(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> D
 def search_semantic_approx(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS) -> DataFrame:
     """Search by meaning through an index of cells, which may miss a few of the closest reports."""
     fleet = Fleet(spark, data_dir)
-    return meaning.VectorIndex.of(fleet).search(fleet.search_requests, k)
+    return VectorIndex.of(fleet).search(fleet.search_requests, k)
 
 
 def similar_reports(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
