@@ -4,23 +4,22 @@ No language model is involved: every sentence of an answer is quoted from a repo
 table, and the evidence stands in columns beside it.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.text import first_pump_id, terms
-from volute.health.risk import critical_out_of_warranty, risk_per_pump
+from volute.functions.text import first_pump_id
+from volute.health.risk import risk_per_pump
 from volute.metrics.slicing import measure
 from volute.operators.concurrency import run_together
 from volute.operators.joins import lookup
-from volute.operators.projection import stack
-from volute.operators.ranking import best_first, top_k, top_k_per_group
+from volute.operators.ranking import best_first, top_k_per_group
 from volute.reports import layout
 from volute.reports.extraction import with_fields, with_sections
 from volute.search import keywords
 from volute.search.evidence import with_content
+from volute.search.figures import sentence, with_figures
 from volute.search.index import WordIndex
 from volute.sources.fleet import Fleet
 from volute.sources.scratch import checkpoint
@@ -28,17 +27,6 @@ from volute.sources.scratch import checkpoint
 NO_ANSWER = "Neither the reports nor the fleet's metrics say anything about this."
 
 
-@dataclass(frozen=True)
-class _Topic:
-    """A league table to quote when a question about the whole fleet uses one of the ``cues``."""
-
-    cues: str
-    title: str
-    rows: DataFrame
-    ranked_by: str
-    label: str = "pump_id"
-
-
 def answer_questions(fleet: Fleet, index: WordIndex, requests: DataFrame, as_of: date | None = None) -> DataFrame:
     """One ``answer`` per request, with the reports, pump and figures that it rests on.
 
@@ -52,10 +40,11 @@ def answer_questions(fleet: Fleet, index: WordIndex, requests: DataFrame, as_of:
         F.coalesce("pump_id", first_pump_id(F.upper(question))).alias("pump_id"),
         "incident_id",
     )
-    hits, risks, faults = run_together(
+    hits, rarities, risks, faults = run_together(
         fleet.spark,
         [
             lambda: checkpoint(_read_hits(keywords.search(index, questions, filtered=True), fleet.reports)),
+            lambda: checkpoint(_rarities(fleet.reports)),
             lambda: checkpoint(risk_per_pump(fleet.assets, fleet.incidents, fleet.telemetry)),
             lambda: checkpoint(measure(fleet, ["total_faults"], ["pump_id", "component"], {"component": F.isnotnull})),
         ],
@@ -64,8 +53,8 @@ def answer_questions(fleet: Fleet, index: WordIndex, requests: DataFrame, as_of:
     condition = risks.join(weak_spots.select("pump_id", "component"), "pump_id", "left")
 
     evidence = (
-        questions.join(_from_reports(hits), "request_id", "left")
-        .join(_from_metrics(questions, _topics(fleet, risks, faults, as_of)), "request_id", "left")
+        with_figures(questions, fleet, risks, as_of)
+        .join(_from_reports(hits, rarities), "request_id", "left")
         .withColumn("pump_id", F.coalesce("pump_id", "best.pump_id"))
     )
     return lookup(evidence, condition, "pump_id").select(
@@ -87,66 +76,40 @@ def _read_hits(hits: DataFrame, reports: DataFrame) -> DataFrame:
     return with_sections(read, root_cause=layout.ROOT_CAUSE, advice=layout.RECOMMENDATIONS).drop("content")
 
 
-def _from_reports(hits: DataFrame) -> DataFrame:
-    """Per request: its best report, and the recommendation that most weight of its reports agrees on."""
+def _advice_lines() -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all("advice", F.lit(r"(?md)^- \**(.*[^*\s])"), 1))).alias("advice")
+
+
+def _rarities(reports: DataFrame) -> DataFrame:
+    """Each line of advice with its inverse frequency over all reports, which is next to 0 if they all give it."""
+    lines = with_sections(reports, advice=layout.RECOMMENDATIONS).select(_advice_lines())
+    return lines.groupBy("advice").agg(F.log((reports.count() + 0.01) / F.count("*")).alias("rarity"))
+
+
+def _from_reports(hits: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Per request: its best report, and the recommendation that sets its reports apart from all others."""
     best = hits.groupBy("request_id").agg(
         F.min_by(F.struct("file_name", "pump_id", "technician", "root_cause"), "position").alias("best"),
         F.count("*").alias("reports_used"),
     )
-    bullets = F.array_distinct(F.regexp_extract_all("advice", F.lit(r"(?md)^- \**(.*[^*\s])"), 1))
-    votes = hits.select("request_id", "score", F.explode(bullets).alias("advice")).groupBy("request_id", "advice")
-    agreed = top_k_per_group(votes.agg(F.sum("score").alias("score")), "request_id", best_first("score", "advice"), 1)
+    lines = lookup(hits.select("request_id", "score", _advice_lines()), rarities, "advice")
+    votes = lines.groupBy("request_id", "advice").agg(F.sum(F.col("score") * F.col("rarity")).alias("score"))
+    agreed = top_k_per_group(votes, "request_id", best_first("score", "advice"), 1)
     return best.join(agreed.select("request_id", "advice"), "request_id", "left")
 
 
-def _topics(fleet: Fleet, risks: DataFrame, faults: DataFrame, as_of: date | None) -> list[_Topic]:
-    uncovered = risks.join(critical_out_of_warranty(fleet.assets, fleet.incidents, as_of), "pump_id", "left_semi")
-    components = faults.groupBy("component").agg(F.sum("total_faults").alias("total_faults"))
-    return [
-        _Topic("risk priority prioritize prioritise", "Highest failure scores", risks, "failure_risk_score"),
-        _Topic("vibration vibrate", "Highest mean vibration in mm/s", risks, "avg_vibration"),
-        _Topic("age oldest", "Most days in service", risks, "service_age_days"),
-        _Topic("incidents reliability retirement", "Most incidents", risks, "total_incidents"),
-        _Topic("warranty", "Highest scores out of warranty after a critical incident", uncovered, "failure_risk_score"),
-        _Topic("faults components", "Most faults", components, "total_faults", label="component"),
-    ]
-
-
-def _from_metrics(questions: DataFrame, topics: list[_Topic], places: int = 3) -> DataFrame:
-    """Per question about the whole fleet: the top of each league table that its words call for."""
-
-    def sentence(topic: _Topic) -> DataFrame:
-        leaders = top_k(topic.rows.dropna(subset=topic.ranked_by), [F.desc(topic.ranked_by), topic.label], places)
-        entry = _text(F.col(topic.label), " (", F.round(topic.ranked_by, 2), ")").alias("entry")
-        listed = F.array_join(F.sort_array(F.collect_list(F.struct("position", entry)))["entry"], ", ")
-        fact = _text(f"{topic.title}: ", F.nullif(listed, F.lit("")), ".")
-        return leaders.agg(fact.alias("fact")).withColumn("term", F.explode(terms(F.lit(topic.cues))))
-
-    fleet_wide = questions.where(F.coalesce("pump_id", "incident_id").isNull())
-    words = fleet_wide.select("request_id", F.explode(terms(F.col("query_text"))).alias("term"))
-    # One row per cue word.
-    facts = F.broadcast(stack(map(sentence, topics)))
-    all_facts = F.array_join(F.sort_array(F.collect_set("fact")), " ")
-    return words.join(facts, "term").groupBy("request_id").agg(all_facts.alias("fleet_facts"))
-
-
-def _text(*pieces: str | Column) -> Column:
-    """A sentence, which is null if any value that it needs is."""
-    return F.concat(*(F.lit(piece) if isinstance(piece, str) else piece.cast("string") for piece in pieces))
-
-
 def _answer() -> Column:
     cause = F.regexp_substr(F.regexp_replace("best.root_cause", r"\s+", " "), F.lit(r".+?(?:\.(?= )|\z)"))
     sentences = [
-        F.nullif("fleet_facts", F.lit("")),
-        _text("The closest report is ", F.col("best.file_name"), "."),
-        _text("Its root cause: ", cause),
-        _text("Ask ", F.col("best.technician"), ", who wrote it."),
-        _text("The matching reports most often advise: ", F.col("advice"), "."),
-        _text(F.col("pump_id"), " is at ", F.col("risk_category"), " risk."),
-        _text("It has a score of ", F.col("failure_risk_score"), "."),
-        _text("Its mean vibration is ", F.round("avg_vibration", 2), " mm/s."),
-        _text("Its most frequent faults concern the ", F.col("component"), "."),
-        _text("Next step: ", F.col("recommended_action"), "."),
+        F.col("figures"),
+        sentence("The closest report is ", F.col("best.file_name"), "."),
+        sentence("Its root cause: ", cause),
+        sentence("Ask ", F.col("best.technician"), ", who wrote it."),
+        sentence("The matching reports advise: ", F.col("advice"), "."),
+        sentence(F.col("pump_id"), " is at ", F.col("risk_category"), " risk."),
+        sentence("It has a score of ", F.col("failure_risk_score"), "."),
+        sentence("Its mean vibration is ", F.round("avg_vibration", 2), " mm/s."),
+        sentence("Its most frequent faults concern the ", F.col("component"), "."),
+        sentence("Next step: ", F.col("recommended_action"), "."),
     ]
     return F.coalesce(F.nullif(F.concat_ws(" ", *sentences), F.lit("")), F.lit(NO_ANSWER))
