@@ -1,24 +1,29 @@
 """Streams end up equal to their batch form, across late data, restarts and a crash in mid-batch."""
 
 import random
+import time
 from datetime import timedelta
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.build import at, frame, write_files, write_table
+from tests.build import at, day, frame, write_files, write_table
 from tests.compare import assert_rows, tuples
 from volute.health.risk import failure_risk
 from volute.health.summary import health_summary
 from volute.ingest.delivery import Delivery
+from volute.search import meaning
 from volute.search.index import WordIndex
-from volute.sources import folders
+from volute.search.vector_index import VectorIndex
+from volute.sources import folders, tables
 from volute.sources.fleet import REPORTING_DATE, Fleet, with_ids_from_name
-from volute.sources.schemas import REPORT_CHANGES, TELEMETRY
+from volute.sources.schemas import ASSETS, REPORT_CHANGES, REPORT_VECTORS, SEARCH_REQUESTS, TELEMETRY
 from volute.sources.tables import StoredTable
-from volute.streaming.files import CsvIngest, IndexArrivals, IndexChanges
+from volute.streaming.files import CsvIngest
+from volute.streaming.indexes import VectorIndexUpkeep, WordIndexUpkeep
 from volute.streaming.pumps import LatestReadings, LiveHealth, LiveRisk
 from volute.streaming.vibration import HourlyVibration, VibrationEpisodes
 
@@ -26,19 +31,25 @@ READINGS = awkward_tables()["telemetry"]
 KEYED = sorted((row for row in READINGS if None not in row[:2]), key=lambda row: row[:2])
 
 
+@pytest.fixture(autouse=True)
+def early_folding(monkeypatch):
+    """Every stream here lives to see its commits folded."""
+    monkeypatch.setattr(tables, "FOLD_AT", 2)
+
+
 @pytest.fixture
 def crashing(monkeypatch):
     """Run a job so that it dies right after its next write, before Spark has noted the batch as done."""
 
     def run(job):
-        write = StoredTable._write
+        write = StoredTable._add
 
         def write_and_die(*arguments):
             write(*arguments)
             raise OSError("power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(StoredTable, "_write", write_and_die)
+            patch.setattr(StoredTable, "_add", write_and_die)
             job()
 
     return run
@@ -67,9 +78,20 @@ def thirds(rows):
 
 def test_live_health_equals_the_summary(spark, awkward_dir, feed):
     fleet = Fleet(spark, awkward_dir)
-    tables = fleet.assets, fleet.incidents, fleet.faults
-    live = feed(lambda path: LiveHealth(path, *tables, REPORTING_DATE), thirds(READINGS))
-    assert_rows(live, tuples(health_summary(*tables, fleet.telemetry, REPORTING_DATE)))
+    records = fleet.assets, fleet.incidents, fleet.faults
+    live = feed(lambda path: LiveHealth(path, *records, REPORTING_DATE), thirds(READINGS))
+    assert_rows(live, tuples(health_summary(*records, fleet.telemetry, REPORTING_DATE)))
+
+
+def test_a_restart_takes_up_a_new_date_and_newly_listed_pumps(spark, empty_dir, tmp_path):
+    write_table(tmp_path / "in" / "a.parquet", TELEMETRY, [("A", None, 1.0), ("B", None, 2.0)])
+    logs = Fleet(spark, empty_dir)
+    for listed, as_of in (("AC", day("2024-11-15")), ("ABD", day("2024-12-15"))):
+        assets = frame(spark, [(pump, "M", 0.0, 0.0, day("2024-12-01")) for pump in listed], **ASSETS.types)
+        job = LiveHealth(str(tmp_path / "out"), assets, logs.incidents, logs.faults, as_of)
+        live = job.catch_up(folders.stream_parquet(spark, str(tmp_path / "in"), TELEMETRY.ddl))
+    expected = [("A", -14, 1.0), ("B", -14, 2.0), ("D", -14, None)]
+    assert_rows(live.select("pump_id", "warranty_days_remaining", "avg_vibration"), expected)
 
 
 def test_live_risk_equals_the_prediction(spark, awkward_dir, feed):
@@ -107,27 +129,37 @@ def test_late_readings_lengthen_and_join_episodes(spark, feed):
         for level in rng.choices([5.0, 5.01, 8.5, None], k=400)
     ]
     episodes = []
-    for pump, time, level in sorted(row for row in readings if (row[2] or 0) > 5):
+    for pump, when, level in sorted(row for row in readings if (row[2] or 0) > 5):
         last = episodes[-1] if episodes else (None,)
-        if last[0] == pump and time - last[2] <= timedelta(hours=24):
-            episodes[-1] = (pump, last[1], time, last[3] + 1, max(last[4], level))
+        if last[0] == pump and when - last[2] <= timedelta(hours=24):
+            episodes[-1] = (pump, last[1], when, last[3] + 1, max(last[4], level))
         else:
-            episodes.append((pump, time, time, 1, level))
+            episodes.append((pump, when, when, 1, level))
     assert_rows(feed(lambda path: VibrationEpisodes(spark, path), thirds(readings + [("A", None, 9.0)])), episodes)
 
 
+def test_one_isolated_reading_writes_one_episode(spark, tmp_path):
+    job, start = VibrationEpisodes(spark, str(tmp_path)), at("2024-01-01")
+    job.initialise()
+    for batch_id, days in enumerate([range(0, 400, 4), [202]]):
+        readings = frame(spark, [("A", start + timedelta(days=n), 9.0) for n in days], **TELEMETRY.types)
+        job.apply(job.prepare(readings), batch_id)
+    assert sorted(spark.read.parquet(path).count() for path in job.table.obsolete_paths()) == [1, 100]
+    assert job.read().count() == 101
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, crashing):
     job = CsvIngest(Fleet(spark, str(tmp_path / "fleet")), TELEMETRY)
 
     def deliver(files):
         folder = write_files(tmp_path / "in", {f"pump_telemetry/{name}": text for name, text in files.items()})
-        return job.catch_up(Delivery(spark, folder).stream_lines(TELEMETRY))
+        return job.catch_up(Delivery(spark, folder).inbox(TELEMETRY))
 
     deliver({"a.csv": "h\nA,,1,,,\nA,,1,,,"})
     # The second line of this file is cut off on purpose.
-    crashing(lambda: deliver({"bad.csv": "h\nB,,1,,,\nB,", "b [1].csv": "h\nC,,2,,,"}))
-    table = deliver({"é/a (resent).csv": "h\nA,,1,,,"}).select("pump_id", "source_file")
-    expected = [("A", "a.csv"), ("A", "a.csv"), ("C", "b [1].csv"), ("A", "é/a (resent).csv")]
+    crashing(lambda: deliver({"bad.csv": "h\nB,,1,,,\nB,", "_b [1].csv": "h\nC,,2,,,"}))
+    table = deliver({"_é/.a (resent).csv": "h\nA,,1,,,"}).select("pump_id", "source_file")
+    expected = [("A", "a.csv"), ("A", "a.csv"), ("C", "_b [1].csv"), ("A", "_é/.a (resent).csv")]
     assert_rows(table, [(pump, f"pump_telemetry/{name}") for pump, name in expected])
     assert tuples(job.quarantine.read().select("file_path", "line_number")) == [("pump_telemetry/bad.csv", 3)]
 
@@ -141,10 +173,10 @@ def assert_equals_fresh_index(index, texts, path):
 
 def test_arriving_reports_are_indexed_once(spark, tmp_path, crashing):
     index = WordIndex(spark, str(tmp_path / "index"))
-    arrivals = [{"a_PUMP_1.txt": "Seal leaks, seal", "e.txt": ""}, {"x/b_INC_2.txt": "noise"}, {"c.txt": "?!"}]
+    arrivals = [{"a_PUMP_1.txt": "Seal leaks, seal", "e.txt": ""}, {"_x/b_INC_2.txt": "hum"}, {".c": "?!", "f": ""}]
 
     def deliver(files):
-        IndexArrivals(index).catch_up_with_folder(write_files(tmp_path / "in", files))
+        WordIndexUpkeep(index).catch_up(folders.Inbox(spark, write_files(tmp_path / "in", files)))
 
     deliver(arrivals[0])
     crashing(lambda: deliver(arrivals[1]))
@@ -156,10 +188,58 @@ def test_a_report_that_is_indexed_already_is_not_added_again(spark, tmp_path):
     texts = {"a.txt": "seal leak", "b.txt": "noise"}
     first = with_ids_from_name(frame(spark, [("a.txt", texts["a.txt"])], file_name="string", content="string"))
     index = WordIndex(spark, str(tmp_path / "index")).build(first)
-    IndexArrivals(index).catch_up_with_folder(write_files(tmp_path / "in", texts))
+    WordIndexUpkeep(index).catch_up(folders.Inbox(spark, write_files(tmp_path / "in", texts)))
     assert_equals_fresh_index(index, texts, tmp_path / "fresh")
 
 
+def test_a_running_job_sees_an_empty_report_that_arrives_later(spark, tmp_path):
+    index, folder = WordIndex(spark, str(tmp_path / "index")), write_files(tmp_path / "in", {})
+    running = WordIndexUpkeep(index).start(folders.Inbox(spark, folder), interval="1 second")
+    try:
+        write_files(tmp_path / "in", {"_empty.txt": ""})
+        deadline = time.monotonic() + 120
+        while index.documents().isEmpty() and time.monotonic() < deadline:
+            running.awaitTermination(1)
+    finally:
+        running.stop()
+    assert_rows(index.documents(), [("_empty.txt", 0, None, None)])
+
+
+def test_one_index_takes_arrivals_and_changes_in_any_order(spark, tmp_path, crashing):
+    index = WordIndex(spark, str(tmp_path / "index"))
+
+    def deliver(number, files, changes):
+        write_table(tmp_path / "changes" / f"{number}.parquet", REPORT_CHANGES, changes)
+        stream = folders.stream_parquet(spark, str(tmp_path / "changes"), REPORT_CHANGES.ddl)
+        WordIndexUpkeep(index).catch_up(folders.Inbox(spark, write_files(tmp_path / "in", files)), stream)
+
+    deliver(0, {"a": "first", "b": "first"}, [(1, "b", None, "PUT", "at once"), (2, "late", None, "PUT", "changed")])
+    crashing(lambda: deliver(1, {"late": "first", "c": "stays"}, [(3, "a", None, "REMOVE"), (4, "d", None, "REMOVE")]))
+    deliver(2, {"d": "first"}, [])
+    assert_equals_fresh_index(index, {"b": "at once", "late": "changed", "c": "stays"}, tmp_path / "fresh")
+
+
+def test_a_vector_index_grows_and_forgets_across_a_crash(spark, tmp_path, feed):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(12, 32))[rng.integers(12, size=620)] + rng.normal(0, 0.3, (620, 32))
+    vectors = [(f"R{n}_PUMP_{n % 40}", point.tolist()) for n, point in enumerate(points[:600])]
+    index = VectorIndex(spark, str(tmp_path / "index"), cell_size=8)
+    feed(lambda path: VectorIndexUpkeep(index), [vectors[:40], vectors[40:500], vectors[500:]], REPORT_VECTORS)
+
+    changes = [(1000 + n, name, None, "REMOVE") for n, (name, _) in enumerate(vectors[:200])]
+    changes += [(n if n < 100 else 2000 + n, name, None, "PUT") for n, (name, _) in enumerate(vectors[:200])]
+    for number, part in enumerate([changes[:250], changes[250:]]):
+        write_table(tmp_path / "changes" / f"{number}.parquet", REPORT_CHANGES, part)
+    stream = folders.stream_parquet(spark, str(tmp_path / "changes"), REPORT_CHANGES.ddl, files_per_batch=1)
+    assert VectorIndexUpkeep(index, "changes-only").catch_up(stream).count() == 500
+
+    asked = [(n, None, f"PUMP_{n}" if n % 2 else None, None, point.tolist()) for n, point in enumerate(points[600:])]
+    requests = frame(spark, asked, **SEARCH_REQUESTS.types)
+    exact = meaning.search(frame(spark, vectors[100:], **REPORT_VECTORS.types), requests)
+    found, true = (set(tuples(hits.select("request_id", "file_name"))) for hits in (index.search_filtered(requests), exact))
+    assert len(found) == 200 and len(found & true) >= 190
+
+
 def test_the_greatest_change_decides_whenever_it_arrives(spark, tmp_path, feed):
     texts = [(name, f"old text of {name}") for name in ("kept", "rewritten", "removed", "back", "blanked")]
     reports = with_ids_from_name(frame(spark, texts, file_name="string", content="string"))
@@ -169,6 +249,6 @@ def test_the_greatest_change_decides_whenever_it_arrives(spark, tmp_path, feed):
         [(4, "removed", None, "PUT", "too late"), (3, "back", None, "PUT", "again"), (9, "never", None, "REMOVE")],
         [(6, "rewritten", None, "PUT", "draft"), (8, "blanked", None, "PUT"), (1, "new_PUMP_4", None, "PUT", "hi")] * 2,
     ]
-    feed(lambda path: IndexChanges(index), parts, REPORT_CHANGES)
+    feed(lambda path: WordIndexUpkeep(index), parts, REPORT_CHANGES)
     final = {"kept": "old text of kept", "rewritten": "final words", "back": "again", "blanked": "", "new_PUMP_4": "hi"}
     assert_equals_fresh_index(index, final, tmp_path / "fresh")

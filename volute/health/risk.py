@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.health.rules import ACTIONABLE_CATEGORIES, STANDARD_POLICY, RiskPolicy
+from volute.health.rules import ACTIONABLE_CATEGORIES, SERIOUS_IMPACTS, STANDARD_POLICY, RiskPolicy
 from volute.health.summary import (
     pumps,
     register_entries,
@@ -29,9 +29,9 @@ def with_score(measures: DataFrame, policy: RiskPolicy = STANDARD_POLICY) -> Dat
     )
 
 
-def assess(measures: DataFrame, policy: RiskPolicy = STANDARD_POLICY) -> DataFrame:
-    """The measures that the policy looks at, with its score, category and recommended action."""
-    scored = with_score(measures.select(*RISK_MEASURES), policy)
+def assess(measures: DataFrame, policy: RiskPolicy = STANDARD_POLICY, keep: Sequence[str] = ()) -> DataFrame:
+    """The measures that the policy looks at and any to ``keep``, with its score, category and recommended action."""
+    scored = with_score(measures.select(*RISK_MEASURES, *keep), policy)
     return scored.withColumn("recommended_action", policy.action.label())
 
 
@@ -92,7 +92,7 @@ def with_model_and_age(events: DataFrame, assets: DataFrame) -> DataFrame:
     return paired.select(*events.columns, "model", "service_age_days")
 
 
-def incidents_of_impact(incidents: DataFrame, impacts: Sequence[str] = ("HIGH", "CRITICAL")) -> DataFrame:
+def incidents_of_impact(incidents: DataFrame, impacts: Sequence[str] = SERIOUS_IMPACTS) -> DataFrame:
     """The incidents whose patient impact is spelled exactly like one of ``impacts``."""
     return incidents.where(F.col("patient_impact").isin(*impacts))
 

@@ -107,3 +107,4 @@ STANDARD_POLICY = RiskPolicy(
 # Risk categories that call for work, and patient impacts from mildest to gravest.
 ACTIONABLE_CATEGORIES = ("HIGH", "MEDIUM")
 PATIENT_IMPACTS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+SERIOUS_IMPACTS = ("HIGH", "CRITICAL")

@@ -1,4 +1,4 @@
-"""Continuous loading of CSV files, and continuous upkeep of the report index."""
+"""Continuous loading of CSV files."""
 
 from pyspark.sql import DataFrame
 
@@ -6,17 +6,14 @@ from volute.ingest.delivery import bad_records
 from volute.ingest.loads import accepted_rows, quarantine, traced_table
 from volute.ingest.records import STRICT, CsvFormat, read_records
 from volute.operators.concurrency import run_together
-from volute.operators.sizes import use_all_cores
-from volute.search.index import WordIndex
 from volute.sources import folders
-from volute.sources.fleet import Fleet, with_ids_from_name
+from volute.sources.fleet import Fleet
 from volute.sources.schemas import TableSchema
-from volute.sources.scratch import checkpoint
 from volute.streaming.job import StreamingJob
 
 
 class CsvIngest(StreamingJob):
-    """Appends each file of ``Delivery.stream_lines`` to a table exactly once.
+    """Appends each file of ``Delivery.inbox`` to a table exactly once.
 
     Bad records go to the table's quarantine and never stop the stream.
     """
@@ -33,7 +30,7 @@ class CsvIngest(StreamingJob):
         self.quarantine.create_if_missing()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = read_records(batch, self.schema, self.csv_format)
+        records = read_records(folders.read_lines(self.inbox.folder, batch), self.schema, self.csv_format)
         writes = [
             lambda: self.quarantine.append(bad_records(records), batch_id),
             lambda: self.table.append(accepted_rows(records, self.schema), batch_id),
@@ -42,49 +39,3 @@ class CsvIngest(StreamingJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-class _IndexUpkeep(StreamingJob):
-    """An index is fed by one stream in its life: either of arrivals or of changes."""
-
-    def __init__(self, index: WordIndex):
-        super().__init__(index.path)
-        self.index = index
-
-    def initialise(self) -> None:
-        self.index.create_if_missing()
-
-    def read(self) -> DataFrame:
-        return self.index.postings()
-
-
-class IndexArrivals(_IndexUpkeep):
-    """Adds a stream of new reports, ``(file_name, content)``, to an index. Names that it holds are skipped."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_ids_from_name(stream.select("file_name", "content"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A file that landed just after the stream had caught up may have been added from the listing.
-        new = batch.join(self.index.documents(), "file_name", "left_anti")
-        # Many small files are read once, and make few large index files.
-        self.index.add(checkpoint(use_all_cores(new)), batch_id)
-
-    def catch_up_with_folder(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """Index the text files that have arrived under ``folder``.
-
-        Files that the stream cannot show, such as empty ones, are added afterwards from a listing.
-        """
-        spark = self.index.spark
-        self.catch_up(folders.stream_documents(spark, folder, files_per_batch))
-        missed = checkpoint(folders.read_documents(spark, folder, known=self.index.documents()))
-        if not missed.isEmpty():
-            self.index.put(self.prepare(missed))
-        return self.read()
-
-
-class IndexChanges(_IndexUpkeep):
-    """Applies a stream of report changes, which may come more than once and in any order."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.apply_changes(batch, batch_id)

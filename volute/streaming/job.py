@@ -5,6 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from volute.operators.projection import stack
+from volute.sources.folders import Inbox
+
 
 class StreamingJob(ABC):
     """Applies a stream to stored tables under ``path``, one batch at a time.
@@ -18,23 +21,38 @@ class StreamingJob(ABC):
 
     def __init__(self, path: str):
         self.path = path
+        self.inbox: Inbox | None = None
+        self._ledger = f"{path}/arrivals"
+
+    def start(self, *sources: DataFrame | Inbox, interval: str | None = None) -> StreamingQuery:
+        """Look for new data every ``interval``, such as ``"1 minute"``; without one, stop when caught up.
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new data every ``interval``, such as ``"1 minute"``; without one, stop when caught up."""
+        Several sources are stacked into one stream, so that the tables still have a single writer. A job that
+        resumes needs the same sources in the same order. One of them may be an ``Inbox``, whose rows name its files.
+        """
         self.initialise()
+        self.inbox = next((source for source in sources if isinstance(source, Inbox)), None)
+        streams = [source.stream(self._ledger) if source is self.inbox else source for source in sources]
+
+        def apply_and_look_again(batch: DataFrame, batch_id: int) -> None:
+            if not batch.isEmpty():
+                self.apply(batch, batch_id)
+            if interval:
+                self.inbox.note_arrivals(self._ledger)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(stack(streams))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/_progress")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(apply_and_look_again if self.inbox else self.apply)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *sources: DataFrame | Inbox) -> DataFrame:
         """Process everything that has arrived so far, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(*sources).awaitTermination()
         return self.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from volute.health.risk import RISK_SENSORS, assess
 from volute.health.rules import STANDARD_POLICY, RiskPolicy
-from volute.health.summary import register_entries, sensor_means, service_records, with_incident_totals
+from volute.health.summary import (
+    register_entries,
+    sensor_means,
+    service_records,
+    with_incident_totals,
+    with_warranty_days,
+)
+from volute.operators.projection import no_rows
 from volute.sources.schemas import SENSORS, TELEMETRY
 from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
@@ -15,46 +22,53 @@ from volute.streaming.job import StreamingJob
 
 
 class _LiveMeans(StreamingJob):
-    """Register entries with their lifetime sensor means. A batch rewrites only the pumps it is about."""
+    """Register entries with their lifetime sensor means. A batch rewrites only the pumps it is about.
+
+    Each start takes up the register as it then is. The means of unlisted pumps are stored too, unseen, for the day
+    that they are listed.
+    """
 
     output_mode = "update"
     sensors = tuple(SENSORS)
 
     def __init__(self, path: str, entries: DataFrame):
         super().__init__(path)
-        self._entries = checkpoint(entries)
-        self._silent = self._finish(
-            self._entries.withColumns({f"avg_{sensor}": F.lit(None).cast("double") for sensor in self.sensors})
-        )
-        self.table = StoredTable(entries.sparkSession, path, self._silent.schema.toDDL(), key=["pump_id"])
+        self._entries = checkpoint(entries.withColumn("listed", F.lit(True)))
+        self._no_means = sensor_means(no_rows(entries.sparkSession, TELEMETRY.ddl), self.sensors)
+        schema = self._rows(self._no_means, "full").schema.toNullable()
+        self.table = StoredTable(entries.sparkSession, path, schema.toDDL(), key=["pump_id"])
 
     def initialise(self) -> None:
-        if not self.table.exists():
-            self.table.replace(self._silent)
+        means = self.table.read().select(*self._no_means.columns).distinct() if self.table.exists() else self._no_means
+        self.table.replace(self._rows(means.dropna(subset="pump_id"), "full"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sensor_means(stream, self.sensors)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves its state only if the whole batch is computed, which a skipped write would not do.
-        means = checkpoint(batch)
-        self.table.upsert(self._finish(self._entries.join(means, "pump_id")), batch_id)
+        self.table.upsert(self._rows(checkpoint(batch), "right"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("listed").drop("listed")
 
-    def _finish(self, measures: DataFrame) -> DataFrame:
-        return measures
+    def _rows(self, means: DataFrame, how: str) -> DataFrame:
+        return self._entries.join(means, "pump_id", how)
 
 
 class LiveHealth(_LiveMeans):
-    """The health summary, kept current as readings arrive. The other tables are taken to stand still."""
+    """The health summary, kept current as readings arrive. The other tables stand still while the job runs."""
 
     def __init__(
         self, path: str, assets: DataFrame, incidents: DataFrame, faults: DataFrame, as_of: date | None = None
     ):
+        self.as_of = as_of
         super().__init__(path, service_records(assets, incidents, faults, as_of))
 
+    def read(self) -> DataFrame:
+        """Without ``as_of``, every pump's warranty is counted from the day of reading."""
+        return with_warranty_days(super().read(), self.as_of)
+
 
 class LiveRisk(_LiveMeans):
     """Every pump's score, category and recommended action, kept current as readings arrive."""
@@ -65,8 +79,8 @@ class LiveRisk(_LiveMeans):
         self.policy = policy
         super().__init__(path, with_incident_totals(register_entries(assets), incidents))
 
-    def _finish(self, measures: DataFrame) -> DataFrame:
-        return assess(measures, self.policy)
+    def _rows(self, means: DataFrame, how: str) -> DataFrame:
+        return assess(super()._rows(means, how), self.policy, keep=["listed"])
 
 
 class LatestReadings(StreamingJob):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from volute.functions.means import TALLY_TYPE, add_tallies, mean_of, tally
 from volute.functions.times import hour_start
 from volute.health.rules import CRITICAL_VIBRATION
+from volute.operators.projection import stack
 from volute.sources.schemas import TELEMETRY
 from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
@@ -53,9 +54,11 @@ class HourlyVibration(StreamingJob):
 class VibrationEpisodes(StreamingJob):
     """Spells of readings above ``threshold``, each at most ``gap`` after the one before.
 
-    One spell is one row, and so one alert. A late reading may lengthen an episode or join two.
+    One spell is one row, and so one alert. A late reading may lengthen an episode or join two. Episodes are
+    stored by their end, so a batch skips all that ended over a gap before it, and writes only those that it touches.
     """
 
+    _KEY = ("pump_id", "ended_at")
     _SCHEMA = "pump_id string, started_at timestamp_ntz, ended_at timestamp_ntz, readings bigint, peak_vibration double"
 
     def __init__(
@@ -68,7 +71,7 @@ class VibrationEpisodes(StreamingJob):
         super().__init__(path)
         self.threshold = threshold
         self.gap = gap
-        self.table = StoredTable(spark, path, self._SCHEMA, key=["pump_id"])
+        self.table = StoredTable(spark, path, f"{self._SCHEMA}, superseded boolean", self._KEY, time="ended_at")
 
     def initialise(self) -> None:
         self.table.create_if_missing()
@@ -88,7 +91,13 @@ class VibrationEpisodes(StreamingJob):
         # a pump with at most one row per slot, however often it reports.
         slot = F.window("started_at", f"{self.gap // timedelta(microseconds=1)} microseconds")
         arrived = checkpoint(_fuse(batch.withColumn("spell", slot)))
-        stored = self.table.read_keys(arrived)
+        first_day = arrived.agg((F.min("started_at") - F.lit(self.gap)).cast("date")).first()[0]
+        if first_day is None:
+            return
+        reaches = arrived.select("pump_id", F.col("started_at") - F.lit(self.gap), F.col("ended_at") + F.lit(self.gap))
+        is_touched = F.expr("pump_id = pump AND ended_at >= earliest AND started_at <= latest")
+        recent = _standing(self.table.read_from(first_day))
+        stored = recent.join(reaches.toDF("pump", "earliest", "latest"), is_touched, "left_semi")
 
         in_order = Window.partitionBy("pump_id").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -97,10 +106,16 @@ class VibrationEpisodes(StreamingJob):
             .withColumn("after_pause", F.col("started_at") > reached + F.lit(self.gap))
             .withColumn("spell", F.count_if("after_pause").over(in_order))
         )
-        self.table.upsert(_fuse(spells), batch_id)
+        episodes = checkpoint(_fuse(spells))
+        superseded = stored.join(episodes, list(self._KEY), "left_anti").withColumn("superseded", F.lit(True))
+        self.table.upsert(stack([episodes, superseded]), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return _standing(self.table.read())
+
+
+def _standing(episodes: DataFrame) -> DataFrame:
+    return episodes.where(F.col("superseded").isNull()).drop("superseded")
 
 
 def _fuse(pieces: DataFrame) -> DataFrame:
