@@ -153,3 +153,12 @@ def test_correlation_is_null_for_a_constant_measure(spark, tmp_path):
     )
     expected = [("avg_vibration", 3, None), ("avg_flow_rate", 3, -1.0), ("total_incidents", 3, None)]
     assert_rows(queries.service_age_correlation(spark, data_dir), expected)
+
+
+def test_the_backtest_scores_on_what_came_before_and_judges_on_the_next_thirty_days(spark, tmp_path):
+    dates = {"A": ["10-30", "10-31", "11-01"], "B": ["10-31", "11-30"], "C": ["12-01"]}
+    incidents = [(f"{pump}{when}", pump, day(f"2024-{when}")) for pump in dates for when in dates[pump]]
+    readings = [("C", at("2024-11-01"), 9.0), ("C", None, 9.0)]
+    assets = [("A",), ("B",), ("C",), ("C",), (None,)]
+    data_dir = write_fleet(tmp_path, assets=assets, incidents=[*incidents, ("undated", "B")], telemetry=readings)
+    assert_rows(queries.risk_rule_backtest(spark, data_dir), [(60, "MEDIUM", 1, 1, 1.0), (25, "LOW", 2, 1, 0.5)])

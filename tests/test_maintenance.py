@@ -3,7 +3,7 @@
 import pytest
 
 from tests.build import at, day, report_rows, write_fleet
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, tuples
 from volute.catalog import QUERIES
 from volute.definitions import definition
 from volute.maintenance import queries
@@ -41,3 +41,85 @@ def test_an_incident_that_is_not_logged_links_nothing(spark, tmp_path):
     incidents = [(f"INC_{number}",) for number in (2, 3, 9, 10)]
     cascades = queries.failure_cascades(spark, write_fleet(tmp_path, incidents=incidents, reports=report_rows(reports)))
     assert_rows(cascades, [*((f"INC_{number}", "INC_10", 3) for number in (2, 9, 10)), ("INC_3", "INC_3", 1)])
+
+
+def test_a_fault_warns_only_of_later_days_and_is_not_judged_before_its_time(spark, tmp_path):
+    raised = {"WARNS": ["01-17", "01-30", "01-30"], "NOISE": ["01-16", "01-31", "02-16"], "NEW": ["02-17", "03-01"]}
+    faults = [("F", "A", code, day(f"2024-{when}")) for code in raised for when in raised[code]]
+    data_dir = write_fleet(tmp_path, incidents=[("I", "A", day("2024-01-31"))], faults=faults)
+    expected = [("WARNS", 2, 0, 2, 1.0, 2.5), ("NOISE", 3, 0, 0, 0.0, 0.0), ("NEW", 2, 2, 0, None, None)]
+    assert_rows(queries.fault_code_precursors(spark, data_dir), expected)
+
+
+def test_only_a_report_s_name_makes_an_incident_reported(spark, tmp_path):
+    impacts = [("INC_1", "HIGH"), ("INC_2", "CRITICAL"), ("INC_2", "CRITICAL"), ("INC_3", "High"), (None, "HIGH")]
+    incidents = [(incident, "A", None, None, impact) for incident, impact in impacts]
+    reports = report_rows({"INC_1": "", "INC_22": "about INC_2", "routine": ""})
+    found = queries.unreported_incidents(spark, write_fleet(tmp_path, incidents=incidents, reports=reports))
+    assert_rows(found, [incidents[1], incidents[4]])
+
+
+def test_warranties_expire_from_today_to_the_ninetieth_day(spark, tmp_path):
+    expiries = {"gone": "2024-11-14", "today": "2024-11-15", "last": "2025-02-13", "later": "2025-02-14"}
+    assets = [(pump, "M", 0.0, 0.0, day(expiry), 1500) for pump, expiry in expiries.items()]
+    assets += [("later", "M", 0.0, 0.0, day("2024-12-01"), 1500), ("young", "M", 0.0, 0.0, day("2024-12-01"), 5)]
+    found = queries.expiring_warranties(spark, write_fleet(tmp_path, assets=assets))
+    assert tuples(found.select("pump_id", "warranty_days_remaining")) == [("today", 0), ("last", 90)]
+
+
+def visit(served, due=""):
+    """A made-up report."""
+    return f"Service Date: {served}\nNew BEARINGS.\nNext Scheduled Maintenance: {due}"
+
+
+def test_priorities_go_by_score_then_by_the_latest_report_s_due_date(spark, tmp_path):
+    ages = {"PUMP_1": 1500, "PUMP_2": 1500, "PUMP_3": 1500, "PUMP_4": 1150, "PUMP_5": 10}
+    reports = {
+        "PUMP_2 a": visit("2024-11-15", "2024-11-16"),
+        "PUMP_2 b": visit("2024-11-15", "2024-12-01"),
+        "PUMP_3 a": visit("2024-01-01", "2024-11-30"),
+        "PUMP_3 not yet": visit("2024-11-16", "2025-06-01"),
+        "PUMP_4 a": visit("2024-01-01", "2024-02-01"),
+    }
+    assets = [(pump, "M", 0.0, 0.0, None, age) for pump, age in ages.items()]
+    found = queries.maintenance_priorities(spark, write_fleet(tmp_path, assets=assets, reports=report_rows(reports)))
+    expected = [(1, "PUMP_3 a", True), (2, "PUMP_2 b", False), (3, None, False), (4, "PUMP_4 a", True)]
+    assert_rows(found.select("position", "latest_report", "due_this_month"), expected)
+
+
+def test_bearing_reports_count_for_180_days_and_only_above_the_limit(spark, tmp_path):
+    reports = {f"PUMP_1 {when}": visit(f"2024-{when}") for when in ("05-18", "05-19", "11-15", "11-16")}
+    reports |= {"PUMP_1 other word": "Service Date: 2024-06-01\noverbearing", "PUMP_2": visit("2024-06-01")}
+    readings = [("PUMP_1", None, 4.01), *(("PUMP_2", None, level) for level in (3.9, 4.2, 3.9))]
+    data_dir = write_fleet(tmp_path, assets=[("PUMP_1",), ("PUMP_2",)] * 2, telemetry=readings, reports=report_rows(reports))
+    assert_rows(queries.vibration_with_reports(spark, data_dir), [("PUMP_1", 4.01, 2, day("2024-11-15"))])
+
+
+def test_parts_count_by_line_report_and_pump(spark, tmp_path):
+    once = "PARTS REPLACED:\n- Seal (Part #: S-1)"
+    reports = {"PUMP_1 a": once + "\n- Seal (Part #: S-1)", "PUMP_1 b": once, "PUMP_7": once, "no pump": once}
+    data_dir = write_fleet(tmp_path, assets=[("PUMP_1", "M"), ("PUMP_1", "N")], reports=report_rows(reports))
+    assert_rows(queries.parts_usage_by_model(spark, data_dir), [("N", "S-1", 3, 2, 1), (None, "S-1", 2, 2, 1)])
+
+
+def test_incidents_count_from_the_day_after_a_service_was_due_to_the_next_visit(spark, tmp_path):
+    reports = {
+        "PUMP_1 a": visit("2024-01-01", "2024-02-01"),
+        "PUMP_1 later date": visit("2024-01-01", "2024-09-01"),
+        "PUMP_1 same day": visit("2024-01-01", "2024-01-01"),
+        "PUMP_1 b": visit("2024-02-11", "2024-03-01"),
+        "PUMP_1 on time": visit("2024-03-01", "2024-11-14"),
+        "PUMP_1 not yet": visit("2024-11-16"),
+    }
+    logged = [("1", "02-01", "HIGH"), ("2", "02-02", "LOW"), ("2", "02-03", "HIGH"), ("3", "02-11", None), ("4", "02-12", "HIGH")]
+    incidents = [(incident, "PUMP_1", day(f"2024-{when}"), None, impact) for incident, when, impact in logged]
+    found = queries.overdue_maintenance(spark, write_fleet(tmp_path, incidents=incidents, reports=report_rows(reports)))
+    expected = [(day("2024-02-01"), day("2024-02-11"), 10, 2, 1), (day("2024-11-14"), None, 1, 0, 0)]
+    assert_rows(found.drop("pump_id", "service_date"), expected)
+
+
+def test_a_running_spell_is_at_risk_for_as_long_as_it_has_lasted(spark, tmp_path):
+    days = [("A", 1), ("A", 1), ("A", 4), ("A", 14), ("B", 11), (None, 21), ("unlisted", 1), ("unlisted", 21)]
+    incidents = [("I", pump, day(f"2024-01-{number:02}")) for pump, number in days]
+    found = queries.reliability_curves(spark, write_fleet(tmp_path, assets=[("A", "M"), ("B", "M")], incidents=incidents))
+    assert_rows(found, [("M", 3, 4, 1, 0.75), ("M", 10, 2, 1, 0.375), (None, 20, 1, 1, 0.0)])

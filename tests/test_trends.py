@@ -1,5 +1,7 @@
 """Readings over time: the edges of every window, and the error of the estimates."""
 
+from datetime import timedelta
+
 from tests import accuracy
 from tests.build import at, day, write_fleet
 from tests.compare import assert_rows, tuples
@@ -35,6 +37,23 @@ def test_a_rise_of_exactly_the_limit_alerts(spark, tmp_path):
     assert_rows(alerts.where("reading_date = '2024-02-01'"), [("A", day("2024-02-01"), 3.68, 3.2, 0.15)])
 
 
+def test_an_outage_that_is_still_going_on_is_an_open_spell(spark, tmp_path):
+    def on(days):
+        return at("2024-01-01") + timedelta(days=days)
+
+    days = {"daily": [0, 1, 2, 3, 6, 7, 11, 12], "weekly": [0, 7, 14, 21, 28], "once": [2], "unlisted": [30]}
+    found = queries.sensor_outages(spark, write_fleet(tmp_path, telemetry=[(p, on(n)) for p in days for n in days[p]]))
+    expected = [("daily", on(7), on(11), 4.0, 1.0), ("daily", on(12), None, 18.0, 1.0), ("once", on(2), None, 28.0, None)]
+    assert_rows(found, expected)
+
+
+def test_an_anomaly_is_measured_against_its_own_pump(spark, tmp_path):
+    readings = [("A", None, level, 45.0) for level in (1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 20.0, 20.0, None)]
+    readings += [("B", None, level) for level in (19.0, 20.0, 21.0)] + [(None, None, 99.0), ("A", None, None, 0.0)]
+    found = queries.sensor_anomalies(spark, write_fleet(tmp_path, telemetry=readings))
+    assert_rows(found, [("A", None, "vibration", 20.0, 3.5, 0.6745 * 16.5 / 1.5)] * 2)
+
+
 def test_percentiles_are_close_in_rank(spark, sample_dir, awkward_dir):
     for data_dir in (sample_dir, awkward_dir):
         assert accuracy.worst_rank_error(queries.sensor_percentiles_approx(spark, data_dir), data_dir) <= 0.002

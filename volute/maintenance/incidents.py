@@ -74,19 +74,28 @@ def preceding_faults(incidents: DataFrame, faults: DataFrame, days: int = 30) ->
 def precursors(incidents: DataFrame, faults: DataFrame, days: int = 14) -> DataFrame:
     """Per fault code: on how many pump-days it was raised, and how often an incident followed in ``days``.
 
+    An incident on the fault's own day does not count: the fault came too late to warn, or was its result. Faults
+    so recent that the logs end within their ``days`` are ``times_unfinished``, and are left out of the share.
     ``lift`` compares that share with the share over all codes; codes well above 1 are real warnings.
     """
+    last_day = F.greatest(incidents.agg(F.max("incident_date")).scalar(), faults.agg(F.max("fault_date")).scalar())
     raised = faults.select("pump_id", F.col("fault_date").alias("day"), "fault_code").dropna().distinct()
-    run_up = F.explode(F.sequence(F.date_sub("incident_date", days), "incident_date")).alias("day")
+    run_up = F.explode(F.sequence(F.date_sub("incident_date", days), F.date_sub("incident_date", 1))).alias("day")
     run_up_days = incidents.dropna(subset=_PUMP_DAY).select("pump_id", run_up)
-    codes = (
+    codes = checkpoint(
         with_flag(raised, "followed", run_up_days, "pump_id", "day")
+        .withColumn("finished", F.date_add("day", days) <= last_day)
         .groupBy("fault_code")
-        .agg(F.count("*").alias("times_raised"), F.count_if("followed").alias("times_followed"))
+        .agg(
+            F.count("*").alias("times_raised"),
+            F.count_if(~F.col("finished")).alias("times_unfinished"),
+            F.count_if(F.col("finished") & F.col("followed")).alias("times_followed"),
+        )
     )
-    codes = checkpoint(codes.withColumn("incident_share", F.col("times_followed") / F.col("times_raised")))
-    overall = codes.agg(F.sum("times_followed") / F.sum("times_raised")).scalar()
-    return codes.withColumn("lift", F.try_divide("incident_share", overall))
+    judged = F.col("times_raised") - F.col("times_unfinished")
+    overall = codes.agg(F.try_divide(F.sum("times_followed"), F.sum(judged))).scalar()
+    shares = codes.withColumn("incident_share", F.try_divide("times_followed", judged))
+    return shares.withColumn("lift", F.try_divide("incident_share", overall))
 
 
 def readings_around(incidents: DataFrame, telemetry: DataFrame, days: int = 7) -> DataFrame:

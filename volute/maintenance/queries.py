@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.health.risk import incidents_of_impact, risk_per_pump
-from volute.maintenance import incidents, planning
+from volute.maintenance import incidents, planning, reliability
 from volute.sources.fleet import REPORTING_DATE, Fleet, of_pump
 
 
@@ -89,3 +89,15 @@ def parts_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spare parts that each model uses up, for planning stock."""
     fleet = Fleet(spark, data_dir)
     return planning.parts_usage(fleet.reports, fleet.assets)
+
+
+def overdue_maintenance(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Scheduled services that came late or not at all, and the incidents that happened meanwhile."""
+    fleet = Fleet(spark, data_dir)
+    return reliability.overdue_visits(fleet.reports, fleet.incidents, as_of)
+
+
+def reliability_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's chance of running a number of days after one incident without another."""
+    fleet = Fleet(spark, data_dir)
+    return reliability.survival_curves(fleet.incidents, fleet.assets)

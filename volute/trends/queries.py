@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from volute.health.risk import risk_per_pump, with_model_and_age
 from volute.sources.fleet import Fleet, publish
-from volute.trends import estimates, readings
+from volute.trends import anomalies, estimates, readings
 
 
 def recent_telemetry(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
@@ -40,6 +40,11 @@ def sensor_outages(spark: SparkSession, data_dir: str, days: int = 3) -> DataFra
     return readings.outages(Fleet(spark, data_dir).telemetry, days)
 
 
+def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of any sensor that lie far outside what is normal for their own pump."""
+    return anomalies.anomalies(Fleet(spark, data_dir).telemetry)
+
+
 def sensor_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's normal range for every sensor, to hold the fixed alarm limits against."""
     fleet = Fleet(spark, data_dir)

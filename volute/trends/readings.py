@@ -70,20 +70,21 @@ def outages(telemetry: DataFrame, min_days: int = 3, factor: int = 3) -> DataFra
     """Pauses in a pump's readings of over ``min_days`` that are also over ``factor`` times its usual pause.
 
     The usual pause is the median time from one reporting day's last reading to the next one's first, so
-    a pump that only reports weekly is not flagged for that.
+    a pump that only reports weekly is not flagged for that. One with a single reporting day has no usual pause.
+    A pause that is still going on has no ``resumed_at``, and is measured up to the table's newest reading.
     """
     days = (
         telemetry.dropna(subset=["pump_id", "reading_ts"])
         .groupBy("pump_id", F.col("reading_ts").cast("date"))
-        .agg(F.min("reading_ts").alias("resumed_at"), F.max("reading_ts").alias("last_of_day"))
+        .agg(F.min("reading_ts").alias("first_of_day"), F.max("reading_ts").alias("silent_since"))
     )
-    pump = Window.partitionBy("pump_id")
+    pump, newest = Window.partitionBy("pump_id"), _window_start(telemetry, timedelta(0))
     return (
-        days.withColumn("silent_since", F.lag("last_of_day").over(pump.orderBy("resumed_at")))
-        .withColumn("silent_days", days_between(F.col("silent_since"), F.col("resumed_at")))
-        .withColumn("usual_days", F.median("silent_days").over(pump))
+        days.withColumn("resumed_at", F.lead("first_of_day").over(pump.orderBy("silent_since")))
+        .withColumn("silent_days", days_between(F.col("silent_since"), F.coalesce("resumed_at", newest)))
+        .withColumn("usual_days", F.median(F.when(F.col("resumed_at").isNotNull(), F.col("silent_days"))).over(pump))
         .where(F.col("silent_days") > min_days)
-        .where(F.round(F.col("silent_days") - factor * F.col("usual_days"), 9) > 0)
+        .where(F.round(F.col("silent_days") - factor * F.zeroifnull("usual_days"), 9) > 0)
         .select("pump_id", "silent_since", "resumed_at", "silent_days", "usual_days")
     )
 
