@@ -6,10 +6,12 @@ import pytest
 
 from tests.build import executed_plan, settings
 from tests.compare import assert_matches_sql
+from volute.audits.keys import broken_keys
 from volute.catalog import QUERIES
 from volute.definitions import definition
 from volute.search.index import postings_of
 from volute.sources.fleet import Fleet
+from volute.sources.schemas import TELEMETRY
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "200"}
 
@@ -46,10 +48,21 @@ def test_filters_reach_the_scan(spark, awkward_dir, name, options, table, pushed
 
 def test_reports_are_taken_apart_and_indexed_without_a_shuffle(spark, awkward_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        results = [QUERIES[name](spark, awkward_dir) for name in ("report_fields", "report_sections", "report_parts")]
+        names = "report_fields", "report_sections", "report_parts", "retirement_recommendations"
+        results = [QUERIES[name](spark, awkward_dir) for name in names]
         for result in [*results, postings_of(Fleet(spark, awkward_dir).reports)]:
             assert not re.search("Exchange|Python", executed_plan(result))
 
 
 def test_a_filter_on_extracted_values_does_not_repeat_the_extraction(spark, awkward_dir):
     assert executed_plan(QUERIES["reports_mentioning"](spark, awkward_dir)).count("lower(") == 1
+
+
+def test_whole_rows_are_shuffled_only_for_offending_keys(spark, awkward_dir):
+    plan = executed_plan(broken_keys(Fleet(spark, awkward_dir).telemetry, TELEMETRY))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
+def test_postings_that_no_filter_admits_are_dropped_before_the_shuffle(spark, awkward_dir):
+    plan = executed_plan(QUERIES["search_filtered"](spark, awkward_dir))
+    assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*BroadcastHashJoin.*LeftSemi.*only_pump_id", plan)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.build import at, day, write_fleet
 from tests.compare import assert_rows, tuples
 from volute.metrics import model, queries
+from volute.metrics.requests import answer_requests
 from volute.metrics.slicing import fact_rows, measure
 from volute.sources.fleet import Fleet
 
@@ -74,3 +75,27 @@ def test_fact_rows_are_neither_lost_nor_multiplied(fleet):
 def test_components_come_with_most_faults_first(spark, sample_dir):
     counts = [row.fault_count for row in queries.faults_by_component(spark, sample_dir).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_a_fault_that_was_sent_twice_is_no_repeat_failure(spark, tmp_path):
+    faults = [("1", "A", "F"), ("1", "A", "F"), ("2", "B", "F"), ("3", "B", "G"), ("4", None, "F"), ("5", None, "F")]
+    codes = [("F", None, "MOTOR"), ("F", None, "SEAL"), ("G", None, "SEAL")]
+    data_dir = write_fleet(tmp_path, assets=[("A", "M"), ("B", "M")], fault_codes=codes, faults=faults)
+    assert_rows(queries.component_failure_patterns(spark, data_dir), [("M", "SEAL", 4, 2, 1), (None, "SEAL", 2, 0, 0)])
+
+
+def test_equal_means_rank_by_id_and_unlisted_pumps_take_no_place(spark, tmp_path):
+    levels = {"B": [4.9, 5.2, 4.9], "A": [5.0, None], "silent": [None], "unlisted": [9.0]}
+    assets = [("A", "M", 0.0, 0.0, None, age) for age in (7, None, 3)] + [("B",), ("silent",)]
+    readings = [(pump, None, level) for pump in levels for level in levels[pump]]
+    found = queries.top_vibration_pumps(spark, write_fleet(tmp_path, assets=assets, telemetry=readings))
+    assert_rows(found, [(1, "A", 5.0, 5.0, 7), (2, "B", 5.0, 5.2, None)])
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    ['"by": "incident_type"', '"filters": {"component": "SEAL"}', '"filters": {"model": {"~": "M"}}', '"sort": "model"'],
+)
+def test_a_request_that_makes_no_sense_is_refused_by_name(fleet, wrong):
+    with pytest.raises(ValueError, match="'mine'"):
+        answer_requests(fleet, f'{{"mine": {{"metrics": ["avg_vibration"], {wrong}}}}}')

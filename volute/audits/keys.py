@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.operators.projection import stack
+from volute.operators.sizes import counted_for_join
 from volute.sources.schemas import TableSchema
 
 
@@ -25,12 +26,14 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def broken_keys(rows: DataFrame, table: TableSchema) -> DataFrame:
     """Key values that repeat or hold a null. ``distinct_rows`` is 1 for copies and more for a conflict."""
-    versions = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    keys = versions.groupBy(*table.key).agg(
-        F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
     has_null = F.array_contains(F.array(*(F.col(column).isNull() for column in table.key)), True)
-    return keys.where((F.col("row_count") > 1) | has_null).select(
+    key = F.struct(*table.key).alias("whole_key")
+    # Only the key columns of the whole table are shuffled. Whole rows are compared for the offenders alone.
+    offenders = rows.groupBy(*table.key).count().where((F.col("count") > 1) | has_null).select(key)
+    offending = rows.select("*", key).join(counted_for_join(offenders), "whole_key", "left_semi")
+    versions = offending.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    keys = versions.groupBy(*table.key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return keys.select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key[0]).alias("key_value"),
         (F.col(table.time) if table.time else F.lit(None)).cast("timestamp_ntz").alias("key_ts"),

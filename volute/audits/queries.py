@@ -1,9 +1,12 @@
 """Ready-made audits of the fleet tables in ``data_dir``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.audits import keys, reports
+from volute.operators.concurrency import run_together
 from volute.operators.projection import stack
 from volute.sources.fleet import Fleet
 from volute.sources.schemas import CSV_TABLES, REPORTS
@@ -13,7 +16,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the six tables, to confirm that a load is complete."""
     fleet = Fleet(spark, data_dir)
     tables = {table.name: fleet.read(table) for table in CSV_TABLES}
-    return keys.row_counts({**tables, REPORTS.name: fleet.reports})
+    return keys.row_counts({**tables, REPORTS.name: fleet.report_texts})
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared keys that are repeated or null, telling plain copies from conflicting rows."""
     fleet = Fleet(spark, data_dir)
-    return stack(keys.broken_keys(fleet.read(table), table) for table in CSV_TABLES)
+    return stack(run_together(spark, [partial(keys.broken_keys, fleet.read(table), table) for table in CSV_TABLES]))
 
 
 def report_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Ready-made slices of the metrics of the fleet in ``data_dir``."""
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.health.rules import STANDARD_POLICY
 from volute.metrics import breakdowns, model
+from volute.metrics.requests import answer_requests
 from volute.metrics.slicing import Filters, fact_rows, measure
-from volute.sources import schemas
+from volute.sources import filesystem, schemas
 from volute.sources.fleet import Fleet
 
 SENSOR_METRICS = (
@@ -75,6 +77,15 @@ def fleet_metrics(
     return measure(Fleet(spark, data_dir), metrics, by, filters)
 
 
+def metric_requests(spark: SparkSession, data_dir: str, requests: str | None = None) -> DataFrame:
+    """Answer the metric requests in the file ``requests``, by default four standard ones."""
+    if requests is None:
+        text = files("volute.metrics").joinpath("standard_requests.json").read_text(encoding="utf-8")
+    else:
+        text = filesystem.read_text(spark, requests)
+    return answer_requests(Fleet(spark, data_dir), text)
+
+
 def telemetry_fact_rows(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = READING_FIELDS, where: Column | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.literals import UNSIGNED_NUMBER, leading_value
@@ -153,23 +153,15 @@ def recommendations_about(reports: DataFrame, phrase: str) -> DataFrame:
     """The recommendations that hold the phrase, each with its line number in the report."""
     # Cut at the headings, a report's first piece is what precedes them and each other starts with a body.
     cut = F.split(layout.report_text(), layout.heading_line(layout.RECOMMENDATIONS))
-    pieces = reports.select("file_name", "pump_id", F.posexplode(cut).alias("index", "piece")).select(
+    lengths = F.transform("pieces", lambda piece: F.regexp_count(piece, F.lit("\n")) + 1)
+    measured = evaluate_once(evaluate_once(reports, pieces=cut), lengths=lengths)
+    bodies = measured.select("*", F.posexplode("pieces").alias("index", "piece")).where(F.col("index") > 0)
+    heading_line = F.aggregate(F.slice("lengths", 1, F.col("index")), F.lit(0), lambda total, lines: total + lines)
+    return bodies.select("*", F.inline(_lines_with(F.regexp_extract("piece", layout.BODY, 0), phrase))).select(
         "file_name",
+        (heading_line + F.col("offset")).alias("line_number"),
         "pump_id",
-        "index",
-        (F.regexp_count("piece", F.lit("\n")) + 1).alias("lines"),
-        F.when(F.col("index") > 0, _lines_with(F.regexp_extract("piece", layout.BODY, 0), phrase)).alias("hits"),
-    )
-    earlier = Window.partitionBy("file_name").orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        pieces.withColumn("heading_line", F.sum("lines").over(earlier))
-        .select("file_name", "pump_id", "heading_line", F.inline("hits"))
-        .select(
-            "file_name",
-            (F.col("heading_line") + F.col("offset")).cast("int").alias("line_number"),
-            "pump_id",
-            F.trim("line").alias("recommendation"),
-        )
+        F.trim("line").alias("recommendation"),
     )
 
 
