@@ -5,10 +5,12 @@ import pytest
 from tests.build import at, report_rows, write_files, write_fleet, write_table
 from tests.compare import assert_rows, tuples
 from volute.cli import main
+from volute.ingest.loads import load_reports
 from volute.plans.setup import score_delivery
 from volute.search.index import WordIndex
+from volute.search.vector_index import VectorIndex
 from volute.sources.fleet import Fleet
-from volute.sources.schemas import TELEMETRY
+from volute.sources.schemas import REPORT_CHANGES, REPORT_VECTORS, TELEMETRY
 
 DELIVERY = {
     "asset_master/a.csv": "h\nPUMP_1,M,0,0,2025-01-31,1500\nPUMP_2,M,0,0,,10\n",
@@ -70,15 +72,60 @@ def test_streams_run_from_the_command_line(folders, run, tmp_path):
     assert tuples(episodes) == [("PUMP_1", at("2024-12-01"), at("2024-12-01"), 1, 6.5)]
 
 
-def test_a_rebuild_replaces_the_indexes_that_searches_use(run, tmp_path):
-    for word in ("old", "new"):
+def test_searches_use_a_stored_index_only_while_it_is_current(spark, run, tmp_path):
+    def export(word):
         vector = [1.0] * 32
-        tables = {"vectors": [(word, vector)], "requests": [(1, "old new", None, None, vector)]}
-        fleet = write_fleet(tmp_path, reports=report_rows({word: word}), **tables)
-        run("index", "--vectors", "--fleet", fleet)
-    write_fleet(tmp_path, requests=tables["requests"])
-    for search in ("search_ranked", "search_semantic_approx"):
-        assert tuples(run("query", search, "--fleet", fleet).select("file_name")) == [("new",)]
+        tables = {"vectors": [(word, vector)], "requests": [(1, "old newer", None, None, vector)]}
+        return Fleet(spark, write_fleet(tmp_path, reports=report_rows({word: word}), **tables))
+
+    fleet = export("old")
+    run("index", "--vectors", "--fleet", fleet.folder)
+    assert (WordIndex.of(fleet).path, VectorIndex.of(fleet).path) == (fleet.index_path, fleet.vector_index_path)
+    export("newer")
+    for search in ("search_ranked", "search_semantic_approx", "search_index"):
+        assert tuples(run("query", search, "--fleet", fleet.folder).select("file_name")) == [("newer",)]
+    assert WordIndex.of(fleet).path == fleet.index_path
+
+
+def test_a_refresh_moves_tables_views_and_index_and_can_be_repeated(spark, folders, run, tmp_path):
+    fleet = Fleet(spark, str(tmp_path / "fleet"))
+    run("setup", "--delivery", folders[0], "--reports", folders[1], "--fleet", fleet.folder)
+    files = {
+        "asset_master/new.csv": "h\nPUMP_3,M,0,0,,1000\n",
+        "pump_telemetry/fix.csv": "h\nPUMP_1,2024-12-01 10:00:00,3,45,,\n",
+        "fault_history/new.csv": "h\nF_1,PUMP_2,FC,,\n",
+    }
+    changes = [(1, "R_PUMP_1_INC_1.txt", None, "REMOVE"), (2, "PUMP_2.txt", None, "PUT", "It leaks")]
+    write_table(tmp_path / "changes.parquet", REPORT_CHANGES, changes)
+    inputs = "--delivery", write_files(tmp_path / "in", files), "--changes", str(tmp_path / "changes.parquet")
+    for before in ((95, 25, None), (70, 25, 40)):
+        moved = run("refresh", "--fleet", fleet.folder, *inputs)
+        after = [("PUMP_1", 70, 0, 0), ("PUMP_2", 25, 1, 1), ("PUMP_3", 40, 0, 0)]
+        columns = "pump_id", "failure_risk_score", "total_faults", "report_count", "previous_score"
+        assert_rows(moved.select(*columns), [(*row, score) for row, score in zip(after, before)])
+    assert spark.table("failure_risk_prediction").count() == 3
+    index = WordIndex.of(fleet)
+    assert index.path == fleet.index_path and index.documents().count() == fleet.report_texts.count() == 2
+
+    load_reports(write_files(tmp_path / "reloaded", {"only.txt": "leak"}), fleet)
+    found = run("query", "reports_on_topic", "--fleet", fleet.folder, "--text", "leak")
+    assert tuples(found.select("file_name")) == [("only.txt",)]
+
+
+def test_metric_requests_are_read_from_a_file(run, tmp_path):
+    fleet = write_fleet(tmp_path, assets=[("A", "M", 1.5), ("B", "M", 9.0), ("C", None, 2.0), ("D", "N")])
+    (tmp_path / "asks.json").write_text('{"south": {"metrics": ["pumps"], "by": "model", "filters": {"latitude": {"<": 5}}}}')
+    found = run("query", "metric_requests", "--fleet", fleet, "--requests", str(tmp_path / "asks.json"))
+    assert_rows(found, [("south", "M", "pumps", 1.0), ("south", None, "pumps", 1.0)])
+
+
+def test_the_indexes_are_kept_current_from_the_command_line(folders, run, tmp_path):
+    vector = [1.0] * 32
+    write_table(tmp_path / "changes" / "a.parquet", REPORT_CHANGES, [(1, "empty.txt", None, "REMOVE")])
+    write_table(tmp_path / "vectors" / "a.parquet", REPORT_VECTORS, [(name, vector) for name in REPORTS])
+    common = "--changes", str(tmp_path / "changes"), "--fleet", str(tmp_path / "fleet")
+    for command in (["follow-reports", "--reports", folders[1]], ["follow-vectors", "--vectors", f"{tmp_path}/vectors"]):
+        assert tuples(run(*command, *common).select("file_name")) == [("R_PUMP_1_INC_1.txt",)]
 
 
 def test_a_delivery_is_scored_in_one_run(spark, folders, tmp_path):

@@ -11,15 +11,18 @@ from volute.catalog import QUERIES
 from volute.ingest import loads
 from volute.ingest.delivery import Delivery, validate
 from volute.ingest.records import LENIENT, STRICT
+from volute.operators.projection import no_rows
+from volute.plans.refresh import refresh_fleet
 from volute.plans.setup import publish_views, set_up_fleet
 from volute.search.index import WordIndex
-from volute.search.meaning import VectorIndex
+from volute.search.vector_index import VectorIndex
 from volute.session import build_session
 from volute.sources.fleet import Fleet
-from volute.sources.folders import stream_parquet
-from volute.sources.schemas import CSV_TABLES, TELEMETRY
+from volute.sources.folders import Inbox, stream_parquet
+from volute.sources.schemas import CSV_TABLES, REPORT_CHANGES, REPORT_VECTORS, TELEMETRY, TableSchema
 from volute.sources.tables import StoredTable
 from volute.streaming.files import CsvIngest
+from volute.streaming.indexes import VectorIndexUpkeep, WordIndexUpkeep
 from volute.streaming.job import StreamingJob
 from volute.streaming.pumps import LatestReadings, LiveHealth, LiveRisk
 from volute.streaming.vibration import HourlyVibration, VibrationEpisodes
@@ -43,6 +46,7 @@ QUERY_OPTIONS = {
     "days": int,
     "by": lambda names: [name for name in names.split(",") if name],
     "model_dir": str,
+    "requests": str,
 }
 
 
@@ -63,27 +67,56 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loads.merge_table(Delivery(spark, args.delivery), Fleet(spark, args.fleet), TABLES[args.table]).refused
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    changes = no_rows(spark, REPORT_CHANGES.ddl)
+    if args.changes:
+        changes = spark.read.schema(REPORT_CHANGES.ddl).parquet(args.changes)
+    return refresh_fleet(spark, args.fleet, args.delivery, changes)
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     fleet = Fleet(spark, args.fleet)
     if args.vectors:
-        VectorIndex(spark, fleet.vector_index_path).build(fleet.report_vectors)
-    return WordIndex(spark, fleet.index_path).build(fleet.reports).documents()
+        VectorIndex(spark, fleet.vector_index_path).rebuild(fleet)
+    return WordIndex(spark, fleet.index_path).rebuild(fleet).documents()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table = TABLES[args.table]
-    lines = Delivery(spark, args.delivery).stream_lines(table, args.files_per_batch)
-    return _run_stream(CsvIngest(Fleet(spark, args.fleet), table), lines, args)
+    inbox = Delivery(spark, args.delivery).inbox(table, args.files_per_batch)
+    return _run_stream(CsvIngest(Fleet(spark, args.fleet), table), [inbox], args)
+
+
+def _follow_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    fleet = Fleet(spark, args.fleet)
+    index = WordIndex(spark, fleet.index_path)
+    if fleet.reports_state() and not index.exists():
+        index.rebuild(fleet)
+    inbox = Inbox(spark, args.reports, files_per_batch=args.files_per_batch)
+    _run_stream(WordIndexUpkeep(index), [inbox, _parquet_stream(spark, args.changes, REPORT_CHANGES, args)], args)
+    return index.documents()
+
+
+def _follow_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    fleet = Fleet(spark, args.fleet)
+    index = VectorIndex(spark, fleet.vector_index_path)
+    if fleet.state_of(REPORT_VECTORS) and not index.exists():
+        index.rebuild(fleet)
+    folders = {args.vectors: REPORT_VECTORS, args.changes: REPORT_CHANGES}
+    return _run_stream(VectorIndexUpkeep(index), [_parquet_stream(spark, *item, args) for item in folders.items()], args)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    readings = stream_parquet(spark, args.readings, TELEMETRY.ddl, args.files_per_batch)
     job = LIVE_TABLES[args.name](Fleet(spark, args.fleet), f"{args.fleet}/live_{args.name}")
-    return _run_stream(job, readings, args)
+    return _run_stream(job, [_parquet_stream(spark, args.readings, TELEMETRY, args)], args)
+
+
+def _parquet_stream(spark: SparkSession, folder: str, table: TableSchema, args: argparse.Namespace) -> DataFrame:
+    return stream_parquet(spark, folder, table.ddl, args.files_per_batch)
 
 
-def _run_stream(job: StreamingJob, stream: DataFrame, args: argparse.Namespace) -> DataFrame:
-    job.start(stream, args.interval).awaitTermination()
+def _run_stream(job: StreamingJob, sources: Sequence[DataFrame | Inbox], args: argparse.Namespace) -> DataFrame:
+    job.start(*sources, interval=args.interval).awaitTermination()
     return job.read()
 
 
@@ -106,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="show the ready-made queries")
 
     def command(run, description: str, *folders: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__.lstrip("_"), help=description)
+        options = commands.add_parser(run.__name__.lstrip("_").replace("_", "-"), help=description)
         options.set_defaults(run=run)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
@@ -121,13 +154,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--lenient", action="store_true", help="read the forgiving format")
     merge = command(_merge, "upsert into one table and show what was refused", "delivery", "fleet")
     merge.add_argument("table", choices=TABLES)
+    refresh = command(_refresh, "merge a delivery into all tables and show how risks moved", "delivery", "fleet")
+    refresh.add_argument("--changes", metavar="FOLDER", help="Parquet files of report changes to apply as well")
     index = command(_index, "rebuild the word index over the reports", "fleet")
     index.add_argument("--vectors", action="store_true", help="and the index over their vectors")
     follow = command(_follow, "append CSV files to a table as they arrive", "delivery", "fleet")
     follow.add_argument("table", choices=TABLES)
     live = command(_live, "keep a table current from arriving Parquet files of readings", "readings", "fleet")
     live.add_argument("name", choices=LIVE_TABLES)
-    for streaming in (follow, live):
+    reports = command(_follow_reports, "keep the word index current", "reports", "changes", "fleet")
+    vectors = command(_follow_vectors, "keep the vector index current", "vectors", "changes", "fleet")
+    for streaming in (follow, live, reports, vectors):
         streaming.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
         streaming.add_argument("--files-per-batch", type=int)
     query = command(_query, "run a ready-made query", "fleet")

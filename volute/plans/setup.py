@@ -29,7 +29,7 @@ def set_up_fleet(
 
     def load_and_index_reports() -> None:
         load_reports(report_folder, fleet)
-        WordIndex(spark, fleet.index_path).build(fleet.reports)
+        WordIndex(spark, fleet.index_path).rebuild(fleet)
 
     table_loads = [partial(load_table, delivery, fleet, table) for table in CSV_TABLES]
     run_together(spark, [load_and_index_reports, *table_loads])
