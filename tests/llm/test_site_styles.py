@@ -21,7 +21,10 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><script>if (a<b)
 ANONYMOUS = """<div>Home | About | Contact us</div><div><h1>{title}</h1>{body}<div>Tell a friend about this</div></div>
 <div>{advert}</div><div><p>{legal}</p></div>"""
 TABULAR = """<table><tr><td>The site<tr><td class=x1><ul><li><a href=/{number}>{other}</a></ul>
-<td class=q7><h1>{title}</h1>{body}<td class=z>{advert}</table><div class=k><div><p>Reader {number} agrees.</div></div>"""
+<td class=q7><h1>{title}</h1>{body}<td class=z>{advert}</table>
+<div class=k><div><p>Reader {number} agrees.</div></div>"""
+NESTED = """<div class=w><div class=t><h1>{title}</h1></div><div class=b>{body}<div class=q>{advert}</div></div>
+<div class=r><h3>Opinions</h3><div class=u><p>{other}</div><div class=u><p>Reader {number} agrees.</div></div></div>"""
 
 
 def pages_of(spark, rows):
@@ -52,7 +55,8 @@ def assert_articles(spark, rows, **options):
 
 def test_the_style_tree_alone_finds_the_article(spark, monkeypatch):
     monkeypatch.setattr(site_styles, "MAX_BROADCAST_KEYS", 0)
-    rows = site("a.example.com", ANONYMOUS, 12) + site("b.example.com", TABULAR, 12)
+    templates = {"a.example.com": ANONYMOUS, "b.example.com": TABULAR, "c.example.com": NESTED}
+    rows = [row for host, template in templates.items() for row in site(host, template, 12)]
     assert_articles(spark, rows + rows[:1] * 30, trust_markup=False)
 
 
@@ -60,6 +64,14 @@ def test_markup_covers_comments_and_hosts_with_one_page(spark):
     assert_articles(spark, site("a.example.com", SEMANTIC, 9) + site("b.example.com", SEMANTIC, 1))
 
 
+def test_a_part_that_only_a_few_near_copies_have_is_not_taken_for_the_template(spark):
+    rows = site("a.example.com", SEMANTIC, 60)
+    for number, (page_id, url, page, article) in enumerate(rows[:5]):
+        quoting = page.replace('<div class="ad-slot">', '<blockquote><p>Quoted</blockquote><div class="ad-slot">')
+        rows[number] = page_id, url, quoting, f"{article}\nQuoted"
+    assert_articles(spark, rows)
+
+
 def test_odd_pages(spark):
     long = prose(1, 60_000)
     rows = [

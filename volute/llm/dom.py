@@ -21,9 +21,12 @@ _ENDS_ITS_LIKE["tr"] = {"tr", "td", "th"}
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "pagination popup promo recommended related replies share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# As in "has-sidebar", these make such a word describe the element's surroundings.
+_STATE_WORDS = {"has", "with", "without"}
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)|({_RAW})(?=[\s>]).*?(?:</\1\s*>|\Z)|[!?][^>]*>?"""
@@ -103,7 +106,9 @@ class Page:
         self._push(tag, self._numbers[key])
 
     def _is_furniture(self, tag: str, words: set[str]) -> bool:
-        signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
+        signs = {tag} & _FURNITURE
+        if tag not in HEADINGS and not words & _STATE_WORDS:
+            signs |= words & _FURNITURE_WORDS
         if self._open_tags["article"] or self._open_tags["main"] or words & _ARTICLE_WORDS:
             signs.discard("header")
         return bool(signs)

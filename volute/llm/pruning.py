@@ -1,4 +1,8 @@
-"""Which branches of a page layout hold the article, given the importance of each node in its site's style tree."""
+"""Which branches of a page layout hold the article, given what its site's style tree says about each node."""
+
+import math
+from collections import Counter
+from dataclasses import dataclass
 
 from volute.llm.dom import PROSE
 
@@ -9,70 +13,111 @@ _ATTENUATION = 0.9
 _CONTAINER_CUT, _PROSE_CUT = 0.75, 0.25
 
 
-def article_nodes(nodes: list[dict]) -> list[bool]:
-    """For each node, whether its text is kept.
+@dataclass(frozen=True)
+class RatedNode:
+    """A node of a layout. ``chars`` is the mean length of its own text, and ``content`` that text's importance.
 
-    A node has its ``parent``, ``tag`` and ``label``; and from the site, the mean ``chars`` and the ``content``
-    importance of its own text, its number of ``styles`` and their ``presentation`` importance.
+    ``styles`` is the number of arrangements of its children, and ``presentation`` their importance.
     """
-    mass = [node["content"] * node["chars"] for node in nodes]
-    main = max(range(len(nodes)), key=mass.__getitem__)
-    if not mass[main]:
+
+    parent: int
+    tag: str
+    label: str
+    chars: float
+    content: float
+    styles: int
+    presentation: float
+
+    @classmethod
+    def of(cls, row: dict, site_pages: int) -> "RatedNode":
+        content = importance(row["text_repeats"], site_pages) * row["plain_share"]
+        presentation = importance(row["style_repeats"], site_pages)
+        return cls(row["parent"], row["tag"], row["label"], row["chars"], content, row["styles"], presentation)
+
+    @property
+    def mass(self) -> float:
+        return self.chars * self.content
+
+
+def importance(repeats: float, pages: int) -> float:
+    """Entropy to the base of the site's pages, from the mean logarithm of how many pages share a value.
+
+    It is 1 if they all differ, and tends to 0 if they are all alike. One unseen page is assumed to differ, so that
+    a few pages prove less than many. Rounding keeps the order of additions from deciding a tie.
+    """
+    return round(1 - repeats / math.log(pages) * (1 - 1 / pages), 12) if pages > 1 else 1.0
+
+
+def article_nodes(nodes: list[RatedNode]) -> list[bool]:
+    """For each node, whether its text is kept. Parents come before their children."""
+    main = max(range(len(nodes)), key=lambda number: nodes[number].mass)
+    standard = nodes[main].content
+    if not nodes[main].mass:
         return [False] * len(nodes)
-    standard = nodes[main]["content"]
-    headlines = [n for n, node in enumerate(nodes) if node["tag"] == "h1" and node["content"] >= _PROSE_CUT * standard]
+    headlines = [n for n, node in enumerate(nodes) if node.tag == "h1" and node.content >= _PROSE_CUT * standard]
     to_main = _ancestry(nodes, main)
     to_headline = max((_ancestry(nodes, n) for n in headlines), key=lambda line: len({*line} & {*to_main}), default=[])
-    root, spine, peaks = _article_root(nodes, mass, to_main, to_headline), {*to_main, *to_headline}, _peaks(nodes)
+    root, spine = _article_root(nodes, to_main, to_headline), {*to_main, *to_headline}
+    peaks, lists = _peaks(nodes), _record_lists(nodes, {nodes[number].label for number in to_main})
 
     kept = [False] * len(nodes)
     for number, node in enumerate(nodes):
-        cut = standard * (_PROSE_CUT if node["tag"] in PROSE else _CONTAINER_CUT)
-        kept[number] = number == root or (kept[node["parent"]] and (number in spine or peaks[number] >= cut))
-    return [is_kept and node["content"] > 0 for is_kept, node in zip(kept, nodes)]
+        is_prose = node.tag in PROSE or (node.parent, node.label) == (nodes[main].parent, nodes[main].label)
+        matters = peaks[number] >= standard * (_PROSE_CUT if is_prose else _CONTAINER_CUT) and number not in lists
+        kept[number] = number == root or (kept[node.parent] and (number in spine or matters))
+    return [is_kept and node.content > 0 for is_kept, node in zip(kept, nodes)]
 
 
-def _peaks(nodes: list[dict]) -> list[float]:
+def _peaks(nodes: list[RatedNode]) -> list[float]:
     """The highest composite importance in each branch. It blends a node's presentation with what lies in it."""
-    chars = [node["chars"] for node in nodes]
-    weighted = [node["content"] * node["chars"] for node in nodes]
-    peaks = [node["content"] for node in nodes]
+    chars, mass = [node.chars for node in nodes], [node.mass for node in nodes]
+    peaks = [node.content for node in nodes]
     for number in range(len(nodes) - 1, 0, -1):
-        node, parent = nodes[number], nodes[number]["parent"]
-        if weighted[number]:
-            inherited = _ATTENUATION ** node["styles"] if node["styles"] > 1 else 1
-            composite = (1 - inherited) * node["presentation"] + inherited * weighted[number] / chars[number]
+        node = nodes[number]
+        if mass[number]:
+            inherited = _ATTENUATION**node.styles if node.styles > 1 else 1
+            composite = (1 - inherited) * node.presentation + inherited * mass[number] / chars[number]
             peaks[number] = max(peaks[number], composite)
-            weighted[parent] += composite * chars[number]
-        chars[parent] += chars[number]
-        peaks[parent] = max(peaks[parent], peaks[number])
+            mass[node.parent] += composite * chars[number]
+        chars[node.parent] += chars[number]
+        peaks[node.parent] = max(peaks[node.parent], peaks[number])
     return peaks
 
 
-def _article_root(nodes: list[dict], mass: list[float], to_main: list[int], to_headline: list[int]) -> int:
+def _record_lists(nodes: list[RatedNode], article_labels: set[str]) -> set[int]:
+    """Containers of a changing number of like boxes in a style foreign to the article: comments and teasers."""
+    is_box = [node.tag in ("div", "article") and node.label not in article_labels for node in nodes]
+    boxes = Counter((node.parent, node.label) for node, counts in zip(nodes, is_box) if counts)
+    return {
+        parent
+        for (parent, _), count in boxes.items()
+        if nodes[parent].tag not in PROSE
+        and nodes[parent].label not in article_labels
+        and (count > 1 or nodes[parent].styles > 2)
+    }
+
+
+def _article_root(nodes: list[RatedNode], to_main: list[int], to_headline: list[int]) -> int:
     """The smallest branch with the headline, the main text and most of the important text.
 
-    A branch that has a sibling of the same style with important text is only a section, so its parent is taken.
+    Where a sibling of the same named style has such text too, both are only sections, and their parent is taken.
     """
-    totals = list(mass)
-    sections: dict[tuple[int, str], int] = {}
+    mass, sections = [node.mass for node in nodes], Counter()
     for number in range(len(nodes) - 1, 0, -1):
-        style = nodes[number]["parent"], nodes[number]["label"]
-        totals[style[0]] += totals[number]
-        sections[style] = sections.get(style, 0) + (totals[number] > 0)
+        mass[nodes[number].parent] += mass[number]
+        sections[nodes[number].parent, nodes[number].label] += mass[number] > 0
     above_headline = set(to_headline or to_main)
     for number in to_main[:-1]:
         node = nodes[number]
-        is_whole = node["tag"] == "article" or (
-            2 * totals[number] >= totals[0] and sections[node["parent"], node["label"]] == 1
-        )
-        if number in above_headline and is_whole and (node["tag"] == "td" or node["tag"] not in PROSE):
+        is_section = sections[node.parent, node.label] > 1 and (number == to_main[0] or node.label not in ("div", "td"))
+        is_whole = node.tag == "article" or (2 * mass[number] >= mass[0] and not is_section)
+        if number in above_headline and is_whole and (node.tag == "td" or node.tag not in PROSE):
             return number
     return 0
 
 
-def _ancestry(nodes: list[dict], number: int) -> list[int]:
+def _ancestry(nodes: list[RatedNode], number: int) -> list[int]:
     line = [number]
     while line[-1]:
-        line.append(nodes[line[-1]]["parent"])
+        line.append(nodes[line[-1]].parent)
     return line

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from volute.llm.batches import text_slices
 from volute.llm.dom import HEADINGS, Page
-from volute.llm.pruning import article_nodes
+from volute.llm.pruning import RatedNode, article_nodes
 from volute.llm.tables import MAX_BROADCAST_KEYS, field_of, stored, whole_text
 from volute.operators.joins import lookup
 
@@ -56,7 +56,7 @@ def main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
 
 def _style_tree(nodes: DataFrame) -> DataFrame:
-    """Each node of each site, with the figures that ``article_nodes`` needs."""
+    """Each node of each site, with how much its styles and texts repeat from page to page."""
     styles = nodes.groupBy("path", "style").agg(
         F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain_chars")
     )
@@ -69,38 +69,26 @@ def _style_tree(nodes: DataFrame) -> DataFrame:
     )
     texts = nodes.select("path", F.explode("texts").alias("text")).groupBy("path", "text").agg(F.count("*").alias("n"))
     tree = presented.join(texts.groupBy("path").agg(_mean_log_count().alias("text_repeats")), "path", "left")
-    content = F.coalesce(_importance("text_repeats") * F.col("plain_share"), F.lit(0.0))
-    return tree.select(
-        "path", "chars", "styles", _importance("style_repeats").alias("presentation"), content.alias("content")
-    )
+    return tree.fillna(0, ["text_repeats", "plain_share"])
 
 
 def _mean_log_count() -> Column:
     return F.sum(F.col("n") * F.log("n")) / F.sum("n")
 
 
-def _importance(repeats: str) -> Column:
-    """Entropy to the base of the node's pages: 1 if they all differ, and towards 0 if they are all alike.
-
-    One unseen page is assumed to differ, so that a few pages prove less than many. Rounding keeps the order of
-    additions from deciding a tie.
-    """
-    alike = F.coalesce(F.try_divide(repeats, F.log("pages")), F.lit(0.0))
-    return F.round(1 - alike * (1 - 1 / F.col("pages")), 12)
-
-
 def _cuts(nodes: DataFrame, tree: DataFrame) -> DataFrame:
     """``(layout, kept)``, with a flag for each node of the layout."""
     rated = lookup(nodes.select("layout", "number", "path", "parent", "tag", "label").distinct(), tree, "path")
-    node = F.struct("number", "parent", "tag", "label", "chars", "styles", "presentation", "content")
+    node = F.struct("number", "parent", "tag", "label", *tree.columns[1:])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [article_nodes(layout.as_py()) for layout in batch["nodes"]]
+            layouts = (layout.as_py() for layout in batch["nodes"])
+            kept = [article_nodes([RatedNode.of(row, rows[0]["pages"]) for row in rows]) for rows in layouts]
             yield pa.record_batch({"layout": batch["layout"], "kept": pa.array(kept, pa.list_(pa.bool_()))})
 
-    layouts = rated.groupBy("layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    return layouts.mapInArrow(decide, "layout long, kept array<boolean>")
+    by_layout = rated.groupBy("layout").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+    return by_layout.mapInArrow(decide, "layout long, kept array<boolean>")
 
 
 def _outlines(sources: DataFrame, trust_markup: bool) -> DataFrame:
@@ -149,8 +137,8 @@ class _SitePage:
         for node, path, own in zip(self.nodes, self.paths, texts):
             chars = sum(map(len, own))
             plain_chars = chars if node.tag in HEADINGS else max(chars - node.link_chars, 0)
-            style = _hash("\n".join(node.children))
-            nodes.append((path, node.parent, node.tag, node.label, style, sorted({*map(_hash, own)}), chars, plain_chars))
+            style, hashes = _hash("\n".join(node.children)), sorted({*map(_hash, own)})
+            nodes.append((path, node.parent, node.tag, node.label, style, hashes, chars, plain_chars))
         return {"layout": self.layout, "wording": _hash("\n".join(map("\n".join, texts))), "nodes": nodes}
 
     def _furniture(self) -> list[bool]:
