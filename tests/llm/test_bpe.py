@@ -52,7 +52,8 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, vocabu
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, tokenizer):
     broken = ids_of(tokenizer, "😀")[:1] + [50256, 64]
-    rows = spark.createDataFrame([(1, None), (2, [64, None, -1, 99_999, 65]), (3, broken)], "doc_id int, ids array<int>")
+    id_lists = [(1, None), (2, [64, None, -1, 99_999, 65]), (3, broken)]
+    rows = spark.createDataFrame(id_lists, "doc_id int, ids array<int>")
     expected = [(1, ""), (2, "ab"), (3, tokenizer.decode(broken, skip_special_tokens=False))]
     assert_rows(bpe.decode(rows, vocabulary), expected)
 
@@ -69,7 +70,8 @@ def test_a_vocabulary_that_changes_its_text_is_refused(spark):
 def test_round_trip_digests(spark, sample_dir, sample_docs, tokenizer):
     def digests(text):
         ids = ids_of(tokenizer, text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     expected = [(doc_id, *digests(text)) for doc_id, text in tuples(sample_docs.select("doc_id", "text"))]
     assert_rows(bpe_round_trip(spark, sample_dir), expected)

@@ -62,8 +62,9 @@ def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeyp
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    alone = [(vector, 1) for vector in unusable] * 2 + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1)]
-    alike = [(50, [1.0, 2.0], 1), (50, [1.0, 2.0], 1), (51, [1.0, 2.0], 1), (52, [1e-40, 2e-40], 1), (53, [1e38, 2e38], 1)]
+    alone = [(vector, 1) for vector in unusable] * 2 + [([1.0, 2.0], None)] * 2
+    alone += [([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1)]
+    alike = [(n, [1.0, 2.0], 1) for n in (50, 50, 51)] + [(52, [1e-40, 2e-40], 1), (53, [1e38, 2e38], 1)]
     long = [(60, [1.0] * 5_000, 1), (61, [2.0] * 5_000, 1)]
     rows = [(n, *row) for n, row in enumerate(alone)] + alike + long + [(None, [1.0, 2.0], 1)]
     expected = [(n, 0, n, True) for n in [*range(len(alone)), None]] + [(n, 3, 50, n == 50) for n in range(50, 54)]

@@ -35,8 +35,8 @@ def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, cla
 
 
 def test_a_prediction_without_the_wording_of_a_notice_is_not_confirmed(spark, classifier):
-    docs = documents(spark, [(1, "reserved rights all vorbehalten rechte alle réservés droits tous reservados derechos")])
-    (row,) = classifier.scan(docs).collect()
+    jumbled = "reserved rights all vorbehalten rechte alle réservés droits tous reservados derechos"
+    (row,) = classifier.scan(documents(spark, [(1, jumbled)])).collect()
     assert row.family == UNKNOWN and [(f.family, f.confirmed) for f in row.findings] == [("proprietary", False)]
 
 

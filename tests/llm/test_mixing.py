@@ -36,10 +36,10 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, shares):
     chosen = [row for row in rows if row.selected]
     assert len(rows) == sum(sizes.values()) and all(row.release <= row.slot < row.deadline for row in rows)
     assert [(row.slot, row.source) for row in chosen] == list(enumerate(earliest_deadline_first(shares, sizes)))
-    served = Counter()
+    served, period = Counter(), sum(shares.values())
     for slots, row in enumerate(chosen, 1):
         served[row.source] += 1
-        assert all(abs(served[name] - Fraction(share * slots, sum(shares.values()))) < 1 for name, share in shares.items())
+        assert all(abs(served[name] - Fraction(share * slots, period)) < 1 for name, share in shares.items())
 
 
 def test_the_mixture_is_in_slot_order_on_any_partitioning_and_needs_no_python(spark):

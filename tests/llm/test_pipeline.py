@@ -8,7 +8,8 @@ from tests.llm.test_bpe import ids_of
 from volute.llm.queries import read_table
 from volute.llm.tables import stored
 
-COLUMNS = {"doc_id": "bigint", "text": "string", "source": "string", "n_chars": "bigint", "kept": "string", "slot": "date"}
+CLASHING = {"kept": "string", "slot": "date", "label": "string", "ids": "double"}
+COLUMNS = {"doc_id": "bigint", "text": "string", "source": "string", "n_chars": "bigint", **CLASHING}
 
 
 def write_corpus(folder, rows, labels):

@@ -34,7 +34,8 @@ def test_an_interaction_of_a_word_and_metadata_is_learned_where_a_linear_model_f
     rng, rows = random.Random(1), []
     for doc_id in range(900):
         word, section = rng.randrange(2), rng.randrange(2)
-        rows.append((doc_id, f"{prose(doc_id, 6)} {['cheap', 'proof'][word]}", ["shop", "science"][section], word ^ section))
+        text = f"{prose(doc_id, 6)} {['cheap', 'proof'][word]}"
+        rows.append((doc_id, text, ["shop", "science"][section], word ^ section))
     docs = frame(spark, rows, doc_id="bigint", text="string", section="string", label="bigint")
 
     def accuracy(rank):

@@ -14,14 +14,15 @@ from volute.operators.joins import lookup
 
 def rare_postings(sets: DataFrame, percent: int) -> DataFrame:
     """``(shingle, doc_id, size, reach)`` for each shingle that could be the first one a set shares with a match."""
-    members = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").cast("long").alias("size")
+    members = sets.select("doc_id", size, F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
     ordered = lookup(members, shared, "shingle", "inner").groupBy("doc_id", "size").agg(rarest_first.alias("shared"))
 
     least_overlap = F.ceil(F.col("size") * percent / 100)
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int"))
-    postings = ordered.select("doc_id", "size", F.size("shared").alias("n"), F.posexplode(prefix).alias("at", "shingle"))
+    postings = ordered.withColumn("n", F.size("shared")).select("*", F.posexplode(prefix).alias("at", "shingle"))
     reach = F.floor((F.col("n") - F.col("at")).cast("long") * (100 + percent) / percent) - F.col("size")
     return postings.select("shingle", "doc_id", "size", reach.alias("reach"))
 

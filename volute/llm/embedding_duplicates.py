@@ -69,7 +69,8 @@ def embedding_classes(
 
 def _is_usable() -> Column:
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+    has_direction = is_finite & F.exists("embedding", lambda x: x != 0)
+    return F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction
 
 
 def _scaled(embeddings: pa.Array) -> np.ndarray:
@@ -108,7 +109,8 @@ def _cores(hashed: DataFrame, hashing: LatticeHash, min_cosine: float, tile: int
     full = stored(visits.groupBy(*_CELL).count().where(F.col("count") > tile), "crowds")
     if full.isEmpty():
         return no_rows(hashed.sparkSession, _LINKS)
-    fullest = lookup(visits, full, _CELL, "inner").groupBy("original").agg(F.max(F.struct("count", *_CELL)).alias("crowd"))
+    crowd = F.max(F.struct("count", *_CELL)).alias("crowd")
+    fullest = lookup(visits, full, _CELL, "inner").groupBy("original").agg(crowd)
     members = fullest.join(hashed, "original").withColumn("embedding", F.col("embedding").cast("array<double>"))
     members = evaluate_once(members, length=F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x)))
     units = F.transform("embedding", lambda x: x / F.col("length")).alias("unit")
@@ -121,7 +123,8 @@ def _cores(hashed: DataFrame, hashing: LatticeHash, min_cosine: float, tile: int
     inside = lookup(members, centres, "crowd").where(_dot("unit", "centre") > least)
     inside = stored(inside.select("original", "copies", "crowd"), "cores")
     totals = inside.groupBy("crowd").agg(F.sum("copies").alias("vectors"), F.min("original").alias("root"))
-    return lookup(inside, totals, "crowd").select("original", (F.col("vectors") - F.col("copies")).alias("links"), "root")
+    links = (F.col("vectors") - F.col("copies")).alias("links")
+    return lookup(inside, totals, "crowd").select("original", links, "root")
 
 
 def _dot(left: str, right: str) -> Column:
@@ -137,17 +140,18 @@ def _tiles(marked: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
     visits = _visits(marked, hashing, "core")
     shares = visits.groupBy(*_CELL, "core").agg(F.count("*").alias("visitors"), F.count_if("home").alias("residents"))
     largest = F.max(F.when(F.col("core").isNotNull(), F.struct("visitors", "residents", "core"))).alias("inner")
-    cells = shares.groupBy(*_CELL).agg(F.sum("visitors").alias("visitors"), F.sum("residents").alias("residents"), largest)
+    cells = shares.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in ("visitors", "residents")), largest)
     inner_visitors, inner_residents = F.zeroifnull("inner.visitors"), F.zeroifnull("inner.residents")
     visitors, residents, home = F.col("visitors"), F.col("residents"), F.col("home")
     cells = cells.where((visitors > F.greatest(inner_visitors, F.lit(1))) & (residents > 0))
 
     is_inner = F.coalesce(F.col("core") == F.col("inner.core"), F.lit(False))
     places = F.concat(
-        _places(0, ~is_inner, home, F.ceil((visitors - inner_visitors) / tile), F.ceil(residents / tile)),
-        _places(1, is_inner, home & ~is_inner, F.ceil(inner_visitors / tile), F.ceil((residents - inner_residents) / tile)),
+        _places(0, ~is_inner, home, (visitors - inner_visitors) / tile, residents / tile),
+        _places(1, is_inner, home & ~is_inner, inner_visitors / tile, (residents - inner_residents) / tile),
     )
-    filled = lookup(visits, cells, _CELL, "inner").join(marked.select("original", "copies", "embedding", "cells"), "original")
+    payloads = marked.select("original", "copies", "embedding", "cells")
+    filled = lookup(visits, cells, _CELL, "inner").join(payloads, "original")
     earlier = F.slice("cells", 1, (F.col("table") * (1 + hashing.probes)).cast("int")).alias("earlier")
     member = F.struct("original", "copies", F.coalesce("core", "original"), "visits", "resides", "embedding", earlier)
     tiles = filled.select("*", F.inline(places)).groupBy(*_CELL, "grid", "tile")
@@ -156,13 +160,18 @@ def _tiles(marked: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
 
 def _places(grid: int, visits: Column, resides: Column, rows: Column, columns: Column) -> Column:
     """A vector's tiles in a grid: it visits every tile of its row, and resides in every tile of its column."""
+    rows, columns = F.ceil(rows), F.ceil(columns)
     row, column = F.pmod(F.xxhash64("original"), rows), F.pmod(F.xxhash64("original"), columns)
     across = F.when(visits, F.sequence(row * columns, (row + 1) * columns - 1)).otherwise(F.array())
     down = F.when(resides, F.sequence(column, rows * columns - 1, columns)).otherwise(F.array())
 
     def place(tile: Column) -> Column:
-        roles = {"visits": visits & (F.floor(tile / columns) == row), "resides": resides & (tile % columns == column)}
-        return F.struct(F.lit(grid).alias("grid"), tile.alias("tile"), *(role.alias(name) for name, role in roles.items()))
+        return F.struct(
+            F.lit(grid).alias("grid"),
+            tile.alias("tile"),
+            (visits & (F.floor(tile / columns) == row)).alias("visits"),
+            (resides & (tile % columns == column)).alias("resides"),
+        )
 
     return F.transform(F.when(rows * columns > 0, F.array_union(across, down)).otherwise(F.array()), place)
 

@@ -186,14 +186,15 @@ def _examples(wordings: DataFrame, background: DataFrame) -> DataFrame:
         F.floor(F.col("variant") / 2).alias("number"),
     )
     rows = garbled.union(background.select(F.lit(0), "context", "number"))
-    return rows.select("label", _grams(F.col("words")).alias("grams"), (F.col("number") % _FOLDS == 0).alias("held_out"))
+    held_out = (F.col("number") % _FOLDS == 0).alias("held_out")
+    return rows.select("label", _grams(F.col("words")).alias("grams"), held_out)
 
 
 def _calibration(unseen: DataFrame) -> tuple[float, float]:
     """The factor for all logits, and the addition to that of the unknown class, with the least log loss."""
     grid = [{"sharpness": 1.25**step, "doubt": doubt / 2} for step in range(-3, 5) for doubt in range(-4, 5)]
     tried = unseen.select("*", F.inline(constant(grid, "array<struct<sharpness double, doubt double>>")))
-    adjusted = F.transform("logits", lambda x, at: x * F.col("sharpness") + F.when(at == 0, F.col("doubt")).otherwise(0))
+    adjusted = F.transform("logits", lambda x, at: x * F.col("sharpness") + (at == 0).cast("int") * F.col("doubt"))
     tried = evaluate_once(tried, adjusted=adjusted)
     loss = _log_sum_exp(F.col("adjusted")) - F.get("adjusted", "label")
     losses = tried.groupBy("sharpness", "doubt").agg(F.round(F.avg(loss), 9).alias("loss"))

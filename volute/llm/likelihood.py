@@ -71,8 +71,10 @@ class LatticeModel:
         """
         rows = self._scored_without_rare_words(docs, self._commonest(common_words))
         # A first entry without a word carries the document's own figures; the others are its rare words.
-        entries = rows.select("*", F.posexplode(F.array_prepend("rare", F.lit(None).cast("string"))).alias("at", "word"))
+        words = F.array_prepend("rare", F.lit(None).cast("string"))
+        entries = rows.select("*", F.posexplode(words).alias("at", "word"))
         own = F.struct("n_tokens", "n_known", "log_counts", "score")
+        # No word starts with a space, so this key matches nothing and spreads the first entries over all tasks.
         spread_word = F.coalesce("word", F.concat(F.lit(" "), F.col("digest").cast("string"))).alias("word")
         entries = entries.select("doc_id", "digest", spread_word, F.when(F.col("at") == 0, own).alias("own"))
         totals = lookup(entries, self.word_counts, "word").groupBy("doc_id", "digest").agg(

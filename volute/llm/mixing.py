@@ -83,7 +83,13 @@ def mix(
 
 
 def _placed(
-    docs: DataFrame, row: Column, shares: DataFrame, n_slots: int | None, size: Column | None, block_size: int, seed: int
+    docs: DataFrame,
+    row: Column,
+    shares: DataFrame,
+    n_slots: int | None,
+    size: Column | None,
+    block_size: int,
+    seed: int,
 ) -> DataFrame:
     units = F.lit(1) if size is None else F.greatest(size, F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")

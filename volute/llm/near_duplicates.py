@@ -56,10 +56,9 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), forest:
 
     classes = lookup(signed.select("doc_id", "n_shingles", "n_rows"), copies, "doc_id")
     classes = classes.withColumn("original", F.coalesce("original", "doc_id"))
-    component = F.coalesce("root", "original")
-    return lookup(classes, roots.toDF("original", "root"), "original").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "n_rows"
-    )
+    classes, component = lookup(classes, roots.toDF("original", "root"), "original"), F.coalesce("root", "original")
+    kept = component.eqNullSafe(F.col("doc_id"))
+    return classes.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), forest: Forest = Forest()) -> DataFrame:
@@ -71,7 +70,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), fores
     if repeated.isEmpty():
         return untouched
     versions = docs.join(broadcast_if_few(repeated), "doc_id", "left_semi").groupBy("doc_id")
-    return untouched.unionByName(versions.agg(F.max_by(F.struct("*"), F.md5(whole_text())).alias("row")).select("row.*"))
+    chosen = versions.agg(F.max_by(F.struct("*"), F.md5(whole_text())).alias("row"))
+    return untouched.unionByName(chosen.select("row.*"))
 
 
 def _versions(docs: DataFrame) -> DataFrame:

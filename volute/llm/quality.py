@@ -48,7 +48,8 @@ class QualityClassifier:
         """
         usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
         usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = bounded_sample(usable.groupBy("doc_id").agg(F.avg("label").alias("label")), "doc_id", max_training_rows)
+        by_id = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
+        chosen = bounded_sample(by_id, "doc_id", max_training_rows)
         inputs = docs.select("doc_id", whole_text().alias("text"), _metadata_hashes(docs, metadata).alias("metadata"))
         examples = stored(_examples(inputs.join(broadcast_if_few(stored(chosen, "labels")), "doc_id")), "examples")
 
