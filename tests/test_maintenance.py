@@ -91,7 +91,8 @@ def test_bearing_reports_count_for_180_days_and_only_above_the_limit(spark, tmp_
     reports = {f"PUMP_1 {when}": visit(f"2024-{when}") for when in ("05-18", "05-19", "11-15", "11-16")}
     reports |= {"PUMP_1 other word": "Service Date: 2024-06-01\noverbearing", "PUMP_2": visit("2024-06-01")}
     readings = [("PUMP_1", None, 4.01), *(("PUMP_2", None, level) for level in (3.9, 4.2, 3.9))]
-    data_dir = write_fleet(tmp_path, assets=[("PUMP_1",), ("PUMP_2",)] * 2, telemetry=readings, reports=report_rows(reports))
+    assets = [("PUMP_1",), ("PUMP_2",)] * 2
+    data_dir = write_fleet(tmp_path, assets=assets, telemetry=readings, reports=report_rows(reports))
     assert_rows(queries.vibration_with_reports(spark, data_dir), [("PUMP_1", 4.01, 2, day("2024-11-15"))])
 
 
@@ -111,7 +112,8 @@ def test_incidents_count_from_the_day_after_a_service_was_due_to_the_next_visit(
         "PUMP_1 on time": visit("2024-03-01", "2024-11-14"),
         "PUMP_1 not yet": visit("2024-11-16"),
     }
-    logged = [("1", "02-01", "HIGH"), ("2", "02-02", "LOW"), ("2", "02-03", "HIGH"), ("3", "02-11", None), ("4", "02-12", "HIGH")]
+    logged = [("1", "02-01", "HIGH"), ("2", "02-02", "LOW"), ("2", "02-03", "HIGH")]
+    logged += [("3", "02-11", None), ("4", "02-12", "HIGH")]
     incidents = [(incident, "PUMP_1", day(f"2024-{when}"), None, impact) for incident, when, impact in logged]
     found = queries.overdue_maintenance(spark, write_fleet(tmp_path, incidents=incidents, reports=report_rows(reports)))
     expected = [(day("2024-02-01"), day("2024-02-11"), 10, 2, 1), (day("2024-11-14"), None, 1, 0, 0)]
@@ -121,5 +123,6 @@ def test_incidents_count_from_the_day_after_a_service_was_due_to_the_next_visit(
 def test_a_running_spell_is_at_risk_for_as_long_as_it_has_lasted(spark, tmp_path):
     days = [("A", 1), ("A", 1), ("A", 4), ("A", 14), ("B", 11), (None, 21), ("unlisted", 1), ("unlisted", 21)]
     incidents = [("I", pump, day(f"2024-01-{number:02}")) for pump, number in days]
-    found = queries.reliability_curves(spark, write_fleet(tmp_path, assets=[("A", "M"), ("B", "M")], incidents=incidents))
+    data_dir = write_fleet(tmp_path, assets=[("A", "M"), ("B", "M")], incidents=incidents)
+    found = queries.reliability_curves(spark, data_dir)
     assert_rows(found, [("M", 3, 4, 1, 0.75), ("M", 10, 2, 1, 0.375), (None, 20, 1, 1, 0.0)])

@@ -94,7 +94,7 @@ def test_equal_means_rank_by_id_and_unlisted_pumps_take_no_place(spark, tmp_path
 
 @pytest.mark.parametrize(
     "wrong",
-    ['"by": "incident_type"', '"filters": {"component": "SEAL"}', '"filters": {"model": {"~": "M"}}', '"sort": "model"'],
+    ['"by": "incident_type"', '"filters": {"component": "SEAL"}', '"filters": {"model": {"~": "M"}}', '"top": 3'],
 )
 def test_a_request_that_makes_no_sense_is_refused_by_name(fleet, wrong):
     with pytest.raises(ValueError, match="'mine'"):

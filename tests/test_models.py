@@ -51,7 +51,8 @@ def test_the_kind_of_failure_is_foreseen(spark, data_root):
 
 
 def test_with_nothing_to_learn_from_the_commonest_earlier_type_is_predicted(spark, tmp_path):
-    incidents = [("I", "unlisted", day("2024-10-31"), "LEAK"), *[("J", "A", CUTOFF, "FIRE"), ("K", "A", None, "FIRE")] * 2]
+    incidents = [("I", "unlisted", day("2024-10-31"), "LEAK")]
+    incidents += [("J", "A", CUTOFF, "FIRE"), ("K", "A", None, "FIRE")] * 2
     data_dir = write_fleet(tmp_path, assets=[("A",), ("A",), (None,)], incidents=incidents)
     assert_rows(queries.failure_type_prediction(spark, data_dir), [("A", "LEAK")])
 

@@ -98,7 +98,8 @@ def test_typed_text_finds_the_same_trouble_in_other_words_with_a_stored_model(sp
     troubles = {"PUMP_1": "seal leak gland drip puddle", "PUMP_2": "bearing noise rumble grease", "PUMP_3": "hot motor"}
     texts = {f"{pump} {n}": words for pump, words in troubles.items() for n in range(5)}
     texts |= {"PUMP_9 wet": "a puddle under the gland", "PUMP_9 loud": "a rumble", "PUMP_9 blank": "?!"}
-    data_dir = write_fleet(tmp_path, reports=report_rows(texts), requests=[(1, "Seal leaks", "PUMP_9"), (2, "?!"), (3,)])
+    requests = [(1, "Seal leaks", "PUMP_9"), (2, "?!"), (3,)]
+    data_dir = write_fleet(tmp_path, reports=report_rows(texts), requests=requests)
     options = {"model_dir": str(tmp_path / "model")}
     found = queries.search_semantic_from_text(spark, data_dir, **options)
     assert_rows(found.drop("similarity"), [(1, 1, "PUMP_9 wet"), (1, 2, "PUMP_9 loud")])

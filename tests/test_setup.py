@@ -114,7 +114,8 @@ def test_a_refresh_moves_tables_views_and_index_and_can_be_repeated(spark, folde
 
 def test_metric_requests_are_read_from_a_file(run, tmp_path):
     fleet = write_fleet(tmp_path, assets=[("A", "M", 1.5), ("B", "M", 9.0), ("C", None, 2.0), ("D", "N")])
-    (tmp_path / "asks.json").write_text('{"south": {"metrics": ["pumps"], "by": "model", "filters": {"latitude": {"<": 5}}}}')
+    asks = '{"south": {"metrics": ["pumps"], "by": "model", "filters": {"latitude": {"<": 5}}}}'
+    (tmp_path / "asks.json").write_text(asks)
     found = run("query", "metric_requests", "--fleet", fleet, "--requests", str(tmp_path / "asks.json"))
     assert_rows(found, [("south", "M", "pumps", 1.0), ("south", None, "pumps", 1.0)])
 
@@ -124,8 +125,9 @@ def test_the_indexes_are_kept_current_from_the_command_line(folders, run, tmp_pa
     write_table(tmp_path / "changes" / "a.parquet", REPORT_CHANGES, [(1, "empty.txt", None, "REMOVE")])
     write_table(tmp_path / "vectors" / "a.parquet", REPORT_VECTORS, [(name, vector) for name in REPORTS])
     common = "--changes", str(tmp_path / "changes"), "--fleet", str(tmp_path / "fleet")
-    for command in (["follow-reports", "--reports", folders[1]], ["follow-vectors", "--vectors", f"{tmp_path}/vectors"]):
-        assert tuples(run(*command, *common).select("file_name")) == [("R_PUMP_1_INC_1.txt",)]
+    for kind, folder in {"reports": folders[1], "vectors": str(tmp_path / "vectors")}.items():
+        indexed = run(f"follow-{kind}", f"--{kind}", folder, *common)
+        assert tuples(indexed.select("file_name")) == [("R_PUMP_1_INC_1.txt",)]
 
 
 def test_a_delivery_is_scored_in_one_run(spark, folders, tmp_path):

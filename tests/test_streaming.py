@@ -236,7 +236,8 @@ def test_a_vector_index_grows_and_forgets_across_a_crash(spark, tmp_path, feed):
     asked = [(n, None, f"PUMP_{n}" if n % 2 else None, None, point.tolist()) for n, point in enumerate(points[600:])]
     requests = frame(spark, asked, **SEARCH_REQUESTS.types)
     exact = meaning.search(frame(spark, vectors[100:], **REPORT_VECTORS.types), requests)
-    found, true = (set(tuples(hits.select("request_id", "file_name"))) for hits in (index.search_filtered(requests), exact))
+    searches = index.search_filtered(requests), exact
+    found, true = (set(tuples(hits.select("request_id", "file_name"))) for hits in searches)
     assert len(found) == 200 and len(found & true) >= 190
 
 

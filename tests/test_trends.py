@@ -43,8 +43,8 @@ def test_an_outage_that_is_still_going_on_is_an_open_spell(spark, tmp_path):
 
     days = {"daily": [0, 1, 2, 3, 6, 7, 11, 12], "weekly": [0, 7, 14, 21, 28], "once": [2], "unlisted": [30]}
     found = queries.sensor_outages(spark, write_fleet(tmp_path, telemetry=[(p, on(n)) for p in days for n in days[p]]))
-    expected = [("daily", on(7), on(11), 4.0, 1.0), ("daily", on(12), None, 18.0, 1.0), ("once", on(2), None, 28.0, None)]
-    assert_rows(found, expected)
+    expected = [("daily", on(7), on(11), 4.0, 1.0), ("daily", on(12), None, 18.0, 1.0)]
+    assert_rows(found, [*expected, ("once", on(2), None, 28.0, None)])
 
 
 def test_an_anomaly_is_measured_against_its_own_pump(spark, tmp_path):

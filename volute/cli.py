@@ -102,8 +102,9 @@ def _follow_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     index = VectorIndex(spark, fleet.vector_index_path)
     if fleet.state_of(REPORT_VECTORS) and not index.exists():
         index.rebuild(fleet)
-    folders = {args.vectors: REPORT_VECTORS, args.changes: REPORT_CHANGES}
-    return _run_stream(VectorIndexUpkeep(index), [_parquet_stream(spark, *item, args) for item in folders.items()], args)
+    vectors = _parquet_stream(spark, args.vectors, REPORT_VECTORS, args)
+    changes = _parquet_stream(spark, args.changes, REPORT_CHANGES, args)
+    return _run_stream(VectorIndexUpkeep(index), [vectors, changes], args)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

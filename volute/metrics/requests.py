@@ -50,9 +50,9 @@ def _answer(fleet: Fleet, request: Mapping) -> DataFrame:
         for field, wanted in request.get("filters", {}).items()
     }
     measured = measure(fleet, metrics, [by] if by else [], filters)
-    values = [F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("metric_value")) for name in metrics]
+    values = F.map_from_arrays(F.lit(metrics), F.array(*metrics).cast("array<double>"))
     group = (F.col(by) if by else F.lit(None)).cast("string").alias("group_value")
-    return measured.select(group, F.inline(F.array(*values)))
+    return measured.select(group, F.explode(values).alias("metric", "metric_value"))
 
 
 def _all_hold(limits: Mapping[str, object]) -> Callable[[Column], Column]:

@@ -115,7 +115,8 @@ def _through_reports(texts: DataFrame, slots: np.ndarray, weights: np.ndarray, b
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weight_of, directions = shared.value
         for batch in batches:
-            used, owners = batch["slots"].flatten().dictionary_encode(), batch["slots"].value_parent_indices().to_numpy()
+            used = batch["slots"].flatten().dictionary_encode()
+            owners = batch["slots"].value_parent_indices().to_numpy()
             rows, codes = np.searchsorted(known, used.dictionary.to_numpy()), used.indices.to_numpy().astype(np.int64)
             values = weight_of[rows][codes]
             values = values / np.sqrt(np.bincount(owners, values**2))[owners]

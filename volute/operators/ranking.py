@@ -53,7 +53,8 @@ def weighted_medians(rows: DataFrame, group: str, value: str, count: str) -> Dat
     """Each group's exact ``median``, where a row stands for ``count`` equal values. ``rows`` is read several times."""
     ordinary, hot = _ordinary_and_hot(rows.select(group, value, F.col(count).alias("_rows")), group)
     whole = Window.partitionBy(group)
-    ordinary = ordinary.withColumns({"_rank": 1 + _rows_before(whole.orderBy(value)), "_all": F.sum("_rows").over(whole)})
+    rank = 1 + _rows_before(whole.orderBy(value))
+    ordinary = ordinary.withColumns({"_rank": rank, "_all": F.sum("_rows").over(whole)})
     totals = F.broadcast(hot.groupBy(group).agg(F.sum("_rows").alias("_all")))
     hot = _attach(_rank_by_ranges(hot, "_rank", [group], value, F.asc(value), F.sum("_rows")), totals, [group], "_all")
     middles = F.ceil(F.col("_all") / 2), F.floor(F.col("_all") / 2) + 1

@@ -33,8 +33,8 @@ def refresh_fleet(
     before, delivery = Fleet(spark, folder), Delivery(spark, csv_folder)
     if missing := [table.name for table in (*CSV_TABLES, REPORTS) if not before.stored(table).exists()]:
         raise FileNotFoundError(f"The fleet at {folder} has not been set up: it lacks {missing}")
-    previous = risk_per_pump(before.assets, before.incidents, before.telemetry).select(
-        "pump_id", F.col("failure_risk_score").alias("previous_score"), F.col("risk_category").alias("previous_category")
+    previous = risk_per_pump(before.assets, before.incidents, before.telemetry).selectExpr(
+        "pump_id", "failure_risk_score AS previous_score", "risk_category AS previous_category"
     )
     merges = [partial(merge_table, delivery, before, table, arrivals) for table in CSV_TABLES]
     run_together(spark, [partial(_refresh_reports, before, report_changes), *merges])

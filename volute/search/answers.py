@@ -77,7 +77,8 @@ def _read_hits(hits: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _advice_lines() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all("advice", F.lit(r"(?md)^- \**(.*[^*\s])"), 1))).alias("advice")
+    bullets = F.regexp_extract_all("advice", F.lit(r"(?md)^- \**(.*[^*\s])"), 1)
+    return F.explode(F.array_distinct(bullets)).alias("advice")
 
 
 def _rarities(reports: DataFrame) -> DataFrame:

@@ -93,6 +93,9 @@ def _topics(fleet: Fleet, risks: DataFrame, as_of: date | None) -> list[_Topic]:
     def uncovered() -> DataFrame:
         return risks.join(critical_out_of_warranty(fleet.assets, fleet.incidents, as_of), "pump_id", "left_semi")
 
+    def by_component() -> DataFrame:
+        return measure(fleet, ["total_faults"], ["component"], {"component": F.isnotnull})
+
     def with_bearing_reports() -> DataFrame:
         return planning.vibrating_with_reports(fleet.assets, fleet.telemetry, fleet.reports, "bearing", as_of)
 
@@ -103,11 +106,13 @@ def _topics(fleet: Fleet, risks: DataFrame, as_of: date | None) -> list[_Topic]:
         _Topic(["vibration vibrate"], "Highest mean vibration", highest("avg_vibration"), vibration),
         _Topic(["vibration vibrate", "age"], "Highest mean vibration", highest("avg_vibration"), vibration),
         _Topic(["age oldest"], "Most days in service", highest("service_age_days"), "{pump_id} ({service_age_days})"),
-        _Topic(["incidents reliability"], "Most incidents", highest("total_incidents"), "{pump_id} ({total_incidents})"),
+        _Topic(
+            ["incidents reliability"], "Most incidents", highest("total_incidents"), "{pump_id} ({total_incidents})"
+        ),
         _Topic(
             ["faults components"],
             "Most faults",
-            highest("total_faults", lambda: measure(fleet, ["total_faults"], ["component"], {"component": F.isnotnull})),
+            highest("total_faults", by_component),
             "{component} ({total_faults})",
         ),
         _Topic(
@@ -188,7 +193,8 @@ def _history(fleet: Fleet, pumps: DataFrame) -> DataFrame:
 
 def _latest_readings(fleet: Fleet, pumps: DataFrame) -> DataFrame:
     readings = lookup(fleet.telemetry, pumps, "pump_id", "left_semi").groupBy("pump_id")
-    newest = readings.agg(F.count("*").alias("readings"), F.max(F.struct("reading_ts", *SENSORS.values())).alias("last"))
+    last = F.max(F.struct("reading_ts", *SENSORS.values())).alias("last")
+    newest = readings.agg(F.count("*").alias("readings"), last)
     values = [sentence(f"{name.replace('_', ' ')} ", F.col("last")[column]) for name, column in SENSORS.items()]
     text = F.concat_ws(
         " ",

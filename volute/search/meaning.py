@@ -40,7 +40,7 @@ def scores(vectors: DataFrame, requests: DataFrame, dimensions: int = DIMENSIONS
     queries, items = (
         evaluate_once(side, length=norm("vector", dimensions)) for side in _scoped(vectors, requests, dimensions)
     )
-    asked = queries.select("scope", "query_id", "vector", "length").toDF("scope", "request_id", "wanted", "wanted_length")
+    asked = queries.selectExpr("scope", "query_id AS request_id", "vector AS wanted", "length AS wanted_length")
     cosine = dot("vector", "wanted", dimensions) / (F.col("length") * F.col("wanted_length"))
     pairs = lookup(items, asked, "scope", "inner")
     return pairs.select("request_id", F.col("item_id").alias("file_name"), cosine.alias("score"))

@@ -106,7 +106,8 @@ class VectorIndex:
         def members_of(routes: DataFrame) -> DataFrame:
             return self._present(self._in_cells(routes)).withColumnRenamed("query_id", "item_id")
 
-        return meaning.by_similarity(meaning.as_hits(cells.search(queries, self._tree.read(), members_of, k, probes)), k)
+        found = cells.search(queries, self._tree.read(), members_of, k, probes)
+        return meaning.by_similarity(meaning.as_hits(found), k)
 
     def search_filtered(self, requests: DataFrame, k: int = MAX_RESULTS, probes: int = PROBES) -> DataFrame:
         """As ``search``, within each request's pump and incident.
