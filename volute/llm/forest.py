@@ -35,9 +35,9 @@ class Forest:
     def neighbours(self, signed: DataFrame) -> DataFrame:
         """``(doc_id, other_id, prefix, crowded)`` for rows of ``(doc_id, paths)``, with two words for each tree.
 
-        Documents in a region of the least depth are paired with those that follow them in it. Where a region had to
-        go deeper, a document is paired only with the neighbour of the longest common prefix. It is then marked
-        ``crowded``: it shares its stem with documents that it was not paired with, all of them crowded too.
+        A document is paired with those that follow it in its region, which share its ``prefix`` to the region's depth.
+        Where a region had to go deeper than the stem, its documents are ``crowded``: they share their stem with others
+        that they were not paired with, all of them crowded too. Each is also paired with itself, to mark it.
         """
         entries = signed.select("doc_id", F.posexplode(_pairs_of_words(self.trees)).alias("tree", "path"))
         entries = entries.select("tree", "path.stem", "path.twig", "doc_id")
@@ -51,22 +51,22 @@ class Forest:
         return ordered.mapInArrow(walk, "doc_id long, other_id long, prefix byte, crowded boolean")
 
     def _pair_up(self, doc_ids: np.ndarray, prefixes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        crowded = region_depths(prefixes, self.region_size) > STEM_DEPTH
+        depths = np.minimum(region_depths(prefixes, self.region_size), FULL_DEPTH)
         # The first and the last stem may go on in another stretch, so their true size is unknown.
         stems = np.cumsum(prefixes[:-1] < STEM_DEPTH)
-        crowded |= (stems == stems[0]) | (stems == stems[-1])
+        crowded = (depths > STEM_DEPTH) | (stems == stems[0]) | (stems == stems[-1])
 
-        rows = np.flatnonzero(crowded)
-        before, after = prefixes[rows], prefixes[rows + 1]
-        nearest = np.where(after > before, rows + 1, np.where(before > 0, rows - 1, rows))
-        yield _pairs(doc_ids[rows], doc_ids[nearest], np.maximum(before, after), crowded=True)
+        def pairs(rows: np.ndarray, step: int, shared: np.ndarray) -> pa.RecordBatch:
+            ends = {"doc_id": doc_ids[rows], "other_id": doc_ids[rows + step]}
+            return pa.record_batch({**ends, "prefix": shared, "crowded": crowded[rows]})
 
-        rows = np.flatnonzero(~crowded)
-        shared = np.full(len(rows), FULL_DEPTH, np.int8)
+        yield pairs(np.flatnonzero(crowded), 0, np.zeros(crowded.sum(), np.int8))
+        rows, shared = np.arange(len(doc_ids)), np.full(len(doc_ids), FULL_DEPTH, np.int8)
         for step in range(1, self.region_size):
             shared = np.minimum(shared, prefixes[rows + step])
-            rows, shared = rows[shared >= STEM_DEPTH], shared[shared >= STEM_DEPTH]
-            yield _pairs(doc_ids[rows], doc_ids[rows + step], shared, crowded=False)
+            in_region = shared >= depths[rows]
+            rows, shared = rows[in_region], shared[in_region]
+            yield pairs(rows, step, shared)
 
 
 def region_depths(prefixes: np.ndarray, region_size: int) -> np.ndarray:
@@ -89,8 +89,3 @@ def _common_prefixes(tree: np.ndarray, stem: np.ndarray, twig: np.ndarray) -> np
     in_twig = sum(difference >> np.uint64(bits) == 0 for bits in (48, 32, 16, 0))
     same_stem = (tree[1:] == tree[:-1]) & (stem[1:] == stem[:-1])
     return np.pad(np.where(same_stem, STEM_DEPTH + in_twig, 0), 1).astype(np.int8)
-
-
-def _pairs(doc_ids: np.ndarray, other_ids: np.ndarray, prefixes: np.ndarray, crowded: bool) -> pa.RecordBatch:
-    flags = np.full(len(doc_ids), crowded)
-    return pa.record_batch({"doc_id": doc_ids, "other_id": other_ids, "prefix": prefixes, "crowded": flags})
