@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volute.llm.batches import SLICE_BYTES, lists_of, offsets_of, packed, portions, text_slices
@@ -110,13 +110,17 @@ def _join(codec: Codec, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ahead *= 1 if right_agrees else 2
 
 
+def _halves(text: Column) -> Column:
+    middle = F.shiftright(F.length(text), 1)
+    return F.array(F.left(text, middle), F.substr(text, middle + 1))
+
+
 def _encoded_leaves(texts: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> DataFrame:
     """Each long text as a power of two of equal parts, spread over the cluster. Repeated rows travel once."""
-    chars = F.length("text")
-    width = F.ceil(chars / F.pow(2, F.ceil(F.log2(chars / leaf_chars)))).cast("int")
-    measured = texts.select("*", F.md5("text").alias("digest"), width.alias("width"))
-    parts = F.transform(F.sequence(F.lit(1), chars, "width"), lambda start: F.substr("text", start, "width"))
-    leaves = measured.select("doc_id", "digest", F.posexplode(parts).alias("leaf", "text"))
+    levels = F.sequence(F.lit(1), F.ceil(F.log2(F.length("text") / leaf_chars)))
+    parts = F.aggregate(levels, F.array("text"), lambda pieces, _: F.flatten(F.transform(pieces, _halves)))
+    named = texts.withColumn("digest", F.md5("text"))
+    leaves = named.select("doc_id", "digest", F.posexplode(parts).alias("leaf", "text"))
     leaves = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
 
     def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
