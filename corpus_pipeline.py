@@ -22,7 +22,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights; what a large source has beyond its weight is left out."""
+    """Interleave the sources at tempered weights; what a large source has beyond its weight is left out.
+
+    The files that this is written to hold the order. Each is a stretch of the schedule, and so is itself balanced.
+    """
     return mixing.mix(docs, *mixing.tempered_shares(docs))
 
 
