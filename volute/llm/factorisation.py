@@ -38,14 +38,15 @@ class Machine:
     def probabilities(self, features: Features) -> np.ndarray:
         return self._forward(features, self._dense(features))[0]
 
-    def trained(self, examples: pa.RecordBatch, steps: int, seed: int) -> "Machine":
-        """The machine after some steps of AdaGrad on the log loss of rows of ``Features`` with a ``label``."""
+    def trained(self, examples: pa.RecordBatch, epochs: int, seed: int) -> "Machine":
+        """The machine after some epochs of AdaGrad on the log loss of rows of ``Features`` with a ``label``."""
         machine, rng = replace(self, parameters=self.parameters.copy()), np.random.default_rng(seed)
         rates = np.full(self.parameters.shape, _OTHER_RATE, np.float32)
         rates[:SLOTS, 0] = _WORD_RATE
         squares = np.full_like(rates, 0.01)
-        for _ in range(steps):
-            chosen = examples.take(rng.integers(len(examples), size=_STEP_ROWS))
+        order = np.concatenate([rng.permutation(len(examples)) for _ in range(epochs)])
+        for start in range(0, len(order), _STEP_ROWS):
+            chosen = examples.take(order[start : start + _STEP_ROWS])
             rows, gradient = machine._gradient(Features.from_arrow(chosen), chosen["label"].to_numpy())
             squares[rows] += gradient**2
             machine.parameters[rows] -= rates[rows] * gradient / np.sqrt(squares[rows])

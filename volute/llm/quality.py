@@ -20,7 +20,9 @@ from volute.llm.features import FIELDS, N_STATISTICS, Features
 from volute.llm.tables import bounded_sample, broadcast_if_few, stored, whole_text
 
 MAX_TRAINING_ROWS = 24_000
-_SHARD_ROWS, _PASSES, _STEPS = 6_000, 3, 300
+_SHARD_ROWS, _PASSES = 6_000, 3
+# A small shard is gone through several times in one pass, up to this many.
+_MOST_EPOCHS = 20
 # A statistic that hardly varies in training is not blown up beyond this.
 _LEAST_SPREAD = 0.02
 
@@ -116,7 +118,8 @@ def _averaged_pass(machine: Machine, examples: DataFrame, shards: int, seed: int
 
     def train(shard: pa.Table) -> pa.Table:
         (rows,) = shard.sort_by("key").combine_chunks().to_batches()
-        return pa.table({"parameters": [Machine(*shared.value).trained(rows, _STEPS, seed).parameters.tobytes()]})
+        epochs = min(math.ceil(1.5 * _SHARD_ROWS / len(rows)), _MOST_EPOCHS)
+        return pa.table({"parameters": [Machine(*shared.value).trained(rows, epochs, seed).parameters.tobytes()]})
 
     sharded = examples.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
     results = sorted(row.parameters for row in sharded.applyInArrow(train, "parameters binary").collect())
