@@ -71,6 +71,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         for number, ids in enumerate(rows(50, PUMPS, [*INCIDENTS, "INC_99"]))
     ]
     texts = ["bearing failures", "Seal LEAKS, seal", "½ µF", "INC_2", "xylophone", "?!", "", None]
+    overdue = {f"PUMP_{n} late": "Service Date: 2024-03-01\nNext Scheduled Maintenance: 2024-03-10" for n in (1, 2, 10)}
     return {
         "assets": rows(9, PUMPS, ["M", "m", "É", None], [1.5, None], [0.0, -0.0, 2.0], DAYS, [900, 1201, 1401, None]),
         "telemetry": rows(
@@ -86,7 +87,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         + [("INC_50", "PUMP_1", None, None, "HIGH"), (None, "PUMP_1", None, None, "CRITICAL")] * 2,
         "fault_codes": rows(6, CODES, ["Hot", "Loud", None], ["SEAL", "MOTOR", None]),
         "faults": rows(60, ["FH_1", "FH_2", "FH_3", None], PUMPS, [*CODES, "FC_9"], DAYS, ["A", "a", None]),
-        "reports": report_rows({name: _report(rng) for name in names}),
+        "reports": report_rows({name: _report(rng) for name in names} | overdue),
         "vectors": [(name, _vector(rng)) for name in names],
         "requests": [
             (number, *request, _vector(rng))
