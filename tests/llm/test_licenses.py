@@ -18,6 +18,8 @@ UNSEEN = {
     "Photos licensed under CC BY-SA 3.0": "CC-BY-SA",
     "THE DATA ARE LICENSED UNDER CC BY 4.0": "CC-BY",
     "© 2021 Example Press. All Rights Reserved": "proprietary",
+    "Licensed under the Eclipse Public License, version 2.0.": UNKNOWN,
+    "This project is licensed under the terms of the zlib license.": UNKNOWN,
     "He renewed his fishing license at the general store.": UNKNOWN,
     "MIT researchers released a study of public software.": UNKNOWN,
     "The best seats are reserved for those with voting rights.": UNKNOWN,

@@ -92,8 +92,11 @@ NOTICES = {
     ),
 }
 
-# Invented sentences that use the words of a notice but state no licence.
+# Invented sentences that use the words of a notice, but state no licence or none of the families above.
 NEAR_MISSES = (
+    "Released under the Example License.",
+    "This work is licensed under the Sample Public License, version 2.0.",
+    "SPDX-License-Identifier: Other-1.0",
     "She studied at MIT and now works for the general public.",
     "The prisoner was released under the terms of an amnesty.",
     "You need a license to drive on a public road.",

@@ -3,11 +3,12 @@
 A multinomial logistic regression over word unigrams and bigrams names a paragraph's licence family, or ``unknown``.
 It learns from garbled copies of known notices set into ordinary paragraphs of the corpus. Examples that it has not
 seen then calibrate a temperature and the odds of ``unknown``. A prediction is confirmed if the paragraph also holds
-most of the word pairs of one of that family's notices.
+most of the telling word pairs of one of that family's notices.
 
 Everything is built-in Spark SQL and Spark ML. The model's size follows from the notices, not from the corpus.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ BACKGROUND_PARAGRAPHS = 1_000
 # A paragraph ends at a blank line, or where a line and a sentence end together. Other line ends are only wrapping.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 # Words that say nothing by themselves. An n-gram of these alone is not a feature.
-_FUNCTION_WORDS = "a an and any are as at be by can for in is it los may no of or that the this to with you".split()
+_FUNCTION_WORDS = "0 a an and any are as at be by can for in is it los may no of or that the this to with you".split()
 _VARIANTS, _FOLDS = 40, 4
 _DROPPED_WORDS_PERCENT = 12
 
@@ -58,12 +59,12 @@ class LicenseClassifier:
         rows = [{"label": label, "text": text} for label, texts in listed for text in texts]
         wordings = constant_table(spark, rows, "label int, text string").select("label", _words("text").alias("words"))
         known = wordings.where("label > 0")
-        templates = known.groupBy("label").agg(F.collect_list(_pairs(F.col("words"))).alias("templates"))
+        pair_lists = known.select("label", _pairs(F.col("words"))).collect()
         grams = known.select(F.explode(_grams(F.col("words"))).alias("gram")).distinct()
         vocabulary = sorted(row.gram for row in grams.collect() if {*row.gram.split()} - {*_FUNCTION_WORDS})
 
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-        examples = _examples(wordings, _background(docs, known, background_paragraphs))
+        examples = _examples(wordings, _background(docs, [pairs for _, pairs in pair_lists], background_paragraphs))
         examples = stored(encoder.transform(examples).select("label", "features", "held_out"), "notices").coalesce(1)
         model = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=30)
         model = model.fit(examples.where("NOT held_out"))
@@ -75,13 +76,14 @@ class LicenseClassifier:
         intercepts = (model.interceptVector.toArray() * sharpness).tolist()
         intercepts[0] += doubt
         weights = constant_table(spark, rows, "gram string, weights array<double>")
+        templates = constant_table(spark, _templates(pair_lists), "label int, templates array<map<string, double>>")
         return cls(classes, weights, intercepts, [gram for gram in vocabulary if " " not in gram], templates)
 
     def findings(self, docs: DataFrame, min_probability: float = 0.5, min_overlap: float = 0.6) -> DataFrame:
         """``(doc_id, paragraph, family, probability, overlap, confirmed)`` for each paragraph that is not unknown.
 
         A family needs ``min_probability``; of equally likely classes the first wins, and that is the unknown one.
-        ``overlap`` is the greatest share of a notice's word pairs that the paragraph holds, and ``min_overlap``
+        ``overlap`` is the greatest share of one of its notices that the paragraph holds, and ``min_overlap``
         confirms. Paragraphs are numbered from 0.
         """
         logits = self._logits(docs)
@@ -89,8 +91,7 @@ class LicenseClassifier:
         likeliest = F.exp(F.array_max("logits") - _log_sum_exp(F.col("logits")))
         named = evaluate_once(logits, label=label, probability=likeliest)
         named = named.where(F.col("probability") >= min_probability).join(F.broadcast(self.templates), "label")
-        shares = F.transform("templates", lambda pairs: F.size(F.array_intersect(pairs, "pairs")) / F.size(pairs))
-        return evaluate_once(named, overlap=F.array_max(shares)).select(
+        return evaluate_once(named, overlap=F.round(F.array_max(F.transform("templates", _share_held)), 9)).select(
             "doc_id",
             "paragraph",
             F.get(constant(self.classes, "array<string>"), "label").alias("family"),
@@ -127,7 +128,7 @@ class LicenseClassifier:
         paragraphs = _paragraphs(docs).where(F.exists("words", lambda word: word.isin(self.cue_words)))
         key = ["doc_id", "paragraph", F.xxhash64("words").alias("wording")]
         grams = paragraphs.select(*key, "words").select("*", F.explode(_grams(F.col("words"))).alias("gram"))
-        in_notices = self.templates.select(F.explode(F.flatten("templates")).alias("gram"))
+        in_notices = self.templates.select(F.explode(F.flatten(F.transform("templates", F.map_keys))).alias("gram"))
         model = self.weights.join(in_notices.distinct(), "gram", "full")
         feature = F.struct("gram", "weights")
         present = grams.drop("words").join(F.broadcast(model), "gram").groupBy("doc_id", "paragraph", "wording")
@@ -144,14 +145,19 @@ def _words(text: str | Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def _masked(word: Column) -> Column:
+    """Every number reads as 0, since a licence's version does not change its family."""
+    return F.when(word.rlike(r"\A\d+\z"), "0").otherwise(word)
+
+
 def _pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    joined = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
+    joined = F.zip_with(words, following, lambda word, after: F.concat(_masked(word), F.lit(" "), _masked(after)))
     return F.array_distinct(F.array_compact(joined))
 
 
 def _grams(words: Column) -> Column:
-    return F.concat(F.array_distinct(words), _pairs(words))
+    return F.concat(F.array_distinct(F.transform(words, _masked)), _pairs(words))
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -159,11 +165,28 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return evaluate_once(cut, words=_words("text")).drop("text")
 
 
-def _background(docs: DataFrame, notices: DataFrame, limit: int) -> DataFrame:
+def _templates(pair_lists: Sequence[tuple[int, list[str]]]) -> list[dict]:
+    """Each family's notices, as the share that each word pair has in one.
+
+    A pair that many families use counts for little, so that "licensed under the" cannot confirm a licence by itself.
+    """
+    families = Counter(pair for _, pair in {(label, pair) for label, pairs in pair_lists for pair in pairs})
+    templates = defaultdict(list)
+    for label, pairs in pair_lists:
+        total = sum(1 / families[pair] for pair in pairs)
+        templates[label].append({pair: 1 / families[pair] / total for pair in pairs})
+    return [{"label": label, "templates": own} for label, own in templates.items()]
+
+
+def _share_held(template: Column) -> Column:
+    held = F.map_filter(template, lambda pair, _: F.array_contains("pairs", pair))
+    return F.aggregate(F.map_values(held), F.lit(0.0), lambda total, share: total + share)
+
+
+def _background(docs: DataFrame, known: list[list[str]], limit: int) -> DataFrame:
     """``(number, context)``: ordinary paragraphs, numbered from 0. Those that repeat half a notice are left out."""
     sample = _paragraphs(stored(bounded_sample(docs.select("doc_id", "text"), "doc_id", limit), "background"))
     sample = sample.select("words").distinct().orderBy(F.xxhash64("words")).limit(limit)
-    known = notices.agg(F.collect_list(_pairs(F.col("words")))).first()[0]
     sample = evaluate_once(sample, pairs=_pairs(F.col("words")))
     quotes = F.exists(
         constant(known, "array<array<string>>"),
