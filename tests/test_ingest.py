@@ -154,7 +154,7 @@ def test_a_mistyped_delivery_folder_is_an_error(spark, tmp_path):
 
 
 def test_every_file_is_validated_loaded_and_merged_whatever_its_name(spark, deliver, fleet, tmp_path):
-    names = ["a.csv", "_b.csv", ".c.csv", "_resent/d.csv", "révisé.csv", "x/y/z/e.csv._COPYING_"]
+    names = ["a.csv", "_b.csv", ".c.csv", "_resent/d.csv", "révisé.csv", "x/y/z/e.csv._COPYING_", "plain.gz"]
     delivery = deliver({f"asset_master/{name}": f"h\n{name},,,,," for name in names})
     Path(delivery.folder, "asset_master/f.csv.gz").write_bytes(gzip.compress(b"h\nf.csv.gz,,,,,"))
     expected = [(name,) for name in [*names, "f.csv.gz"]]

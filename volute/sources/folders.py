@@ -25,8 +25,8 @@ LISTING_SCHEMA = "path string, size_bytes bigint, modified_ns bigint"
 _LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 << 20
-# Endings of the files that Arrow unpacks as it reads them. They cannot be read from the middle.
-_COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
+# The endings and first bytes of the files that are unpacked as they are read. They cannot be read from the middle.
+_COMPRESSED = {"gz": b"\x1f\x8b", "bz2": b"BZh", "lz4": b"\x04\x22\x4d\x18", "zst": b"\x28\xb5\x2f\xfd"}
 
 
 def list_files(spark: SparkSession, folder: str, subfolder: str = "", spread_levels: int = 2) -> DataFrame:
@@ -83,7 +83,7 @@ def read_lines(folder: str, files: DataFrame) -> DataFrame:
                 origins = batch.drop_columns("block_stop").take(rows).take(lines.value_parent_indices())
                 yield origins.append_column("serial", np.concatenate(serials)).append_column("line", lines.values)
 
-    is_split = ~F.col("path").rlike(_COMPRESSED)
+    is_split = ~F.substring_index("path", ".", -1).isin(*_COMPRESSED)
     starts = F.sequence(F.lit(0), F.when(is_split, F.col("size_bytes") - 1).otherwise(0), F.lit(block_bytes))
     blocks = files.where("size_bytes > 0").withColumn("block_start", F.explode(starts))
     stop = F.least(F.col("block_start") + block_bytes, "size_bytes")
@@ -179,14 +179,22 @@ def _bundled(pieces: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], p
         yield rows, pa.array(texts, pa.binary())
 
 
+def _open(store: FileSystem, path: str) -> pa.NativeFile:
+    if signature := _COMPRESSED.get(path.rpartition(".")[2]):
+        with store.open_input_file(path) as file:
+            if file.read(len(signature)) == signature:
+                return store.open_input_stream(path)
+    return store.open_input_file(path)
+
+
 def _read_file(store: FileSystem, path: str) -> bytes:
-    with store.open_input_stream(path) as file:
+    with _open(store, path) as file:
         return file.read()
 
 
 def _whole_lines(store: FileSystem, path: str, start: int, stop: int | None) -> Iterator[bytes]:
     """The lines that begin from ``start`` up to ``stop``, several at a time and without the last line feed."""
-    with io.BufferedReader(store.open_input_file(path) if start else store.open_input_stream(path)) as file:
+    with io.BufferedReader(_open(store, path)) as file:
         position = start
         if start:
             file.seek(start - 1)
