@@ -14,6 +14,7 @@ from volute.sources import folders
 from volute.sources.changes import deciding_changes
 from volute.sources.fleet import Fleet, with_ids_from_name
 from volute.sources.schemas import REPORTS, TableSchema
+from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
 
 
@@ -61,10 +62,15 @@ def load_reports(folder: str, fleet: Fleet) -> None:
     fleet.stored(REPORTS).replace(reports.hint("rebalance"))
 
 
-def change_reports(changes: DataFrame, fleet: Fleet) -> None:
-    """Add, rewrite and remove reports in the report table. A removed one leaves a row without content, unseen."""
+def change_reports(changes: DataFrame, fleet: Fleet) -> DataFrame:
+    """Add, rewrite and remove reports in the report table, and give the changes that had an effect.
+
+    A removed report leaves an unseen row without content, so that an older change cannot bring it back.
+    """
     table = fleet.stored(REPORTS.extended(change_id="bigint"))
-    table.upsert(with_ids_from_name(deciding_changes(changes, table.read())))
+    decided = checkpoint(deciding_changes(changes, table.read()))
+    table.upsert(with_ids_from_name(decided))
+    return decided
 
 
 def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals: DataFrame | None = None) -> Intake:

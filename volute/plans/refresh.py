@@ -58,10 +58,10 @@ def refresh_fleet(
 def _refresh_reports(fleet: Fleet, changes: DataFrame) -> None:
     """An index that was level with the reports takes the same changes. Any other is built anew."""
     index = WordIndex(fleet.spark, fleet.index_path)
-    if index.is_current(fleet):
-        index.apply_changes(changes)
-        change_reports(changes, fleet)
+    was_current = index.is_current(fleet)
+    decided = change_reports(changes, fleet)
+    if was_current:
+        index.put(decided)
         index.mark_current(fleet)
     else:
-        change_reports(changes, fleet)
         index.rebuild(fleet)

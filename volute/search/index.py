@@ -127,6 +127,10 @@ class WordIndex:
         arriving late cannot bring it back. That table is written last: if the job stops between the two
         writes, the same changes still count as new when it resumes.
         """
-        reports = with_ids_from_name(checkpoint(deciding_changes(changes, self._documents.read())))
+        self.put(checkpoint(deciding_changes(changes, self._documents.read())))
+
+    def put(self, decided: DataFrame) -> None:
+        """Index a result of ``deciding_changes`` in place of any reports that have the same names."""
+        reports = with_ids_from_name(decided)
         self._postings.upsert(postings_of(reports))
         self._documents.upsert(documents_of(reports))
