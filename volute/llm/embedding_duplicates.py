@@ -52,9 +52,10 @@ def embedding_classes(
     distinct = distinct.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     hashed = stored(_with_cells(distinct, hashing, min_cosine), "cells")
 
-    cores = _cores(hashed, hashing, min_cosine, tile)
-    marked = hashed.join(cores.select("original", F.col("root").alias("core")), "original", "left")
-    found = stored(_links(_tiles(marked, hashing, tile), hashing, min_cosine), "links").unionByName(cores)
+    visits = stored(_visits(hashed, hashing), "visits")
+    cores = _cores(hashed, visits, min_cosine, tile)
+    marked = visits.join(cores.select("original", F.col("root").alias("core")), "original", "left")
+    found = stored(_links(_tiles(hashed, marked, hashing, tile), hashing, min_cosine), "links").unionByName(cores)
     counts = found.groupBy("original").agg(F.sum("links").alias("links"))
     roots = component_roots(found.select("original", "root")).toDF("original", "root")
     classes = hashed.select("digest", "original", "copies").join(counts, "original", "left")
@@ -96,16 +97,22 @@ def _with_cells(vectors: DataFrame, hashing: LatticeHash, min_cosine: float) ->
     return vectors.withColumn("cells", lattice_cells("embedding"))
 
 
-def _visits(hashed: DataFrame, hashing: LatticeHash, *keep: str) -> DataFrame:
-    """A row for each cell that a vector visits, saying whether it is at ``home`` there."""
+def _visits(hashed: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """The vectors in each cell where two can meet, and whether they are at ``home`` there.
+
+    Those are the resident of the greatest id and the visitors below it. So all visits are shuffled only once.
+    """
     table, probe = F.floor(F.col("at") / (1 + hashing.probes)), F.col("at") % (1 + hashing.probes)
     visits = hashed.select("*", F.posexplode("cells").alias("at", "cell"))
-    return visits.select("original", *keep, "label", table.alias("table"), "cell", (probe == 0).alias("home"))
+    visits = visits.select("original", "label", table.alias("table"), "cell", (probe == 0).alias("home"))
+    hosts = visits.where("home").groupBy(*_CELL).agg(F.max("original").alias("host"))
+    meetings = lookup(visits, hosts, _CELL, "inner").where(F.col("original") < F.col("host"))
+    host = F.struct(F.col("host").alias("original"), F.lit(True).alias("home"))
+    return meetings.select(*_CELL, F.inline(F.array(F.struct("original", "home"), host))).distinct()
 
 
-def _cores(hashed: DataFrame, hashing: LatticeHash, min_cosine: float, tile: int) -> DataFrame:
+def _cores(hashed: DataFrame, visits: DataFrame, min_cosine: float, tile: int) -> DataFrame:
     """``(original, links, root)`` for the vectors in a core. Each tries only the fullest cell that it visits."""
-    visits = _visits(hashed, hashing)
     full = stored(visits.groupBy(*_CELL).count().where(F.col("count") > tile), "crowds")
     if full.isEmpty():
         return no_rows(hashed.sparkSession, _LINKS)
@@ -131,13 +138,12 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def _tiles(marked: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
+def _tiles(hashed: DataFrame, visits: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
     """Rows of ``members``: about ``tile`` visitors of one cell at most, and as many of its residents.
 
     The vectors of a cell's largest core never meet each other. The other visitors meet all residents in one grid of
     tiles, and the core's visitors meet the other residents in a second.
     """
-    visits = _visits(marked, hashing, "core")
     shares = visits.groupBy(*_CELL, "core").agg(F.count("*").alias("visitors"), F.count_if("home").alias("residents"))
     largest = F.max(F.when(F.col("core").isNotNull(), F.struct("visitors", "residents", "core"))).alias("inner")
     cells = shares.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in ("visitors", "residents")), largest)
@@ -150,7 +156,7 @@ def _tiles(marked: DataFrame, hashing: LatticeHash, tile: int) -> DataFrame:
         _places(0, ~is_inner, home, (visitors - inner_visitors) / tile, residents / tile),
         _places(1, is_inner, home & ~is_inner, inner_visitors / tile, (residents - inner_residents) / tile),
     )
-    payloads = marked.select("original", "copies", "embedding", "cells")
+    payloads = hashed.select("original", "copies", "embedding", "cells")
     filled = lookup(visits, cells, _CELL, "inner").join(payloads, "original")
     earlier = F.slice("cells", 1, (F.col("table") * (1 + hashing.probes)).cast("int")).alias("earlier")
     member = F.struct("original", "copies", F.coalesce("core", "original"), "visits", "resides", "embedding", earlier)
