@@ -188,14 +188,23 @@ class StoredTable:
     ) -> DataFrame:
         """The rows that no later upsert has displaced. ``narrow`` keeps or drops whole keys."""
         rows = narrow(self._scan(commits, schema))
-        if upserts := [commit for commit in commits[1:] if commit.has_upserts]:
-            self._require_key()
-            displacing = narrow(self._scan(upserts, schema).where(_DISPLACES))
-            newest = displacing.groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            same_key = [F.col(f"stored.{column}") == F.col(f"newest.{column}") for column in self.key]
-            outdated = [*same_key, F.col("stored.commit") < F.col("newest.commit")]
-            rows = lookup(rows.alias("stored"), newest.alias("newest"), outdated, "left_anti")
-        return rows.drop("commit")
+        upserts = [commit for commit in commits[1:] if commit.has_upserts]
+        if not upserts:
+            return rows.drop("commit")
+        self._require_key()
+        displacing = narrow(self._scan(upserts, schema).where(_DISPLACES))
+        if not (self.time and commits[0].level is None):
+            return self._not_displaced(rows, displacing)
+        # Corrections to a loaded history are mostly recent. The days before the earliest are spared the join.
+        first_day = displacing.agg(F.coalesce(F.min(_DAY), F.lit(date.max))).scalar()
+        earlier = rows.where((F.col(_DAY) < first_day) | F.col(_DAY).isNull()).drop("commit")
+        return earlier.unionByName(self._not_displaced(rows.where(F.col(_DAY) >= first_day), displacing))
+
+    def _not_displaced(self, rows: DataFrame, displacing: DataFrame) -> DataFrame:
+        newest = displacing.groupBy(*self.key).agg(F.max("commit").alias("commit"))
+        same_key = [F.col(f"stored.{column}") == F.col(f"newest.{column}") for column in self.key]
+        outdated = [*same_key, F.col("stored.commit") < F.col("newest.commit")]
+        return lookup(rows.alias("stored"), newest.alias("newest"), outdated, "left_anti").drop("commit")
 
     def _scan(self, commits: Sequence[_Commit], schema: str | None) -> DataFrame:
         reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
