@@ -91,8 +91,8 @@ def test_a_time_series_is_read_by_its_last_days_or_by_key(spark, tmp_path):
     assert_rows(table.read_last_days(1), [(at("2024-03-09"), 2), (at("2024-03-10 02:30"), 1)])
     assert "GreaterThanOrEqual(stored_day," in executed_plan(table.read_last_days(1))
     assert_rows(table.read().select("value"), [(1,), (2,), (1,), (1,)])
-    spared, _ = executed_plan(table.read()).split("LeftAnti", 1)
-    assert "LessThan(stored_day,2024-03-09)" in spared
+    spared, joined = executed_plan(table.read()).split("LeftAnti", 1)
+    assert "FileScan" in spared and "GreaterThanOrEqual(stored_day,2024-03-09)" in joined
     assert_rows(table.read_keys(readings(("2024-03-09", 0), ("2024-03-10", 0), (None, 0))), [(at("2024-03-09"), 2)])
 
 
