@@ -92,7 +92,7 @@ def test_a_time_series_is_read_by_its_last_days_or_by_key(spark, tmp_path):
     assert "GreaterThanOrEqual(stored_day," in executed_plan(table.read_last_days(1))
     assert_rows(table.read().select("value"), [(1,), (2,), (1,), (1,)])
     spared, joined = executed_plan(table.read()).split("LeftAnti", 1)
-    assert "FileScan" in spared and "GreaterThanOrEqual(stored_day,2024-03-09)" in joined
+    assert "LessThan(stored_day," in spared and "GreaterThanOrEqual(stored_day," in joined
     assert_rows(table.read_keys(readings(("2024-03-09", 0), ("2024-03-10", 0), (None, 0))), [(at("2024-03-09"), 2)])
 
 
