@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.build import executed_plan, frame, settings
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import odd_rows, with_clashing_columns
-from volute.llm.mixing import MAX_PERIOD, fixed_shares, mix, schedule, tempered_shares
+from volute.llm import pfair
+from volute.llm.mixing import fixed_shares, mix, schedule, tempered_shares
 
 
 def corpus(spark, sizes):
@@ -42,6 +44,29 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark, shares):
         assert all(abs(served[name] - Fraction(share * slots, period)) < 1 for name, share in shares.items())
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_short_frames_give_the_schedule_of_one_slot_after_the_other(spark, monkeypatch, seed):
+    rng = random.Random(seed)
+    shares = {f"s{n}": rng.choice([1, 2, 3, rng.randint(1, 30), rng.randint(1, 300)]) for n in range(3 + 5 * seed)}
+    monkeypatch.setattr(pfair, "FRAME_SLOTS", 1 + seed % 2 * 36)
+    period = sum(shares.values())
+    turns = pfair.turns(fixed_shares(spark, shares).toDF("key", "share"), period, period)
+    assert_rows(turns.select("place", "key"), list(enumerate(earliest_deadline_first(shares, shares))))
+
+
+def test_shares_may_be_far_finer_than_the_corpus_is_large(spark):
+    shares, sizes = {"a": 7_000_000_001, "b": 2_000_000_003, "c": 999_999_937}, {"a": 2_000, "b": 700, "c": 300}
+    chosen = schedule(corpus(spark, sizes), fixed_shares(spark, shares)).where("selected")
+    assert_rows(chosen.select("slot", "source"), list(enumerate(earliest_deadline_first(shares, sizes))))
+
+
+@pytest.mark.parametrize("n_sources", [700, 21_000])
+def test_many_equal_sources_are_all_taken_whole(spark, n_sources):
+    docs = corpus(spark, {f"s{n}": 42_000 // n_sources for n in range(n_sources)})
+    chosen = schedule(docs, *tempered_shares(docs)).where("selected AND release <= slot AND slot < deadline")
+    assert sorted(tuples(chosen.select("slot"))) == [(slot,) for slot in range(42_000)]
+
+
 def test_the_mixture_is_in_slot_order_on_any_partitioning_and_needs_no_python(spark):
     docs = with_clashing_columns(corpus(spark, {"a": 90, "b": 40}), "slot", "row", "key", "draw", "selected")
     shares = fixed_shares(spark, {"a": 1, "b": 1})
@@ -72,8 +97,6 @@ def test_odd_rows_and_shares(spark):
     placed = schedule(docs, shares).select("source", "weight", "slot", "selected")
     unplaced = [("u", 0.0, None, False), ("z", 0.0, None, False)]
     assert_rows(placed, [(None, 1.0, slot, True) for slot in range(len(odd_rows()))] + unplaced)
-    with pytest.raises(ValueError, match="add up"):
-        schedule(docs, fixed_shares(spark, {"u": MAX_PERIOD + 1}))
 
 
 def test_no_rows_give_no_rows(spark):

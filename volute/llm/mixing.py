@@ -8,16 +8,17 @@ With whole-number shares the schedule repeats after their sum, the period. So on
 block finds its slot by arithmetic. All of it is built-in Spark SQL.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volute.llm.tables import constant_table, stored
+from volute.llm import pfair
+from volute.llm.pfair import ceiling_of, floor_of
+from volute.llm.tables import broadcast_if_few, constant_table, stored
 from volute.operators.joins import lookup
 
-MAX_PERIOD = 20_000
-_SHARE_STEPS = 2_000
+_STEPS_PER_SOURCE = 1_000
 _RANGES_PER_PARTITION = 8
 
 
@@ -31,14 +32,16 @@ def tempered_shares(docs: DataFrame, temperature: float = 2.0) -> tuple[DataFram
     """Shares that damp the sources of more than average size, and the number of documents in that mixture.
 
     A source that is ``r`` times the average gets ``r ** (1 / temperature)`` times the average. The others are
-    taken whole, but for rounding, so no document has to be repeated.
+    taken whole, so no document has to be repeated. Rounding the shares costs the mixture at most two documents in a
+    thousand, however many sources there are.
     """
     sizes = stored(docs.groupBy(F.col("source").cast("string").alias("source")).count(), "sources")
-    mean = sizes.agg(F.avg("count")).first()[0] or 1
+    n_sources, mean = sizes.agg(F.count("*"), F.coalesce(F.avg("count"), F.lit(1))).first()
     target = F.least(F.col("count"), F.floor(mean * (F.col("count") / mean) ** (1 / temperature)))
     total = sizes.agg(F.sum(target)).first()[0] or 1
-    steps = min(total, _SHARE_STEPS)
-    shares = sizes.select("source", F.greatest(F.floor(target * steps / total), F.lit(1)).alias("share"))
+    steps = min(total, _STEPS_PER_SOURCE * max(n_sources, 1))
+    share = F.greatest(floor_of(target.cast("decimal(19)") * steps, total), F.lit(1))
+    shares = sizes.select("source", share.alias("share"))
     return shares, (shares.agg(F.sum("share")).first()[0] or 0) * total // steps
 
 
@@ -60,9 +63,9 @@ def schedule(
     its slots empty.
 
     Null is a source like any other. A source without a positive share has no slots, and a share without documents
-    is ignored. Repeated shares add up; a sum over ``MAX_PERIOD`` raises ``ValueError``. Equal deadlines go to the
-    source that sorts first. A null or negative size is 0. Null, empty and long texts, null ids and repeated rows are
-    scheduled like any others, and no rows give no rows.
+    is ignored. Repeated shares add up. Equal deadlines go to the source that sorts first. A null or negative size
+    is 0. Null, empty and long texts, null ids and repeated rows are scheduled like any others, and no rows give no
+    rows.
     """
     placed = _placed(docs, F.struct("doc_id", "source"), shares, n_slots, size, block_size, seed)
     return placed.select("row.*", "weight", "block", "release", "deadline", "slot", "selected")
@@ -95,61 +98,31 @@ def _placed(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(row.alias("row"), _key().alias("key"), draw.alias("draw"), units.cast("long").alias("units"))
     rows, totals = _with_units_before(rows)
-    supplies = totals.select("key", _ceiling(F.col("units"), F.lit(block_size)).alias("blocks"))
+    supplies = totals.select("key", ceiling_of(F.col("units"), block_size).alias("blocks"))
     wanted = shares.groupBy(_key().alias("key")).agg(F.sum(F.col("share").cast("long")).alias("share"))
     sources = stored(wanted.where("share > 0").join(supplies, "key"), "shares")
     period = sources.agg(F.sum("share")).first()[0] or 1
-    if period > MAX_PERIOD:
-        raise ValueError(f"The shares add up to {period}; scale them to at most {MAX_PERIOD}")
-    # Neither table has more rows than the period.
-    sources, turns = F.broadcast(sources), F.broadcast(stored(_one_period(sources, period), "turns"))
+    last_deadline = sources.agg(F.max(pfair.deadline(F.col("blocks"), F.col("share"), period))).first()[0] or 1
+    turns = broadcast_if_few(stored(pfair.turns(sources, period, last_deadline), "turns"))
+    sources = broadcast_if_few(sources)
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         found = blocks.withColumn("turn", F.col("block") % F.col("share")).join(turns, ["key", "turn"], "left")
-        return found.withColumn("slot", _floor(F.col("block"), F.col("share")) * period + F.col("place"))
+        return found.withColumn("slot", floor_of(F.col("block"), F.col("share")) * period + F.col("place"))
 
     if n_slots is None:
         n_slots = with_slot(sources.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()[0] or 0
-    blocks = rows.withColumn("block", _floor(F.col("before"), F.lit(block_size))).join(sources, "key", "left")
+    blocks = rows.withColumn("block", floor_of(F.col("before"), block_size)).join(sources, "key", "left")
     return with_slot(blocks).withColumns(
         {
             "weight": F.coalesce(F.col("share") / period, F.lit(0.0)),
-            "release": _release(F.col("block"), F.col("share"), period),
-            "deadline": _deadline(F.col("block"), F.col("share"), period),
+            "release": pfair.release(F.col("block"), F.col("share"), period),
+            "deadline": pfair.deadline(F.col("block"), F.col("share"), period),
             "selected": F.coalesce(F.col("slot") < n_slots, F.lit(False)),
         }
     )
 
 
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """``(key, turn, place)``: the slot of each source's first, second and later blocks, earliest deadline first."""
-
-    def give_slot(state: Column, slot: Column) -> Column:
-        def urgency(share: Column, block: Column) -> Column:
-            return F.when(_release(block, share, period) <= slot, _deadline(block, share, period))
-
-        def after_serving(deadlines: Column) -> Column:
-            winner = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-            return _let(winner, lambda chosen: _served(state, chosen))
-
-        return _let(F.zip_with("sources.share", state["blocks"], urgency), after_serving)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size("sources")).alias("blocks"),
-        F.array().cast("array<int>").alias("winners"),
-    )
-    together = sources.agg(F.sort_array(F.collect_list(F.struct("key", "share"))).alias("sources"))
-    winners = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, give_slot)["winners"]
-    served = F.transform(winners, lambda winner: F.get("sources", winner)["key"])
-    places = together.where(F.size("sources") > 0).select(F.posexplode(served).alias("place", "key"))
-    return places.withColumn("turn", (F.row_number().over(Window.partitionBy("key").orderBy("place")) - 1).cast("long"))
-
-
-def _served(state: Column, winner: Column) -> Column:
-    blocks = F.transform(state["blocks"], lambda count, source: count + (source == winner).cast("long"))
-    return F.struct(blocks.alias("blocks"), F.concat(state["winners"], F.array(winner)).alias("winners"))
-
-
 def _with_units_before(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the units of the source that are drawn ``before`` each row; also give each source's total.
 
@@ -171,24 +144,3 @@ def _sum_before(window: WindowSpec) -> Column:
 def _key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _floor(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _ceiling((block + 1) * period, share)
-
-
-def _floor(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _ceiling(dividend: Column, divisor: Column) -> Column:
-    return _floor(dividend + divisor - 1, divisor)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed only once."""
-    return F.transform(F.array(value), use)[0]
