@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -57,6 +58,24 @@ def test_the_recursions_sum_over_every_segmentation(pieces_path, monkeypatch, st
     assert np.allclose(found.expected_counts(np.arange(1, len(WORDS) + 1)), [uses[piece] for piece in pieces])
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece, probability, kind=1):
+        """One piece in the Protocol Buffers layout of a SentencePiece file. Kind 2 is the unknown piece."""
+        spelling = piece.encode()
+        fields = bytes([0x0A, len(spelling)]) + spelling + struct.pack("<BfBB", 0x15, math.log(probability), 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A made-up vocabulary.
+    weights = {"▁": 0.1, "▁a": 0.2, "▁ab": 0.3, "a": 0.15, "b": 0.24, "Ab": 0.01}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 1, kind=2) + b"".join(entry(*item) for item in weights.items()))
+    pieces = read_pieces(str(path))
+    unit = pieces[b" "] / 0.1
+    assert b"Ab" not in pieces and pieces[b"z"] == pytest.approx(0.01 * unit, rel=1e-5)
+    found = Lattice(pa.array(["ab"]), build_trie(list(pieces)), np.log(list(pieces.values()))).log_probabilities()
+    assert np.exp(found) == pytest.approx([0.3 * unit + 0.2 * 0.24 * unit**2 + 0.1 * 0.15 * 0.24 * unit**3], rel=1e-5)
+
+
 def test_without_training_rows_the_vocabulary_scores_alone_decide(spark, pieces_path):
     model = LatticeModel.fit(documents(spark, []), pieces_path, prior_pieces=9)
     pieces = {piece: weight * 0.9 for piece, weight in read_pieces(pieces_path).items()}
