@@ -9,9 +9,11 @@ from tests.compare import assert_matches_sql
 from volute.audits.keys import broken_keys
 from volute.catalog import QUERIES
 from volute.definitions import definition
+from volute.health.summary import sensor_means
 from volute.search.index import postings_of
 from volute.sources.fleet import Fleet
 from volute.sources.schemas import TELEMETRY
+from volute.streaming.pumps import LiveRisk
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "200"}
 
@@ -63,6 +65,16 @@ def test_whole_rows_are_shuffled_only_for_offending_keys(spark, awkward_dir):
     assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
 
 
+def test_a_live_batch_moves_only_its_own_pumps_entries(spark, sample_dir, tmp_path, monkeypatch):
+    fleet, written = Fleet(spark, sample_dir), []
+    job = LiveRisk(str(tmp_path), fleet.assets, fleet.incidents)
+    monkeypatch.setattr(job.table, "upsert", lambda rows, batch_id: written.append(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        job.apply(sensor_means(fleet.telemetry.where("pump_id = 'PUMP_003'"), job.sensors), 0)
+        assert re.search(r"Exchange.*\n.*BroadcastHashJoin.*LeftSemi", executed_plan(written[0]))
+    assert {row.pump_id for row in written[0].collect()} == {"PUMP_003"}
+
+
 def test_postings_that_no_filter_admits_are_dropped_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(QUERIES["search_filtered"](spark, awkward_dir))
     assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*BroadcastHashJoin.*LeftSemi.*only_pump_id", plan)

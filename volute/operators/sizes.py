@@ -31,7 +31,11 @@ def counted_for_join(rows: DataFrame) -> DataFrame:
 
     Spark overestimates what comes out of an aggregation, and would shuffle the join's other side first.
     """
-    rows = checkpoint(rows)
+    return broadcast_if_small(checkpoint(rows))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """As ``counted_for_join``, for narrow rows that are already stored."""
     is_small = rows.count() * _NARROW_ROW_BYTES <= _settings(rows).autoBroadcastJoinThreshold()
     return F.broadcast(rows) if is_small else rows
 

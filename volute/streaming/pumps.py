@@ -15,6 +15,7 @@ from volute.health.summary import (
     with_warranty_days,
 )
 from volute.operators.projection import no_rows
+from volute.operators.sizes import broadcast_if_small
 from volute.sources.schemas import SENSORS, TELEMETRY
 from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
@@ -35,25 +36,33 @@ class _LiveMeans(StreamingJob):
         super().__init__(path)
         self._entries = checkpoint(entries.withColumn("listed", F.lit(True)))
         self._no_means = sensor_means(no_rows(entries.sparkSession, TELEMETRY.ddl), self.sensors)
-        schema = self._rows(self._no_means, "full").schema.toNullable()
+        schema = self._all_rows(self._no_means).schema.toNullable()
         self.table = StoredTable(entries.sparkSession, path, schema.toDDL(), key=["pump_id"])
 
     def initialise(self) -> None:
         means = self.table.read().select(*self._no_means.columns).distinct() if self.table.exists() else self._no_means
-        self.table.replace(self._rows(means.dropna(subset="pump_id"), "full"))
+        self.table.replace(self._all_rows(means.dropna(subset="pump_id")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sensor_means(stream, self.sensors)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves its state only if the whole batch is computed, which a skipped write would not do.
-        self.table.upsert(self._rows(checkpoint(batch), "right"), batch_id)
+        self.table.upsert(self._changed_rows(checkpoint(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where("listed").drop("listed")
 
-    def _rows(self, means: DataFrame, how: str) -> DataFrame:
-        return self._entries.join(means, "pump_id", how)
+    def _all_rows(self, means: DataFrame) -> DataFrame:
+        return self._completed(self._entries.join(means, "pump_id", "full"))
+
+    def _changed_rows(self, means: DataFrame) -> DataFrame:
+        """The register is narrowed to the batch's pumps where it lies, so a small batch shuffles no others."""
+        entries = self._entries.join(broadcast_if_small(means.select("pump_id")), "pump_id", "left_semi")
+        return self._completed(entries.join(means, "pump_id", "right"))
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class LiveHealth(_LiveMeans):
@@ -79,8 +88,8 @@ class LiveRisk(_LiveMeans):
         self.policy = policy
         super().__init__(path, with_incident_totals(register_entries(assets), incidents))
 
-    def _rows(self, means: DataFrame, how: str) -> DataFrame:
-        return assess(super()._rows(means, how), self.policy, keep=["listed"])
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        return assess(rows, self.policy, keep=["listed"])
 
 
 class LatestReadings(StreamingJob):
