@@ -2,10 +2,12 @@ import hashlib
 import struct
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.build import arrow_table
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from volute.llm import bpe
@@ -50,6 +52,16 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, vocabu
     assert_rows(bpe.decode(encoded, vocabulary), [(doc_id, text or "") for doc_id, text in odd_rows()])
 
 
+def test_positions_give_the_order_that_a_table_was_written_in(spark, vocabulary, tokenizer, tmp_path):
+    rows, types = odd_rows(), {"doc_id": "bigint", "text": "string", "_metadata": "string", "position": "string"}
+    for part, held in {7: rows[:2], 8: [], 99_999: rows[2:6], 100_000: rows[6:]}.items():
+        pq.write_table(arrow_table(types, held), tmp_path / f"part-{part:05d}.parquet", row_group_size=2)
+    docs = with_clashing_columns(spark.read.parquet(str(tmp_path)), "file", "row", "before")
+    expected = [(position, doc_id, ids_of(tokenizer, text)) for position, (doc_id, text) in enumerate(rows)]
+    assert_rows(bpe.encode_ordered(docs, vocabulary).select("position", "doc_id", "ids"), expected)
+    assert_rows(bpe.encode_ordered(documents(spark, [(1, None)]), vocabulary), [(1, 0, [], None)])
+
+
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, tokenizer):
     broken = ids_of(tokenizer, "😀")[:1] + [50256, 64]
     id_lists = [(1, None), (2, [64, None, -1, 99_999, 65]), (3, broken)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from volute.llm.batches import SLICE_BYTES, lists_of, offsets_of, packed, portions, text_slices
 from volute.llm.codec import Codec, Vocabulary
-from volute.llm.tables import field_of, texts_of
+from volute.llm.tables import field_of, texts_of, with_stored_position
 
 LEAF_CHARS = 32_768
 # Half a window is longer than a special token plus what the split pattern looks at around one place.
@@ -66,6 +66,16 @@ def encode(
     return short.unionByName(trees.mapInArrow(join_leaves, result.schema))
 
 
+def encode_ordered(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, n_tokens, ids, position)``: as ``encode``, for a Parquet table whose order matters, like a mixture.
+
+    Neither reading nor encoding keeps rows in order, so ``position`` says where each stood, from 0. It is null if
+    ``docs`` is not read straight from files.
+    """
+    placed = with_stored_position(docs, "doc_id", "text").withColumn("doc_id", F.struct("doc_id", "position"))
+    return encode(placed, vocabulary).select("doc_id.doc_id", "n_tokens", "ids", "doc_id.position")
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, text)`` for each row of ``(doc_id, ids)``, with the ids as an array. Special tokens are spelled out.
 

@@ -3,7 +3,8 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volute.sources.scratch import new_scratch_path
@@ -38,6 +39,25 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def with_stored_position(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of a Parquet table, and each row's ``position`` from 0 in the order that it was written in.
+
+    Spark reads files in an order of its own. A position is the row's number in its file plus the rows of the files
+    before, so only a count for each file is sorted. Rows that do not come straight from files have a null position.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.select(*columns, F.lit(None).cast("long").alias("position"))
+    counts = rows.select(origin["file_path"].alias("path")).groupBy("path").count()
+    # Part numbers are padded to five digits only, so a longer name is a later one.
+    before = F.sum("count").over(Window.orderBy(F.length("path"), "path")) - F.col("count")
+    files = stored(counts.select(F.xxhash64("path").alias("file"), before.alias("before")), "files")
+    located = rows.select(F.struct(*columns), F.xxhash64(origin["file_path"]), origin["row_index"])
+    located = located.toDF("row", "file", "number").join(broadcast_if_few(files), "file")
+    return located.select("row.*", (F.col("before") + F.col("number")).alias("position"))
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, picked by a hash of ``key``; all of them if there are no more than that."""
     draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
