@@ -30,8 +30,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for every document."""
-    return bpe.encode(docs, byte_vocabulary(spark))
+    """``(doc_id, n_tokens, ids, position)`` for every document. By ``position`` they are in the mixed order."""
+    return bpe.encode_ordered(docs, byte_vocabulary(spark))
 
 
 STAGES = [
