@@ -1,3 +1,5 @@
+from itertools import accumulate
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -36,6 +38,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer)
     assert len(kept[2]) == 80 + 40 and kept[2][80:] == list(range(160, 200))
     assert_rows(docs.select("doc_id", "ids"), [(n, ids_of(tokenizer, clean[n][1])) for n in kept[2]])
 
+    positions, doc_ids = zip(*sorted(tuples(docs.select("position", "doc_id"))))
+    from_hot = accumulate(clean[n][2] == "hot" for n in doc_ids)
+    assert positions == tuple(range(120))
+    assert all(abs(served - slots * 80 / 120) < 1 for slots, served in enumerate(from_hot, 1))
+
 
 def test_odd_and_empty_corpora(spark, tmp_path):
     folders = write_corpus(tmp_path / "odd", odd_rows(), [(None, None)]), write_corpus(tmp_path / "empty", [], [])
