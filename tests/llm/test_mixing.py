@@ -10,6 +10,7 @@ from tests.compare import assert_rows, tuples
 from tests.llm.corpus import odd_rows, with_clashing_columns
 from volute.llm import pfair
 from volute.llm.mixing import fixed_shares, mix, schedule, tempered_shares
+from volute.llm.queries import mixing_schedule
 
 
 def corpus(spark, sizes):
@@ -90,11 +91,19 @@ def test_tempering_damps_a_large_source_and_keeps_the_small_ones(spark):
     assert_rows(kept, [("hot", 474), ("b", 49), ("c", 50), (None, 1)])
 
 
-def test_odd_rows_and_shares(spark):
+def test_scheduling_by_ids_reads_no_text(spark, sample_dir, sample_docs):
+    placed = mixing_schedule(spark, sample_dir)
+    (scan,) = (line for line in executed_plan(placed).splitlines() if "documents.parquet" in line)
+    assert scan.endswith("struct<doc_id:bigint,source:string>")
+    assert placed.where("release <= slot AND slot < deadline").select("slot").distinct().count() == sample_docs.count()
+
+
+@pytest.mark.parametrize("identity", [["doc_id", "text"], ["doc_id"]])
+def test_odd_rows_and_shares(spark, identity):
     rows = [(*row, None) for row in odd_rows()] + [(20, "unlisted", "u"), (21, "unwanted", "z")]
     docs = frame(spark, rows, doc_id="bigint", text="string", source="string")
     shares = frame(spark, [(None, 1), (None, 2), ("z", 0), ("u", None), ("absent", 5)], source="string", share="bigint")
-    placed = schedule(docs, shares).select("source", "weight", "slot", "selected")
+    placed = schedule(docs, shares, identity=identity).select("source", "weight", "slot", "selected")
     unplaced = [("u", 0.0, None, False), ("z", 0.0, None, False)]
     assert_rows(placed, [(None, 1.0, slot, True) for slot in range(len(odd_rows()))] + unplaced)
 

@@ -8,7 +8,7 @@ With whole-number shares the schedule repeats after their sum, the period. So on
 block finds its slot by arithmetic. All of it is built-in Spark SQL.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from volute.operators.joins import lookup
 
 _STEPS_PER_SOURCE = 1_000
 _RANGES_PER_PARTITION = 8
+_ID_AND_TEXT = ("doc_id", "text")
 
 
 def fixed_shares(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
@@ -53,6 +54,7 @@ def schedule(
     size: Column | None = None,
     block_size: int = 1,
     seed: int = 0,
+    identity: Sequence[str] = _ID_AND_TEXT,
 ) -> DataFrame:
     """``(doc_id, source, weight, block, release, deadline, slot, selected)`` for each row of ``docs``.
 
@@ -62,12 +64,16 @@ def schedule(
     ``slot``. It ends when a source runs out, or else after ``n_slots``; a source that runs out before that leaves
     its slots empty.
 
+    The random order is a hash of the ``identity`` columns, which should tell the rows apart. Where ``doc_id`` does
+    so by itself, name it alone: then no text is read.
+
     Null is a source like any other. A source without a positive share has no slots, and a share without documents
     is ignored. Repeated shares add up. Equal deadlines go to the source that sorts first. A null or negative size
     is 0. Null, empty and long texts, null ids and repeated rows are scheduled like any others, and no rows give no
     rows.
     """
-    placed = _placed(docs, F.struct("doc_id", "source"), shares, n_slots, size, block_size, seed)
+    draw = F.xxhash64(F.lit(seed), *identity)
+    placed = _placed(docs, F.struct("doc_id", "source"), shares, n_slots, size, block_size, draw)
     return placed.select("row.*", "weight", "block", "release", "deadline", "slot", "selected")
 
 
@@ -79,9 +85,10 @@ def mix(
     size: Column | None = None,
     block_size: int = 1,
     seed: int = 0,
+    identity: Sequence[str] = _ID_AND_TEXT,
 ) -> DataFrame:
     """The rows that ``schedule`` selects, with all their columns, in the order of their slots."""
-    placed = _placed(docs, F.struct("*"), shares, n_slots, size, block_size, seed)
+    placed = _placed(docs, F.struct("*"), shares, n_slots, size, block_size, F.xxhash64(F.lit(seed), *identity))
     return placed.where("selected").orderBy("slot", "draw").select("row.*")
 
 
@@ -92,10 +99,9 @@ def _placed(
     n_slots: int | None,
     size: Column | None,
     block_size: int,
-    seed: int,
+    draw: Column,
 ) -> DataFrame:
     units = F.lit(1) if size is None else F.greatest(size, F.lit(0))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(row.alias("row"), _key().alias("key"), draw.alias("draw"), units.cast("long").alias("units"))
     rows, totals = _with_units_before(rows)
     supplies = totals.select("key", ceiling_of(F.col("units"), block_size).alias("blocks"))

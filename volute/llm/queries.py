@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its slot in a mixture that damps the largest sources, and say whether it is selected."""
     docs = read_table(spark, data_dir, "documents")
-    return mixing.schedule(docs, *mixing.tempered_shares(docs))
+    return mixing.schedule(docs, *mixing.tempered_shares(docs), identity=["doc_id"])
 
 
 def embedding_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
