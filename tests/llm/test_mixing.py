@@ -91,6 +91,28 @@ def test_tempering_damps_a_large_source_and_keeps_the_small_ones(spark):
     assert_rows(kept, [("hot", 474), ("b", 49), ("c", 50), (None, 1)])
 
 
+def test_a_small_source_beside_large_unequal_ones_is_kept_whole(spark):
+    sizes = {"hot": 9_000, "b": 2_503, "c": 1_201, "small": 13, "tiny": 3}
+    targets = {**sizes, "hot": 4_784}
+    docs = corpus(spark, sizes)
+    order = [source for (source,) in tuples(mix(docs, *tempered_shares(docs)).select("source"))]
+    assert Counter(order) == targets
+    assert order == earliest_deadline_first(targets, targets)
+
+
+def test_a_source_of_one_document_is_not_rounded_away(spark):
+    # In floating point, 49 * (1 / 49) is just under 1.
+    shares, n_slots = tempered_shares(corpus(spark, {"a": 1, "b": 48, "c": 98}), temperature=1)
+    assert_rows(shares, [("a", 1), ("b", 48), ("c", 98)])
+    assert n_slots == 147
+
+
+def test_a_period_of_billions_of_documents_does_not_overflow(spark):
+    block, share, period = 6_999_999_999, 7_000_000_001, 10_000_000_019
+    bounds = (bound(F.lit(block), F.lit(share), period) for bound in (pfair.release, pfair.deadline))
+    assert_rows(spark.range(1).select(*bounds), [(block * period // share, -(-(block + 1) * period // share))])
+
+
 def test_scheduling_by_ids_reads_no_text(spark, sample_dir, sample_docs):
     placed = mixing_schedule(spark, sample_dir)
     (scan,) = (line for line in executed_plan(placed).splitlines() if "documents.parquet" in line)

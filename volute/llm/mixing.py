@@ -18,7 +18,6 @@ from volute.llm.pfair import ceiling_of, floor_of
 from volute.llm.tables import broadcast_if_few, constant_table, stored
 from volute.operators.joins import lookup
 
-_STEPS_PER_SOURCE = 1_000
 _RANGES_PER_PARTITION = 8
 _ID_AND_TEXT = ("doc_id", "text")
 
@@ -33,17 +32,14 @@ def tempered_shares(docs: DataFrame, temperature: float = 2.0) -> tuple[DataFram
     """Shares that damp the sources of more than average size, and the number of documents in that mixture.
 
     A source that is ``r`` times the average gets ``r ** (1 / temperature)`` times the average. The others are
-    taken whole, so no document has to be repeated. Rounding the shares costs the mixture at most two documents in a
-    thousand, however many sources there are.
+    taken whole, so no document has to be repeated. A source's share is the number of its documents to take, so the
+    mixture is exactly one period of the schedule.
     """
     sizes = stored(docs.groupBy(F.col("source").cast("string").alias("source")).count(), "sources")
-    n_sources, mean = sizes.agg(F.count("*"), F.coalesce(F.avg("count"), F.lit(1))).first()
-    target = F.least(F.col("count"), F.floor(mean * (F.col("count") / mean) ** (1 / temperature)))
-    total = sizes.agg(F.sum(target)).first()[0] or 1
-    steps = min(total, _STEPS_PER_SOURCE * max(n_sources, 1))
-    share = F.greatest(floor_of(target.cast("decimal(19)") * steps, total), F.lit(1))
-    shares = sizes.select("source", share.alias("share"))
-    return shares, (shares.agg(F.sum("share")).first()[0] or 0) * total // steps
+    count, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1
+    damped = F.least(count, F.floor(mean * (count / mean) ** (1 / temperature)))
+    shares = sizes.select("source", F.when(count > mean, damped).otherwise(count).alias("share"))
+    return shares, shares.agg(F.sum("share")).first()[0] or 0
 
 
 def schedule(

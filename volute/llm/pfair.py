@@ -19,11 +19,11 @@ _QUEUE = "array<struct<deadline: long, key: string, turn: long>>"
 
 
 def release(block: Column, share: Column, period: int) -> Column:
-    return floor_of(block * period, share)
+    return floor_of(_product(block, period), share)
 
 
 def deadline(block: Column, share: Column, period: int) -> Column:
-    return ceiling_of((block + 1) * period, share)
+    return ceiling_of(_product(block + 1, period), share)
 
 
 def floor_of(dividend: Column, divisor: Column | int) -> Column:
@@ -53,13 +53,18 @@ def turns(sources: DataFrame, period: int, n_slots: int) -> DataFrame:
     return served.select("col.key", "col.turn", (F.col("frame") * frame_slots + F.col("pos")).alias("place"))
 
 
+def _product(left: Column, right: Column | int) -> Column:
+    """Both factors can be as large as the corpus, and from three billion on their product outgrows a long."""
+    return left.cast("decimal(19)") * right
+
+
 def _blocks_by_frame(sources: DataFrame, period: int, frame_slots: int, n_frames: int) -> DataFrame:
     """Each block in every frame that could serve it, with the slot of that frame from which on it is ``ready``."""
     n_tasks = min(n_frames, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     frame = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_frames - 1))).alias("frame")
     share, turn, start = F.col("share"), F.col("turn"), F.col("frame") * frame_slots
     end = F.least(start + frame_slots, F.lit(period))
-    first, last = floor_of(start * share, period), ceiling_of(end * share, period) - 1
+    first, last = floor_of(_product(start, share), period), ceiling_of(_product(end, share), period) - 1
     framed = sources.select("key", "share", frame).repartition(n_tasks, "frame")
     return framed.withColumn("turn", F.explode(F.sequence(first, last))).select(
         "frame",
