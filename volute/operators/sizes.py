@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from volute.sources.scratch import checkpoint
 
 _NARROW_ROW_BYTES = 200
+# So many narrow rows are worth sending to every executor, if that spares a far larger table its shuffle.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -40,6 +42,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
+def broadcast_or(rows: DataFrame, strategy: str) -> DataFrame:
+    """Count narrow rows that will meet a far larger table. Too many to broadcast get the join hint ``strategy``."""
+    is_allowed = _settings(rows).autoBroadcastJoinThreshold() >= 0
+    return rows.hint("broadcast" if is_allowed and rows.count() <= MAX_BROADCAST_ROWS else strategy)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread an input that is too small to fill a task per core, ahead of costly per-row work.
 

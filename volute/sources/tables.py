@@ -18,18 +18,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volute.functions.lists import among
 from volute.operators.joins import lookup
 from volute.operators.projection import no_rows
+from volute.operators.sizes import broadcast_or
 from volute.sources import filesystem
+from volute.sources.scratch import checkpoint
 
 # So many commits of one level are folded into one of the next.
 FOLD_AT = 16
-_DAY, _DISPLACES = "stored_day", "stored_displaces"
+_DAY, _DISPLACES, _OUTDATED = "stored_day", "stored_displaces", "stored_outdated"
 
 
 class _Commit(NamedTuple):
@@ -50,8 +52,8 @@ class StoredTable:
     """A table at ``path``.
 
     ``schema`` is optional; with it, columns that rows lack are null. ``key`` is needed to write or read upserts.
-    Where a key has many rows, ``key_rows`` can be a condition that holds for at least one of them; reads then
-    look only at those to learn which keys were upserted.
+    Where a key has many rows, ``key_rows`` can be a condition that holds for at least one of them in each write;
+    reads then look only at those to learn what was displaced. ``file_rows`` is the most rows in a file, if not 0.
 
     Spark cannot skip Parquet data by a wall-clock time, but it can by a date. If ``time`` names such a
     column of the key, its day is stored too and orders each file, so reads of few days stay cheap.
@@ -66,7 +68,8 @@ class StoredTable:
         key: Sequence[str] = (),
         time: str | None = None,
         order: str | None = None,
-        key_rows: str = "true",
+        key_rows: str | None = None,
+        file_rows: int = 0,
     ):
         self.spark = spark
         self.path = path
@@ -75,6 +78,7 @@ class StoredTable:
         self.time = time
         self.order = _DAY if time else order
         self.key_rows = key_rows
+        self.file_rows = file_rows
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self._version_file(1))
@@ -137,7 +141,7 @@ class StoredTable:
         """
         self._require_key()
         keyed = self._fitted(rows).dropna(subset=self.key)
-        self._add(keyed.withColumn(_DISPLACES, F.expr(self.key_rows)), True, batch_id)
+        self._add(keyed.withColumn(_DISPLACES, F.expr(self.key_rows or "true")), True, batch_id)
 
     def obsolete_paths(self) -> list[str]:
         """Folders that were replaced, folded or never finished, which new readers do not need."""
@@ -192,6 +196,10 @@ class StoredTable:
         if not upserts:
             return rows.drop("commit")
         self._require_key()
+        if self.key_rows:
+            outdated = self._with_outdated(rows.where(self.key_rows)).where(_OUTDATED).select(*self.key, "commit")
+            outdated = broadcast_or(checkpoint(outdated), "shuffle_hash")
+            return rows.join(outdated, outdated.columns, "left_anti").select(*rows.columns).drop("commit")
         displacing = narrow(self._scan(upserts, schema).where(_DISPLACES))
         if not (self.time and commits[0].level is None):
             return self._not_displaced(rows, displacing)
@@ -200,6 +208,11 @@ class StoredTable:
         earlier = rows.where((F.col(_DAY) < first_day) | F.col(_DAY).isNull()).drop("commit")
         return earlier.unionByName(self._not_displaced(rows.where(F.col(_DAY) >= first_day), displacing))
 
+    def _with_outdated(self, rows: DataFrame) -> DataFrame:
+        """Mark the rows that a later upsert among them displaces."""
+        newest = F.max(F.when(F.col(_DISPLACES), F.col("commit"))).over(Window.partitionBy(*self.key))
+        return rows.withColumn(_OUTDATED, (F.col("commit") < newest).eqNullSafe(True))
+
     def _not_displaced(self, rows: DataFrame, displacing: DataFrame) -> DataFrame:
         newest = displacing.groupBy(*self.key).agg(F.max("commit").alias("commit"))
         same_key = [F.col(f"stored.{column}") == F.col(f"newest.{column}") for column in self.key]
@@ -223,5 +236,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int) -> str:
         folder = f"commit={number:08d}-{uuid.uuid4().hex[:8]}"
-        (rows.sortWithinPartitions(self.order) if self.order else rows).write.parquet(f"{self.path}/{folder}")
+        ordered = rows.sortWithinPartitions(self.order) if self.order else rows
+        writer = ordered.write.option("maxRecordsPerFile", self.file_rows) if self.file_rows else ordered.write
+        writer.parquet(f"{self.path}/{folder}")
         return folder
