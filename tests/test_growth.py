@@ -1,7 +1,9 @@
 """What tasks hold, move and store as the tables grow. The reports and readings are made up for the tests."""
 
 import re
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.build import executed_plan, frame, settings
@@ -28,3 +30,15 @@ def test_old_texts_are_left_out_without_sorting_the_postings(spark, tmp_path, th
         found = index.postings().select("file_name", "term", "tf")
         assert not re.search(costly, executed_plan(found))
         assert_rows(found, [("a", "gland", 1), ("b", "seal", 2), ("d", "puddle", 1), (None, "rust", 1)])
+
+
+def runs_of_names(path):
+    """For each stored file of postings, how many runs of one report's name it has."""
+    files = sorted(path.glob("postings/commit=*/*.parquet"))
+    return [len(list(groupby(pq.ParquetFile(file).read()["file_name"].to_pylist()))) for file in files]
+
+
+def test_a_reports_postings_are_stored_together_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("volute.search.index._FILE_ROWS", 8)
+    index = index_of(spark, tmp_path, dict.fromkeys("abcd", "seal leak gland"))
+    assert runs_of_names(tmp_path) == [2, 2] and index.postings().count() == 12
