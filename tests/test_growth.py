@@ -8,6 +8,8 @@ import pytest
 
 from tests.build import executed_plan, frame, settings
 from tests.compare import assert_rows
+from volute.operators import sizes
+from volute.search import keywords
 from volute.search.index import WordIndex
 from volute.sources.fleet import with_ids_from_name
 
@@ -42,3 +44,13 @@ def test_a_reports_postings_are_stored_together_in_files_of_bounded_length(spark
     monkeypatch.setattr("volute.search.index._FILE_ROWS", 8)
     index = index_of(spark, tmp_path, dict.fromkeys("abcd", "seal leak gland"))
     assert runs_of_names(tmp_path) == [2, 2] and index.postings().count() == 12
+
+
+@pytest.mark.parametrize("filtered", [True, False])
+def test_more_scores_are_summed_in_more_tasks(spark, tmp_path, monkeypatch, filtered):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    index = index_of(spark, tmp_path, {f"R{n:04}": "leak" for n in range(2 * tasks)})
+    found = keywords.search(index, keywords.one_request(spark, "leak"), 2, filtered)
+    assert re.search(rf"hashpartitioning\(file_name#\d+, {tasks}\)", executed_plan(found))
+    assert_rows(found.select("position", "file_name"), [(1, "R0000"), (2, "R0001")])

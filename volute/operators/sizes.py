@@ -1,11 +1,15 @@
 """Choices that depend on how large a table is."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.sources.scratch import checkpoint
 
 _NARROW_ROW_BYTES = 200
+# So many narrow rows take a task one or two hundred MB to group or to sort.
+ROWS_PER_TASK = 1_000_000
 # So many narrow rows are worth sending to every executor, if that spares a far larger table its shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -48,6 +52,15 @@ def broadcast_or(rows: DataFrame, strategy: str) -> DataFrame:
     return rows.hint("broadcast" if is_allowed and rows.count() <= MAX_BROADCAST_ROWS else strategy)
 
 
+def in_bounded_tasks(rows: DataFrame, held: int, *key: str) -> DataFrame:
+    """Partition by ``key`` for a step that holds up to ``held`` rows in all, so that more data means more tasks.
+
+    Spark sizes tasks by compressed bytes, which say little about the groups that will be made from them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(held / ROWS_PER_TASK)), *key)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread an input that is too small to fill a task per core, ahead of costly per-row work.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from volute.functions.text import terms
 from volute.operators.joins import lookup
 from volute.operators.ranking import best_first, top_k_per_group
+from volute.operators.sizes import in_bounded_tasks
 from volute.search.index import WordIndex
 from volute.sources.fleet import with_ids_from_name
 
@@ -42,14 +43,16 @@ def scores(index: WordIndex, requests: DataFrame, filtered: bool = False) -> Dat
         F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"),
     )
     admits = [F.col(f"only_{name}").isNull() | (F.col(f"only_{name}") == F.col(name)) for name in filters]
-    listed = wanted.select("term").take(MAX_LISTED_TERMS + 1)
+    listed = wanted.select("request_id", "term").take(MAX_LISTED_TERMS + 1)
     if len(listed) <= MAX_LISTED_TERMS:
         admitted = postings = index.postings({row.term for row in listed})
         if filtered:
             asked = F.broadcast(wanted.withColumnRenamed("term", "asked"))
             admitted = postings.join(asked, [F.col("term") == F.col("asked"), *admits], "left_semi")
         # With each report's postings in one task, its scores are summed and cut without another shuffle.
-        matches = admitted.repartition("file_name").join(F.broadcast(_weighted(wanted, postings, index)), "term")
+        most_scores = len({row.request_id for row in listed}) * index.documents().count()
+        by_report = in_bounded_tasks(admitted, most_scores, "file_name")
+        matches = by_report.join(F.broadcast(_weighted(wanted, postings, index)), "term")
     else:
         matches = lookup(index.postings(), _weighted(wanted, index.postings(), index), "term", "inner")
     for condition in admits:
