@@ -54,3 +54,12 @@ def test_more_scores_are_summed_in_more_tasks(spark, tmp_path, monkeypatch, filt
     found = keywords.search(index, keywords.one_request(spark, "leak"), 2, filtered)
     assert re.search(rf"hashpartitioning\(file_name#\d+, {tasks}\)", executed_plan(found))
     assert_rows(found.select("position", "file_name"), [(1, "R0000"), (2, "R0001")])
+
+
+def test_a_search_of_a_changed_index_scans_past_the_old_texts(spark, tmp_path):
+    index = index_of(spark, tmp_path, {"a": "leak", "b": "noise"})
+    put(index, {"a": "noise", "c": "leak"})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        found = keywords.search(index, keywords.one_request(spark, "leak"), filtered=True)
+        assert re.search(r"BroadcastHashJoin \[file_name#\d+, commit#.*LeftAnti", executed_plan(found))
+        assert_rows(found.select("file_name"), [("c",)])
