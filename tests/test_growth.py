@@ -2,12 +2,15 @@
 
 import re
 from itertools import groupby
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.build import executed_plan, frame, settings
 from tests.compare import assert_rows
+from volute.models import embeddings
 from volute.operators import sizes
 from volute.search import keywords
 from volute.search.index import WordIndex
@@ -63,3 +66,14 @@ def test_a_search_of_a_changed_index_scans_past_the_old_texts(spark, tmp_path):
         found = keywords.search(index, keywords.one_request(spark, "leak"), filtered=True)
         assert re.search(r"BroadcastHashJoin \[file_name#\d+, commit#.*LeftAnti", executed_plan(found))
         assert_rows(found.select("file_name"), [("c",)])
+
+
+def test_a_batch_of_long_texts_is_split_into_terms_piece_by_piece(spark, monkeypatch):
+    split = Mock(wraps=embeddings.pc.split_pattern)
+    monkeypatch.setattr(embeddings.pc, "split_pattern", split)
+    monkeypatch.setattr(embeddings.F, "arrow_udf", lambda result_type: lambda function: function)
+    monkeypatch.setattr(embeddings, "spaced_terms", lambda texts: texts)
+    texts = pa.array([" seal leak " * 5_000, None, " noise ", ""] * 50)
+    slots = embeddings._slots(texts).to_pylist()
+    assert slots == slots[:4] * 50 and [len(found) for found in slots[:4]] == [2, 0, 1, 0]
+    assert max(call.args[0].nbytes for call in split.call_args_list) < texts.nbytes / 5

@@ -8,6 +8,7 @@ slots' vectors, scaled to length 1.
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _PASSES, _SPARE_AXES = 3, 16
 # Each slot also has a faint direction of its own, which tells texts apart whose words the axes know nothing about.
 _OWN_DIRECTION = 1e-4
 _STEP = 2.0**-30
+# Spark limits a batch's rows but not their length, and working on texts takes many times their own size. So a batch
+# is taken in pieces of about this many bytes or slots.
+_PIECE_SIZE = 1 << 18
 
 
 class TextEmbedder:
@@ -63,8 +67,7 @@ class TextEmbedder:
         # The last row stands for the slots that no report had.
         shared = self.table.spark.sparkContext.broadcast((model["slot"], np.pad(learned, ((0, 1), (0, 0)))))
 
-        @F.arrow_udf("array<float>")
-        def embed(texts: pa.Array) -> pa.Array:
+        def embed_piece(texts: pa.Array) -> pa.Array:
             known, learned = shared.value
             used = texts.flatten().dictionary_encode()
             vectors = learned[pc.index_in(used.dictionary, known).fill_null(-1).to_numpy()]
@@ -76,14 +79,24 @@ class TextEmbedder:
             units = (sums / np.where(lengths > 0, lengths, 1)).astype(np.float32)
             return pa.array(list(units), pa.list_(pa.float32()), mask=lengths.ravel() == 0)
 
+        @F.arrow_udf("array<float>")
+        def embed(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([embed_piece(piece) for piece in _pieces(texts, texts.value_lengths())])
+
         return embed(_slots(text))
 
 
+def _pieces(texts: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """All the texts, whole and in order, in runs whose ``sizes`` add up to about ``_PIECE_SIZE``."""
+    numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // _PIECE_SIZE
+    bounds = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]
+    return (texts[start:stop] for start, stop in pairwise(bounds))
+
+
 def _slots(text: Column) -> Column:
     """The distinct slots of a text's terms."""
 
-    @F.arrow_udf("array<bigint>")
-    def slots(texts: pa.Array) -> pa.Array:
+    def slots_of_piece(texts: pa.Array) -> pa.Array:
         terms = pc.split_pattern(texts.fill_null(""), " ")
         filled = pc.not_equal(terms.values, "")
         used, owners = terms.values.filter(filled).dictionary_encode(), terms.value_parent_indices().filter(filled)
@@ -93,7 +106,11 @@ def _slots(text: Column) -> Column:
         keys = np.sort(owners.to_numpy() << 32 | slot_of[used.indices.to_numpy()])
         keys = keys[np.diff(keys, prepend=-1) > 0]
         offsets = np.searchsorted(keys >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, keys & 0xFFFFFFFF)
+        return pa.ListArray.from_arrays(offsets, (keys & 0xFFFFFFFF).astype(np.int32))
+
+    @F.arrow_udf("array<int>")
+    def slots(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([slots_of_piece(piece) for piece in _pieces(texts, pc.binary_length(texts))])
 
     return slots(spaced_terms(text))
 
@@ -114,9 +131,9 @@ def _through_reports(texts: DataFrame, slots: np.ndarray, weights: np.ndarray, b
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weight_of, directions = shared.value
-        for batch in batches:
-            used = batch["slots"].flatten().dictionary_encode()
-            owners = batch["slots"].value_parent_indices().to_numpy()
+        for piece in (piece for batch in batches for piece in _pieces(batch["slots"], batch["slots"].value_lengths())):
+            used = piece.flatten().dictionary_encode()
+            owners = piece.value_parent_indices().to_numpy()
             rows, codes = np.searchsorted(known, used.dictionary.to_numpy()), used.indices.to_numpy().astype(np.int64)
             values = weight_of[rows][codes]
             values = values / np.sqrt(np.bincount(owners, values**2))[owners]
@@ -126,4 +143,6 @@ def _through_reports(texts: DataFrame, slots: np.ndarray, weights: np.ndarray, b
 
     shares = texts.mapInArrow(share, ", ".join(["row bigint", *(f"{axis} double" for axis in axes)]))
     summed = shares.groupBy("row").sum(*axes).toArrow().sort_by("row")
+    # Every Python worker would otherwise keep the basis of every pass.
+    shared.destroy()
     return np.column_stack([column.to_numpy() for column in summed.columns[1:]])
