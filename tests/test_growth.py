@@ -77,3 +77,8 @@ def test_a_batch_of_long_texts_is_split_into_terms_piece_by_piece(spark, monkeyp
     slots = embeddings._slots(texts).to_pylist()
     assert slots == slots[:4] * 50 and [len(found) for found in slots[:4]] == [2, 0, 1, 0]
     assert max(call.args[0].nbytes for call in split.call_args_list) < texts.nbytes / 5
+
+
+def test_the_postings_of_an_arriving_report_are_stored_together(spark, tmp_path):
+    put(WordIndex(spark, str(tmp_path)), dict.fromkeys("abc", "seal leak gland"))
+    assert runs_of_names(tmp_path) == [3]
