@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.text import INCIDENT_ID
 from volute.operators.components import component_roots
-from volute.operators.joins import lookup, one_row_per_key, with_flag
+from volute.operators.joins import lookup, one_row_per_key
 from volute.operators.projection import stack
 from volute.reports.extraction import with_fields
 from volute.sources.schemas import INCIDENTS, SENSORS
@@ -79,11 +79,16 @@ def precursors(incidents: DataFrame, faults: DataFrame, days: int = 14) -> DataF
     ``lift`` compares that share with the share over all codes; codes well above 1 are real warnings.
     """
     last_day = F.greatest(incidents.agg(F.max("incident_date")).scalar(), faults.agg(F.max("fault_date")).scalar())
-    raised = faults.select("pump_id", F.col("fault_date").alias("day"), "fault_code").dropna().distinct()
-    run_up = F.explode(F.sequence(F.date_sub("incident_date", days), F.date_sub("incident_date", 1))).alias("day")
-    run_up_days = incidents.dropna(subset=_PUMP_DAY).select("pump_id", run_up)
+    raised = faults.select("pump_id", F.col("fault_date").alias("day"), "fault_code").dropna()
+    failed = incidents.select("pump_id", F.col("incident_date").alias("day"), "incident_date").dropna()
+    # Going back in time, a day's faults come before its incident, and so see only the incidents of later days.
+    backwards = Window.partitionBy("pump_id").orderBy(F.desc("day"), F.asc_nulls_first("incident_date"))
+    next_incident = F.min("incident_date").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     codes = checkpoint(
-        with_flag(raised, "followed", run_up_days, "pump_id", "day")
+        stack([raised, failed])
+        .distinct()
+        .withColumn("followed", F.datediff(next_incident, "day") <= days)
+        .where(F.col("fault_code").isNotNull())
         .withColumn("finished", F.date_add("day", days) <= last_day)
         .groupBy("fault_code")
         .agg(
