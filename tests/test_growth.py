@@ -8,14 +8,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.build import day, executed_plan, frame, settings
+from tests.build import at, day, executed_plan, frame, settings
 from tests.compare import assert_rows
 from volute.maintenance import incidents
 from volute.models import embeddings
 from volute.operators import sizes
 from volute.search import keywords
 from volute.search.index import WordIndex
+from volute.sources import schemas
 from volute.sources.fleet import with_ids_from_name
+from volute.trends import anomalies
 
 
 def index_of(spark, path, texts):
@@ -60,6 +62,17 @@ def test_more_scores_are_summed_in_more_tasks(spark, tmp_path, monkeypatch, filt
     assert_rows(found.select("position", "file_name"), [(1, "R0000"), (2, "R0001")])
 
 
+def test_a_busy_pumps_medians_are_exact_in_slices_and_its_readings_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(anomalies, "_SLICE_READINGS", 10)
+    levels = [1.0, 2.0, 3.0] * 15 + [12.0]
+    rows = [("A", at(f"2024-03-01 00:{minute:02}"), level) for minute, level in enumerate(levels)]
+    telemetry = frame(spark, [*rows, *(("B", None, level) for level in (4.0, 5.0, 25.0))], **schemas.TELEMETRY.types)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = anomalies.anomalies(telemetry).drop("reading_ts")
+        assert "Sort" not in executed_plan(found)
+        assert_rows(found, [("A", "vibration", 12.0, 2.0, 6.745), ("B", "vibration", 25.0, 5.0, 13.49)])
+
+
 def test_a_search_of_a_changed_index_scans_past_the_old_texts(spark, tmp_path):
     index = index_of(spark, tmp_path, {"a": "leak", "b": "noise"})
     put(index, {"a": "noise", "c": "leak"})

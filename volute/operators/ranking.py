@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volute.operators.joins import hot_keys
+from volute.operators.sizes import in_bounded_tasks
 from volute.sources.scratch import checkpoint
 
 # Scores are compared at six decimals, so that rounding noise cannot reorder equally good rows.
@@ -52,6 +53,7 @@ def with_rank(
 def weighted_medians(rows: DataFrame, group: str, value: str, count: str) -> DataFrame:
     """Each group's exact ``median``, where a row stands for ``count`` equal values. ``rows`` is read several times."""
     ordinary, hot = _ordinary_and_hot(rows.select(group, value, F.col(count).alias("_rows")), group)
+    ordinary = in_bounded_tasks(ordinary, rows.count(), group)
     whole = Window.partitionBy(group)
     rank = 1 + _rows_before(whole.orderBy(value))
     ordinary = ordinary.withColumns({"_rank": rank, "_all": F.sum("_rows").over(whole)})

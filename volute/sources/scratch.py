@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volute.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,3 +33,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, so that later uses do not repeat the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    """As ``checkpoint``, in Parquet: for many narrow rows that are counted, or read a few columns at a time."""
+    path = new_scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.without_wildcards(path))

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.operators.joins import lookup
 from volute.operators.ranking import weighted_medians
-from volute.operators.sizes import counted_for_join
+from volute.operators.sizes import broadcast_or, in_bounded_tasks
 from volute.sources.schemas import SENSORS
-from volute.sources.scratch import checkpoint
+from volute.sources.scratch import checkpoint, compact_checkpoint
 
 # The upper quartile of the normal distribution, which makes the score comparable to a z-score.
 _QUARTILE = 0.6745
 _LEAST_SPREAD = 1e-9
+# A pump with more readings is counted in slices of about this many.
+_SLICE_READINGS = 100_000
 
 
 def anomalies(telemetry: DataFrame, limit: float = 3.5) -> DataFrame:
@@ -21,16 +22,14 @@ def anomalies(telemetry: DataFrame, limit: float = 3.5) -> DataFrame:
     whose values do not spread has no anomalies.
     """
     readings = telemetry.where(F.col("pump_id").isNotNull())
-    values = readings.select("pump_id", F.posexplode(F.array(*SENSORS.values())).alias("place", "value")).dropna()
-    counts = values.groupBy(*values.columns).count()
-    counts = checkpoint(counts.select(F.struct("pump_id", "place").alias("series"), "value", "count"))
-    usual = counted_for_join(weighted_medians(counts, "series", "value", "count").toDF("series", "usual"))
-    distances = lookup(counts, usual, "series").withColumn("value", F.abs(F.col("value") - F.col("usual")))
-    spreads = weighted_medians(checkpoint(distances), "series", "value", "count").toDF("series", "spread")
+    counts = compact_checkpoint(_value_counts(readings))
+    usual = _for_hash_join(weighted_medians(counts, "series", "value", "count").toDF("series", "usual"))
+    distances = counts.join(usual, "series", "left").withColumn("value", F.abs(F.col("value") - F.col("usual")))
+    spreads = weighted_medians(compact_checkpoint(distances), "series", "value", "count").toDF("series", "spread")
 
     norms = usual.join(spreads.where(F.col("spread") >= _LEAST_SPREAD), "series")
     by_place = F.map_from_entries(F.collect_list(F.struct("series.place", F.struct("usual", "spread"))))
-    norms = counted_for_join(norms.groupBy("series.pump_id").agg(by_place.alias("norms")))
+    norms = _for_hash_join(norms.groupBy("series.pump_id").agg(by_place.alias("norms")))
     scores = []
     for place, (sensor, column) in enumerate(SENSORS.items()):
         norm = F.try_element_at("norms", F.lit(place))
@@ -44,3 +43,22 @@ def anomalies(telemetry: DataFrame, limit: float = 3.5) -> DataFrame:
     scored = readings.join(norms, "pump_id").select("pump_id", "reading_ts", F.inline(F.array(*scores)))
     # Rounding is slow, so it is kept for the few scores that are near the limit or beyond.
     return scored.where((F.abs("score") > limit) & (F.abs(F.round("score", 6)) > limit))
+
+
+def _value_counts(readings: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` in each pump's and sensor's ``series``, in one row per slice of the pump.
+
+    Logs come in order of time, where values hardly repeat, so a pump's readings are brought together first.
+    """
+    slices = readings.groupBy("pump_id").agg(F.ceil(F.count("*") / _SLICE_READINGS).alias("slices"))
+    sliced = readings.join(F.broadcast(slices.where(F.col("slices") > 1)), "pump_id", "left")
+    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("reading_ts", *SENSORS.values()), F.col("slices")))
+    together = in_bounded_tasks(sliced, readings.count() * len(SENSORS), "pump_id", "slice")
+    values = together.select("pump_id", "slice", F.posexplode(F.array(*SENSORS.values())).alias("place", "value"))
+    counts = values.dropna(subset="value").groupBy(*values.columns).count()
+    return counts.select(F.struct("pump_id", "place").alias("series"), "value", "count")
+
+
+def _for_hash_join(figures: DataFrame) -> DataFrame:
+    """Let the rows that look these figures up stream past them, as a busy pump has too many to sort in one task."""
+    return broadcast_or(checkpoint(figures), "shuffle_hash")
