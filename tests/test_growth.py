@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.build import at, day, executed_plan, frame, settings
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
+from volute.catalog import QUERIES
+from volute.definitions import definition
 from volute.maintenance import incidents
 from volute.models import embeddings
 from volute.operators import sizes
@@ -73,6 +75,12 @@ def test_a_busy_pumps_medians_are_exact_in_slices_and_its_readings_are_not_sorte
         assert_rows(found, [("A", "vibration", 12.0, 2.0, 6.745), ("B", "vibration", 25.0, 5.0, 13.49)])
 
 
+def test_the_days_around_incidents_are_joined_in_bounded_tasks(spark, awkward_dir):
+    found = QUERIES["telemetry_around_incidents"](spark, awkward_dir)
+    assert len(re.findall(r"hashpartitioning\(pump_id#\d+, day#.*REPARTITION_BY_NUM", executed_plan(found))) == 2
+    assert_matches_sql(found, definition("telemetry_around_incidents"), awkward_dir)
+
+
 def test_a_search_of_a_changed_index_scans_past_the_old_texts(spark, tmp_path):
     index = index_of(spark, tmp_path, {"a": "leak", "b": "noise"})
     put(index, {"a": "noise", "c": "leak"})

@@ -11,6 +11,7 @@ from volute.functions.text import INCIDENT_ID
 from volute.operators.components import component_roots
 from volute.operators.joins import lookup, one_row_per_key
 from volute.operators.projection import stack
+from volute.operators.sizes import in_bounded_tasks
 from volute.reports.extraction import with_fields
 from volute.sources.schemas import INCIDENTS, SENSORS
 from volute.sources.scratch import checkpoint
@@ -108,7 +109,10 @@ def readings_around(incidents: DataFrame, telemetry: DataFrame, days: int = 7) -
     sensors = {"vibration": SENSORS["vibration"], "flow": SENSORS["flow_rate"]}
     sides = {"before": F.col("day") < F.col("incident_date"), "after": F.col("day") > F.col("incident_date")}
 
-    daily = telemetry.groupBy("pump_id", F.col("reading_ts").cast("date").alias("day")).agg(
+    # Most pumps report a few times a day at most, so there are nearly as many days to hold as readings.
+    held, same_day = telemetry.count() + incidents.count() * (2 * days + 1), ["pump_id", "day"]
+    readings = in_bounded_tasks(telemetry.withColumn("day", F.col("reading_ts").cast("date")), held, *same_day)
+    daily = readings.groupBy(*same_day).agg(
         F.count("*").alias("readings"),
         *(F.sum(column).alias(f"{sensor}_sum") for sensor, column in sensors.items()),
         *(F.count(column).alias(f"{sensor}_count") for sensor, column in sensors.items()),
@@ -126,7 +130,9 @@ def readings_around(incidents: DataFrame, telemetry: DataFrame, days: int = 7) -
         for side in sides
     }
     around = (
-        nearby_days.join(daily, ["pump_id", "day"])
+        in_bounded_tasks(nearby_days, held, *same_day)
+        .hint("shuffle_hash")
+        .join(daily, same_day)
         .groupBy(*_PUMP_DAY)
         .agg(*(result.alias(name) for name, result in results.items()))
     )
