@@ -19,6 +19,7 @@ from volute.search import keywords
 from volute.search.index import WordIndex
 from volute.sources import schemas
 from volute.sources.fleet import with_ids_from_name
+from volute.streaming.vibration import HourlyVibration
 from volute.trends import anomalies
 
 
@@ -101,6 +102,19 @@ def test_a_batch_of_long_texts_is_split_into_terms_piece_by_piece(spark, monkeyp
     assert max(call.args[0].nbytes for call in split.call_args_list) < texts.nbytes / 5
 
 
+def test_stored_hours_are_corrected_and_then_read_with_one_shuffle(spark, tmp_path):
+    job, hour = HourlyVibration(spark, str(tmp_path)), at("2024-03-01 10:00")
+    job.initialise()
+    batches = [[("A", 1.5), ("B", None), ("C", 2.0), ("E", 1.0)], [("A", 2.5), ("B", 3.0), ("C", None), ("D", None)]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for number, batch in enumerate(batches):
+            readings = frame(spark, [(pump, hour, level) for pump, level in batch], **schemas.TELEMETRY.types)
+            job.apply(job.prepare(readings), number)
+        found = job.read().drop("hour_start")
+        assert executed_plan(found).count("Exchange") == 1
+        assert_rows(found, [("A", 2, 2.0), ("B", 2, 3.0), ("C", 2, 2.0), ("D", 1, None), ("E", 1, 1.0)])
+
+
 def test_the_postings_of_an_arriving_report_are_stored_together(spark, tmp_path):
     put(WordIndex(spark, str(tmp_path)), dict.fromkeys("abc", "seal leak gland"))
     assert runs_of_names(tmp_path) == [3]

@@ -37,6 +37,12 @@ def add_tallies(column: str, over: WindowSpec | None = None) -> Column:
     return _tally(*(total if over is None else total.over(over) for total in sums))
 
 
+def joint_tally(first: Column, second: Column) -> Column:
+    """The tally of two tallies, either of which may be null."""
+    parts = ((first[part], second[part]) for part in ("units", "millionths", "count"))
+    return _tally(*(F.coalesce(one + other, one, other) for one, other in parts))
+
+
 def mean_of(tallied: Column) -> Column:
     """The mean that a tally stands for; null if it holds no value."""
     total = tallied["units"] * _MILLION + tallied["millionths"]

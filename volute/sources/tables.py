@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from volute.functions.lists import among
 from volute.operators.joins import lookup
 from volute.operators.projection import no_rows
-from volute.operators.sizes import broadcast_or
+from volute.operators.sizes import broadcast_or, fits_broadcast
 from volute.sources import filesystem
 from volute.sources.scratch import checkpoint
 
@@ -112,9 +112,9 @@ class StoredTable:
             # This list is no longer than the calendar.
             days = keys.select(F.col(self.time).cast("date")).dropna().distinct().collect()
             on_their_days = among(_DAY, (day for (day,) in days))
-        wanted = keys.select(*self.key)
+        wanted = broadcast_or(keys.select(*self.key), "merge")
         return self._read(
-            lambda rows: lookup(rows.where(on_their_days), wanted, self.key, "left_semi").select(*rows.columns)
+            lambda rows: rows.where(on_their_days).join(wanted, self.key, "left_semi").select(*rows.columns)
         )
 
     def read_from(self, first_day: date | Column) -> DataFrame:
@@ -200,7 +200,11 @@ class StoredTable:
             outdated = self._with_outdated(rows.where(self.key_rows)).where(_OUTDATED).select(*self.key, "commit")
             outdated = broadcast_or(checkpoint(outdated), "shuffle_hash")
             return rows.join(outdated, outdated.columns, "left_anti").select(*rows.columns).drop("commit")
-        displacing = narrow(self._scan(upserts, schema).where(_DISPLACES))
+        upserted = self._scan(upserts, schema)
+        if self.time and all(commit.has_upserts for commit in commits) and not fits_broadcast(upserted):
+            # A series that consists of upserts would be joined to itself. One shuffle by key does the same.
+            return self._with_outdated(rows).where(~F.col(_OUTDATED)).drop(_OUTDATED, "commit")
+        displacing = narrow(upserted.where(_DISPLACES))
         if not (self.time and commits[0].level is None):
             return self._not_displaced(rows, displacing)
         # Corrections to a loaded history are mostly recent. The days before the earliest are spared the join.

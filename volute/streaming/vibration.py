@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from volute.functions.means import TALLY_TYPE, add_tallies, mean_of, tally
+from volute.functions.means import TALLY_TYPE, joint_tally, mean_of, tally
 from volute.functions.times import hour_start
 from volute.health.rules import CRITICAL_VIBRATION
 from volute.operators.projection import stack
@@ -37,12 +37,13 @@ class HourlyVibration(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         totals = [F.count("*").alias("readings"), tally("pump_vibration_rms").alias("vibration")]
-        arrived = checkpoint(batch.groupBy(*self._KEY).agg(*totals))
-        hours = (
-            self.table.read_keys(arrived)
-            .unionByName(arrived)
-            .groupBy(*self._KEY)
-            .agg(F.sum("readings").alias("readings"), add_tallies("vibration").alias("vibration"))
+        # Most hours have a single reading, so totalling ahead of the shuffle would only widen the rows.
+        arrived = batch.repartition(*self._KEY).groupBy(*self._KEY).agg(*totals)
+        stored = self.table.read_keys(batch).select(*self._KEY, F.struct("readings", "vibration").alias("stored"))
+        hours = arrived.join(stored.hint("merge"), list(self._KEY), "left").select(
+            *self._KEY,
+            (F.col("readings") + F.coalesce("stored.readings", F.lit(0))).alias("readings"),
+            joint_tally(F.col("vibration"), F.col("stored.vibration")).alias("vibration"),
         )
         self.table.upsert(hours, batch_id)
 
