@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from volute.ingest.records import STRICT, CsvFormat, read_records
 from volute.operators.concurrency import run_together
+from volute.operators.joins import one_row_per_key
 from volute.operators.projection import stack
 from volute.sources import filesystem, folders
 from volute.sources.schemas import CSV_TABLES, TableSchema
@@ -25,9 +26,18 @@ class Delivery:
         self.spark = spark
         self.folder = folder
 
-    def records(self, table: TableSchema, csv_format: CsvFormat = STRICT) -> DataFrame:
-        """The records for one table, as ``read_records`` gives them; none if it has no subfolder."""
+    def records(
+        self, table: TableSchema, csv_format: CsvFormat = STRICT, arrivals: DataFrame | None = None
+    ) -> DataFrame:
+        """The records for one table, as ``read_records`` gives them; none if it has no subfolder.
+
+        Given ``arrivals``, a file's ``last_modified`` is the latest that they have for its ``file_path``, or null.
+        """
         files = folders.list_files(self.spark, self.folder, table.name)
+        if arrivals is not None:
+            times = arrivals.select(F.col("file_path").alias("path"), "last_modified")
+            times = times.where(F.col("path").startswith(f"{table.name}/"))
+            files = files.join(one_row_per_key(times, "path"), "path", "left")
         return read_records(folders.read_lines(self.folder, files), table, csv_format)
 
     def inbox(self, table: TableSchema, files_per_batch: int | None = None) -> folders.Inbox:

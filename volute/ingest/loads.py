@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from volute.ingest.delivery import QUARANTINE_SCHEMA, Delivery, bad_records
 from volute.ingest.records import STRICT, CsvFormat
 from volute.operators.concurrency import run_together
-from volute.operators.joins import lookup, with_flag
+from volute.operators.joins import with_flag
 from volute.operators.ranking import top_k_per_group
 from volute.sources import folders
 from volute.sources.changes import deciding_changes
@@ -35,10 +35,14 @@ def quarantine(fleet: Fleet, table: TableSchema) -> StoredTable:
     return StoredTable(fleet.spark, f"{fleet.folder}/quarantine/{table.name}", QUARANTINE_SCHEMA, ["file_path"])
 
 
+def _traced(records: DataFrame, table: TableSchema) -> DataFrame:
+    source = [F.col("file_path").alias("source_file"), F.col("line_number").alias("source_line")]
+    return records.select(*table.columns, *source)
+
+
 def accepted_rows(records: DataFrame, table: TableSchema) -> DataFrame:
     """The accepted records in the shape of ``traced_table``, packed so that small inputs make large files."""
-    source = [F.col("file_path").alias("source_file"), F.col("line_number").alias("source_line")]
-    rows = records.where("accepted").select(*table.columns, *source)
+    rows = _traced(records.where("accepted"), table)
     if table.time is None:
         return rows.hint("rebalance")
     return rows.withColumn("day", F.col(table.time).cast("date")).hint("rebalance", "day").drop("day")
@@ -80,13 +84,11 @@ def merge_table(delivery: Delivery, fleet: Fleet, table: TableSchema, arrivals:
     and line. Records with a null in the key are ignored, and no stored row goes for being absent.
     Where copying has reset the files' times, ``arrivals`` can give each ``file_path`` its ``last_modified``.
     """
-    records = delivery.records(table)
+    records = delivery.records(table, arrivals=arrivals)
     candidates = records.where("accepted").dropna(subset=table.key)
-    if arrivals is not None:
-        times = arrivals.select("file_path", "last_modified")
-        candidates = lookup(candidates.drop("last_modified"), times, "file_path")
     newest_first = [F.desc("last_modified"), F.desc("file_path"), F.desc("line_number")]
-    rows = accepted_rows(top_k_per_group(candidates, list(table.key), newest_first, 1), table)
+    # The shuffle that finds the winners also packs them into large files.
+    rows = _traced(top_k_per_group(candidates, list(table.key), newest_first, 1), table)
     refused = bad_records(records)
     writes = [lambda: quarantine(fleet, table).upsert(refused), lambda: traced_table(fleet, table).upsert(rows)]
     run_together(fleet.spark, writes)

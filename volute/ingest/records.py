@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.ladders import first_match
 from volute.functions.literals import whole_value
-from volute.operators.sizes import counted_for_join
+from volute.operators.sizes import broadcast_or
 from volute.sources.schemas import TableSchema
 from volute.sources.scratch import checkpoint
 
@@ -44,7 +44,8 @@ def read_records(lines: DataFrame, table: TableSchema, csv_format: CsvFormat = S
     The files are read once, now.
     """
     parsed = checkpoint(_parse(lines, table, csv_format))
-    numbered = parsed.join(counted_for_join(_special_blocks(parsed)), ["file_path", "block_start"], "left")
+    special = broadcast_or(checkpoint(_special_blocks(parsed)), "shuffle_hash")
+    numbered = parsed.join(special, ["file_path", "block_start"], "left")
     numbered = numbered.fillna({"shift": 0, "file_is_clean": True})
     accepted = F.col("reason").isNull() if csv_format.forgiving else F.col("file_is_clean")
     return (

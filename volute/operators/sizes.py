@@ -1,13 +1,16 @@
 """Choices that depend on how large a table is."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.sources.scratch import checkpoint
 
 _NARROW_ROW_BYTES = 200
+_ROWS_PER_BATCH = 10_000
 # So many narrow rows take a task one or two hundred MB to group or to sort.
 ROWS_PER_TASK = 1_000_000
 # So many narrow rows are worth sending to every executor, if that spares a far larger table its shuffle.
@@ -61,6 +64,25 @@ def in_bounded_tasks(rows: DataFrame, held: int, *key: str) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(held / ROWS_PER_TASK)), *key)
 
 
+def sorted_in_runs(rows: DataFrame, column: str, run_rows: int) -> DataFrame:
+    """Sort each partition ``run_rows`` rows at a time, nulls first, so that none is held whole, spilled or shuffled."""
+
+    def in_order(run: pa.Table) -> list[pa.RecordBatch]:
+        return run.sort_by(column, null_placement="at_start").to_batches(_ROWS_PER_BATCH)
+
+    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+            while len(held) >= run_rows:
+                yield from in_order(held[:run_rows])
+                held = held[run_rows:]
+        if held:
+            yield from in_order(held)
+
+    return rows.mapInArrow(sort_runs, rows.schema)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread an input that is too small to fill a task per core, ahead of costly per-row work.
 

@@ -62,6 +62,7 @@ def read_lines(folder: str, files: DataFrame) -> DataFrame:
     """``(file_path, last_modified, block_start, serial, line)`` for the files of a listing.
 
     Large files are read in blocks by many tasks. ``serial`` counts, from 1, the lines that start in one block.
+    If the listing has a column ``last_modified``, that stands in for the files' own times.
     """
     store, root = filesystem.for_tasks(files.sparkSession, folder)
     block_bytes = partition_bytes(files)
@@ -70,7 +71,7 @@ def read_lines(folder: str, files: DataFrame) -> DataFrame:
         for batch in batches:
             pieces = (
                 (row, piece)
-                for row, block in enumerate(batch.to_pylist())
+                for row, block in enumerate(batch.drop_columns("last_modified").to_pylist())
                 for piece in _whole_lines(store, f"{root}/{block['path']}", block["block_start"], block["block_stop"])
             )
             seen = np.zeros(len(batch), np.int64)
@@ -83,16 +84,20 @@ def read_lines(folder: str, files: DataFrame) -> DataFrame:
                 origins = batch.drop_columns("block_stop").take(rows).take(lines.value_parent_indices())
                 yield origins.append_column("serial", np.concatenate(serials)).append_column("line", lines.values)
 
+    if "last_modified" not in files.columns:
+        files = files.withColumn("last_modified", F.timestamp_micros(F.expr("modified_ns div 1000")))
     is_split = ~F.substring_index("path", ".", -1).isin(*_COMPRESSED)
     starts = F.sequence(F.lit(0), F.when(is_split, F.col("size_bytes") - 1).otherwise(0), F.lit(block_bytes))
     blocks = files.where("size_bytes > 0").withColumn("block_start", F.explode(starts))
     stop = F.least(F.col("block_start") + block_bytes, "size_bytes")
-    blocks = _dealt_out(blocks.select("path", "modified_ns", "block_start", F.when(is_split, stop).alias("block_stop")))
-    lines = blocks.mapInArrow(read_batches, "path string, modified_ns long, block_start long, serial long, line binary")
+    blocks = blocks.select("path", "last_modified", "block_start", F.when(is_split, stop).alias("block_stop"))
+    time_type = dict(files.dtypes)["last_modified"]
+    schema = f"path string, last_modified {time_type}, block_start long, serial long, line binary"
+    lines = _dealt_out(blocks).mapInArrow(read_batches, schema)
     line = F.col("line").cast("string")
     return lines.select(
         F.col("path").alias("file_path"),
-        F.timestamp_micros(F.expr("modified_ns div 1000")).alias("last_modified"),
+        "last_modified",
         "block_start",
         "serial",
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),

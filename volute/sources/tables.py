@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from volute.functions.lists import among
 from volute.operators.joins import lookup
 from volute.operators.projection import no_rows
-from volute.operators.sizes import broadcast_or, fits_broadcast
+from volute.operators.sizes import ROWS_PER_TASK, broadcast_or, fits_broadcast, sorted_in_runs
 from volute.sources import filesystem
 from volute.sources.scratch import checkpoint
 
@@ -40,6 +40,10 @@ class _Commit(NamedTuple):
     # How many times its rows have been folded; None for a replacement.
     level: int | None
 
+    @property
+    def number(self) -> int:
+        return int(self.folder.removeprefix("commit=").partition("-")[0])
+
 
 class _Version(NamedTuple):
     number: int = 0
@@ -128,7 +132,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         version = self._version()
-        commit = _Commit(self._write(self._fitted(rows), version.number + 1), False, None)
+        write = self._write_history if self.time else self._write
+        commit = _Commit(write(self._fitted(rows), version.number + 1), False, None)
         self._publish(_Version(version.number + 1, [commit], version.batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -208,9 +213,15 @@ class StoredTable:
         if not (self.time and commits[0].level is None):
             return self._not_displaced(rows, displacing)
         # Corrections to a loaded history are mostly recent. The days before the earliest are spared the join.
+        # So are the rows from the last upsert on, which nothing displaces, and its keys of days that are new.
+        is_final = F.col("commit") >= upserts[-1].number
+        older = rows.where(~is_final)
         first_day = displacing.agg(F.coalesce(F.min(_DAY), F.lit(date.max))).scalar()
-        earlier = rows.where((F.col(_DAY) < first_day) | F.col(_DAY).isNull()).drop("commit")
-        return earlier.unionByName(self._not_displaced(rows.where(F.col(_DAY) >= first_day), displacing))
+        last_day = older.agg(F.coalesce(F.max(_DAY), F.lit(date.max))).scalar()
+        corrections = displacing.where(F.col(_DAY) <= last_day)
+        earlier = older.where((F.col(_DAY) < first_day) | F.col(_DAY).isNull())
+        spared = earlier.unionByName(rows.where(is_final)).drop("commit")
+        return spared.unionByName(self._not_displaced(older.where(F.col(_DAY) >= first_day), corrections))
 
     def _with_outdated(self, rows: DataFrame) -> DataFrame:
         """Mark the rows that a later upsert among them displaces."""
@@ -239,8 +250,16 @@ class StoredTable:
         return rows.withColumn(_DAY, F.col(self.time).cast("date")) if self.time else rows
 
     def _write(self, rows: DataFrame, number: int) -> str:
-        folder = f"commit={number:08d}-{uuid.uuid4().hex[:8]}"
         ordered = rows.sortWithinPartitions(self.order) if self.order else rows
-        writer = ordered.write.option("maxRecordsPerFile", self.file_rows) if self.file_rows else ordered.write
+        return self._write_files(ordered, number, self.file_rows)
+
+    def _write_history(self, rows: DataFrame, number: int) -> str:
+        """A task can read far more of a compressed history than it can hold, so it sorts one file at a time."""
+        file_rows = self.file_rows or ROWS_PER_TASK
+        return self._write_files(sorted_in_runs(rows, _DAY, file_rows), number, file_rows)
+
+    def _write_files(self, rows: DataFrame, number: int, file_rows: int) -> str:
+        folder = f"commit={number:08d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
         writer.parquet(f"{self.path}/{folder}")
         return folder
