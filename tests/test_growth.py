@@ -19,9 +19,11 @@ from volute.models import embeddings
 from volute.operators import sizes
 from volute.search import keywords
 from volute.search.index import WordIndex
-from volute.sources import schemas
+from volute.sources import folders, schemas
+from volute.sources.changes import deciding_changes
 from volute.sources.fleet import Fleet, with_ids_from_name
 from volute.sources.tables import StoredTable
+from volute.streaming.indexes import WordIndexUpkeep
 from volute.streaming.vibration import HourlyVibration
 from volute.trends import anomalies
 
@@ -46,9 +48,9 @@ def test_old_texts_are_left_out_without_sorting_the_postings(spark, tmp_path, th
         assert_rows(found, [("a", "gland", 1), ("b", "seal", 2), ("d", "puddle", 1), (None, "rust", 1)])
 
 
-def runs_of_names(path):
+def runs_of_names(path, folder="commit=*"):
     """For each stored file of postings, how many runs of one report's name it has."""
-    files = sorted(path.glob("postings/commit=*/*.parquet"))
+    files = sorted(path.glob(f"postings/{folder}/*.parquet"))
     return [len(list(groupby(pq.ParquetFile(file).read()["file_name"].to_pylist()))) for file in files]
 
 
@@ -183,3 +185,33 @@ def test_a_merge_shuffles_the_delivered_records_once(spark, tmp_path):
         assert_rows(fleet.telemetry.select("pump_id", "pump_vibration_rms"), [("A", 1.0), ("B", 2.0), ("C", 3.0)])
         assert_rows(merged.refused.select("file_path", "line_number"), [("pump_telemetry/refused", 3)])
         assert len(re.findall(r"\bExchange", executed_plan(merged.rows))) == 1
+
+
+def test_a_long_list_of_arrivals_fills_its_batches(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"R{number}": "" for number in range(25)})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        folders.Inbox(spark, folder, files_per_batch=10).note_arrivals(str(tmp_path / "ledger"))
+    assert sorted(pq.read_metadata(page).num_rows for page in tmp_path.glob("ledger/*.parquet")) == [5, 10, 10]
+
+
+def test_arriving_reports_are_judged_by_name_before_they_are_read(spark, tmp_path, monkeypatch):
+    index = index_of(spark, tmp_path / "index", {"other": "noise"})
+    index.apply_changes(frame(spark, [(1, "gone", None, "REMOVE")], **schemas.REPORT_CHANGES.types))
+    read, decide = Mock(wraps=folders.read_documents), Mock(wraps=deciding_changes)
+    monkeypatch.setattr(folders, "read_documents", read)
+    monkeypatch.setattr("volute.search.index.deciding_changes", decide)
+    inbox = folders.Inbox(spark, write_files(tmp_path / "in", {"gone": "rust", "new": "leak"}))
+    found = WordIndexUpkeep(index).catch_up(inbox)
+    assert_rows(found.select("file_name", "term"), [("new", "leak"), ("other", "noise")])
+    assert_rows(read.call_args.args[1].select("path"), [("new",)])
+    assert_rows(decide.call_args.args[1].select("file_name"), [("gone",)])
+
+
+def test_folding_keeps_the_postings_of_a_report_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("volute.sources.tables.FOLD_AT", 2)
+    index, text = WordIndex(spark, str(tmp_path)), " ".join(f"word{number}" for number in range(30))
+    put(index, dict.fromkeys("ab", text))
+    put(index, dict.fromkeys("bc", text))
+    (folded,) = {file.split("/")[-2] for file in index.postings().inputFiles()}
+    assert sum(runs_of_names(tmp_path, folded)) == 3 and sum(runs_of_names(tmp_path)) == 2 + 2 + 3
+    assert index.postings().count() == 90

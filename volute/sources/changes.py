@@ -10,17 +10,18 @@ from volute.sources.schemas import REPORT_CHANGES
 APPLIED_SCHEMA = "file_name string, change_id bigint, removed boolean"
 
 
-def deciding_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+def deciding_changes(changes: DataFrame, applied: DataFrame, **carried: str) -> DataFrame:
     """``(file_name, content, change_id, removed)`` for the changes that still have an effect.
 
     For each file the greatest ``change_id`` decides, among these changes and those ``applied`` before. A row without
-    an id is the file as it first arrived, which any change outranks.
+    an id is the file as it first arrived, which any change outranks. ``carried`` gives further columns to keep, with
+    their types.
     """
-    changes = changes.to(StructType.fromDDL(REPORT_CHANGES.ddl))
+    changes = changes.to(StructType.fromDDL(REPORT_CHANGES.extended(**carried).ddl))
     newest = top_k_per_group(changes, "file_name", [F.desc_nulls_last("change_id")], 1)
     known = applied.select("file_name", F.col("change_id").alias("applied_id")).dropna()
     is_new = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
     removed = F.col("change_type").eqNullSafe("REMOVE")
     content = F.when(~removed, F.coalesce("content", F.lit(""))).alias("content")
     fresh = newest.join(known, "file_name", "left").where(is_new)
-    return fresh.select("file_name", content, "change_id", removed.alias("removed"))
+    return fresh.select("file_name", content, "change_id", removed.alias("removed"), *carried)

@@ -6,6 +6,7 @@ would hold the list of all files on a single machine. Paths are relative to the
 """
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -17,7 +18,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.operators.sizes import partition_bytes
+from volute.operators.sizes import ROWS_PER_TASK, partition_bytes
 from volute.sources import filesystem
 from volute.sources.scratch import checkpoint
 
@@ -140,8 +141,10 @@ class Inbox:
         filesystem.make_folder(self.spark, ledger)
         noted = self.spark.read.schema(LISTING_SCHEMA).parquet(filesystem.without_wildcards(ledger))
         new = checkpoint(list_files(self.spark, self.folder, self.subfolder).join(noted, "path", "left_anti"))
-        if not new.isEmpty():
-            pages = new.hint("rebalance").sortWithinPartitions("modified_ns", "path")
+        if count := new.count():
+            # Each task ends on a short page, which costs a batch of its own, so each takes as many names as it can.
+            tasks = math.ceil(count / ROWS_PER_TASK)
+            pages = new.repartition(tasks, "path").sortWithinPartitions("modified_ns", "path")
             pages.write.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(ledger, mode="append")
 
     def stream(self, ledger: str) -> DataFrame:

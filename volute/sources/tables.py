@@ -183,7 +183,9 @@ class StoredTable:
     def _folded(self, commits: Sequence[_Commit], number: int) -> _Commit:
         # Other writers may have known more columns than this one, so the files say which there are.
         rows = self._standing(commits, lambda scanned: scanned, schema=None)
-        folder = self._write(rows.hint("rebalance", *filter(None, [self.order])), number)
+        # A shuffle would scatter the many rows of a key, which take little room only while they are together.
+        packed = rows if self.key_rows else rows.hint("rebalance", *filter(None, [self.order]))
+        folder = self._write(packed, number)
         return _Commit(folder, any(commit.has_upserts for commit in commits), commits[-1].level + 1)
 
     def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from volute.operators.projection import stack
 from volute.search.index import WordIndex
 from volute.search.vector_index import VectorIndex
 from volute.sources import folders
+from volute.sources.scratch import checkpoint
 from volute.streaming.job import StreamingJob
 
 
@@ -25,10 +26,16 @@ class WordIndexUpkeep(StreamingJob):
         self.index.create_if_missing()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.inbox:
-            arrived = folders.read_documents(self.inbox.folder, batch.where(F.col("path").isNotNull()))
-            batch = stack([arrived, batch.where(F.col("path").isNull())])
-        self.index.apply_changes(batch)
+        if not self.inbox:
+            self.index.apply_changes(batch)
+            return
+        # Files are judged by their names and read afterwards, so their texts are never sorted or shuffled.
+        is_file = F.col("path").isNotNull()
+        named = stack([batch.where(is_file).withColumn("file_name", F.col("path")), batch.where(~is_file)])
+        decided = self.index.decide(named, path="string")
+        texts = checkpoint(folders.read_documents(self.inbox.folder, decided.where(is_file)))
+        arrived = texts.coalesce(batch.sparkSession.sparkContext.defaultParallelism).withColumn("removed", F.lit(False))
+        self.index.put(stack([arrived, decided.where(~is_file).drop("path")]))
 
     def read(self) -> DataFrame:
         return self.index.postings()
