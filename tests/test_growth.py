@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.build import at, day, executed_plan, frame, settings, write_files
+from tests.build import at, day, executed_plan, frame, settings, write_files, write_table
 from tests.compare import assert_matches_sql, assert_rows
 from volute.catalog import QUERIES
 from volute.definitions import definition
@@ -120,6 +120,29 @@ def test_stored_hours_are_corrected_and_then_read_with_one_shuffle(spark, tmp_pa
         assert_rows(found, [("A", 2, 2.0), ("B", 2, 3.0), ("C", 2, 2.0), ("D", 1, None), ("E", 1, 1.0)])
 
 
+@pytest.mark.parametrize(("threshold", "later_reads"), [("-1", 1), ("1", 1), ("10m", 3)])
+def test_only_a_small_batch_of_readings_is_read_more_than_once(spark, tmp_path, threshold, later_reads):
+    hour, earlier = at("2024-03-10 02:00"), at("2024-01-05 23:00")
+    batches = [
+        [("A", hour, 1.0), ("A", hour, 1.0), ("B", hour, None), ("C", earlier, 5.0), (None, hour, 9.0)],
+        [("A", at("2024-03-10 02:59"), 4.0), ("B", hour, None), ("", earlier, 2.0), ("A", None, 9.0)],
+        [("A", None, 9.0)],
+        [("C", earlier, 6.0), ("A", hour, None)],
+    ]
+    job, kept = HourlyVibration(spark, str(tmp_path / "out")), spark.sparkContext._jsc.getPersistentRDDs
+    kept_before, reads = set(kept()), []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for number, batch in enumerate(batches):
+            write_table(tmp_path / "in" / f"{number}.parquet", schemas.TELEMETRY, batch)
+            query = job.start(folders.stream_parquet(spark, str(tmp_path / "in"), schemas.TELEMETRY.ddl))
+            query.awaitTermination()
+            reads.append(sum(progress.numInputRows for progress in query.recentProgress) / len(batch))
+    expected = [("A", hour, 4, 2.0), ("B", hour, 2, None), ("C", earlier, 2, 5.5), ("", earlier, 1, 2.0)]
+    assert_rows(job.read(), expected)
+    assert reads[0] == 1 and max(reads[1:]) == later_reads
+    assert set(kept()) <= kept_before
+
+
 def test_the_postings_of_an_arriving_report_are_stored_together(spark, tmp_path):
     put(WordIndex(spark, str(tmp_path)), dict.fromkeys("abc", "seal leak gland"))
     assert runs_of_names(tmp_path) == [3]

@@ -49,10 +49,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
-def broadcast_or(rows: DataFrame, strategy: str) -> DataFrame:
-    """Count narrow rows that will meet a far larger table. Too many to broadcast get the join hint ``strategy``."""
+def broadcast_or(rows: DataFrame, strategy: str, count: int | None = None) -> DataFrame:
+    """Count narrow rows that will meet a far larger table. Too many to broadcast get the join hint ``strategy``.
+
+    A caller that already knows their ``count`` can give it, to save a pass over them.
+    """
     is_allowed = _settings(rows).autoBroadcastJoinThreshold() >= 0
-    return rows.hint("broadcast" if is_allowed and rows.count() <= MAX_BROADCAST_ROWS else strategy)
+    is_small = is_allowed and (rows.count() if count is None else count) <= MAX_BROADCAST_ROWS
+    return rows.hint("broadcast" if is_small else strategy)
 
 
 def in_bounded_tasks(rows: DataFrame, held: int, *key: str) -> DataFrame:

@@ -110,13 +110,15 @@ class StoredTable:
         return self._read(lambda rows: rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of the keys that occur in ``keys``, which is read more than once."""
-        on_their_days = F.lit(True)
+        """The rows of the keys that occur in ``keys``, which is read up to twice."""
+        if not self._version().commits:
+            return self.read()
+        on_their_days, count = F.lit(True), None
         if self.time:
             # This list is no longer than the calendar.
-            days = keys.select(F.col(self.time).cast("date")).dropna().distinct().collect()
-            on_their_days = among(_DAY, (day for (day,) in days))
-        wanted = broadcast_or(keys.select(*self.key), "merge")
+            per_day = dict(keys.groupBy(F.col(self.time).cast("date")).count().collect())
+            on_their_days, count = among(_DAY, filter(None, per_day)), sum(per_day.values())
+        wanted = broadcast_or(keys.select(*self.key), "merge", count)
         return self._read(
             lambda rows: rows.where(on_their_days).join(wanted, self.key, "left_semi").select(*rows.columns)
         )

@@ -6,6 +6,7 @@ stored table serves as the state instead: a batch reads back just the rows that
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from volute.functions.means import TALLY_TYPE, joint_tally, mean_of, tally
 from volute.functions.times import hour_start
 from volute.health.rules import CRITICAL_VIBRATION
 from volute.operators.projection import stack
+from volute.operators.sizes import fits_broadcast
 from volute.sources.schemas import TELEMETRY
 from volute.sources.scratch import checkpoint
 from volute.sources.tables import StoredTable
@@ -39,13 +41,21 @@ class HourlyVibration(StreamingJob):
         totals = [F.count("*").alias("readings"), tally("pump_vibration_rms").alias("vibration")]
         # Most hours have a single reading, so totalling ahead of the shuffle would only widen the rows.
         arrived = batch.repartition(*self._KEY).groupBy(*self._KEY).agg(*totals)
-        stored = self.table.read_keys(batch).select(*self._KEY, F.struct("readings", "vibration").alias("stored"))
-        hours = arrived.join(stored.hint("merge"), list(self._KEY), "left").select(
+        # The lookup shares the totals, kept on disk, so that the batch is read only once. A small batch is just
+        # read again: Spark does not merge the partitions of kept rows, and each would become a tiny file.
+        keys = batch if fits_broadcast(batch) else arrived.persist(StorageLevel.DISK_ONLY)
+        try:
+            self.table.upsert(self._added_up(arrived, self.table.read_keys(keys)), batch_id)
+        finally:
+            arrived.unpersist()
+
+    def _added_up(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        earlier = stored.select(*self._KEY, F.struct("readings", "vibration").alias("stored"))
+        return arrived.join(earlier.hint("merge"), list(self._KEY), "left").select(
             *self._KEY,
             (F.col("readings") + F.coalesce("stored.readings", F.lit(0))).alias("readings"),
             joint_tally(F.col("vibration"), F.col("stored.vibration")).alias("vibration"),
         )
-        self.table.upsert(hours, batch_id)
 
     def read(self) -> DataFrame:
         mean = mean_of(F.col("vibration")).alias("avg_vibration")
