@@ -1,5 +1,7 @@
 """Audits of keys and reports, against rows worked out by hand. The reports are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from tests.build import at, day, report_rows, write_fleet
 from tests.compare import assert_rows
 from volute.audits import queries
@@ -34,6 +36,14 @@ def test_copies_conflicts_and_null_keys_are_told_apart(spark, tmp_path):
     assert_rows(queries.duplicate_keys(spark, data_dir), expected)
 
 
+def test_keys_that_share_a_hash_are_not_taken_for_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *others: F.coalesce(F.length(first), F.lit(1)))
+    noon = at("2024-03-10 12:00")
+    readings = [("A", noon, 1.0), ("A", noon, 2.0), ("A", at("2024-03-11")), ("B", noon), ("", noon), (None, noon)]
+    found = queries.duplicate_keys(spark, write_fleet(tmp_path, telemetry=readings))
+    assert_rows(found.drop("table_name"), [("A", noon, 2, 2), (None, noon, 1, 1)])
+
+
 def test_each_way_for_a_report_to_be_misfiled(spark, tmp_path):
     reports = {
         "PUMP_1_INC_1": "Pump ID:  PUMP_1 \r\nPump ID: PUMP_9",

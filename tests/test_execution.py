@@ -65,6 +65,14 @@ def test_whole_rows_are_shuffled_only_for_offending_keys(spark, awkward_dir):
     assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
 
 
+def test_offending_keys_too_many_to_broadcast_are_found_without_a_sort(spark, awkward_dir, empty_dir):
+    with settings(spark, NOTHING_IS_SMALL):
+        for data_dir in (awkward_dir, empty_dir):
+            found = QUERIES["duplicate_keys"](spark, data_dir)
+            assert "Sort" not in executed_plan(found)
+            assert_matches_sql(found, definition("duplicate_keys"), data_dir)
+
+
 def test_a_live_batch_moves_only_its_own_pumps_entries(spark, sample_dir, tmp_path, monkeypatch):
     fleet, written = Fleet(spark, sample_dir), []
     job = LiveRisk(str(tmp_path), fleet.assets, fleet.incidents)

duplicate_keys: match repeated keys by hash instead of sorting the table

Symptom: Once the offending keys were too many to broadcast, the audit got dearer per row as the table grew.
Evidence: The join on a struct of the key shuffled each key twice per row (313 MB) and sorted the whole table by that struct, which took 25 of 50 JVM CPU seconds at 10 times sf0.1.
Fix: Suspects are counted by a 64-bit hash of the key and matched with a hash join. The real keys and rows are still compared afterwards, so a hash collision cannot change the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 336 s, shuffle 4.06 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 2871 -> 1323 s, shuffle 24.88 -> 18.44 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.59 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 684 -> 403 s, shuffle 4.25 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -27,13 +27,16 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 def broken_keys(rows: DataFrame, table: TableSchema) -> DataFrame:
     """Key values that repeat or hold a null. ``distinct_rows`` is 1 for copies and more for a conflict."""
     has_null = F.array_contains(F.array(*(F.col(column).isNull() for column in table.key)), True)
-    key = F.struct(*table.key).alias("whole_key")
-    # Only the key columns of the whole table are shuffled. Whole rows are compared for the offenders alone.
-    offenders = rows.groupBy(*table.key).count().where((F.col("count") > 1) | has_null).select(key)
-    offending = rows.select("*", key).join(counted_for_join(offenders), "whole_key", "left_semi")
-    versions = offending.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    key_hash = F.xxhash64(*table.key)
+    # Suspects are found by the hash of their key. A key with a null counts double, as it offends even once.
+    hashes = rows.groupBy(key_hash.alias("key_hash")).agg(F.sum(F.when(has_null, 2).otherwise(1)).alias("uses"))
+    # When they are too many to broadcast, a hash join spares the whole table a sort.
+    suspects = counted_for_join(hashes.where(F.col("uses") > 1).select("key_hash"), otherwise="shuffle_hash")
+    suspected = rows.join(suspects, key_hash == F.col("key_hash"), "left_semi")
+    versions = suspected.groupBy(*table.columns).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*table.key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return keys.select(
+    # Sound keys that merely share a hash drop out here.
+    return keys.where((F.col("row_count") > 1) | has_null).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key[0]).alias("key_value"),
         (F.col(table.time) if table.time else F.lit(None)).cast("timestamp_ntz").alias("key_ts"),

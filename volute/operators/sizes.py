@@ -35,18 +35,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def counted_for_join(rows: DataFrame) -> DataFrame:
+def counted_for_join(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Checkpoint and count narrow rows, and have them broadcast if they turn out to be few enough.
 
     Spark overestimates what comes out of an aggregation, and would shuffle the join's other side first.
+    Rows that are too many get the join hint ``otherwise``, if one is given.
     """
-    return broadcast_if_small(checkpoint(rows))
+    return broadcast_if_small(checkpoint(rows), otherwise)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
     """As ``counted_for_join``, for narrow rows that are already stored."""
-    is_small = rows.count() * _NARROW_ROW_BYTES <= _settings(rows).autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if is_small else rows
+    if rows.count() * _NARROW_ROW_BYTES <= _settings(rows).autoBroadcastJoinThreshold():
+        return F.broadcast(rows)
+    return rows.hint(otherwise) if otherwise else rows
 
 
 def broadcast_or(rows: DataFrame, strategy: str, count: int | None = None) -> DataFrame:
