@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.build import at, day, executed_plan, frame, settings, write_files, write_table
-from tests.compare import assert_matches_sql, assert_rows
+from tests.build import at, day, executed_plan, frame, settings, write_files, write_fleet, write_table
+from tests.compare import assert_matches_sql, assert_rows, tuples
 from volute.catalog import QUERIES
 from volute.definitions import definition
 from volute.ingest import loads
@@ -143,6 +143,38 @@ def test_only_a_small_batch_of_readings_is_read_more_than_once(spark, tmp_path,
     assert set(kept()) <= kept_before
 
 
+def hours_and_plan(spark, data_dir):
+    """The hourly means of a table that counts as large, and the plan that made them."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = QUERIES["hourly_vibration"](spark, data_dir)
+        assert_matches_sql(found, definition("hourly_vibration"), data_dir)
+        return tuples(found), executed_plan(found)
+
+
+@pytest.mark.parametrize(("range_readings", "ranges"), [(15, 2), (6, 5)])
+def test_sparse_hours_are_averaged_and_ordered_with_one_shuffle(spark, tmp_path, monkeypatch, range_readings, ranges):
+    monkeypatch.setattr("volute.trends.readings._RANGE_READINGS", range_readings)
+    hours = [at("1969-12-31 23:00"), at("2024-03-10 02:00"), at("2024-03-10 03:00"), None]
+    keys = [(pump, hour) for pump in ("", "A", "A ", "B", "a", None) for hour in hours]
+    readings = [(pump, hour and hour.replace(minute=30), None if pump == "B" else 1.5) for pump, hour in keys]
+    repeats = [*readings[:3], ("A", hours[1], 4.5), ("a", hours[2], None), (None, None, 2.5)]
+    found, plan = hours_and_plan(spark, write_fleet(tmp_path, telemetry=repeats + readings[::-1]))
+    assert [row[:2] for row in found] == keys
+    assert plan.count("Exchange") == 1 and f"NULLS LAST, {ranges})" in plan
+
+
+@pytest.mark.parametrize("pumps", ["AAABBB", "AAAAAAAABCDEFGHIJKLMNOPQRSTU"], ids=["dense", "one crowded hour"])
+def test_crowded_hours_are_averaged_before_they_are_shuffled(spark, tmp_path, monkeypatch, pumps):
+    monkeypatch.setattr("volute.trends.readings.ROWS_PER_TASK", 5)
+    readings = [(pump, at("2024-03-01").replace(day=ord(pump) - 64), 2.0) for pump in pumps]
+    _, plan = hours_and_plan(spark, write_fleet(tmp_path, telemetry=readings))
+    assert plan.rindex("Exchange") < plan.index("partial_avg")
+
+
+def test_files_without_readings_have_no_hours_to_shuffle(spark, empty_dir):
+    assert hours_and_plan(spark, empty_dir)[0] == []
+
+
 def test_the_postings_of_an_arriving_report_are_stored_together(spark, tmp_path):
     put(WordIndex(spark, str(tmp_path)), dict.fromkeys("abc", "seal leak gland"))
     assert runs_of_names(tmp_path) == [3]

hourly_vibration: average and order the readings with one shuffle

Symptom: 60 MB of readings caused 191 MB of shuffle writes and 289 MB of shuffle reads.
Evidence: Averaging first only shrank 7.0 million readings to 6.0 million hours. These were shuffled by hash, read twice, and shuffled again to put them in order.
Fix: Readings are shuffled once by range of pump and hour, with more ranges for more readings. Small tables, dense readings and an oversized pump-hour are still averaged first; a sizing pass tells the last two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 548 -> 480 s, shuffle 1.94 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.05 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 2614 -> 2669 s, shuffle 11.69 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 6.32 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 433 -> 512 s, shuffle 1.62 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 1.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -30,6 +30,11 @@ def partition_bytes(rows: DataFrame) -> int:
     return _settings(rows).filesMaxPartitionBytes()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate puts the rows within what one task is given to read."""
+    return _estimated_bytes(rows) <= partition_bytes(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate puts the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()

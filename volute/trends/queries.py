@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volute.health.risk import risk_per_pump, with_model_and_age
 from volute.sources.fleet import Fleet, publish
@@ -19,8 +18,7 @@ def recent_telemetry(spark: SparkSession, data_dir: str, hours: int = 24) -> Dat
 
 def hourly_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pump's vibration trend, hour by hour."""
-    hours = readings.hourly_vibration(Fleet(spark, data_dir).telemetry)
-    return hours.orderBy(F.asc_nulls_last("pump_id"), F.asc_nulls_last("hour_start"))
+    return readings.hourly_vibration(Fleet(spark, data_dir).telemetry)
 
 
 def telemetry_trend_risk(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

@@ -4,6 +4,7 @@
 does not change until the data does.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.means import add_tallies, mean_at_least, mean_of, tally
 from volute.functions.times import days_between, hour_start
+from volute.operators.sizes import ROWS_PER_TASK, fits_one_task
 
 SLOPE_COLUMNS = {
     "vibration_slope": "pump_vibration_rms",
@@ -21,6 +23,8 @@ SLOPE_COLUMNS = {
 # Slopes below this size are rounding noise, and their sign only counts at this many decimals.
 FLAT_SLOPE = 1e-9
 SLOPE_DECIMALS = 6
+# A task groups its range of readings in two steps and then sorts it, so it takes far fewer than ROWS_PER_TASK.
+_RANGE_READINGS = 150_000
 
 
 def _window_start(telemetry: DataFrame, span: timedelta) -> Column:
@@ -33,9 +37,28 @@ def latest_readings(telemetry: DataFrame, span: timedelta = timedelta(days=1)) -
 
 
 def hourly_vibration(telemetry: DataFrame) -> DataFrame:
-    """Each pump's mean vibration in every hour that has a reading."""
-    hour = hour_start(F.col("reading_ts")).alias("hour_start")
-    return telemetry.groupBy("pump_id", hour).agg(F.avg("pump_vibration_rms").alias("avg_vibration"))
+    """Each pump's mean vibration in every hour that has a reading, in order of pump and hour with nulls last.
+
+    One shuffle of the readings by range serves both the means and their order, where averaging first takes two.
+    That pays unless the table is small, averaging would halve it, or one pump's hour is too much for a task.
+    """
+    order = F.asc_nulls_last("pump_id"), F.asc_nulls_last("hour_start")
+    readings = telemetry.select("pump_id", "pump_vibration_rms", hour_start(F.col("reading_ts")).alias("hour_start"))
+    if not fits_one_task(telemetry):
+        count, groups, largest = _group_sizes(readings)
+        if count < 2 * groups and largest < ROWS_PER_TASK:
+            readings = readings.repartitionByRange(math.ceil(count / _RANGE_READINGS), *order)
+    hours = readings.groupBy("pump_id", "hour_start").agg(F.avg("pump_vibration_rms").alias("avg_vibration"))
+    return hours.orderBy(*order)
+
+
+def _group_sizes(readings: DataFrame) -> list[int]:
+    """The number of readings, a rough number of groups by pump and hour, and a rough bound on the largest group."""
+    count, pumps = F.count("*").alias("count"), F.approx_count_distinct("pump_id").alias("pumps")
+    # These rows are no more than the hours of the calendar.
+    hours = readings.groupBy("hour_start").agg(count, pumps)
+    sizes = hours.agg(F.sum("count"), F.sum("pumps"), F.max(F.col("count") - F.col("pumps"))).first()
+    return [size or 0 for size in sizes]
 
 
 def sensor_slopes(telemetry: DataFrame, span: timedelta = timedelta(days=30)) -> DataFrame:
